@@ -180,13 +180,13 @@ def silver_subsidiary_invoices(
 ) -> DataFrame:
     """Bring the subsidiaries' invoice table up to date, with invalid lines in quarantine."""
     lake = Lakehouse(spark, input_dir, settings)
+    quarantine = lake.path("quarantine", "subsidiary_invoices")
 
-    def load_batch(invoices: DataFrame, load: str) -> None:
-        rejected = invoices.where("_error_type IS NOT NULL").selectExpr(
-            *LINE, "line_text", "_error_type", "delivered_at AS _quarantined_at"
-        )
-        quarantine = lake.path("quarantine", "subsidiary_invoices")
-        with storage.cached(invoices):
+    def load_batch(batch: DataFrame, load: str) -> None:
+        with storage.cached(batch) as invoices:
+            rejected = invoices.where("_error_type IS NOT NULL").selectExpr(
+                *LINE, "line_text", "_error_type", "delivered_at AS _quarantined_at"
+            )
             writes = [
                 lambda: invoice_table(lake).upsert(_valid(invoices), load, latest_invoices),
                 lambda: append_absent(rejected, quarantine, LINE, load, near="_quarantined_at"),

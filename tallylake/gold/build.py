@@ -32,10 +32,6 @@ class BuildResult(NamedTuple):
     error: Exception | None = None
 
 
-def sources_of(marts: Sequence[Mart]) -> list[SilverTable]:
-    return list(dict.fromkeys(table for mart in marts for table in mart.sources))
-
-
 def compute_mart(lake: Lakehouse, mart: Mart) -> DataFrame:
     """A mart's rows from the present silver layer, without storing them."""
     read = quarantine if mart.from_quarantine else all_rows
@@ -90,9 +86,18 @@ def raise_failures(results: Sequence[BuildResult]) -> None:
         raise ExceptionGroup(f"Marts not built: {', '.join(errors)}", [*errors.values()])
 
 
-def prepare_gold(lake: Lakehouse, marts: Sequence[Mart], silver: Sequence[SilverTable] = ()) -> None:
-    """For a one-off run, load the marts' sources and any further tables, and build the marts."""
-    prepare_silver(lake, dict.fromkeys([*sources_of(marts), *silver]))
+def prepare_sources(
+    lake: Lakehouse, marts: Sequence[Mart], also: Sequence[SilverTable] = ()
+) -> None:
+    """For a one-off run, store the tables that the marts read, and any further silver tables."""
+    tables = [table for mart in marts if not mart.from_quarantine for table in mart.sources]
+    quarantines = [table for mart in marts if mart.from_quarantine for table in mart.sources]
+    prepare_silver(lake, [*tables, *also], quarantines)
+
+
+def prepare_gold(lake: Lakehouse, marts: Sequence[Mart], also: Sequence[SilverTable] = ()) -> None:
+    """Like ``prepare_sources``, and then store the marts themselves."""
+    prepare_sources(lake, marts, also)
     if lake.is_one_off:
         raise_failures(build_marts(lake, marts))
 

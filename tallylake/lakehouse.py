@@ -1,6 +1,7 @@
 """Where the tables of one lakehouse are, and how its inputs are read."""
 
 import logging
+import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,10 @@ from tallylake.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
+# The usual size of a Parquet row group, and the least compressed JSON that is worth a task.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_TASK_BYTES = 512 * 1024
+
 
 class Lakehouse:
     """An input folder, a store for what the jobs write, and a clock.
@@ -92,11 +97,14 @@ class Lakehouse:
 
     def messages(self, topic: Topic) -> DataFrame:
         """All bronze rows of a topic, rows stored twice included."""
-        return _of_topic(self.input(self.bronze_table(topic)), topic)
+        table = self.bronze_table(topic)
+        return self._spread(_of_topic(self.input(table), topic), table)
 
     def message_stream(self, topic: Topic) -> DataFrame:
         """The bronze rows of a topic as a stream."""
-        return _of_topic(self.input_stream(self.bronze_table(topic)), topic)
+        table = self.bronze_table(topic)
+        rows = _of_topic(self.input_stream(table), topic)
+        return self._spread(rows, table, self.settings.max_batch_bytes)
 
     def changes(self, topic: Topic, *fields: str) -> DataFrame:
         """Every bronze row of a topic with the named fields of its record, by default all."""
@@ -106,6 +114,18 @@ class Lakehouse:
         """The key and the named fields of what the source holds now, faults included."""
         return current_records(self.changes(topic, topic.key, *fields), topic.key, fields)
 
+    def _spread(self, rows: DataFrame, table: str, most_bytes: float = math.inf) -> DataFrame:
+        """Deal messages out before they are parsed, if their files would leave most cores idle.
+
+        Parsing costs several times what a shuffle does, and a row group is read by one task. A
+        large table has row groups enough and is left alone, unless it is read in small batches.
+        """
+        files, size = storage.extent(self.spark, self.input_path(table))
+        share = min(1, most_bytes / max(size, 1))
+        readers = share * max(files, size / _ROW_GROUP_BYTES)
+        tasks = min(self.spark.sparkContext.defaultParallelism, int(share * size / _TASK_BYTES))
+        return rows.repartition(tasks) if tasks > 2 * max(readers, 1) else rows
+
 
 def _of_topic(rows: DataFrame, topic: Topic) -> DataFrame:
     if "topic" not in rows.columns:

@@ -44,7 +44,7 @@ def _aging_times(lake: Lakehouse) -> DataFrame:
 
 # A mart is as fresh as the newest source record that it covers.
 SERVICE_LEVELS = (
-    ServiceLevel("transactions_bronze", 5, lambda lake: lake.messages(HEADERS).select("ingested_at")),
+    ServiceLevel("transactions_bronze", 5, lambda lake: lake.input(HEADERS.table).select("ingested_at")),
     ServiceLevel("silver_transactions", 20, lambda lake: all_rows(lake, TRANSACTIONS, "_ingested_at")),
     ServiceLevel("gold_revenue_by_product", 35, _revenue_times),
     ServiceLevel("gold_ar_aging", 35, _aging_times),

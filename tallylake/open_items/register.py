@@ -39,11 +39,11 @@ class RegisterCounts(NamedTuple):
 def register_invoices(changes: DataFrame, path: str) -> RegisterCounts:
     """Add the inserts and snapshot rows among decoded changes whose number is still free."""
     arrival = ("kafka_timestamp", "kafka_offset", "kafka_partition")
-    candidates = changes.where("NOT _is_deleted AND _cdc_op IN ('c', 'r')").select(
+    inserts = changes.where("NOT _is_deleted AND _cdc_op IN ('c', 'r')").select(
         F.expr(_SLOT).alias("_slot"), *arrival, *REGISTERED_FIELDS
     )
     first = F.min_by(F.struct(*POSITION, *REGISTERED_FIELDS), F.struct(*arrival))
-    with cached(candidates):
+    with cached(inserts) as candidates:
         (offered,) = offset_words(candidates, []).agg(message_count()).first()
         winners = candidates.groupBy("_slot").agg(first.alias("first")).select("first.*", "_slot")
         inserted = append_absent(winners, path, ["_slot"])

@@ -6,38 +6,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import EPOCH_DAYS_RANGE, EPOCH_MICROS_RANGE
-from tallylake.operators.frames import with_costly_columns
 from tallylake.sources.topics import DAY, INSTANT, TEXT, Topic
 
 # Orders the messages of a topic: source time (null lowest), then offset, then partition.
 VERSION = "_version"
 
-_WIRE_TYPES = {DAY: "int", INSTANT: "bigint"}
 _CHANGE_MEMBERS = {"__op": TEXT, "__deleted": TEXT, "__ts_ms": "bigint"}
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_flawed",
-}
-
+_WIRE_TYPES = {DAY: "int", INSTANT: "bigint"}
 _FROM_EPOCH = {
     DAY: ("date_from_unix_date", *EPOCH_DAYS_RANGE),
     INSTANT: ("timestamp_micros", *EPOCH_MICROS_RANGE),
 }
 
+# One schema covers flat and wrapped records, so that a single parse reads either.
+_PARSE = """
+    from_json(raw_payload, 'struct<{schema}, payload: struct<{schema}>, _flawed: string>', map(
+      'allowSingleQuotes', 'false',
+      'allowNonNumericNumbers', 'false',
+      'columnNameOfCorruptRecord', '_flawed'))
+"""
+
 # The parser flags broken JSON and ill-typed fields alike. Only flagged texts are parsed again,
 # without a schema, to tell which it was.
-_SHAPE = """
+_UNWRAP = """
     CASE
-      WHEN _json IS NULL THEN 'UNREADABLE'
-      WHEN _json._flawed IS NOT NULL
+      WHEN parsed IS NULL OR parsed._flawed IS NOT NULL
        AND startswith(schema_of_variant(try_parse_json(raw_payload)), 'OBJECT') IS NOT TRUE
-        THEN 'UNREADABLE'
-      WHEN _json.payload IS NOT NULL THEN 'WRAPPED'
-      ELSE 'FLAT'
+        THEN struct('UNREADABLE' AS shape, NULL AS record)
+      WHEN parsed.payload IS NOT NULL THEN struct('WRAPPED' AS shape, parsed.payload AS record)
+      ELSE struct('FLAT' AS shape, struct({flat_members}) AS record)
     END
 """
 
+# The parser also passes objects, arrays and booleans off as text. For the few records with a
+# text that looks like one, this names the members that really are.
+_NOT_TEXT = """
+    IF(exists(array({texts}), text -> text >= '[' AND (
+         startswith(text, '[') OR startswith(text, '{{') OR text IN ('true', 'false'))),
+       map_keys(map_filter(
+         variant_get(try_parse_json(raw_payload),
+                     IF(found.shape = 'WRAPPED', '$.payload', '$'), 'map<string, variant>'),
+         (name, value) -> schema_of_variant(value) RLIKE '^(OBJECT|ARRAY|BOOLEAN)')),
+       NULL)
+"""
+
 
 def decode(messages: DataFrame, topic: Topic, fields: Sequence[str] = ()) -> DataFrame:
     """Add the typed fields of each message's record. No row is lost; streams work too.
@@ -53,26 +65,26 @@ def decode(messages: DataFrame, topic: Topic, fields: Sequence[str] = ()) -> Dat
         fields: The fields wanted, by default all. The parser skips over the others.
     """
     wanted = {name: topic.fields[name] for name in fields or topic.fields}
-    members = {**wanted, **(_CHANGE_MEMBERS if topic.is_change_stream else {})}
-    flat_record = ", ".join(f"_json.`{name}`" for name in members)
-    record = (
-        f"CASE shape WHEN 'WRAPPED' THEN _json.payload WHEN 'FLAT' THEN struct({flat_record}) END"
-    )
-    records = (
-        messages.withColumn("_json", F.from_json("raw_payload", _schema(members), _STRICT_JSON))
-        .withColumn("shape", F.expr(_SHAPE))
-        .withColumn("_record", F.expr(record))
+    columns = {name: _typed(name, kind) for name, kind in wanted.items()} | _metadata(topic)
+    return messages.selectExpr("*", _read_record(wanted, topic)).selectExpr(
+        *messages.columns, "shape", *(f"{sql} AS `{name}`" for name, sql in columns.items())
     )
 
-    columns = {name: _typed(name, kind) for name, kind in wanted.items()} | _metadata(topic)
-    typed = F.expr(f"struct({', '.join(f'{sql} AS `{name}`' for name, sql in columns.items())})")
-    return with_costly_columns(records, typed).drop("_json", "_record")
 
+def _read_record(fields: Mapping[str, str], topic: Topic) -> str:
+    """A generator of the columns ``shape``, ``_record`` and ``_not_text``.
 
-def _schema(members: Mapping[str, str]) -> str:
-    """One schema for flat and wrapped records, so that a single parse reads either."""
-    record = ", ".join(f"`{name}`: {_WIRE_TYPES.get(kind, kind)}" for name, kind in members.items())
-    return f"struct<{record}, payload: struct<{record}>, _flawed: string>"
+    The steps are chained over an array of one element, which evaluates each once. And since
+    filters don't pass a generator, Spark can't copy the parse into every later condition.
+    """
+    members = {**fields, **(_CHANGE_MEMBERS if topic.is_change_stream else {})}
+    schema = ", ".join(f"`{name}`: {_WIRE_TYPES.get(kind, kind)}" for name, kind in members.items())
+    texts = [f"found.record.`{name}`" for name, kind in fields.items() if kind == TEXT]
+    unwrap = _UNWRAP.format(flat_members=", ".join(f"parsed.`{name}` AS `{name}`" for name in members))
+    not_text = _NOT_TEXT.format(texts=", ".join(texts)) if texts else "NULL"
+    return f"""inline(transform(
+        transform(array({_PARSE.format(schema=schema)}), parsed -> {unwrap}),
+        found -> struct(found.shape AS shape, found.record AS _record, {not_text} AS _not_text)))"""
 
 
 def _typed(name: str, kind: str) -> str:
@@ -80,14 +92,7 @@ def _typed(name: str, kind: str) -> str:
     if kind in _FROM_EPOCH:
         convert, low, high = _FROM_EPOCH[kind]
         return f"IF({value} >= {low} AND {value} <= {high}, {convert}({value}), NULL)"
-    if kind == TEXT:
-        # The parser hands over objects, arrays and booleans as text. The few values that look
-        # like one are checked against their type in the message.
-        suspect = f"ascii({value}) IN (ascii('{{'), ascii('[')) OR {value} IN ('true', 'false')"
-        member = f"IF(shape = 'WRAPPED', '$.payload.{name}', '$.{name}')"
-        sent_as = f"schema_of_variant(variant_get(try_parse_json(raw_payload), {member}))"
-        return f"IF({suspect}, IF({sent_as} <> 'STRING', NULL, {value}), {value})"
-    return value
+    return f"IF(array_contains(_not_text, '{name}'), NULL, {value})" if kind == TEXT else value
 
 
 def _metadata(topic: Topic) -> dict[str, str]:
@@ -97,7 +102,7 @@ def _metadata(topic: Topic) -> dict[str, str]:
         return {"_is_deleted": "IF(shape = 'UNREADABLE', NULL, false)", **version}
     deleted = "_record.__op <=> 'd' OR _record.__deleted <=> 'true'"
     return {
-        "_cdc_op": f"IF(shape = 'UNREADABLE', NULL, coalesce({_typed('__op', TEXT)}, 'c'))",
+        "_cdc_op": "IF(shape = 'UNREADABLE', NULL, coalesce(_record.__op, 'c'))",
         "_cdc_ts_ms": time,
         "_is_deleted": f"IF(shape = 'UNREADABLE', NULL, {deleted})",
         **version,

@@ -34,21 +34,22 @@ def not_one_of(column: str, values: Iterable[str]) -> str:
 
 
 def apply_rules(rows: DataFrame, rules: Sequence[Rule], today: date | None = None) -> DataFrame:
-    """Check every row against every rule; no row is dropped.
-
-    Adds each rule's flag, ``all_errors`` in the order of the rules, the first of them as
-    ``_error_type`` and ``_error_column``, and ``dq_is_clean``.
-    """
+    """Add each rule's flag and ``dq_is_clean``. No row is dropped."""
 
     def outcome(rule: Rule) -> str:
         condition = rule.broken_when.replace(":today", f"DATE '{today}'")
         return f"({condition}) IS TRUE AS {rule.flag}"
 
+    is_clean = f"NOT ({' OR '.join(rule.flag for rule in rules)}) AS dq_is_clean"
+    return rows.selectExpr("*", *map(outcome, rules)).selectExpr("*", is_clean)
+
+
+def with_reasons(flagged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add ``all_errors`` in the rules' order, and the first as ``_error_type``, ``_error_column``."""
     error_types = ", ".join(f"IF({rule.flag}, {rule.error_type!r}, NULL)" for rule in rules)
     columns = ", ".join(f"IF({rule.flag}, {rule.column!r}, NULL)" for rule in rules)
-    return rows.selectExpr("*", *map(outcome, rules)).selectExpr(
+    return flagged.selectExpr(
         "*",
-        f"NOT ({' OR '.join(rule.flag for rule in rules)}) AS dq_is_clean",
         f"array_compact(array({error_types})) AS all_errors",
         f"coalesce({error_types}) AS _error_type",
         f"coalesce({columns}) AS _error_column",

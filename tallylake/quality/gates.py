@@ -63,7 +63,7 @@ def dq_health_gate(
 ) -> DataFrame:
     """Measure the share of quarantined records, and fail the gate when it is too high."""
     lake = Lakehouse(spark, input_dir, settings)
-    prepare_silver(lake, CHECKED_TABLES)
+    prepare_silver(lake, CHECKED_TABLES, quarantines=CHECKED_TABLES)
     return error_rates(lake, max_error_pct)
 
 

@@ -10,8 +10,8 @@ from tallylake.operators.frames import labelled_union
 from tallylake.operators.ordered import Following, over_ordered_groups
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.silver.read import quarantine
-from tallylake.silver.tables import CHECKED_TABLES
-from tallylake.silver.transform import screen
+from tallylake.silver.tables import CHECKED_TABLES, SilverTable
+from tallylake.silver.transform import screen, with_errors
 
 MILLIS_PER_HOUR = 3_600_000
 
@@ -74,15 +74,13 @@ def quarantine_resolution(
     as deleted if its key has a newer delete.
     """
     lake = Lakehouse(spark, input_dir, settings)
-    screened = {
-        table.source: screen(lake.messages(table.topic), table, lake.today).select(
-            F.col(table.key).cast("string").alias("record_key"),
-            F.col("_error_type").alias("error_type"),
-            "outcome",
-            VERSION,
-        )
-        for table in CHECKED_TABLES
-    }
+
+    def verdicts(table: SilverTable) -> DataFrame:
+        messages = with_errors(screen(lake.messages(table.topic), table, lake.today), table)
+        key = F.col(table.key).cast("string").alias("record_key")
+        return messages.select(key, F.col("_error_type").alias("error_type"), "outcome", VERSION)
+
+    screened = {table.source: verdicts(table) for table in CHECKED_TABLES}
     sent_at = F.col(VERSION)["time"]
     # Messages without a key are never clean, so the group they form resolves none of them.
     followed = over_ordered_groups(

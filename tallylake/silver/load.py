@@ -1,8 +1,8 @@
-"""Incremental loads from bronze into the stored silver and quarantine tables."""
+"""Loads from bronze into the stored silver and quarantine tables."""
 
 import logging
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
@@ -21,11 +21,18 @@ from tallylake.streaming.batches import drain
 
 log = logging.getLogger(__name__)
 
+# Stores its share of a load's screened messages, in a way that is safe to repeat.
+type Writer = Callable[[Lakehouse, SilverTable, DataFrame, str], None]
+
 
 def silver_table(lake: Lakehouse, table: SilverTable) -> KeyedTable:
     return KeyedTable(lake.spark, lake.path("silver", table.name), [table.key], table.partition_by)
 
 
+def quarantine_path(lake: Lakehouse, table: SilverTable) -> str:
+    return lake.path("quarantine", table.source)
+
+
 def receipts_path(lake: Lakehouse, table: SilverTable) -> str:
     """The table that records, as sets of offsets, what became of each batch's messages."""
     return lake.path("receipts", table.name)
@@ -39,7 +46,7 @@ def load_table(lake: Lakehouse, table: SilverTable) -> None:
     drain(
         lake.message_stream(table.topic),
         lake.path("checkpoints", table.name),
-        partial(_load_batch, lake, table),
+        partial(_load, lake, table, [_update_silver, _extend_quarantine, _write_receipts]),
     )
 
 
@@ -54,7 +61,7 @@ def load_tables(lake: Lakehouse, tables: Iterable[SilverTable]) -> dict[str, Exc
             log.exception("%s failed to load", table.name)
             failures[table.name] = error
             return "failed"
-        return "ok" if silver_table(lake, table).exists() else "skipped"
+        return "ok" if storage.entries(lake.spark, receipts_path(lake, table), "*=*") else "skipped"
 
     attempts = [partial(attempt, table) for table in tables]
     tally = Counter(side_by_side(lake.spark, attempts, lake.settings.parallel_tables))
@@ -68,45 +75,70 @@ def load_or_raise(lake: Lakehouse, tables: Iterable[SilverTable]) -> None:
         raise ExceptionGroup(f"Tables not loaded: {', '.join(failures)}", [*failures.values()])
 
 
-def prepare_silver(lake: Lakehouse, tables: Iterable[SilverTable]) -> None:
-    """Load the tables for a one-off run. A lasting store is left as its own loads keep it."""
-    if lake.is_one_off:
-        load_or_raise(lake, tables)
+def prepare_silver(
+    lake: Lakehouse, tables: Collection[SilverTable], quarantines: Collection[SilverTable] = ()
+) -> None:
+    """Store the silver and quarantine tables that a one-off run is about to read.
+
+    Such a run is never resumed, so it takes all of bronze as one batch. A lasting store is left
+    as its own loads keep it.
+    """
+    if not lake.is_one_off:
+        return
+
+    def prepare(table: SilverTable) -> None:
+        wanted = {_update_silver: tables, _extend_quarantine: quarantines}
+        writers = [writer for writer, chosen in wanted.items() if table in chosen]
+        _load(lake, table, writers, lake.messages(table.topic), "whole-input")
 
+    present = [table for table in {*tables, *quarantines} if lake.has_topic(table.topic)]
+    loads = [partial(prepare, table) for table in present]
+    side_by_side(lake.spark, loads, lake.settings.parallel_tables)
 
-def _load_batch(lake: Lakehouse, table: SilverTable, messages: DataFrame, load: str) -> None:
-    """Parse a batch once and make its three writes, each of which is safe to repeat."""
+
+def _load(
+    lake: Lakehouse, table: SilverTable, writers: Sequence[Writer], messages: DataFrame, load: str
+) -> None:
+    """Parse the messages once, and hand them to each writer."""
     # Only the quarantine needs the raw text, which would double the size of the cached batch.
-    screened = transform.screen(messages, table, lake.today).withColumn(
+    screened = transform.screen(messages.drop("kafka_key"), table, lake.today).withColumn(
         "raw_payload", F.expr("IF(dq_is_clean, NULL, raw_payload)")
     )
+    if len(writers) == 1:
+        writers[0](lake, table, screened, load)
+        return
+    with storage.cached(screened) as shared:
+        side_by_side(lake.spark, [partial(writer, lake, table, shared, load) for writer in writers])
+
+
+def _update_silver(lake: Lakehouse, table: SilverTable, screened: DataFrame, load: str) -> None:
+    rows = transform.silver_rows(screened, table, table.values + transform.rule_flags(table))
+    silver_table(lake, table).upsert(
+        rows.withColumn("_silver_loaded_at", F.lit(lake.now)),
+        load,
+        combine=partial(transform.merge_versions, key=table.key),
+    )
+
 
-    def update_silver() -> None:
-        rows = transform.silver_rows(screened, table, table.values + transform.rule_flags(table))
-        silver_table(lake, table).upsert(
-            rows.withColumn("_silver_loaded_at", F.lit(lake.now)),
-            load,
-            combine=partial(transform.merge_versions, key=table.key),
-        )
-
-    def extend_quarantine() -> None:
-        rows = transform.quarantine_rows(screened, table)
-        path = lake.path("quarantine", table.source)
-        append_absent(rows, path, POSITION, load, near="_quarantined_at")
-
-    with storage.cached(screened):
-        counts = _write_receipts(screened, receipts_path(lake, table), load)
-        quarantined = counts["unreadable"] + counts["rejected"]
-        side_by_side(lake.spark, [update_silver, *([extend_quarantine] if quarantined else [])])
+def _extend_quarantine(lake: Lakehouse, table: SilverTable, screened: DataFrame, load: str) -> None:
+    rows = transform.quarantine_rows(screened, table)
+    append_absent(rows, quarantine_path(lake, table), POSITION, load, near="_quarantined_at")
+
+
+def _write_receipts(lake: Lakehouse, table: SilverTable, screened: DataFrame, load: str) -> None:
+    """Store which messages had which outcome, and report the counts taken on the way."""
+    observed = Observation()
+    counters = [message_count(F.col("outcome") == name).alias(name) for name in transform.OUTCOMES]
+    receipts = offset_words(screened, ["outcome"]).observe(observed, *counters)
+    append(receipts, receipts_path(lake, table), load)
+    counts = Counter(observed.get)
+    quarantined = counts["unreadable"] + counts["rejected"]
     log.info(
         "%s %s: %d in, %d clean, %d quarantined, %d deleted",
-        *(table.name, load, counts.total(), counts["clean"], quarantined, counts["deletes"]),
+        table.name,
+        load,
+        counts.total(),
+        counts["clean"],
+        quarantined,
+        counts["deletes"],
     )
-
-
-def _write_receipts(screened: DataFrame, path: str, load: str) -> Counter:
-    """Store which messages had which outcome, and count them on the way."""
-    counts = Observation()
-    per_outcome = [message_count(F.col("outcome") == name).alias(name) for name in transform.OUTCOMES]
-    append(offset_words(screened, ["outcome"]).observe(counts, *per_outcome), path, load)
-    return Counter(counts.get)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallylake.lakehouse import Lakehouse
 from tallylake.silver import transform
-from tallylake.silver.load import silver_table
+from tallylake.silver.load import quarantine_path, silver_table
 from tallylake.silver.tables import SilverTable
 from tallylake.sources.inputs import POSITION
 from tallylake.sources.tables import read_appended
@@ -34,7 +34,7 @@ def live_rows(lake: Lakehouse, table: SilverTable, *columns: str) -> DataFrame:
 
 def quarantine(lake: Lakehouse, table: SilverTable, *columns: str) -> DataFrame:
     """Columns of a quarantine table, by default all: one row per rejected message."""
-    rows = read_appended(lake.spark, lake.path("quarantine", table.source))
+    rows = read_appended(lake.spark, quarantine_path(lake, table))
     if rows is None:
         rows = transform.quarantine_rows(_screened_unless_stored(lake, table), table)
         rows = rows.dropDuplicates(list(POSITION))

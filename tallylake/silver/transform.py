@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.changes import VERSION, decode
-from tallylake.operators.rules import Rule, apply_rules
+from tallylake.operators.rules import Rule, apply_rules, with_reasons
 from tallylake.silver.tables import SilverTable
 from tallylake.sources.inputs import POSITION
 
@@ -38,6 +38,11 @@ def screen(messages: DataFrame, table: SilverTable, today: date) -> DataFrame:
     return apply_rules(records, [_MALFORMED, *rules], today).withColumn("outcome", F.expr(_OUTCOME))
 
 
+def with_errors(screened: DataFrame, table: SilverTable) -> DataFrame:
+    """Name the rules that each screened message breaks."""
+    return with_reasons(screened, [_MALFORMED, *table.rules])
+
+
 def rule_flags(table: SilverTable) -> list[str]:
     return [*(rule.flag for rule in table.rules), "dq_is_clean"]
 
@@ -78,7 +83,7 @@ def merge_versions(versions: DataFrame, key: str) -> DataFrame:
 
 def quarantine_rows(screened: DataFrame, table: SilverTable) -> DataFrame:
     """The messages that are unreadable or break a rule, with their reasons; repeats included."""
-    return screened.where("NOT dq_is_clean").selectExpr(
+    return with_errors(screened.where("NOT dq_is_clean"), table).selectExpr(
         *POSITION,
         f"'{table.source}' AS _source_table",
         table.key,

@@ -15,7 +15,7 @@ _setup_lock = threading.Lock()
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -29,6 +29,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below a path, and their size in bytes."""
+    files, location = locate(spark, path)
+    summary = files.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, or renew its time."""
     files, location = locate(spark, path)
@@ -87,9 +94,14 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several writes use them; lost parts are recomputed."""
-    rows.persist()
+    """Keep rows on the executors while several writes use them; lost parts are recomputed.
+
+    The rows are cached as one struct, since encoding them column by column would cost more
+    than parsing them did. They are counted first, so that no two writes compute them at once.
+    """
+    packed = rows.selectExpr("struct(*) AS whole").persist()
     try:
-        yield rows
+        packed.count()
+        yield packed.select("whole.*")
     finally:
-        rows.unpersist()
+        packed.unpersist()

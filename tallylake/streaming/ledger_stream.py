@@ -37,8 +37,8 @@ def stream_drop_redeliveries(
     path = lake.path("derived", "ledger_change_log")
 
     def load_batch(batch: DataFrame, load: str) -> None:
-        with storage.cached(batch):
-            append_absent(batch, path, ["payload_sha256"], load, near="_cdc_ts_ms")
+        with storage.cached(batch) as arrived:
+            append_absent(arrived, path, ["payload_sha256"], load, near="_cdc_ts_ms")
 
     drain(changes, lake.path("checkpoints", "ledger_change_log"), load_batch)
     return read_appended(spark, path) or without_rows(changes)
