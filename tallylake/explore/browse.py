@@ -12,7 +12,7 @@ from tallylake.lakehouse import Lakehouse
 from tallylake.operators.frames import labelled_union, literal_rows
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.silver.read import all_rows
-from tallylake.silver.tables import CHECKED_TABLES
+from tallylake.silver.tables import CHECKED_KEYS
 from tallylake.sources.csv_files import read_export, write_export
 
 log = logging.getLogger(__name__)
@@ -62,14 +62,14 @@ def rows_loaded_today(
     """List the silver records for which an accepted message landed today."""
     lake = Lakehouse(spark, input_dir, settings)
     touched = {
-        table.name: all_rows(lake, table, table.key, "_ingested_at", "_is_deleted")
+        table.name: all_rows(lake, table, "_ingested_at")
         .where(within_utc_days("_ingested_at", lake.today, lake.today))
         .select(
             F.col(table.key).cast("string").alias("record_key"),
             F.col("_ingested_at").alias("loaded_at"),
             "_is_deleted",
         )
-        for table in CHECKED_TABLES
+        for table in CHECKED_KEYS
     }
     return labelled_union("table_name", touched)
 

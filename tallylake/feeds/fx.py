@@ -12,7 +12,7 @@ from tallylake.functions.money import rounded_percent, rounded_ratio
 from tallylake.functions.times import iso_text, parse_date, utc_date
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.changes import VERSION
-from tallylake.operators.frames import with_costly_columns
+from tallylake.operators.frames import computed_once
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.sources.endpoints import Endpoint, json_object, publish
 from tallylake.sources.inputs import POSITION
@@ -56,7 +56,7 @@ def read_polls(polls: DataFrame) -> DataFrame:
     currencies = (LOCAL_CURRENCY, *FOREIGN_CURRENCIES)
     fields = F.struct(succeeded.eqNullSafe(True).alias("succeeded"), *map(rate, currencies))
     parsed = polls.withColumn("body", F.try_parse_json("response"))
-    return with_costly_columns(parsed, fields).drop("body")
+    return parsed.select(*polls.columns, computed_once(fields))
 
 
 def quotes_of(polls: DataFrame) -> DataFrame:

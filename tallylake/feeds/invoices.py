@@ -12,7 +12,7 @@ from tallylake.functions.text import csv_fields, plain_decimal
 from tallylake.functions.times import iso_text, parse_date, within_utc_days
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.changes import newest_per_key
-from tallylake.operators.frames import with_costly_columns
+from tallylake.operators.frames import computed_once
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.sources import storage
 from tallylake.sources.csv_files import read_lines
@@ -54,7 +54,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     """The lines after the header that aren't empty, with ``well_formed`` and their fields."""
     content = lines.where("line_no > 1 AND line_text <> ''")
     fields = csv_fields(F.col("line_text"), len(EXPORT_COLUMNS))
-    return with_costly_columns(content, F.struct(fields.alias("fields"))).selectExpr(
+    return content.select("*", computed_once(F.struct(fields.alias("fields")))).selectExpr(
         *lines.columns,
         "fields IS NOT NULL AS well_formed",
         *(f"fields[{place}] AS {name}" for place, name in enumerate(EXPORT_COLUMNS)),

@@ -19,7 +19,7 @@ class Mart:
     Attributes:
         name: The stored table's name.
         compute: Takes one DataFrame per source, in their order.
-        sources: The silver tables it depends on.
+        sources: The silver tables it depends on, cut down to the columns it reads.
         from_quarantine: Whether it reads the sources' quarantine tables rather than their rows.
         required: Columns that are tested to be never null.
         accepted: Columns that are tested to hold only certain values.
@@ -38,43 +38,69 @@ class Mart:
         return [*map(not_null, self.required), *accepted]
 
 
+DOCUMENTS = tables.TRANSACTIONS.only(
+    "status", "company_code", "fiscal_year", "fiscal_period", "posting_month"
+)
+LEDGER_LINES = tables.GENERAL_LEDGER.only(
+    "txn_id", "account_id", "cost_center", "debit_credit", "amount", "amount_vnd"
+)
+_BUDGET = tables.BUDGET_PLAN.only(
+    "fiscal_year", "month", "cost_center", "account_code", "budget_amount"
+)
+_AGING_COLUMNS = (
+    "status",
+    "amount",
+    "amount_vnd",
+    "paid_amount",
+    "outstanding_vnd",
+    "overdue_days",
+    "aging_bucket",
+    "invoice_month",
+)
+
 REVENUE_BY_PRODUCT = Mart(
     "gold_revenue_by_product",
     marts.revenue_by_product,
-    sources=(tables.GENERAL_LEDGER, tables.TRANSACTIONS),
+    sources=(LEDGER_LINES, DOCUMENTS),
     required=("product_line", "posting_month", "revenue_vnd", "num_transactions"),
 )
 AR_AGING = Mart(
     "gold_ar_aging",
     marts.receivables_aging,
-    sources=(tables.RECEIVABLES, tables.CUSTOMERS),
+    sources=(
+        tables.RECEIVABLES.only("customer_id", "sales_channel", *_AGING_COLUMNS),
+        tables.CUSTOMERS.only(*marts.CUSTOMER_COLUMNS),
+    ),
     required=("customer_id", "aging_bucket", "total_outstanding_vnd", "invoice_month"),
     accepted={"aging_bucket": accounting.AGING_BUCKETS},
 )
 AP_AGING = Mart(
     "gold_ap_aging",
     marts.payables_aging,
-    sources=(tables.PAYABLES, tables.VENDORS),
+    sources=(
+        tables.PAYABLES.only("vendor_id", *_AGING_COLUMNS),
+        tables.VENDORS.only(*marts.VENDOR_COLUMNS),
+    ),
     required=("vendor_id", "aging_bucket", "total_outstanding_vnd"),
     accepted={"aging_bucket": accounting.AGING_BUCKETS},
 )
 BUDGET_VS_ACTUAL = Mart(
     "gold_budget_vs_actual",
     marts.budget_vs_actual,
-    sources=(tables.BUDGET_PLAN, tables.GENERAL_LEDGER, tables.TRANSACTIONS),
+    sources=(_BUDGET, LEDGER_LINES, DOCUMENTS),
     required=("cost_center", "fiscal_year", "fiscal_period", "variance_vnd"),
     accepted={"status_flag": accounting.BUDGET_STATUSES},
 )
 TRIAL_BALANCE = Mart(
     "gold_trial_balance",
     marts.trial_balance,
-    sources=(tables.GENERAL_LEDGER, tables.TRANSACTIONS),
+    sources=(LEDGER_LINES, DOCUMENTS),
     required=("account_id", "fiscal_year", "total_debit_vnd", "total_credit_vnd", "net_balance_vnd"),
 )
 CASH_FLOW_SUMMARY = Mart(
     "gold_cash_flow_summary",
     marts.cash_flow_summary,
-    sources=(tables.TRANSACTIONS,),
+    sources=(DOCUMENTS.also("doc_type", "total_debit", "total_credit"),),
     required=(
         "company_code",
         "posting_month",
@@ -87,7 +113,7 @@ CASH_FLOW_SUMMARY = Mart(
 DQ_MONITORING = Mart(
     "gold_dq_monitoring",
     marts.dq_monitoring,
-    sources=tables.CHECKED_TABLES,
+    sources=tables.CHECKED_KEYS,
     from_quarantine=True,
     required=("source_table", "error_type", "quarantine_date", "error_count"),
 )

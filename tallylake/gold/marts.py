@@ -16,11 +16,11 @@ from tallylake.operators.joins import lookup
 REVENUE_ACCOUNTS = "511"
 BUDGET_TOLERANCE = Decimal("0.1")
 
-_PERIOD = ("company_code", "fiscal_year", "fiscal_period", "posting_month")
+# What the aging marts show of a partner.
+CUSTOMER_COLUMNS = ("customer_name", "customer_type", "sales_region", "province", "credit_limit")
+VENDOR_COLUMNS = ("vendor_name", "vendor_type", "country")
 
-# The least that ``revenue_lines`` needs of each table.
-HEADER_COLUMNS = ("txn_id", "status", *_PERIOD, "_is_deleted")
-LINE_COLUMNS = ("txn_id", "account_id", "debit_credit", "amount", "amount_vnd", "_is_deleted")
+_PERIOD = ("company_code", "fiscal_year", "fiscal_period", "posting_month")
 
 
 def live(rows: DataFrame) -> DataFrame:
@@ -101,9 +101,7 @@ def _aging(invoices: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def receivables_aging(receivables: DataFrame, customers: DataFrame) -> DataFrame:
     """What each customer still owes, by sales channel, age and invoice month."""
-    master = live(customers).select(
-        "customer_id", "customer_name", "customer_type", "sales_region", "province", "credit_limit"
-    )
+    master = live(customers).select("customer_id", *CUSTOMER_COLUMNS)
     aging = _aging(receivables, ["customer_id", "sales_channel"])
     return lookup(aging, master, "customer_id").select(
         "customer_id",
@@ -120,7 +118,7 @@ def receivables_aging(receivables: DataFrame, customers: DataFrame) -> DataFrame
 
 def payables_aging(payables: DataFrame, vendors: DataFrame) -> DataFrame:
     """What is still owed to each vendor, by age and invoice month."""
-    master = live(vendors).select("vendor_id", "vendor_name", "vendor_type", "country")
+    master = live(vendors).select("vendor_id", *VENDOR_COLUMNS)
     return lookup(_aging(payables, ["vendor_id"]), master, "vendor_id").select(
         *master.columns, *_AGING_MEASURES, F.col("paid_pct").alias("payment_rate_pct")
     )

@@ -3,6 +3,7 @@
 import logging
 import math
 from functools import cached_property
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,12 @@ from tallylake.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
-# The usual size of a Parquet row group, and the least compressed JSON that is worth a task.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+# The least compressed JSON that is worth a task of its own.
 _TASK_BYTES = 512 * 1024
 
+# A table is judged by this many of its files. One with more is taken to be large.
+_SAMPLED_FILES = 32
+
 
 class Lakehouse:
     """An input folder, a store for what the jobs write, and a clock.
@@ -114,17 +117,20 @@ class Lakehouse:
         """The key and the named fields of what the source holds now, faults included."""
         return current_records(self.changes(topic, topic.key, *fields), topic.key, fields)
 
-    def _spread(self, rows: DataFrame, table: str, most_bytes: float = math.inf) -> DataFrame:
+    def _spread(self, rows: DataFrame, table: str, batch_bytes: float = math.inf) -> DataFrame:
         """Deal messages out before they are parsed, if their files would leave most cores idle.
 
         Parsing costs several times what a shuffle does, and a row group is read by one task. A
         large table has row groups enough and is left alone, unless it is read in small batches.
         """
-        files, size = storage.extent(self.spark, self.input_path(table))
-        share = min(1, most_bytes / max(size, 1))
-        readers = share * max(files, size / _ROW_GROUP_BYTES)
-        tasks = min(self.spark.sparkContext.defaultParallelism, int(share * size / _TASK_BYTES))
-        return rows.repartition(tasks) if tasks > 2 * max(readers, 1) else rows
+        files = dict(islice(storage.data_files(self.spark, self.input_path(table)), _SAMPLED_FILES))
+        size = min(batch_bytes, sum(files.values()) if len(files) < _SAMPLED_FILES else math.inf)
+        if not 2 * _TASK_BYTES < size < math.inf:
+            return rows
+        largest = max(files, key=files.get)
+        readers = size / files[largest] * storage.row_groups(self.spark, largest)
+        tasks = min(self.spark.sparkContext.defaultParallelism, int(size / _TASK_BYTES))
+        return rows.repartition(tasks) if tasks > 2 * readers else rows
 
 
 def _of_topic(rows: DataFrame, topic: Topic) -> DataFrame:

@@ -12,11 +12,12 @@ from tallylake.concurrency import side_by_side
 from tallylake.functions.money import rounded_ratio
 from tallylake.functions.times import MICROS_PER_MINUTE
 from tallylake.gold import marts
+from tallylake.gold.catalog import DOCUMENTS, LEDGER_LINES
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.frames import literal_rows
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.silver.read import all_rows
-from tallylake.silver.tables import GENERAL_LEDGER, RECEIVABLES, TRANSACTIONS
+from tallylake.silver.tables import RECEIVABLES, TRANSACTIONS
 from tallylake.sources.topics import HEADERS
 
 log = logging.getLogger(__name__)
@@ -31,21 +32,28 @@ class ServiceLevel:
     times: Callable[[Lakehouse], DataFrame]
 
 
+def _landing_times(lake: Lakehouse) -> DataFrame:
+    return lake.input(HEADERS.table).select("ingested_at")
+
+
+def _accepted_times(lake: Lakehouse) -> DataFrame:
+    return all_rows(lake, TRANSACTIONS.only(), "_ingested_at").select("_ingested_at")
+
+
 def _revenue_times(lake: Lakehouse) -> DataFrame:
-    lines = all_rows(lake, GENERAL_LEDGER, *marts.LINE_COLUMNS, "_updated_at")
-    headers = all_rows(lake, TRANSACTIONS, *marts.HEADER_COLUMNS)
-    return marts.revenue_lines(lines, headers).select("_updated_at")
+    lines = all_rows(lake, LEDGER_LINES.also("_updated_at"))
+    return marts.revenue_lines(lines, all_rows(lake, DOCUMENTS)).select("_updated_at")
 
 
 def _aging_times(lake: Lakehouse) -> DataFrame:
-    invoices = all_rows(lake, RECEIVABLES, "status", "updated_at", "_is_deleted")
+    invoices = all_rows(lake, RECEIVABLES.only("status", "updated_at"))
     return marts.unpaid_invoices(invoices).select("updated_at")
 
 
 # A mart is as fresh as the newest source record that it covers.
 SERVICE_LEVELS = (
-    ServiceLevel("transactions_bronze", 5, lambda lake: lake.input(HEADERS.table).select("ingested_at")),
-    ServiceLevel("silver_transactions", 20, lambda lake: all_rows(lake, TRANSACTIONS, "_ingested_at")),
+    ServiceLevel("transactions_bronze", 5, _landing_times),
+    ServiceLevel("silver_transactions", 20, _accepted_times),
     ServiceLevel("gold_revenue_by_product", 35, _revenue_times),
     ServiceLevel("gold_ar_aging", 35, _aging_times),
 )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import EPOCH_DAYS_RANGE, EPOCH_MICROS_RANGE
+from tallylake.operators.frames import computed_once
 from tallylake.sources.topics import DAY, INSTANT, TEXT, Topic
 
 # Orders the messages of a topic: source time (null lowest), then offset, then partition.
@@ -28,24 +29,26 @@ _PARSE = """
 
 # The parser flags broken JSON and ill-typed fields alike. Only flagged texts are parsed again,
 # without a schema, to tell which it was.
-_UNWRAP = """
+_SHAPE = """
     CASE
-      WHEN parsed IS NULL OR parsed._flawed IS NOT NULL
+      WHEN _parsed IS NULL OR _parsed._flawed IS NOT NULL
        AND startswith(schema_of_variant(try_parse_json(raw_payload)), 'OBJECT') IS NOT TRUE
-        THEN struct('UNREADABLE' AS shape, NULL AS record)
-      WHEN parsed.payload IS NOT NULL THEN struct('WRAPPED' AS shape, parsed.payload AS record)
-      ELSE struct('FLAT' AS shape, struct({flat_members}) AS record)
+        THEN 'UNREADABLE'
+      WHEN _parsed.payload IS NULL THEN 'FLAT'
+      ELSE 'WRAPPED'
     END
 """
 
+_RECORD = "CASE shape WHEN 'FLAT' THEN struct({members}) WHEN 'WRAPPED' THEN _parsed.payload END"
+
 # The parser also passes objects, arrays and booleans off as text. For the few records with a
-# text that looks like one, this names the members that really are.
+# text that looks like one, _NOT_TEXT names the members that really are.
+_LOOKS_LIKE_JSON = "left({text}, 1) IN ('[', '{{') OR {text} IN ('true', 'false')"
 _NOT_TEXT = """
-    IF(exists(array({texts}), text -> text >= '[' AND (
-         startswith(text, '[') OR startswith(text, '{{') OR text IN ('true', 'false'))),
+    IF({any_suspect},
        map_keys(map_filter(
          variant_get(try_parse_json(raw_payload),
-                     IF(found.shape = 'WRAPPED', '$.payload', '$'), 'map<string, variant>'),
+                     IF(shape = 'WRAPPED', '$.payload', '$'), 'map<string, variant>'),
          (name, value) -> schema_of_variant(value) RLIKE '^(OBJECT|ARRAY|BOOLEAN)')),
        NULL)
 """
@@ -66,25 +69,27 @@ def decode(messages: DataFrame, topic: Topic, fields: Sequence[str] = ()) -> Dat
     """
     wanted = {name: topic.fields[name] for name in fields or topic.fields}
     columns = {name: _typed(name, kind) for name, kind in wanted.items()} | _metadata(topic)
-    return messages.selectExpr("*", _read_record(wanted, topic)).selectExpr(
-        *messages.columns, "shape", *(f"{sql} AS `{name}`" for name, sql in columns.items())
+    named = ", ".join(f"{sql} AS `{name}`" for name, sql in columns.items())
+    return _with_record(messages, wanted, topic).select(
+        *messages.columns, computed_once(F.expr(f"struct(shape, {named})"))
     )
 
 
-def _read_record(fields: Mapping[str, str], topic: Topic) -> str:
-    """A generator of the columns ``shape``, ``_record`` and ``_not_text``.
-
-    The steps are chained over an array of one element, which evaluates each once. And since
-    filters don't pass a generator, Spark can't copy the parse into every later condition.
-    """
+def _with_record(messages: DataFrame, fields: Mapping[str, str], topic: Topic) -> DataFrame:
+    """Add ``shape``, the ``_record`` as it was sent, and its members that are ``_not_text``."""
     members = {**fields, **(_CHANGE_MEMBERS if topic.is_change_stream else {})}
-    schema = ", ".join(f"`{name}`: {_WIRE_TYPES.get(kind, kind)}" for name, kind in members.items())
-    texts = [f"found.record.`{name}`" for name, kind in fields.items() if kind == TEXT]
-    unwrap = _UNWRAP.format(flat_members=", ".join(f"parsed.`{name}` AS `{name}`" for name in members))
-    not_text = _NOT_TEXT.format(texts=", ".join(texts)) if texts else "NULL"
-    return f"""inline(transform(
-        transform(array({_PARSE.format(schema=schema)}), parsed -> {unwrap}),
-        found -> struct(found.shape AS shape, found.record AS _record, {not_text} AS _not_text)))"""
+    schema = [f"`{name}`: {_WIRE_TYPES.get(kind, kind)}" for name, kind in members.items()]
+    texts = [f"_record.`{name}`" for name, kind in fields.items() if kind == TEXT]
+    suspects = [_LOOKS_LIKE_JSON.format(text=text) for text in texts]
+    steps = {
+        "_parsed": _PARSE.format(schema=", ".join(schema)),
+        "shape": _SHAPE,
+        "_record": _RECORD.format(members=", ".join(f"_parsed.`{name}`" for name in members)),
+        "_not_text": _NOT_TEXT.format(any_suspect=" OR ".join(suspects) or "false"),
+    }
+    for name, sql in steps.items():
+        messages = messages.withColumn(name, F.expr(sql))
+    return messages
 
 
 def _typed(name: str, kind: str) -> str:

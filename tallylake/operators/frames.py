@@ -30,13 +30,13 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
-def with_costly_columns(rows: DataFrame, columns: Column) -> DataFrame:
-    """Add the fields of a struct as columns that are computed once per row.
+def computed_once(fields: Column) -> Column:
+    """Selects the fields of a struct as columns that are computed once per row.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, so a
     parse would run again for each mention of a parsed field. Filters don't pass a generator.
     """
-    return rows.select("*", F.inline(F.array(columns)))
+    return F.inline(F.array(fields))
 
 
 def without_rows(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tallylake.operators.frames import labelled_union, union_all
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.silver.load import prepare_silver, silver_table
 from tallylake.silver.read import all_rows, live_rows, quarantine
-from tallylake.silver.tables import CHECKED_TABLES, DOCUMENT_STATUSES, TRANSACTIONS
+from tallylake.silver.tables import CHECKED_KEYS, DOCUMENT_STATUSES, TRANSACTIONS
 from tallylake.sources.storage import checkpoint
 from tallylake.sources.tables import append
 
@@ -27,15 +27,16 @@ HEADER_SUITE = (
     at_least_zero("total_debit"),
     at_least_zero("total_credit"),
 )
+_TESTED_HEADERS = TRANSACTIONS.only(*(expectation.column for expectation in HEADER_SUITE))
 
 
 def error_rates(lake: Lakehouse, max_error_pct: float) -> DataFrame:
     """The share of quarantined rows per checked table, and in a TOTAL row with the verdict."""
     counts = union_all(
         rows.agg(F.lit(table.source).alias("source"), F.count("*").alias(counted))
-        for table in CHECKED_TABLES
+        for table in CHECKED_KEYS
         for counted, rows in (
-            ("silver_rows", all_rows(lake, table, table.key)),
+            ("silver_rows", all_rows(lake, table)),
             ("quarantine_rows", quarantine(lake, table)),
         )
     )
@@ -63,7 +64,7 @@ def dq_health_gate(
 ) -> DataFrame:
     """Measure the share of quarantined records, and fail the gate when it is too high."""
     lake = Lakehouse(spark, input_dir, settings)
-    prepare_silver(lake, CHECKED_TABLES, quarantines=CHECKED_TABLES)
+    prepare_silver(lake, CHECKED_KEYS, quarantines=CHECKED_KEYS)
     return error_rates(lake, max_error_pct)
 
 
@@ -73,10 +74,9 @@ def validate_headers(lake: Lakehouse, with_source: bool = False) -> DataFrame:
     Args:
         with_source: Also run it on the source's unchecked headers, for comparison.
     """
-    datasets = {"silver": live_rows(lake, TRANSACTIONS)}
+    datasets = {"silver": live_rows(lake, _TESTED_HEADERS)}
     if with_source:
-        fields = [test.column for test in HEADER_SUITE if test.column != TRANSACTIONS.key]
-        datasets["source"] = lake.current(TRANSACTIONS.topic, *fields)
+        datasets["source"] = lake.current(TRANSACTIONS.topic, *_TESTED_HEADERS.values)
     results = labelled_union(
         "dataset", {name: validate(rows, HEADER_SUITE) for name, rows in datasets.items()}
     ).withColumn("suite_success", F.bool_and("success").over(Window.partitionBy("dataset")))
@@ -94,5 +94,5 @@ def transactions_expectation_suite(
 ) -> DataFrame:
     """Validate document headers against five expectations, before and after cleansing."""
     lake = Lakehouse(spark, input_dir, settings)
-    prepare_silver(lake, [TRANSACTIONS])
+    prepare_silver(lake, [_TESTED_HEADERS])
     return validate_headers(lake, with_source=True)

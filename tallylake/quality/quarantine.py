@@ -16,7 +16,7 @@ _REASONS = ("_error_type", "_error_column", "all_errors", "raw_payload", "_quara
 
 def _rejected(lake: Lakehouse, table: SilverTable) -> DataFrame:
     load_or_raise(lake, [table])
-    return quarantine(lake, table, *POSITION, "_source_table", table.key, *_REASONS)
+    return quarantine(lake, table).select(*POSITION, "_source_table", table.key, *_REASONS)
 
 
 def quarantine_transactions(

@@ -10,7 +10,7 @@ from tallylake.operators.frames import labelled_union
 from tallylake.operators.ordered import Following, over_ordered_groups
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.silver.read import quarantine
-from tallylake.silver.tables import CHECKED_TABLES, SilverTable
+from tallylake.silver.tables import CHECKED_KEYS, SilverTable
 from tallylake.silver.transform import screen, with_errors
 
 MILLIS_PER_HOUR = 3_600_000
@@ -23,7 +23,7 @@ def error_counts(lake: Lakehouse) -> DataFrame:
         label = F.col("_error_type") if "_error_type" in rows.columns else F.lit(None)
         return rows.select(F.coalesce(label, F.lit("UNKNOWN")).alias("error_type"))
 
-    errors = {table.source: labels(quarantine(lake, table)) for table in CHECKED_TABLES}
+    errors = {table.source: labels(quarantine(lake, table)) for table in CHECKED_KEYS}
     return (
         labelled_union("source_table", errors)
         .groupBy("source_table", "error_type")
@@ -80,7 +80,7 @@ def quarantine_resolution(
         key = F.col(table.key).cast("string").alias("record_key")
         return messages.select(key, F.col("_error_type").alias("error_type"), "outcome", VERSION)
 
-    screened = {table.source: verdicts(table) for table in CHECKED_TABLES}
+    screened = {table.source: verdicts(table) for table in CHECKED_KEYS}
     sent_at = F.col(VERSION)["time"]
     # Messages without a key are never clean, so the group they form resolves none of them.
     followed = over_ordered_groups(

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tallylake.functions.accounting import local_amount, signed
 from tallylake.functions.money import money, total
 from tallylake.functions.times import month_key
-from tallylake.gold.marts import HEADER_COLUMNS, LINE_COLUMNS, revenue_lines
+from tallylake.gold.catalog import DOCUMENTS, LEDGER_LINES
+from tallylake.gold.marts import revenue_lines
 from tallylake.lakehouse import Lakehouse
 from tallylake.ledgers import posted_lines
 from tallylake.operators.joins import lookup
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.silver.read import all_rows
-from tallylake.silver.tables import GENERAL_LEDGER, TRANSACTIONS
 from tallylake.sources.topics import COST_CENTERS
 
 OUTPUT_TAX_ACCOUNT = "3331"
@@ -85,10 +85,8 @@ def approx_revenue_reach(
     The lines are sketched once, and the totals come from merging those sketches.
     """
     lake = Lakehouse(spark, input_dir, settings)
-    sales = revenue_lines(
-        all_rows(lake, GENERAL_LEDGER, *LINE_COLUMNS, "customer_id"),
-        all_rows(lake, TRANSACTIONS, *HEADER_COLUMNS),
-    )
+    lines = all_rows(lake, LEDGER_LINES.also("customer_id"))
+    sales = revenue_lines(lines, all_rows(lake, DOCUMENTS))
 
     def sketch(column: str) -> Column:
         # The sketch would skip empty text, but not its hash.

@@ -3,6 +3,7 @@
 import logging
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
@@ -78,21 +79,24 @@ def load_or_raise(lake: Lakehouse, tables: Iterable[SilverTable]) -> None:
 def prepare_silver(
     lake: Lakehouse, tables: Collection[SilverTable], quarantines: Collection[SilverTable] = ()
 ) -> None:
-    """Store the silver and quarantine tables that a one-off run is about to read.
+    """Store the parts of the silver and quarantine tables that a one-off run is about to read.
 
-    Such a run is never resumed, so it takes all of bronze as one batch. A lasting store is left
-    as its own loads keep it.
+    Such a run is never resumed, so it takes all of bronze as one batch and doesn't partition.
+    A lasting store is left as its own loads keep it.
     """
     if not lake.is_one_off:
         return
+    wanted = {_update_silver: tables, _extend_quarantine: quarantines}
+    parts = [*tables, *quarantines]
 
     def prepare(table: SilverTable) -> None:
-        wanted = {_update_silver: tables, _extend_quarantine: quarantines}
-        writers = [writer for writer, chosen in wanted.items() if table in chosen]
-        _load(lake, table, writers, lake.messages(table.topic), "whole-input")
+        columns = [column for part in parts if part.name == table.name for column in part.columns]
+        writers = [writer for writer in wanted if table.name in {t.name for t in wanted[writer]}]
+        combined = replace(table.only(*columns), partition_by={})
+        _load(lake, combined, writers, lake.messages(table.topic), "whole-input")
 
-    present = [table for table in {*tables, *quarantines} if lake.has_topic(table.topic)]
-    loads = [partial(prepare, table) for table in present]
+    present = {part.name: part for part in parts if lake.has_topic(part.topic)}
+    loads = [partial(prepare, table) for table in present.values()]
     side_by_side(lake.spark, loads, lake.settings.parallel_tables)
 
 
@@ -112,7 +116,7 @@ def _load(
 
 
 def _update_silver(lake: Lakehouse, table: SilverTable, screened: DataFrame, load: str) -> None:
-    rows = transform.silver_rows(screened, table, table.values + transform.rule_flags(table))
+    rows = transform.silver_rows(screened, table)
     silver_table(lake, table).upsert(
         rows.withColumn("_silver_loaded_at", F.lit(lake.now)),
         load,

@@ -14,31 +14,35 @@ from tallylake.sources.inputs import POSITION
 from tallylake.sources.tables import read_appended
 
 
-def all_rows(lake: Lakehouse, table: SilverTable, *columns: str) -> DataFrame:
-    """Columns of a silver table, by default its business columns; soft-deleted rows included."""
-    if not columns:
-        deleted = ["_is_deleted"] if table.topic.is_change_stream else []
-        columns = (table.key, *table.values, *deleted)
+def all_rows(lake: Lakehouse, table: SilverTable, *stamps: str) -> DataFrame:
+    """The rows of a silver table, soft-deleted ones included.
+
+    Args:
+        table: The table, or the part of it that its method ``only`` gives.
+        stamps: Further columns, such as ``_ingested_at``, when a row's last message landed.
+    """
     rows = silver_table(lake, table).read()
     if rows is None:
-        values = [name for name in table.values + transform.rule_flags(table) if name in columns]
-        rows = transform.silver_rows(_screened_unless_stored(lake, table), table, values)
-    return rows.select(*columns)
+        rows = transform.silver_rows(_screened_unless_stored(lake, table), table)
+    deleted = ["_is_deleted"] if table.topic.is_change_stream else []
+    return rows.select(table.key, *table.values, *deleted, *stamps)
 
 
 def live_rows(lake: Lakehouse, table: SilverTable, *columns: str) -> DataFrame:
-    """Like ``all_rows``, without the soft-deleted ones."""
-    rows = all_rows(lake, table, *(columns or table.columns), "_is_deleted")
-    return rows.where("NOT _is_deleted").drop("_is_deleted")
+    """Business columns, by default all, of the rows that aren't soft-deleted."""
+    rows = all_rows(lake, table.only(*columns) if columns else table)
+    if table.topic.is_change_stream:
+        rows = rows.where("NOT _is_deleted")
+    return rows.select(*(columns or table.columns))
 
 
-def quarantine(lake: Lakehouse, table: SilverTable, *columns: str) -> DataFrame:
-    """Columns of a quarantine table, by default all: one row per rejected message."""
+def quarantine(lake: Lakehouse, table: SilverTable) -> DataFrame:
+    """A quarantine table: one row per rejected message."""
     rows = read_appended(lake.spark, quarantine_path(lake, table))
     if rows is None:
         rows = transform.quarantine_rows(_screened_unless_stored(lake, table), table)
         rows = rows.dropDuplicates(list(POSITION))
-    return rows.select(*columns) if columns else rows
+    return rows
 
 
 def _screened_unless_stored(lake: Lakehouse, table: SilverTable) -> DataFrame:

@@ -1,7 +1,8 @@
 """What each silver table holds, and the rules that a message must pass to get in."""
 
+import re
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column
@@ -33,7 +34,10 @@ class SilverTable:
         rules: In the order in which reasons are reported. The rule on the key column is the
             only one that applies to deletes too.
         derive: Gives the derived columns for the day of the load.
+        derived_from: The fields that those are derived from.
         partition_by: Partition columns and their types.
+        keeps_evidence: Whether rows keep their rule flags and the change they came from, and
+            rejected ones their raw text.
     """
 
     name: str
@@ -43,14 +47,43 @@ class SilverTable:
     columns: tuple[str, ...]
     rules: tuple[Rule, ...]
     derive: Callable[[date], dict[str, Column]] = lambda today: {}
+    derived_from: tuple[str, ...] = ()
     partition_by: Mapping[str, str] = field(default_factory=dict)
+    keeps_evidence: bool = True
 
     @property
     def values(self) -> list[str]:
         """The columns besides the key that a row takes from one message."""
-        origin = ["_cdc_op", "_cdc_ts_ms"] if self.topic.is_change_stream else []
+        traced = self.keeps_evidence and self.topic.is_change_stream
+        origin = ["_cdc_op", "_cdc_ts_ms"] if traced else []
         return [column for column in self.columns if column != self.key] + origin
 
+    @property
+    def flags(self) -> list[str]:
+        """The columns that record the rules' outcomes in stored rows."""
+        return [*(rule.flag for rule in self.rules), "dq_is_clean"] if self.keeps_evidence else []
+
+    @property
+    def fields(self) -> list[str]:
+        """The fields of a record that the columns and the rules need."""
+        checked = re.findall(r"\w+", " ".join(rule.broken_when for rule in self.rules))
+        needed = {*self.columns, *self.derived_from, *checked}
+        return [name for name in self.topic.fields if name in needed]
+
+    def only(self, *columns: str) -> "SilverTable":
+        """The same rows with just the key and some columns, so the rest need not be parsed."""
+        partitions = self.partition_by.items()
+        return replace(
+            self,
+            columns=tuple(dict.fromkeys([self.key, *columns])),
+            partition_by={name: kind for name, kind in partitions if name in columns},
+            keeps_evidence=False,
+        )
+
+    def also(self, *columns: str) -> "SilverTable":
+        """A cut-down table with further columns."""
+        return self.only(*self.columns, *columns)
+
 
 def _key_required(key: str) -> Rule:
     return Rule("NULL_KEY", key, "dq_null_key", f"{key} IS NULL")
@@ -69,6 +102,7 @@ TRANSACTIONS = SilverTable(
     key="txn_id",
     columns=(*topics.HEADERS.fields, "posting_month"),
     derive=lambda today: {"posting_month": month_key("posting_date")},
+    derived_from=("posting_date",),
     partition_by={"posting_month": "string"},
     rules=(
         Rule("NEGATIVE_AMOUNT", _TOTALS, "dq_negative_amount", "total_debit < 0 OR total_credit < 0"),
@@ -88,6 +122,7 @@ GENERAL_LEDGER = SilverTable(
     key="gl_id",
     columns=(*topics.LINES.fields, "created_month"),
     derive=lambda today: {"created_month": month_key(utc_date("created_at"))},
+    derived_from=("created_at",),
     partition_by={"created_month": "string"},
     rules=(
         _key_required("gl_id"),
@@ -98,6 +133,15 @@ GENERAL_LEDGER = SilverTable(
 )
 
 _INVOICE_COLUMNS = ("outstanding_amount", "outstanding_vnd", "aging_bucket", "invoice_month")
+_AGING_FIELDS = (
+    "invoice_date",
+    "due_date",
+    "amount",
+    "amount_vnd",
+    "paid_amount",
+    "overdue_days",
+    "status",
+)
 _OVERPAID = Rule(
     "PAID_EXCEEDS_AMOUNT", "paid_amount", "dq_paid_exceeds_amount", "nvl(paid_amount, 0) > amount"
 )
@@ -125,6 +169,7 @@ RECEIVABLES = SilverTable(
     key="ar_id",
     columns=(*topics.RECEIVABLES.fields, *_INVOICE_COLUMNS),
     derive=_derive_invoice,
+    derived_from=_AGING_FIELDS,
     partition_by={"invoice_month": "string"},
     rules=(
         _key_required("ar_id"),
@@ -143,6 +188,7 @@ PAYABLES = SilverTable(
     key="ap_id",
     columns=(*topics.PAYABLES.fields, *_INVOICE_COLUMNS),
     derive=_derive_invoice,
+    derived_from=_AGING_FIELDS,
     partition_by={"invoice_month": "string"},
     rules=(
         _key_required("ap_id"),
@@ -196,6 +242,7 @@ FX_RATES = SilverTable(
         "fiscal_period",
     ),
     derive=lambda today: {column: F.col(name) for column, name in _QUOTE_FIELDS.items()},
+    derived_from=tuple(_QUOTE_FIELDS.values()),
     rules=(
         _key_required("currency"),
         Rule("NULL_RATE", "rate_vnd", "dq_null_rate", "rate_vnd IS NULL"),
@@ -214,4 +261,5 @@ BUDGET_PLAN = SilverTable(
 
 # The tables with business rules, which the quality reports and the health gate cover.
 CHECKED_TABLES = (TRANSACTIONS, GENERAL_LEDGER, RECEIVABLES, PAYABLES)
+CHECKED_KEYS = tuple(table.only() for table in CHECKED_TABLES)
 ALL_TABLES = (*CHECKED_TABLES, CUSTOMERS, VENDORS, FX_RATES, BUDGET_PLAN)

@@ -1,6 +1,5 @@
 """From bronze messages to silver rows and quarantine rows. The same for batches and streams."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -34,7 +33,7 @@ def screen(messages: DataFrame, table: SilverTable, today: date) -> DataFrame:
         rule.only_where("shape <> 'UNREADABLE'" if rule.column == table.key else "NOT _is_deleted")
         for rule in table.rules
     ]
-    records = decode(messages, table.topic).withColumns(table.derive(today))
+    records = decode(messages, table.topic, table.fields).withColumns(table.derive(today))
     return apply_rules(records, [_MALFORMED, *rules], today).withColumn("outcome", F.expr(_OUTCOME))
 
 
@@ -43,19 +42,16 @@ def with_errors(screened: DataFrame, table: SilverTable) -> DataFrame:
     return with_reasons(screened, [_MALFORMED, *table.rules])
 
 
-def rule_flags(table: SilverTable) -> list[str]:
-    return [*(rule.flag for rule in table.rules), "dq_is_clean"]
-
-
-def silver_rows(screened: DataFrame, table: SilverTable, values: Sequence[str]) -> DataFrame:
-    """One row per key with the named values, made of the clean changes and keyed deletes."""
-    versions = screened.where("dq_is_clean").select(
+def silver_rows(screened: DataFrame, table: SilverTable) -> DataFrame:
+    """One row per key, made of the clean changes and keyed deletes."""
+    versions = screened.where("dq_is_clean").selectExpr(
         table.key,
-        *values,
+        *table.values,
+        *table.flags,
         "_is_deleted",
-        F.col("ingested_at").alias("_ingested_at"),
+        "ingested_at AS _ingested_at",
         VERSION,
-        F.struct((~F.col("_is_deleted")).alias("is_clean"), VERSION).alias(VALUES_VERSION),
+        f"struct(NOT _is_deleted AS is_clean, {VERSION}) AS {VALUES_VERSION}",
     )
     return merge_versions(versions, table.key)
 
@@ -83,17 +79,16 @@ def merge_versions(versions: DataFrame, key: str) -> DataFrame:
 
 def quarantine_rows(screened: DataFrame, table: SilverTable) -> DataFrame:
     """The messages that are unreadable or break a rule, with their reasons; repeats included."""
+    evidence = [_MALFORMED.flag, *table.flags, "raw_payload"] if table.keeps_evidence else []
     return with_errors(screened.where("NOT dq_is_clean"), table).selectExpr(
         *POSITION,
         f"'{table.source}' AS _source_table",
         table.key,
         *table.values,
         "_is_deleted",
-        _MALFORMED.flag,
-        *rule_flags(table),
+        *evidence,
         "_error_type",
         "_error_column",
         "all_errors",
-        "raw_payload",
         "ingested_at AS _quarantined_at",
     )

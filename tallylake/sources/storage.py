@@ -29,11 +29,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
-def extent(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files at or below a path, and their size in bytes."""
+def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The Parquet files at or below a path with their sizes, listed only as far as asked for."""
     files, location = locate(spark, path)
-    summary = files.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
+    listing = files.listFiles(location, True)
+    while listing.hasNext():
+        entry = listing.next()
+        if (name := entry.getPath().toString()).endswith(".parquet"):
+            yield name, entry.getLen()
+
+
+def row_groups(spark: SparkSession, file: str) -> int:
+    """The number of row groups in a Parquet file, which is how many tasks can share it."""
+    _, location = locate(spark, file)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
 
 
 def touch(spark: SparkSession, path: str) -> None:
