@@ -21,6 +21,8 @@ from tallylake.settings import DEFAULTS, Settings
 from tallylake.sources.endpoints import Endpoint
 from tallylake.streaming.ingest import BRONZE_TABLE_OF, DEFAULT_INTERVAL, broker_source, ingest
 
+_ENDPOINT_SYNTAX = "FORMAT;OPTION=VALUE;..."
+
 
 def utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
@@ -50,7 +52,7 @@ _OPTION_TYPES: dict[object, tuple[Callable[[str], object], str]] = {
     datetime: (utc_time, "TIME"),
     bytes: (key_file, "BASE64_FILE"),
     Sequence[str]: (lambda text: text.split(","), "A,B,..."),
-    Endpoint: (endpoint, "FORMAT;OPTION=VALUE;..."),
+    Endpoint: (endpoint, _ENDPOINT_SYNTAX),
 }
 
 
@@ -64,7 +66,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     add("--input", required=True, help="folder with the bronze and source tables")
     add("--store", help="folder of the lasting tables; without it the run is a one-off")
     add("--clock", type=utc_time, help="the time that counts as now; by default the present")
-    add("--first-day", type=date.fromisoformat, default=DEFAULTS.first_day, help="start of histories")
+    add("--first-day", type=date.fromisoformat, default=DEFAULTS.first_day, metavar="YYYY-MM-DD")
     add("--max-batch-bytes", type=int, default=DEFAULTS.max_batch_bytes, metavar="N")
     add("--max-batch-files", type=int, metavar="N")
     add("--output", help="new folder for the whole result as Parquet")
@@ -72,7 +74,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for option in _own_options(job):
         kind = option.annotation
         convert, shown = _OPTION_TYPES[get_args(kind)[0] if isinstance(kind, UnionType) else kind]
-        add(f"--{option.name.replace('_', '-')}", type=convert, default=option.default, metavar=shown)
+        flag, required = f"--{option.name.replace('_', '-')}", option.default is option.empty
+        add(flag, type=convert, default=option.default, required=required, metavar=shown)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -80,7 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
 
     landing = commands.add_parser("ingest", help="Land a broker's topics in bronze until stopped.")
-    landing.add_argument("--broker", required=True, type=endpoint, metavar="FORMAT;OPTION=VALUE;...")
+    landing.add_argument("--broker", required=True, type=endpoint, metavar=_ENDPOINT_SYNTAX)
     landing.add_argument("--bronze", required=True, help="folder for the bronze tables")
     landing.add_argument("--checkpoints", required=True, help="folder for the streams' progress")
     landing.add_argument("--topics", nargs="+", default=list(BRONZE_TABLE_OF))
@@ -125,7 +128,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     if args.job == "ingest":
         source = broker_source(spark, args.broker)
-        failures = ingest(spark, source, args.topics, args.bronze, args.checkpoints, args.interval)
+        failures = ingest(source, args.topics, args.bronze, args.checkpoints, args.interval)
         return 1 if failures else 0
     try:
         return 0 if _run_job(spark, args) else 1

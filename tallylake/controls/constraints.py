@@ -103,11 +103,11 @@ def ledger_posting_rules(
 ) -> DataFrame:
     """Check every ledger line against the allowed sides and the chart of accounts."""
     lake = Lakehouse(spark, input_dir, settings)
-    lines = lake.current(LINES, "account_id", "debit_credit", "cost_center", "customer_id", "vendor_id")
+    fields = ("account_id", "debit_credit", "cost_center", "customer_id", "vendor_id")
     chart = lake.input("chart_of_accounts").withColumn("is_known", F.lit(True))
     violations = [F.when(F.expr(condition), name) for name, condition in POSTING_VIOLATIONS.items()]
     return (
-        lookup(lines, chart, "account_id")
+        lookup(lake.current(LINES, *fields), chart, "account_id")
         .select("gl_id", F.explode(F.array(*violations)).alias("violation"), "account_id")
         .where("violation IS NOT NULL")
     )

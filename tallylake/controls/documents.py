@@ -94,7 +94,9 @@ def document_change_audit(
         .when(was_gone & ~is_gone, "RESTORED")
         .when(edited, "EDITED")
     )
-    differing = [F.when(edited & ~before[name].eqNullSafe(after[name]), name) for name in AUDITED_FIELDS]
+    differing = [
+        F.when(edited & ~before[name].eqNullSafe(after[name]), name) for name in AUDITED_FIELDS
+    ]
     return (
         over_ordered_groups(changes, ["txn_id"], [VERSION], before=Previous(after))
         .where(action.isNotNull())

@@ -38,7 +38,7 @@ def run_sql(lake: Lakehouse, statement: str) -> DataFrame:
     """The rows of a query. The tables that it mentions become temporary views of the session."""
     readers = readers_by_name(lake)
     for name in readers.keys() & set(re.findall(r"\w+", statement.lower())):
-        if rows := readers[name]():
+        if (rows := readers[name]()) is not None:
             rows.createOrReplaceTempView(name)
     try:
         # In parentheses only a query parses, so no statement can change or drop anything.

@@ -30,7 +30,8 @@ def clean_sheet(sheet: DataFrame, today: date) -> DataFrame:
         return F.coalesce(F.btrim(name, F.lit(" \t\r\n")), F.lit(default)).alias(name)
 
     def whole_number(name: str, default: int) -> Column:
-        return F.when(cell(name).rlike(r"^[0-9]{1,9}\z"), cell(name).try_cast("int")).otherwise(default)
+        text = cell(name)
+        return F.when(text.rlike(r"^[0-9]{1,9}\z"), text.try_cast("int")).otherwise(default)
 
     # People group digits with dots or with commas, and never type decimals.
     digits = F.translate(cell("budget_amount"), ".,", "")
@@ -77,8 +78,9 @@ def changed_polls(records: DataFrame, published: DataFrame | None = None) -> Dat
         later = lookup(records, since, "sheet_id").where("since IS NULL OR polled_at > since")
         polls = fingerprints(later).withColumn("is_new", F.lit(True))
         polls = polls.unionByName(last.withColumn("is_new", F.lit(False)))
+    before = Previous(F.col("fingerprint"))
     return (
-        over_ordered_groups(polls, ["sheet_id"], ["polled_at"], before=Previous(F.col("fingerprint")))
+        over_ordered_groups(polls, ["sheet_id"], ["polled_at"], before=before)
         .where("is_new AND NOT fingerprint <=> before")
         .select(*POLL, "fingerprint")
     )
@@ -100,10 +102,9 @@ def line_changes(records: DataFrame) -> DataFrame:
         "struct(row_no, budget_amount, status) AS line",
     )
     is_new, line = F.col("is_new"), F.col("line")
+    differs = F.expr("old.budget_amount <> new.budget_amount OR old.status <> new.status")
     change_type = (
-        F.when(F.isnull("old"), "ADDED")
-        .when(F.isnull("new"), "REMOVED")
-        .when(F.expr("old.budget_amount <> new.budget_amount OR old.status <> new.status"), "CHANGED")
+        F.when(F.isnull("old"), "ADDED").when(F.isnull("new"), "REMOVED").when(differs, "CHANGED")
     )
     return (
         roles.where("compared_at IS NOT NULL")

@@ -17,7 +17,7 @@ from tallylake.settings import DEFAULTS, Settings
 from tallylake.sources.endpoints import Endpoint, json_object, publish
 from tallylake.sources.inputs import POSITION
 from tallylake.sources.storage import checkpoint
-from tallylake.sources.tables import append_absent, replace_table
+from tallylake.sources.tables import append, append_absent, read_appended, replace_table
 from tallylake.sources.topics import FX_RATES, MONEY, RATE
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ def read_polls(polls: DataFrame) -> DataFrame:
 
 
 def quotes_of(polls: DataFrame) -> DataFrame:
-    """From ``read_polls``, one quote per successful poll and foreign currency with a usable rate."""
+    """From ``read_polls``, one quote per successful poll and currency with a usable rate."""
     vnd_per_usd = F.coalesce(LOCAL_CURRENCY, F.lit(FALLBACK_VND_PER_USD))
 
     def quote(currency: str) -> Column:
@@ -106,17 +106,23 @@ def fx_rate_publish(
 ) -> DataFrame:
     """Turn dollar-based rate responses into quotes in local currency and publish them.
 
-    Failed polls publish nothing and are kept in the quarantine table ``fx_polls``.
+    Failed polls publish nothing and are kept in the quarantine table ``fx_polls``. A poll is
+    marked as handled only after its quotes are sent, so a stop in between sends them again
+    rather than never.
     """
     lake = Lakehouse(spark, input_dir, settings)
-    polls = checkpoint(read_polls(lake.input("fx_polls")))
+    polls, memory = lake.input("fx_polls"), lake.path("state", "handled_fx_polls")
+    if (handled := read_appended(spark, memory)) is not None:
+        polls = polls.join(handled, "poll_id", "left_anti")
+    polls = checkpoint(read_polls(polls))
     failed = polls.where("NOT succeeded").select("poll_id", "polled_at", "response")
     if count := append_absent(failed, lake.path("quarantine", "fx_polls"), ["poll_id"]):
         log.warning("%d polls of the rate service failed", count)
 
     quotes = quotes_of(polls)
-    message = json_object(list(FX_RATES.fields))
-    publish(quotes, F.col("message_key"), message, FX_RATES.name, sink or lake.outbox(FX_RATES.name))
+    sink = sink or lake.outbox(FX_RATES.name)
+    publish(quotes, F.col("message_key"), json_object(list(FX_RATES.fields)), FX_RATES.name, sink)
+    append(polls.select("poll_id"), memory)
     return quotes.select(
         "poll_id",
         "quote_currency",

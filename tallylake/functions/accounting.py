@@ -1,6 +1,8 @@
 """The bookkeeping vocabulary: sides, local amounts, aging, terms and classifications."""
 
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,6 +71,11 @@ def is_unpaid() -> Column:
     return ~F.col("status").eqNullSafe("PAID")
 
 
+def on_accounts(*prefixes: str) -> Column:
+    """Whether a line's account number begins with one of the prefixes."""
+    return reduce(or_, (F.col("account_id").startswith(prefix) for prefix in prefixes))
+
+
 def local_amount() -> Column:
     """The amount in local currency, which domestic records leave to the document amount."""
     return F.coalesce("amount_vnd", "amount")

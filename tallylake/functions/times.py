@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
+SECONDS_PER_DAY = 86_400
 
 # The years 1 to 9999, which is what dates and timestamps can hold.
 EPOCH_DAYS_RANGE = (-719_162, 2_932_896)
@@ -16,13 +17,9 @@ EPOCH_MICROS_RANGE = (-62_135_596_800_000_000, 253_402_300_799_999_999)
 _ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?\z"
 
 
-def _utc_wall_clock(instant: Column | str) -> Column:
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
-
-
 def utc_date(instant: Column | str) -> Column:
-    return _utc_wall_clock(instant).cast("date")
+    """The UTC day of an instant."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
 def utc_hour(instant: Column | str) -> Column:
@@ -33,7 +30,8 @@ def utc_hour(instant: Column | str) -> Column:
 
 def utc_text(instant: Column | str) -> Column:
     """The instant as ``yyyy-MM-dd HH:mm:ss.SSSSSS``."""
-    seconds = F.substring(_utc_wall_clock(instant).cast("string"), 1, 19)
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    seconds = F.timestamp_add("SECOND", F.unix_seconds(instant), epoch).cast("string")
     fraction = F.pmod(F.unix_micros(instant), F.lit(MICROS_PER_SECOND)).cast("string")
     return F.concat(seconds, F.lit("."), F.lpad(fraction, 6, "0"))
 
@@ -72,7 +70,8 @@ def month_starts(first: Column, last: Column) -> Column:
 
 
 def epoch_millis_at_start_of(day: Column) -> Column:
-    return F.unix_date(day).cast("bigint") * (24 * MICROS_PER_HOUR // 1000)
+    """The first instant of a UTC day, in the unit of a change's source time."""
+    return F.unix_date(day).cast("bigint") * (SECONDS_PER_DAY * 1000)
 
 
 def week_start(day: Column) -> Column:

@@ -13,12 +13,12 @@ from tallylake.concurrency import side_by_side
 from tallylake.gold.catalog import Mart
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.expectations import validate
-from tallylake.operators.frames import labelled_union
+from tallylake.operators.frames import labelled_union, measured
 from tallylake.silver.load import prepare_silver
 from tallylake.silver.read import all_rows, quarantine
 from tallylake.silver.tables import SilverTable
 from tallylake.sources.storage import checkpoint
-from tallylake.sources.tables import read_table, replace_table
+from tallylake.sources.tables import overwrite, read_table
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ def stamped_mart(lake: Lakehouse, mart: Mart) -> DataFrame:
 def read_mart(lake: Lakehouse, mart: Mart) -> DataFrame:
     """A mart as stored, or its columns without rows if it was never written."""
     stored = read_table(lake.spark, lake.path("gold", mart.name))
-    return stored or stamped_mart(lake, mart).limit(0)
+    return stamped_mart(lake, mart).limit(0) if stored is None else stored
 
 
 def build_mart(lake: Lakehouse, mart: Mart) -> tuple[DataFrame, int]:
@@ -54,10 +54,10 @@ def build_mart(lake: Lakehouse, mart: Mart) -> tuple[DataFrame, int]:
 
     The rows are computed to the end first, so a failure on the way leaves the old mart intact.
     """
-    rows = checkpoint(compute_mart(lake, mart))
-    if row_count := rows.count():
+    rows, row_count = measured(compute_mart(lake, mart), checkpoint)
+    if row_count:
         stamped = rows.withColumn(COMPUTED_AT, F.lit(lake.now))
-        rows = replace_table(stamped, lake.path("gold", mart.name)).drop(COMPUTED_AT)
+        rows = overwrite(stamped, lake.path("gold", mart.name)).drop(COMPUTED_AT)
     else:
         log.warning("%s has no rows and is not written", mart.name)
     return rows, row_count

@@ -95,7 +95,13 @@ TRIAL_BALANCE = Mart(
     "gold_trial_balance",
     marts.trial_balance,
     sources=(LEDGER_LINES, DOCUMENTS),
-    required=("account_id", "fiscal_year", "total_debit_vnd", "total_credit_vnd", "net_balance_vnd"),
+    required=(
+        "account_id",
+        "fiscal_year",
+        "total_debit_vnd",
+        "total_credit_vnd",
+        "net_balance_vnd",
+    ),
 )
 CASH_FLOW_SUMMARY = Mart(
     "gold_cash_flow_summary",

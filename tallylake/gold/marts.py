@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions import accounting
-from tallylake.functions.accounting import is_credit, is_debit, is_posted, local_amount
+from tallylake.functions.accounting import is_credit, is_debit, is_posted, local_amount, on_accounts
 from tallylake.functions.money import rounded_percent, rounded_ratio, total, whole_units
 from tallylake.functions.times import utc_date, utc_text
 from tallylake.operators.frames import union_all
 from tallylake.operators.joins import lookup
 
-REVENUE_ACCOUNTS = "511"
+# How the numbers of the accounts for domestic sales begin. Exports are booked under 512.
+REVENUE_ACCOUNTS = ("511",)
 BUDGET_TOLERANCE = Decimal("0.1")
 
 # What the aging marts show of a partner.
@@ -33,19 +34,22 @@ def _under_posted(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return lookup(live(lines), posted, "txn_id", "inner")
 
 
-def revenue_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def revenue_lines(
+    lines: DataFrame, headers: DataFrame, accounts: Sequence[str] = REVENUE_ACCOUNTS
+) -> DataFrame:
     """The posted credits to revenue accounts, with their ``product_line``."""
-    account = F.col("account_id")
-    sales = lines.where(account.startswith(REVENUE_ACCOUNTS) & is_credit() & (local_amount() > 0))
+    sales = lines.where(on_accounts(*accounts) & is_credit() & (local_amount() > 0))
     posted = _under_posted(sales, live(headers))
-    return posted.withColumn("product_line", accounting.product_line(account))
+    return posted.withColumn("product_line", accounting.product_line(F.col("account_id")))
 
 
-def revenue_by_product(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def revenue_by_product(
+    lines: DataFrame, headers: DataFrame, accounts: Sequence[str] = REVENUE_ACCOUNTS
+) -> DataFrame:
     """Revenue per product line, company, cost center and period."""
     revenue, line_count = F.sum(local_amount()), F.count("*")
     return (
-        revenue_lines(lines, headers)
+        revenue_lines(lines, headers, accounts)
         .groupBy(
             "product_line",
             accounting.product_name(F.col("product_line")).alias("product_name"),
@@ -151,9 +155,8 @@ def budget_vs_actual(budget: DataFrame, lines: DataFrame, headers: DataFrame) ->
     Expenses count for as long as their lines exist, even if their header was deleted.
     """
     by = ["cost_center", "fiscal_year", "fiscal_period"]
-    expenses = F.col("account_id").startswith("6")
     actual, planned = F.col("actual"), F.col("budget")
-    return _budget_and_spending(budget, lines, headers, by, expenses).withColumns(
+    return _budget_and_spending(budget, lines, headers, by, on_accounts("6")).withColumns(
         {
             "variance_vnd": actual - planned,
             "status_flag": accounting.budget_status(actual, planned),
@@ -167,10 +170,9 @@ def budget_vs_actual_by_account(
 ) -> DataFrame:
     """Budget against debits per cost center, account and period, with a band of tolerance."""
     by = ["cost_center", "gl_account", "fiscal_year", "fiscal_period"]
-    accounts = F.col("account_id").startswith("6") | F.col("account_id").startswith("7")
     actual, planned = whole_units(F.col("actual")), whole_units(F.col("budget"))
     return (
-        _budget_and_spending(budget, lines, live(headers), by, accounts)
+        _budget_and_spending(budget, lines, live(headers), by, on_accounts("6", "7"))
         .dropna(subset=by)
         .select(
             *by,

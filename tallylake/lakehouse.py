@@ -19,7 +19,7 @@ from tallylake.sources.topics import Topic
 log = logging.getLogger(__name__)
 
 # The least compressed JSON that is worth a task of its own.
-_TASK_BYTES = 512 * 1024
+_TASK_BYTES = 2 * 1024 * 1024
 
 # A table is judged by this many of its files. One with more is taken to be large.
 _SAMPLED_FILES = 32
@@ -130,7 +130,7 @@ class Lakehouse:
         largest = max(files, key=files.get)
         readers = size / files[largest] * storage.row_groups(self.spark, largest)
         tasks = min(self.spark.sparkContext.defaultParallelism, int(size / _TASK_BYTES))
-        return rows.repartition(tasks) if tasks > 2 * readers else rows
+        return rows.repartition(tasks) if tasks >= max(2 * readers, 3) else rows
 
 
 def _of_topic(rows: DataFrame, topic: Topic) -> DataFrame:

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from tallylake.functions.accounting import local_amount
 from tallylake.lakehouse import Lakehouse
 from tallylake.learning.quality import report_quality
+from tallylake.operators.frames import measured
 from tallylake.operators.joins import lookup
 from tallylake.settings import DEFAULTS, Settings
-from tallylake.sources import storage
+from tallylake.sources.storage import checkpoint
 from tallylake.sources.tables import replace_table
 from tallylake.sources.topics import CUSTOMERS, RECEIVABLES
 
@@ -76,22 +77,24 @@ class LatePaymentModel:
         # One Newton step of a penalized intercept per customer.
         rate = F.col("base_rate")
         habit = F.sum(F.col("label") - rate) / (F.sum(rate * (1 - rate)) + _HABIT_PENALTY)
-        habits = _with_base_rate(regression, examples).groupBy("customer_id").agg(habit.alias("habit"))
+        rated = _with_base_rate(regression, examples)
+        habits = rated.groupBy("customer_id").agg(habit.alias("habit"))
         return cls(regression, replace_table(habits, f"{folder}/habits"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LatePaymentModel":
+        """The model that ``fit`` stored in a folder."""
         habits = spark.read.parquet(f"{folder}/habits")
-        untrained = habits.isEmpty()
-        return cls(None if untrained else LogisticRegressionModel.load(f"{folder}/regression"), habits)
+        if habits.isEmpty():
+            return cls(None, habits)
+        return cls(LogisticRegressionModel.load(f"{folder}/regression"), habits)
 
     def score(self, invoices: DataFrame) -> DataFrame:
-        """Add ``late_probability`` to invoices with the features. Unknown customers have no habit."""
+        """Add ``late_probability`` to invoices with the features. New customers have no habit."""
         rate, tilt = F.col("base_rate"), F.exp(F.least(F.zeroifnull("habit"), F.lit(30.0)))
         probability = F.coalesce(F.try_divide(rate * tilt, rate * tilt + 1 - rate), rate)
-        return lookup(_with_base_rate(self.regression, invoices), self.habits, "customer_id").select(
-            *invoices.columns, probability.alias("late_probability")
-        )
+        rated = lookup(_with_base_rate(self.regression, invoices), self.habits, "customer_id")
+        return rated.select(*invoices.columns, probability.alias("late_probability"))
 
 
 def predict_late_payment(
@@ -114,16 +117,16 @@ def predict_late_payment(
         .withColumn("was_late", F.when(due < lake.today, cleared.isNull() | (cleared > due)))
     )
     customers = lake.current(CUSTOMERS, "customer_type", "sales_region")
-    invoices = storage.checkpoint(with_features(invoices, customers))
+    invoices = checkpoint(with_features(invoices, customers))
 
     past = invoices.where((dated < cutoff) & (due < cutoff) & F.isnotnull("was_late"))
     model = LatePaymentModel.fit(past, lake.path("models", "late_payment"))
-    scored = storage.checkpoint(
-        model.score(invoices.where(dated >= cutoff)).select("ar_id", "late_probability", "was_late")
+    scored = model.score(invoices.where(dated >= cutoff))
+    scored, known = measured(
+        scored.select("ar_id", "late_probability", "was_late"), checkpoint, F.count("was_late")
     )
 
     outcomes = scored.dropna().withColumn("label", F.col("was_late").cast("double"))
-    known = outcomes.count()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="late_probability")
     area = evaluator.evaluate(outcomes) if known else None
     report_quality(lake, "late_payment", "area under the ROC curve", area, known)

@@ -45,7 +45,10 @@ class Precedents:
         return (
             lookup(rows.select(*keep, self._context()), model, "context")
             .groupBy(*keep)
-            .agg(best["suggestion"].alias("suggestion"), F.zeroifnull(best["confidence"]).alias("confidence"))
+            .agg(
+                best["suggestion"].alias("suggestion"),
+                F.zeroifnull(best["confidence"]).alias("confidence"),
+            )
         )
 
     def _context(self) -> Column:

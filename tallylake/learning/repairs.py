@@ -61,13 +61,13 @@ def _suggestions(
 
     Sound lines among those have the usage TEST and measure the accuracy; the rest are REPAIR.
     """
-    usage = F.when(~is_sound, "REPAIR").when(F.col("created_at") < cutoff, "TRAIN").otherwise("TEST")
+    is_early = F.col("created_at") < cutoff
+    usage = F.when(~is_sound, "REPAIR").when(is_early, "TRAIN").otherwise("TEST")
     lines = checkpoint(lines.withColumn("usage", usage))
     name = f"{precedents.label}_suggestions"
     model = replace_table(precedents.fit(lines.where("usage = 'TRAIN'")), lake.path("models", name))
-    scored = checkpoint(
-        precedents.suggest(model, lines.where("usage <> 'TRAIN'"), ["gl_id", "usage", precedents.label])
-    )
+    others = lines.where("usage <> 'TRAIN'")
+    scored = checkpoint(precedents.suggest(model, others, ["gl_id", "usage", precedents.label]))
     hit = F.col("suggestion").eqNullSafe(F.col(precedents.label)).cast("int")
     accuracy, tested = scored.where("usage = 'TEST'").agg(F.avg(hit), F.count("*")).first()
     report_quality(lake, name, "accuracy", accuracy, tested)

@@ -30,7 +30,8 @@ class Subledger:
 
     def with_common_names(self, rows: DataFrame) -> DataFrame:
         """Call the invoice's key ``item_id`` and the partner's ``partner_id``."""
-        return rows.withColumnsRenamed({self.invoices.key: "item_id", self.partners.key: "partner_id"})
+        names = {self.invoices.key: "item_id", self.partners.key: "partner_id"}
+        return rows.withColumnsRenamed(names)
 
 
 AR = Subledger("AR", tables.RECEIVABLES, topics.CUSTOMERS, "131", "C", "DZ")
@@ -40,7 +41,8 @@ SUBLEDGERS = (AR, AP)
 
 def of_both_subledgers(read: Callable[[Subledger], DataFrame]) -> DataFrame:
     """The rows of both subledgers under common names, told apart by ``ledger``."""
-    return labelled_union("ledger", {sub.name: sub.with_common_names(read(sub)) for sub in SUBLEDGERS})
+    rows = {sub.name: sub.with_common_names(read(sub)) for sub in SUBLEDGERS}
+    return labelled_union("ledger", rows)
 
 
 def by_control_account(value: Callable[[Subledger], Column | str]) -> Column:
@@ -51,7 +53,9 @@ def by_control_account(value: Callable[[Subledger], Column | str]) -> Column:
 
 def current_items(lake: Lakehouse, *fields: str) -> DataFrame:
     """Fields of the invoices that the source holds now, unchecked, with their partner."""
-    return of_both_subledgers(lambda sub: lake.current(sub.invoices.topic, sub.partners.key, *fields))
+    return of_both_subledgers(
+        lambda sub: lake.current(sub.invoices.topic, sub.partners.key, *fields)
+    )
 
 
 def silver_items(lake: Lakehouse, *columns: str) -> DataFrame:
@@ -68,4 +72,5 @@ def posted_lines(
     """
     lines = lake.current(topics.LINES, "txn_id", "account_id", "debit_credit", *line_fields)
     headers = lake.current(topics.HEADERS, "status", *header_fields).where(is_posted())
-    return lookup(lines.where("debit_credit IN ('D', 'C')"), headers.drop("status"), "txn_id", "inner")
+    entries = lines.where("debit_credit IN ('D', 'C')")
+    return lookup(entries, headers.drop("status"), "txn_id", "inner")

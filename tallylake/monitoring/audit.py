@@ -35,8 +35,8 @@ def record_access(
     """Append an event. The request is kept only as a hash, since it may name persons."""
     if action not in ACTIONS:
         raise ValueError(f"The action must be one of {', '.join(ACTIONS)}, not {action}")
-    query_hash = hashlib.sha256(f"{action} {table_name} {request}".encode()).hexdigest()
-    AUDIT_LOG.record(lake, user_id, action, table_name, row_count, lake.now, environment, query_hash)
+    digest = hashlib.sha256(f"{action} {table_name} {request}".encode()).hexdigest()
+    AUDIT_LOG.record(lake, user_id, action, table_name, row_count, lake.now, environment, digest)
 
 
 def audited_read(lake: Lakehouse, user_id: str, mart: Mart, condition: str = "true") -> DataFrame:

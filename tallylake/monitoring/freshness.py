@@ -12,12 +12,13 @@ from tallylake.concurrency import side_by_side
 from tallylake.functions.money import rounded_ratio
 from tallylake.functions.times import MICROS_PER_MINUTE
 from tallylake.gold import marts
-from tallylake.gold.catalog import DOCUMENTS, LEDGER_LINES
+from tallylake.gold.build import COMPUTED_AT, read_mart
+from tallylake.gold.catalog import AR_AGING, DOCUMENTS, LEDGER_LINES, REVENUE_BY_PRODUCT, Mart
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.frames import literal_rows
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.silver.read import all_rows
-from tallylake.silver.tables import RECEIVABLES, TRANSACTIONS
+from tallylake.silver.tables import RECEIVABLES, TRANSACTIONS, SilverTable
 from tallylake.sources.topics import HEADERS
 
 log = logging.getLogger(__name__)
@@ -40,13 +41,21 @@ def _accepted_times(lake: Lakehouse) -> DataFrame:
     return all_rows(lake, TRANSACTIONS.only(), "_ingested_at").select("_ingested_at")
 
 
+def _seen_by(lake: Lakehouse, mart: Mart, table: SilverTable) -> DataFrame:
+    """The rows of a silver table that were loaded when a mart was last built."""
+    if lake.is_one_off:
+        return all_rows(lake, table)
+    built_at = read_mart(lake, mart).agg(F.max(COMPUTED_AT)).scalar()
+    return all_rows(lake, table, "_silver_loaded_at").where(F.col("_silver_loaded_at") <= built_at)
+
+
 def _revenue_times(lake: Lakehouse) -> DataFrame:
-    lines = all_rows(lake, LEDGER_LINES.also("_updated_at"))
+    lines = _seen_by(lake, REVENUE_BY_PRODUCT, LEDGER_LINES.also("_updated_at"))
     return marts.revenue_lines(lines, all_rows(lake, DOCUMENTS)).select("_updated_at")
 
 
 def _aging_times(lake: Lakehouse) -> DataFrame:
-    invoices = all_rows(lake, RECEIVABLES.only("status", "updated_at"))
+    invoices = _seen_by(lake, AR_AGING, RECEIVABLES.only("status", "updated_at"))
     return marts.unpaid_invoices(invoices).select("updated_at")
 
 

@@ -21,7 +21,8 @@ def offset_gap_audit(
 ) -> DataFrame:
     """List the runs of offsets that never landed, since ingestion carries on past lost data."""
     lake = Lakehouse(spark, input_dir, settings)
-    messages = labelled_union("table_name", {name: lake.input(name) for name in lake.bronze_names()})
+    tables = {name: lake.input(name) for name in lake.bronze_names()}
+    messages = labelled_union("table_name", tables)
     if "topic" not in messages.columns:
         messages = messages.withColumn("topic", F.lit(None).cast("string"))
     stream = ["table_name", "topic", "kafka_partition"]

@@ -58,4 +58,6 @@ def receivables_insert_if_absent(
     changes = lake.changes(RECEIVABLES, *REGISTERED_FIELDS)
     path = lake.path("derived", "receivables_register")
     log.info("Invoice register: %d inserted, %d skipped", *register_invoices(changes, path))
-    return (read_appended(spark, path) or changes.limit(0)).select(*POSITION, *REGISTERED_FIELDS)
+    register = read_appended(spark, path)
+    rows = changes.limit(0) if register is None else register
+    return rows.select(*POSITION, *REGISTERED_FIELDS)

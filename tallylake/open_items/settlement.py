@@ -78,17 +78,16 @@ def settle_open_items(
 
 def group_receipts(payments: DataFrame) -> DataFrame:
     """Each receipt with the group of receipts that shared invoices connect it to."""
-    links = checkpoint(payments.groupBy("txn_id", "invoice_no").agg(total("amount").alias("amount")))
+    amount = total("amount").alias("amount")
+    links = checkpoint(payments.groupBy("txn_id", "invoice_no").agg(amount))
     # Tying each receipt to its invoice's least receipt connects them all without forming pairs.
     anchors = links.groupBy("invoice_no").agg(F.min("txn_id").alias("anchor"))
     tied = checkpoint(lookup(links, anchors, "invoice_no", "inner"))
     groups = connected_groups(tied.selectExpr("txn_id AS a", "anchor AS b"))
 
     # An invoice is counted at its anchor, and so once in its group.
-    receipts = tied.groupBy("txn_id").agg(
-        F.count_if(F.col("anchor") == F.col("txn_id")).alias("invoices"),
-        total("amount").alias("amount"),
-    )
+    invoices = F.count_if(F.col("anchor") == F.col("txn_id")).alias("invoices")
+    receipts = tied.groupBy("txn_id").agg(invoices, amount)
     members = receipts.join(groups.withColumnRenamed("node", "txn_id"), "txn_id", "left")
     members = members.withColumn("group_id", F.coalesce("least", "txn_id"))
     totals = members.groupBy("group_id").agg(

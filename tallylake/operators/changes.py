@@ -43,7 +43,7 @@ _RECORD = "CASE shape WHEN 'FLAT' THEN struct({members}) WHEN 'WRAPPED' THEN _pa
 
 # The parser also passes objects, arrays and booleans off as text. For the few records with a
 # text that looks like one, _NOT_TEXT names the members that really are.
-_LOOKS_LIKE_JSON = "left({text}, 1) IN ('[', '{{') OR {text} IN ('true', 'false')"
+_LOOKS_LIKE_JSON = "{text} LIKE '[%' OR {text} LIKE '{{%' OR {text} IN ('true', 'false')"
 _NOT_TEXT = """
     IF({any_suspect},
        map_keys(map_filter(

@@ -1,10 +1,10 @@
 """Small helpers for putting DataFrames together."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,6 +39,27 @@ def computed_once(fields: Column) -> Column:
     return F.inline(F.array(fields))
 
 
+def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Any one row of each key. For wide rows this is twice as fast as ``dropDuplicates``."""
+    kept = F.first(F.struct(*rows.columns)).alias("_kept")
+    return rows.groupBy(*key).agg(kept).select("_kept.*")
+
+
+def measured[T](
+    rows: DataFrame, action: Callable[[DataFrame], T], measure: Column | None = None
+) -> tuple[T, int]:
+    """The result of an action, and a count or sum taken on the way instead of in a second pass.
+
+    Args:
+        action: Computes all the rows, for example by writing them.
+        measure: An aggregate that gives a whole number; by default the number of rows.
+    """
+    observation = Observation()
+    measure = F.count("*") if measure is None else measure
+    result = action(rows.observe(observation, measure.alias("measure")))
+    return result, observation.get.get("measure") or 0
+
+
 def without_rows(rows: DataFrame) -> DataFrame:
     """An empty batch frame with the columns of a frame or a stream."""
     return rows.sparkSession.createDataFrame([], rows.schema).limit(0)

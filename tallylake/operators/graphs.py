@@ -7,6 +7,7 @@ so plans stay short and the loss of an executor costs at most part of one pass.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.frames import measured
 from tallylake.operators.joins import lookup
 from tallylake.sources.storage import scratch_table
 
@@ -17,39 +18,40 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
     Once all distances up to n are known, any shortest path of up to 2n steps is a known pair
     at exactly n followed by another known pair. Cycles are allowed.
     """
-    known = scratch_table(_first_steps(edges))
+    known, at_reach = measured(_first_steps(edges), scratch_table)
     reach = 1
-    while not (farthest := known.where(F.col("distance") == reach)).isEmpty():
-        onward = known.select(
-            F.col("source").alias("via"), "target", (F.col("distance") + reach).alias("distance")
-        )
-        longer = farthest.select("source", F.col("target").alias("via")).join(onward, "via")
-        known = scratch_table(
-            known.unionByName(longer.drop("via").where("source <> target"))
-            .groupBy("source", "target")
-            .agg(F.min("distance").alias("distance"))
-        )
+    while at_reach:
+        farthest = known.where(F.col("distance") == reach).selectExpr("source", "target AS via")
+        onward = known.selectExpr("source AS via", "target", f"distance + {reach} AS distance")
         reach *= 2
+        known, at_reach = _extended(known, farthest.join(onward, "via").drop("via"), reach)
     return known
 
 
 def distances_from(edges: DataFrame, start: object) -> DataFrame:
     """The rows of ``shortest_distances`` for one node, visiting only what that node reaches."""
     steps = scratch_table(_first_steps(edges))
-    known = steps.where(F.col("source") == start)
+    known, at_reach = measured(steps.where(F.col("source") == start), scratch_table)
     reach = 1
-    while not (farthest := known.where(F.col("distance") == reach)).isEmpty():
+    while at_reach:
+        farthest = known.where(F.col("distance") == reach).selectExpr("target AS source")
         reach += 1
-        onward = lookup(steps, farthest.select(F.col("target").alias("source")), "source", "inner")
-        found = onward.select(F.lit(start).alias("source"), "target", F.lit(reach).alias("distance"))
-        known = scratch_table(
-            known.unionByName(found.where("source <> target"))
-            .groupBy("source", "target")
-            .agg(F.min("distance").alias("distance"))
-        )
+        onward = lookup(steps, farthest, "source", "left_semi")
+        found = onward.withColumns({"source": F.lit(start), "distance": F.lit(reach)})
+        known, at_reach = _extended(known, found, reach)
     return known
 
 
+def _extended(known: DataFrame, found: DataFrame, reach: int) -> tuple[DataFrame, int]:
+    """The shortest of the known and found paths, and how many of them are ``reach`` steps long."""
+    shortest = (
+        known.unionByName(found.where("source <> target"))
+        .groupBy("source", "target")
+        .agg(F.min("distance").alias("distance"))
+    )
+    return measured(shortest, scratch_table, F.count_if(F.col("distance") == reach))
+
+
 def _first_steps(edges: DataFrame) -> DataFrame:
     pairs = edges.select("source", "target").where("source <> target").distinct()
     return pairs.withColumn("distance", F.lit(1))
@@ -62,13 +64,11 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
         ``node``, that last node as ``end``, and the number of ``steps`` to it. Both are null
         for a node whose chain runs into a cycle.
     """
-    state = scratch_table(
-        pointers.select("node", "target", F.lit(1).cast("bigint").alias("steps"))
-        .withColumn("ended_in", F.lit(None).cast("int"))
-    )
+    first = pointers.selectExpr("node", "target", "1L AS steps", "CAST(NULL AS INT) AS ended_in")
+    state, progress = measured(first, scratch_table)
     this_pass = 0
     # While any chain with an end is unfinished, its node nearest that end finishes next pass.
-    while this_pass == 0 or not state.where(F.col("ended_in") == this_pass).isEmpty():
+    while progress:
         this_pass += 1
         ahead = state.select(F.col("node").alias("target"), F.struct(state["*"]).alias("ahead"))
         arrives = F.col("ahead").isNull() | F.col("ahead.ended_in").isNotNull()
@@ -78,8 +78,10 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
             (F.col("steps") + F.zeroifnull("ahead.steps")).alias("steps"),
             F.when(arrives, this_pass).alias("ended_in"),
         )
-        state = scratch_table(
-            jumped.unionByName(state.where("ended_in IS NOT NULL")).hint("rebalance")
+        state, progress = measured(
+            jumped.unionByName(state.where("ended_in IS NOT NULL")).hint("rebalance"),
+            scratch_table,
+            F.count_if(F.col("ended_in") == this_pass),
         )
     ended = F.col("ended_in").isNotNull()
     return state.select(

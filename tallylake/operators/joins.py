@@ -1,10 +1,18 @@
-"""A join for many rows against one row per key."""
+"""Joins of many rows against one row per key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.frames import measured
+from tallylake.sources.storage import checkpoint
+
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+# What a row costs in a join's hash table beyond its values.
+_ROW_OVERHEAD_BYTES = 48
+
 
 def lookup(
     rows: DataFrame,
@@ -40,3 +48,14 @@ def lookup(
     terms += [f"{own} {equals} {other}" for own, other in renamed.items()]
     joined = rows.join(dimension.withColumnsRenamed(renamed), F.expr(" AND ".join(terms)), how)
     return joined.drop(*renamed.values())
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """The rows computed once, and marked for broadcast only if their measured size allows.
+
+    Adaptive execution finds out that one side is small only when the other is already being
+    shuffled. That is too late for a batch's keys against a whole stored table.
+    """
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)
+    kept, size_bytes = measured(rows, checkpoint, size)
+    return F.broadcast(kept) if size_bytes <= max_bytes else kept

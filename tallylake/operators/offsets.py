@@ -51,7 +51,7 @@ def offset_gaps(messages: DataFrame, by: Sequence[str]) -> DataFrame:
     Returns:
         The group, and the ``offset`` and ``time`` of the messages ``before`` and ``after``.
     """
-    message = F.struct(F.col("kafka_offset").alias("offset"), F.col("kafka_timestamp").alias("time"))
+    message = F.expr("struct(kafka_offset AS offset, kafka_timestamp AS time)")
     present = F.col("present")
     neighbours = F.transform(
         present, lambda after, place: _gap(before=F.get(present, place - 1), after=after)

@@ -45,7 +45,7 @@ def apply_rules(rows: DataFrame, rules: Sequence[Rule], today: date | None = Non
 
 
 def with_reasons(flagged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``all_errors`` in the rules' order, and the first as ``_error_type``, ``_error_column``."""
+    """Add ``all_errors`` in order, and the first as ``_error_type`` and ``_error_column``."""
     error_types = ", ".join(f"IF({rule.flag}, {rule.error_type!r}, NULL)" for rule in rules)
     columns = ", ".join(f"IF({rule.flag}, {rule.column!r}, NULL)" for rule in rules)
     return flagged.selectExpr(

@@ -4,8 +4,7 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
-
+from tallylake.lakehouse import Lakehouse
 from tallylake.sources import storage
 
 DEFAULT_LEASE_SECONDS = 120
@@ -16,16 +15,14 @@ class AlreadyRunningError(RuntimeError):
 
 
 @contextmanager
-def exclusive_run(
-    spark: SparkSession, folder: str, lease_seconds: float = DEFAULT_LEASE_SECONDS
-) -> Iterator[None]:
-    """Hold a claim in a shared folder for the length of the block.
+def exclusive_use(lake: Lakehouse, lease_seconds: float = DEFAULT_LEASE_SECONDS) -> Iterator[None]:
+    """Hold a claim on a store for the length of the block.
 
     A run files its claim first and looks for others second, so of two that start together at
     least one sees the other. Claims are renewed while their run lives. That of a killed run
     lapses after the lease and is ignored from then on.
     """
-    name = storage.unique_name("claim")
+    spark, folder, name = lake.spark, lake.path("locks", "store"), storage.unique_name("claim")
     claim = f"{folder}/{name}"
     finished = threading.Event()
 

@@ -12,7 +12,7 @@ from tallylake.gold.build import build_marts, column_tests, raise_failures
 from tallylake.gold.catalog import SCHEDULED_MARTS
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.frames import literal_rows
-from tallylake.plans.exclusive import exclusive_run
+from tallylake.plans.exclusive import exclusive_use
 from tallylake.quality.gates import error_rates, validate_headers
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.silver.jobs import load_report
@@ -90,7 +90,7 @@ def lakehouse_refresh(
         "gold_tests": lambda: _all_true(column_tests(lake, SCHEDULED_MARTS), "passed"),
     }
     report, proceed = [], True
-    with exclusive_run(spark, lake.path("locks", "refresh")):
+    with exclusive_use(lake):
         for number, (name, stage) in enumerate(stages.items(), start=1):
             if proceed:
                 proceed, checked, failed = _with_retries(name, stage, retry_wait_seconds)

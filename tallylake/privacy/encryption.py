@@ -1,6 +1,4 @@
-"""Encrypt a sensitive column for storage, and prove that only the key opens it."""
-
-import secrets
+"""Encrypt a sensitive column for storage, and open it again for holders of the key."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,40 +16,25 @@ def encrypt_column(rows: DataFrame, column: str, key: bytes) -> DataFrame:
     return rows.withColumn(column, encrypt(F.col(column), key))
 
 
-def decrypt_column(rows: DataFrame, column: str, key: bytes) -> DataFrame:
-    """The rows with a cipher text column decrypted, or null where that is not possible."""
-    return rows.withColumn(column, decrypt(F.col(column), key))
-
+def decrypt_column(rows: DataFrame, column: str, key: bytes, into: str | None = None) -> DataFrame:
+    """The rows with a cipher text column decrypted, or null where that is not possible.
 
-def with_proof_of_encryption(rows: DataFrame, column: str, key: bytes) -> DataFrame:
-    """Add what a cipher text column yields to its key, to another key, and when altered."""
-    cipher_text = F.col(column)
-    other_key = bytes(byte ^ 0xFF for byte in key)
-    altered = F.overlay(cipher_text, F.when(cipher_text.startswith("A"), "B").otherwise("A"), 1)
-    return rows.withColumns(
-        {
-            "is_encrypted": cipher_text.isNotNull(),
-            "decrypted": decrypt(cipher_text, key),
-            "wrong_key_result": decrypt(cipher_text, other_key),
-            "tampered_result": decrypt(altered, key),
-        }
-    )
+    Args:
+        into: The column for the plain text. By default it takes the place of the cipher text.
+    """
+    return rows.withColumn(into or column, decrypt(F.col(column), key))
 
 
-def encrypt_vendor_bank_accounts(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, *, key: bytes | None = None
+def encrypt_bank_accounts(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, *, key: bytes
 ) -> DataFrame:
-    """Store the vendors' bank accounts encrypted, and return them with the proof of it.
+    """Store the live vendors' bank accounts encrypted, and return them as stored.
 
     Args:
-        key: The AES key, which is never stored. Only a one-off run may leave it out; it then
-            uses a random key that ends with the run.
+        key: An AES key of 16, 24 or 32 bytes. It is never stored.
     """
     lake = Lakehouse(spark, input_dir, settings)
-    if key is None and not lake.is_one_off:
-        raise ValueError("A key is needed: without one, the stored accounts could never be read")
-    key = secrets.token_bytes(32) if key is None else key
     accounts = live_rows(lake, VENDORS, "vendor_id", "bank_account")
     sealed = encrypt_column(accounts, "bank_account", key).toDF("vendor_id", "cipher_text")
     stored = replace_table(sealed, lake.path("derived", "vendor_bank_accounts"))
-    return with_proof_of_encryption(stored, "cipher_text", key)
+    return stored.withColumn("is_encrypted", F.isnotnull("cipher_text"))

@@ -28,7 +28,8 @@ def mask_personal_data(rows: DataFrame, environment: str, salt: str) -> DataFram
         "phone": mask_phone,
         "tax_code": mask_tax_code,
     }
-    return rows.withColumns({name: masks[name](F.col(name)) for name in rows.columns if name in masks})
+    present = [name for name in rows.columns if name.lower() in masks]
+    return rows.withColumns({name: masks[name.lower()](F.col(name)) for name in present})
 
 
 def mask_customer_pii(
@@ -40,8 +41,13 @@ def mask_customer_pii(
 ) -> DataFrame:
     """Copy the customer master with personal data masked and ids still linkable.
 
-    The salt is the session option ``spark.tallylake.masking.secretSalt``.
+    The salt is the session option ``spark.tallylake.masking.secretSalt``. Only a one-off run
+    may leave it unset, and then uses a salt that is no secret.
     """
-    columns = ("customer_id", "customer_name", "customer_type", "province", "email", "phone", "tax_code")
-    customers = live_rows(Lakehouse(spark, input_dir, settings), CUSTOMERS, *columns)
-    return mask_personal_data(customers, environment, spark.conf.get(SALT_OPTION, DEMO_SALT))
+    lake = Lakehouse(spark, input_dir, settings)
+    salt = spark.conf.get(SALT_OPTION, DEMO_SALT if lake.is_one_off else None)
+    if not salt and environment != "production":
+        raise ValueError(f"Set {SALT_OPTION}: without a secret salt, hashed ids can be guessed")
+    shown = ("customer_id", "customer_name", "customer_type", "province")
+    customers = live_rows(lake, CUSTOMERS, *shown, "email", "phone", "tax_code")
+    return mask_personal_data(customers, environment, salt)

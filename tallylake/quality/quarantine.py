@@ -6,7 +6,7 @@ from tallylake.lakehouse import Lakehouse
 from tallylake.operators.frames import union_all
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.silver import tables
-from tallylake.silver.load import load_or_raise
+from tallylake.silver.load import load_quarantines
 from tallylake.silver.read import quarantine
 from tallylake.silver.tables import SilverTable
 from tallylake.sources.inputs import POSITION
@@ -15,7 +15,7 @@ _REASONS = ("_error_type", "_error_column", "all_errors", "raw_payload", "_quara
 
 
 def _rejected(lake: Lakehouse, table: SilverTable) -> DataFrame:
-    load_or_raise(lake, [table])
+    load_quarantines(lake, [table])
     return quarantine(lake, table).select(*POSITION, "_source_table", table.key, *_REASONS)
 
 
@@ -39,7 +39,7 @@ def quarantine_open_items(
     """Load new receivable and payable messages, and list every rejected one with its reasons."""
     lake = Lakehouse(spark, input_dir, settings)
     invoices = (tables.RECEIVABLES, tables.PAYABLES)
-    load_or_raise(lake, invoices)
+    load_quarantines(lake, invoices)
     return union_all(
         quarantine(lake, table).selectExpr(
             "_source_table", *POSITION, f"{table.key} AS item_id", *_REASONS

@@ -65,6 +65,17 @@ def dq_rule_summary(
     )
 
 
+def message_verdicts(lake: Lakehouse) -> DataFrame:
+    """Every bronze row of the checked tables with its key, first error, outcome and version."""
+
+    def verdicts(table: SilverTable) -> DataFrame:
+        messages = with_errors(screen(lake.messages(table.topic), table, lake.today), table)
+        key = F.col(table.key).cast("string").alias("record_key")
+        return messages.select(key, F.col("_error_type").alias("error_type"), "outcome", VERSION)
+
+    return labelled_union("source_table", {table.source: verdicts(table) for table in CHECKED_KEYS})
+
+
 def quarantine_resolution(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -73,19 +84,11 @@ def quarantine_resolution(
     A message is corrected by the first newer clean change of its key. Failing that, it counts
     as deleted if its key has a newer delete.
     """
-    lake = Lakehouse(spark, input_dir, settings)
-
-    def verdicts(table: SilverTable) -> DataFrame:
-        messages = with_errors(screen(lake.messages(table.topic), table, lake.today), table)
-        key = F.col(table.key).cast("string").alias("record_key")
-        return messages.select(key, F.col("_error_type").alias("error_type"), "outcome", VERSION)
-
-    screened = {table.source: verdicts(table) for table in CHECKED_KEYS}
     sent_at = F.col(VERSION)["time"]
     # Messages without a key are never clean, so the group they form resolves none of them.
     followed = over_ordered_groups(
-        labelled_union("source_table", screened).distinct(),
-        by=["source_table", "record_key"],
+        message_verdicts(Lakehouse(spark, input_dir, settings)).distinct(),
+        by=["record_key", "source_table"],
         order=[VERSION],
         correction=Following(F.when(F.col("outcome") == "clean", F.struct(sent_at.alias("time")))),
         deletion=Following(F.when(F.col("outcome") == "deletes", True)),

@@ -25,7 +25,8 @@ def ledger_local_currency(
     lake = Lakehouse(spark, input_dir, settings)
     is_local = F.col("currency").eqNullSafe(LOCAL_CURRENCY)
     rates = live_rows(lake, FX_RATES, "currency", "rate_vnd").where(~is_local)
-    lines = lookup(lake.current(LINES, "txn_id", "amount"), lake.current(HEADERS, "currency"), "txn_id")
+    headers = lake.current(HEADERS, "currency")
+    lines = lookup(lake.current(LINES, "txn_id", "amount"), headers, "txn_id")
     rate = F.coalesce("rate_vnd", F.lit(1))
     return lookup(lines, rates, "currency").select(
         "gl_id",

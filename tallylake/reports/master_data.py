@@ -1,5 +1,7 @@
 """One lookup over all kinds of master data."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.lakehouse import Lakehouse
@@ -7,29 +9,48 @@ from tallylake.operators.frames import labelled_union
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.sources.topics import COST_CENTERS, CUSTOMERS, VENDORS, Topic
 
-# Per kind its source, the fields for id, name and type, and those that keep their own names.
+
+class MasterKind(NamedTuple):
+    """A topic or input table of master records, and what its fields are called."""
+
+    source: Topic | str
+    id_field: str
+    name_field: str
+    type_field: str
+    further_fields: tuple[str, ...] = ()
+
+
+_TERMS = ("payment_terms", "currency")
+
 MASTER_KINDS = {
-    "CUSTOMER": (CUSTOMERS, "customer_id", "customer_name", "customer_type", "payment_terms", "currency"),
-    "VENDOR": (VENDORS, "vendor_id", "vendor_name", "vendor_type", "payment_terms", "currency"),
-    "COST_CENTER": (COST_CENTERS, "cost_center_id", "cost_center_name", "cc_type"),
-    "ACCOUNT": ("chart_of_accounts", "account_id", "account_name", "account_type", "currency"),
-    "PLANT": ("plants", "plant_id", "plant_name", "plant_type"),
+    "CUSTOMER": MasterKind(CUSTOMERS, "customer_id", "customer_name", "customer_type", _TERMS),
+    "VENDOR": MasterKind(VENDORS, "vendor_id", "vendor_name", "vendor_type", _TERMS),
+    "COST_CENTER": MasterKind(COST_CENTERS, "cost_center_id", "cost_center_name", "cc_type"),
+    "ACCOUNT": MasterKind(
+        "chart_of_accounts", "account_id", "account_name", "account_type", ("currency",)
+    ),
+    "PLANT": MasterKind("plants", "plant_id", "plant_name", "plant_type"),
 }
 
 
+def _active(lake: Lakehouse, kind: MasterKind) -> DataFrame:
+    if isinstance(kind.source, Topic):
+        fields = (kind.name_field, kind.type_field, *kind.further_fields, "is_active")
+        rows = lake.current(kind.source, *fields)
+    else:
+        rows = lake.input(kind.source)
+    return rows.where("is_active").selectExpr(
+        f"{kind.id_field} AS master_id",
+        f"{kind.name_field} AS master_name",
+        f"{kind.type_field} AS master_type",
+        *kind.further_fields,
+    )
+
+
 def active_master_data(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The active customers, vendors, cost centers, accounts and plants."""
     lake = Lakehouse(spark, input_dir, settings)
-
-    def active(source: Topic | str, key: str, name: str, kind: str, *others: str) -> DataFrame:
-        if isinstance(source, Topic):
-            rows = lake.current(source, name, kind, *others, "is_active")
-        else:
-            rows = lake.input(source)
-        return rows.where("is_active").selectExpr(
-            f"{key} AS master_id", f"{name} AS master_name", f"{kind} AS master_type", *others
-        )
-
-    return labelled_union("kind", {kind: active(*layout) for kind, layout in MASTER_KINDS.items()})
+    records = {name: _active(lake, kind) for name, kind in MASTER_KINDS.items()}
+    return labelled_union("kind", records)

@@ -18,6 +18,8 @@ from tallylake.sources.topics import COST_CENTERS
 OUTPUT_TAX_ACCOUNT = "3331"
 INPUT_TAX_ACCOUNT = "1331"
 
+_AMOUNTS = ("amount", "amount_vnd")
+
 # 2^14 registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
@@ -27,9 +29,9 @@ def profit_and_loss_rollup(
 ) -> DataFrame:
     """Yearly profit and loss by cost center, with subtotals for plant, company and group."""
     lake = Lakehouse(spark, input_dir, settings)
-    lines = posted_lines(lake, ["amount", "amount_vnd", "cost_center"], ["fiscal_year", "company_code"])
+    lines = posted_lines(lake, [*_AMOUNTS, "cost_center"], ["fiscal_year", "company_code"])
     accounts = lake.input("chart_of_accounts").where("account_type IN ('REVENUE', 'EXPENSE')")
-    plants = lake.current(COST_CENTERS, "plant_id").withColumnRenamed("cost_center_id", "cost_center")
+    plants = lake.current(COST_CENTERS, "plant_id").toDF("cost_center", "plant_id")
     net_debits = (
         lookup(lines, accounts, "account_id", "inner")
         .groupBy("fiscal_year", "company_code", "cost_center", "account_type")
@@ -65,7 +67,7 @@ def vat_summary(spark: SparkSession, input_dir: str, settings: Settings = DEFAUL
     converted = money(F.col("amount") * F.coalesce("exchange_rate", F.lit(1)))
     net_debit = signed(F.coalesce("amount_vnd", converted))
     return (
-        posted_lines(lake, ["amount", "amount_vnd"], ["company_code", "posting_date", "exchange_rate"])
+        posted_lines(lake, _AMOUNTS, ["company_code", "posting_date", "exchange_rate"])
         .where(account.isin(OUTPUT_TAX_ACCOUNT, INPUT_TAX_ACCOUNT))
         .groupBy("company_code", month_key("posting_date").alias("posting_month"))
         .agg(

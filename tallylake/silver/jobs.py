@@ -17,7 +17,7 @@ from tallylake.silver.transform import OUTCOMES
 from tallylake.sources.inputs import POSITION
 from tallylake.sources.tables import read_table
 
-_RECEIPT_SCHEMA = "outcome string, kafka_partition int, offset_word bigint, offset_bits bigint"
+_RECEIPTS = "outcome string, kafka_partition int, offset_word bigint, offset_bits bigint"
 
 
 def loaded(lake: Lakehouse, table: SilverTable) -> DataFrame:
@@ -95,9 +95,9 @@ def load_report(lake: Lakehouse, failed: Collection[str] = ()) -> DataFrame:
     """
     receipts, stored = {}, {}
     for table in tables.ALL_TABLES:
-        if rows := read_table(lake.spark, receipts_path(lake, table), _RECEIPT_SCHEMA):
+        if (rows := read_table(lake.spark, receipts_path(lake, table), _RECEIPTS)) is not None:
             receipts[table.name] = rows
-        if rows := silver_table(lake, table).read():
+        if (rows := silver_table(lake, table).read()) is not None:
             stored[table.name] = rows.select("_is_deleted")
 
     facts = [

@@ -1,7 +1,7 @@
 """Loads from bronze into the stored silver and quarantine tables."""
 
 import logging
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import replace
 from functools import partial
@@ -15,7 +15,7 @@ from tallylake.operators.offsets import message_count, offset_words
 from tallylake.silver import transform
 from tallylake.silver.tables import SilverTable
 from tallylake.sources import storage
-from tallylake.sources.inputs import POSITION
+from tallylake.sources.inputs import MESSAGE_KEY
 from tallylake.sources.keyed_table import KeyedTable
 from tallylake.sources.tables import append, append_absent
 from tallylake.streaming.batches import drain
@@ -47,7 +47,7 @@ def load_table(lake: Lakehouse, table: SilverTable) -> None:
     drain(
         lake.message_stream(table.topic),
         lake.path("checkpoints", table.name),
-        partial(_load, lake, table, [_update_silver, _extend_quarantine, _write_receipts]),
+        partial(_load, lake, table, [update_silver, _extend_quarantine, _write_receipts]),
     )
 
 
@@ -86,20 +86,30 @@ def prepare_silver(
     """
     if not lake.is_one_off:
         return
-    wanted = {_update_silver: tables, _extend_quarantine: quarantines}
-    parts = [*tables, *quarantines]
+    needed: dict[str, SilverTable] = {}
+    writers: dict[str, set[Writer]] = defaultdict(set)
+    for writer, parts in ((update_silver, tables), (_extend_quarantine, quarantines)):
+        for part in parts:
+            needed[part.name] = part.joined_with(needed.get(part.name, part))
+            writers[part.name].add(writer)
 
     def prepare(table: SilverTable) -> None:
-        columns = [column for part in parts if part.name == table.name for column in part.columns]
-        writers = [writer for writer in wanted if table.name in {t.name for t in wanted[writer]}]
-        combined = replace(table.only(*columns), partition_by={})
-        _load(lake, combined, writers, lake.messages(table.topic), "whole-input")
+        if lake.has_topic(table.topic):
+            flat = replace(table, partition_by={})
+            _load(lake, flat, [*writers[table.name]], lake.messages(table.topic), "whole-input")
 
-    present = {part.name: part for part in parts if lake.has_topic(part.topic)}
-    loads = [partial(prepare, table) for table in present.values()]
+    loads = [partial(prepare, table) for table in needed.values()]
     side_by_side(lake.spark, loads, lake.settings.parallel_tables)
 
 
+def load_quarantines(lake: Lakehouse, tables: Collection[SilverTable]) -> None:
+    """Bring quarantine tables up to date. In a lasting store, silver advances with them."""
+    if lake.is_one_off:
+        prepare_silver(lake, [], quarantines=tables)
+    else:
+        load_or_raise(lake, tables)
+
+
 def _load(
     lake: Lakehouse, table: SilverTable, writers: Sequence[Writer], messages: DataFrame, load: str
 ) -> None:
@@ -115,7 +125,8 @@ def _load(
         side_by_side(lake.spark, [partial(writer, lake, table, shared, load) for writer in writers])
 
 
-def _update_silver(lake: Lakehouse, table: SilverTable, screened: DataFrame, load: str) -> None:
+def update_silver(lake: Lakehouse, table: SilverTable, screened: DataFrame, load: str) -> None:
+    """Merge the accepted ones among screened messages into the stored silver table."""
     rows = transform.silver_rows(screened, table)
     silver_table(lake, table).upsert(
         rows.withColumn("_silver_loaded_at", F.lit(lake.now)),
@@ -126,7 +137,7 @@ def _update_silver(lake: Lakehouse, table: SilverTable, screened: DataFrame, loa
 
 def _extend_quarantine(lake: Lakehouse, table: SilverTable, screened: DataFrame, load: str) -> None:
     rows = transform.quarantine_rows(screened, table)
-    append_absent(rows, quarantine_path(lake, table), POSITION, load, near="_quarantined_at")
+    append_absent(rows, quarantine_path(lake, table), MESSAGE_KEY, load, near="_quarantined_at")
 
 
 def _write_receipts(lake: Lakehouse, table: SilverTable, screened: DataFrame, load: str) -> None:

@@ -10,7 +10,7 @@ from tallylake.lakehouse import Lakehouse
 from tallylake.silver import transform
 from tallylake.silver.load import quarantine_path, silver_table
 from tallylake.silver.tables import SilverTable
-from tallylake.sources.inputs import POSITION
+from tallylake.sources.inputs import MESSAGE_KEY
 from tallylake.sources.tables import read_appended
 
 
@@ -41,7 +41,7 @@ def quarantine(lake: Lakehouse, table: SilverTable) -> DataFrame:
     rows = read_appended(lake.spark, quarantine_path(lake, table))
     if rows is None:
         rows = transform.quarantine_rows(_screened_unless_stored(lake, table), table)
-        rows = rows.dropDuplicates(list(POSITION))
+        rows = rows.dropDuplicates(list(MESSAGE_KEY))
     return rows
 
 

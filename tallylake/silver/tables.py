@@ -84,6 +84,11 @@ class SilverTable:
         """A cut-down table with further columns."""
         return self.only(*self.columns, *columns)
 
+    def joined_with(self, other: "SilverTable") -> "SilverTable":
+        """The least that serves the readers of two parts of one table."""
+        whole = [part for part in (self, other) if part.keeps_evidence]
+        return whole[0] if whole else self.also(*other.columns)
+
 
 def _key_required(key: str) -> Rule:
     return Rule("NULL_KEY", key, "dq_null_key", f"{key} IS NULL")
@@ -93,6 +98,14 @@ def _status_in(statuses: tuple[str, ...]) -> Rule:
     return Rule("INVALID_STATUS", "status", "dq_invalid_status", not_one_of("status", statuses))
 
 
+def _currency_in(codes: tuple[str, ...]) -> Rule:
+    return Rule("INVALID_CURRENCY", "currency", "dq_wrong_currency", not_one_of("currency", codes))
+
+
+def _negative(column: str, condition: str) -> Rule:
+    return Rule("NEGATIVE_AMOUNT", column, "dq_negative_amount", condition)
+
+
 _TOTALS = "total_debit/total_credit"
 
 TRANSACTIONS = SilverTable(
@@ -105,16 +118,20 @@ TRANSACTIONS = SilverTable(
     derived_from=("posting_date",),
     partition_by={"posting_month": "string"},
     rules=(
-        Rule("NEGATIVE_AMOUNT", _TOTALS, "dq_negative_amount", "total_debit < 0 OR total_credit < 0"),
+        _negative(_TOTALS, "total_debit < 0 OR total_credit < 0"),
         _status_in(DOCUMENT_STATUSES),
         Rule("NULL_TXN_ID", "txn_id", "dq_null_txn_id", "txn_id IS NULL"),
         Rule("NULL_COMPANY_CODE", "company_code", "dq_null_company_code", "company_code IS NULL"),
-        Rule("INVALID_CURRENCY", "currency", "dq_wrong_currency", not_one_of("currency", CURRENCIES)),
+        _currency_in(CURRENCIES),
         Rule("AMOUNT_ZERO", _TOTALS, "dq_amount_zero", "total_debit = 0 AND total_credit = 0"),
         Rule("FUTURE_POSTING_DATE", "posting_date", "dq_future_posting", "posting_date > :today"),
     ),
 )
 
+COST_CENTER_REQUIRED = Rule(
+    "MISSING_COST_CENTER", "cost_center", "dq_missing_cost_center", "cost_center IS NULL"
+)
+
 GENERAL_LEDGER = SilverTable(
     name="silver_general_ledger",
     source="general_ledger",
@@ -126,8 +143,8 @@ GENERAL_LEDGER = SilverTable(
     partition_by={"created_month": "string"},
     rules=(
         _key_required("gl_id"),
-        Rule("NEGATIVE_AMOUNT", "amount", "dq_negative_amount", "debit_credit = 'D' AND amount < 0"),
-        Rule("MISSING_COST_CENTER", "cost_center", "dq_missing_cost_center", "cost_center IS NULL"),
+        _negative("amount", "debit_credit = 'D' AND amount < 0"),
+        COST_CENTER_REQUIRED,
         Rule("AMOUNT_ZERO", _TOTALS, "dq_amount_zero", "amount = 0"),
     ),
 )
@@ -148,7 +165,7 @@ _OVERPAID = Rule(
 _FUTURE_INVOICE = Rule(
     "FUTURE_INVOICE_DATE", "invoice_date", "dq_future_invoice", "invoice_date > :today"
 )
-_NEGATIVE_INVOICE = Rule("NEGATIVE_AMOUNT", "amount", "dq_negative_amount", "amount < 0")
+_NEGATIVE_INVOICE = _negative("amount", "amount < 0")
 
 
 def _derive_invoice(today: date) -> dict[str, Column]:

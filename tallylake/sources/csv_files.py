@@ -1,6 +1,7 @@
 """CSV files: numbered lines coming in, and lossless exports going out."""
 
 import uuid
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,4 +84,4 @@ def _nested_fields(schema: StructType) -> list[StructField]:
 
 
 def _belongs_to_export(name: str) -> bool:
-    return name in ("_SUCCESS", "_temporary") or (name.startswith("part-") and name.endswith(".csv"))
+    return name in ("_SUCCESS", "_temporary") or fnmatchcase(name, "part-*.csv")

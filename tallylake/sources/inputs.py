@@ -3,6 +3,9 @@
 # A message's place in its topic. Rows that agree in it are copies of one message.
 POSITION = ("kafka_partition", "kafka_offset")
 
+# The same as a key. Spark sorts fastest when the first column rarely ties.
+MESSAGE_KEY = ("kafka_offset", "kafka_partition")
+
 MESSAGE_SCHEMA = (
     "kafka_key string, raw_payload string, kafka_partition int, kafka_offset bigint, "
     "kafka_timestamp timestamp, ingested_at timestamp"

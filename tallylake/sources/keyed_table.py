@@ -5,10 +5,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import broadcast_if_small, lookup
 from tallylake.sources import storage
-from tallylake.sources.tables import LOAD, read_table, write_partitions
+from tallylake.sources.tables import LOAD, read_table, within_range_of, write_partitions
 
 # Marks the filler row of a partition whose last real row has left. Dynamic overwrite replaces
 # only partitions that get rows, so without it the old rows would stay.
@@ -49,8 +50,8 @@ class KeyedTable:
         """Apply one load exactly once.
 
         The new content of the affected partitions is staged before any of them is replaced. A
-        load that was interrupted is finished from there when it is repeated, and one that had
-        finished does nothing.
+        load that was interrupted is finished from there by the next call, and repeating one
+        that had finished does nothing.
 
         Args:
             changes: The rows to store if the table has none with their keys.
@@ -58,25 +59,34 @@ class KeyedTable:
             combine: Turns the changes and the stored rows with the same keys, given together,
                 into the rows to keep. By default the changes replace those stored rows.
         """
-        done, staged = (f"{self.path}/_loads/{load}.{step}" for step in ("done", "staged"))
-        staging = f"{self.path}/_staging/{load}"
-        if storage.exists(self.spark, done):
+        for begun in storage.entries(self.spark, f"{self.path}/_staging"):
+            if self._has_reached(begun, "staged") and not self._has_reached(begun, "done"):
+                self._publish(begun)
+        if self._has_reached(load, "done"):
             return
-        if storage.exists(self.spark, staged):
-            self._publish(staging)
-            storage.touch(self.spark, done)
-        elif (stored := self._stored()) is None:
+        if (stored := self._stored()) is None:
             first_rows = changes.withColumns({VACANT: F.lit(False), LOAD: F.lit(load)})
-            write_partitions(first_rows, self.path, self._folder_columns)
-            storage.touch(self.spark, done)
-        else:
-            content = self._affected_partitions(stored, storage.checkpoint(changes), load, combine)
-            content.write.mode("overwrite").parquet(staging)
-            storage.touch(self.spark, staged)
-            self._publish(staging)
-            storage.touch(self.spark, done)
-            files, own_staging = storage.locate(self.spark, staging)
-            files.delete(own_staging, True)
+            self._write(first_rows, varying=list(self.partition_by))
+            self._mark(load, "done")
+            return
+
+        # Rows under this load's name can only be left from a first load that didn't finish.
+        earlier = stored.where(F.col(LOAD) != load)
+        content = self._affected_partitions(earlier, storage.checkpoint(changes), load, combine)
+        content.write.mode("overwrite").parquet(self._staging(load))
+        self._mark(load, "staged")
+        self._publish(load)
+        files, own_staging = storage.locate(self.spark, self._staging(load))
+        files.delete(own_staging, True)
+
+    def _staging(self, load: str) -> str:
+        return f"{self.path}/_staging/{load}"
+
+    def _mark(self, load: str, step: str) -> None:
+        storage.touch(self.spark, f"{self.path}/_loads/{load}.{step}")
+
+    def _has_reached(self, load: str, step: str) -> bool:
+        return storage.exists(self.spark, f"{self.path}/_loads/{load}.{step}")
 
     @property
     def _folder_columns(self) -> list[str]:
@@ -93,14 +103,18 @@ class KeyedTable:
         self, stored: DataFrame, changes: DataFrame, load: str, combine: Combine | None
     ) -> DataFrame:
         """All rows that the partitions touched by the changes hold afterwards, and fillers."""
-        keys = changes.select(*self.key).distinct()
+        keys = broadcast_if_small(changes.select(*self.key).distinct())
+        # Serial numbers grow with time, so their range rules out most of the older files.
+        is_serial = isinstance(keys.schema[0].dataType, IntegralType)
+        nearby = stored.where(within_range_of(changes, self.key[0])) if is_serial else stored
 
         def with_changed_key(rows: DataFrame, how: str = "left_semi") -> DataFrame:
             return lookup(rows, keys, self.key, how, match_nulls=True)
 
         place = list(dict.fromkeys([*self.key, *self.partition_by]))
-        homes = storage.checkpoint(with_changed_key(stored.select(*place, LOAD)).distinct())
+        homes = storage.checkpoint(with_changed_key(nearby.select(*place, LOAD)).distinct())
         folders = homes.select(*self._folder_columns).distinct()
+        # One name per folder, as in the listing that Spark holds; as literals they prune the scan.
         folder_name = F.concat_ws("/", *self._folder_columns)
         touched = stored.where(
             folder_name.isin([name for (name,) in folders.select(folder_name).collect()])
@@ -116,11 +130,17 @@ class KeyedTable:
             .unionByName(folders.withColumn(VACANT, F.lit(True)), allowMissingColumns=True)
         )
 
-    def _publish(self, staging: str) -> None:
-        staged = self.spark.read.parquet(staging)
+    def _publish(self, load: str) -> None:
+        staged = self.spark.read.parquet(self._staging(load))
         rows = staged.where(~F.col(VACANT))
         occupied = rows.select(*self._folder_columns).distinct()
         fillers = lookup(
             staged.where(VACANT), occupied, self._folder_columns, "left_anti", match_nulls=True
         )
-        write_partitions(rows.unionByName(fillers), self.path, self._folder_columns)
+        self._write(rows.unionByName(fillers), varying=self._folder_columns)
+        self._mark(load, "done")
+
+    def _write(self, rows: DataFrame, varying: Sequence[str]) -> None:
+        """Rebalancing gives each folder few files, and spreads a large one over many tasks."""
+        balanced = rows.hint("rebalance", *varying) if varying else rows
+        write_partitions(balanced, self.path, self._folder_columns)

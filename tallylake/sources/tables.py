@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
+from tallylake.operators.frames import measured, one_per_key
 from tallylake.sources import storage
 
 # Partition column that names the load which added a row.
@@ -34,43 +35,31 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame | None:
     return None if rows is None else rows.drop(LOAD)
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a table in full, schema included, and return it as stored."""
+def overwrite(rows: DataFrame, path: str) -> DataFrame:
+    """Put rows in place of a table, schema included, and return them as stored."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions that occur in the rows and leave all others alone.
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Like ``overwrite``, but the old table goes only once the rows are computed to the end."""
+    has_old = storage.exists(rows.sparkSession, path)
+    return overwrite(storage.checkpoint(rows) if has_old else rows, path)
 
-    Rebalancing gives each partition few files, and spreads a large one over many tasks.
-    """
-    varying = [column for column in partition_by if column != LOAD]
-    (
-        rows.hint("rebalance", *(partition_by if varying else ()))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+
+def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that occur in the rows and leave all others alone."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
 
 
-def append(rows: DataFrame, path: str, load: str | None = None) -> int:
-    """Append rows as one load and return how many there were.
+def append(rows: DataFrame, path: str, load: str | None = None) -> None:
+    """Append rows as one load.
 
     Every load has its own partition. Writers therefore never disturb each other, and a load
     that is repeated under the same name takes the place of its earlier attempt.
     """
-    written = Observation()
-    (
-        rows.withColumn(LOAD, F.lit(load or storage.unique_name("run")))
-        .observe(written, F.count("*").alias("rows"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD)
-        .parquet(path)
-    )
-    return written.get.get("rows", 0)
+    write_partitions(rows.withColumn(LOAD, F.lit(load or storage.unique_name("run"))), path, [LOAD])
 
 
 def append_absent(
@@ -90,19 +79,23 @@ def append_absent(
         near: A time or whole number that the key determines and that grows from load to load.
             Only stored rows within the candidates' range of it are read.
     """
-    absent = rows.dropDuplicates(list(key))
+    absent = one_per_key(rows, key)
     stored = read_table(rows.sparkSession, path, rows.withColumn(LOAD, F.lit("")).schema)
     if stored is not None:
         if load:
             stored = stored.where(F.col(LOAD) != load)
         if near:
-            stored = stored.where(_within_range_of(rows, near))
+            stored = stored.where(within_range_of(rows, near))
         absent = absent.join(stored.select(*key), list(key), "left_anti").select(*rows.columns)
-    return append(absent, path, load)
+    _, appended = measured(absent, lambda counted: append(counted, path, load))
+    return appended
 
 
-def _within_range_of(rows: DataFrame, column: str) -> Column:
-    """A condition with literal bounds, which Parquet can test against its statistics."""
+def within_range_of(rows: DataFrame, column: str) -> Column:
+    """Whether a time or whole number is null or within the range that it spans in the rows.
+
+    The bounds are literals, so Parquet can skip whole files by their statistics.
+    """
     value, kind = F.col(column), rows.schema[column].dataType
     low, high = rows.agg(F.min(value).cast("bigint"), F.max(value).cast("bigint")).first()
     # A timestamp is cast to whole seconds, rounded down.

@@ -35,5 +35,5 @@ def sql_definition(name: str) -> str:
         relations.setdefault(f"{file}_{argument}" if argument else file, text)
 
     include(name)
-    clauses = ",\n".join(f"{relation} AS MATERIALIZED (\n{text})" for relation, text in relations.items())
+    clauses = ",\n".join(f"{alias} AS MATERIALIZED (\n{text})" for alias, text in relations.items())
     return f"WITH {clauses}\nSELECT * FROM {name}"

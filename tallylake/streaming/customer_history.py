@@ -17,7 +17,8 @@ TRACKED_FIELDS = ("customer_name", "sales_region", "credit_limit", "payment_term
 def versions(changes: DataFrame) -> DataFrame:
     """The versions in customers' distinct changes, whose ``state`` is null for a delete."""
     state, sent_at = F.col("state"), F.col(VERSION)["time"]
-    compared = over_ordered_groups(changes, ["customer_id"], [VERSION], before=Previous(F.struct(state)))
+    before = Previous(F.struct(state))
+    compared = over_ordered_groups(changes, ["customer_id"], [VERSION], before=before)
     turning_points = compared.where("NOT state <=> before.state").drop("before")
     return (
         over_ordered_groups(

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable, Iterable, Mapping
-from functools import partial
 from urllib.parse import quote
 
 from pyspark.errors import StreamingQueryException
@@ -10,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallylake.concurrency import side_by_side
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.frames import labelled_union, union_all
 from tallylake.settings import DEFAULTS, Settings
@@ -29,6 +27,9 @@ BRONZE_TABLE_OF = {
 }
 DEFAULT_INTERVAL = "30 seconds"
 
+# How long one stream is watched before it is the next one's turn.
+_WATCH_SECONDS = 1
+
 
 def bronze_path(bronze_dir: str, topic: str) -> str:
     """Where a topic lands. The folder can serve as the input of every other job."""
@@ -84,7 +85,6 @@ def as_bronze(messages: DataFrame) -> DataFrame:
 
 
 def ingest(
-    spark: SparkSession,
     source: MessageSource,
     topics: Iterable[str],
     bronze_dir: str,
@@ -123,21 +123,25 @@ def ingest(
             failures[topic] = error
     if not queries:
         raise RuntimeError(f"No topic could be started: {failures}")
-    return failures | _supervise(spark, queries)
-
-
-def _supervise(spark: SparkSession, queries: Mapping[str, StreamingQuery]) -> dict[str, Exception]:
-    """Wait for all streams to end, reporting each death as it happens."""
-    deaths: dict[str, Exception] = {}
-
-    def watch(topic: str) -> None:
-        try:
-            queries[topic].awaitTermination()
-        except StreamingQueryException as error:
-            log.error("Topic %s died: %s", topic, error)
-            deaths[topic] = error
-
-    side_by_side(spark, [partial(watch, topic) for topic in queries], at_once=len(queries))
+    return failures | _supervise(queries)
+
+
+def _supervise(queries: Mapping[str, StreamingQuery]) -> dict[str, Exception]:
+    """Wait for all streams to end, reporting each death as it happens. An interrupt stops all."""
+    running, deaths = dict(queries), {}
+    try:
+        while running:
+            for topic, query in list(running.items()):
+                try:
+                    if query.awaitTermination(_WATCH_SECONDS):
+                        del running[topic]
+                except StreamingQueryException as error:
+                    log.error("Topic %s died: %s", topic, error)
+                    deaths[topic] = error
+                    del running[topic]
+    finally:
+        for query in running.values():
+            query.stop()
     return deaths
 
 
@@ -149,7 +153,7 @@ def bronze_ingest_stream(
     source, topics = archive_source(lake)
     bronze_dir = f"{lake.store_dir}/bronze"
     checkpoints = lake.path("checkpoints", "bronze")
-    if failures := ingest(spark, source, topics, bronze_dir, checkpoints, interval=None):
+    if failures := ingest(source, topics, bronze_dir, checkpoints, interval=None):
         raise ExceptionGroup(f"Topics not landed: {', '.join(failures)}", [*failures.values()])
 
     reader = spark.read.schema(MESSAGE_SCHEMA)

@@ -8,10 +8,11 @@ from tallylake.functions.money import total
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.changes import VERSION, decode, is_readable, newest_per_key
 from tallylake.operators.frames import without_rows
+from tallylake.operators.joins import broadcast_if_small
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.sources import storage
 from tallylake.sources.keyed_table import KeyedTable
-from tallylake.sources.tables import append_absent, read_appended
+from tallylake.sources.tables import append_absent, read_appended, within_range_of
 from tallylake.sources.topics import LINES
 from tallylake.streaming.batches import drain
 
@@ -32,7 +33,7 @@ def stream_drop_redeliveries(
     changes = (
         decode(lake.message_stream(LINES), LINES, fields)
         .where(is_readable())
-        .select(F.sha2("raw_payload", 256).alias("payload_sha256"), *fields, "_cdc_op", "_cdc_ts_ms")
+        .selectExpr("sha2(raw_payload, 256) AS payload_sha256", *fields, "_cdc_op", "_cdc_ts_ms")
     )
     path = lake.path("derived", "ledger_change_log")
 
@@ -41,7 +42,8 @@ def stream_drop_redeliveries(
             append_absent(arrived, path, ["payload_sha256"], load, near="_cdc_ts_ms")
 
     drain(changes, lake.path("checkpoints", "ledger_change_log"), load_batch)
-    return read_appended(spark, path) or without_rows(changes)
+    logged = read_appended(spark, path)
+    return without_rows(changes) if logged is None else logged
 
 
 def _newest_lines(changes: DataFrame) -> DataFrame:
@@ -71,7 +73,8 @@ def adjustments(stored: DataFrame | None, arrived: DataFrame) -> DataFrame:
     """By how much each group's totals move when a batch's lines meet their stored versions."""
     if stored is None:
         return _summed(_contributions(arrived, 1))
-    before = stored.join(arrived, "gl_id", "left_semi")
+    nearby = stored.where(within_range_of(arrived, "gl_id"))
+    before = nearby.join(broadcast_if_small(arrived.select("gl_id")), "gl_id", "left_semi")
     after = _newest_lines(before.unionByName(arrived))
     return _summed(_contributions(after, 1).unionByName(_contributions(before, -1)))
 
@@ -102,4 +105,5 @@ def stream_account_totals(
         lines.upsert(arrived, load, combine=_newest_lines)
 
     drain(changes, lake.path("checkpoints", "account_totals"), load_batch)
-    return totals.read() or adjustments(None, without_rows(changes))
+    rows = totals.read()
+    return adjustments(None, without_rows(changes)) if rows is None else rows

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.frames import without_rows
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import broadcast_if_small, lookup
 from tallylake.sources.keyed_table import KeyedTable
 from tallylake.sources.storage import checkpoint
 from tallylake.streaming.batches import drain
@@ -39,11 +39,14 @@ def maintain_summary(
     summary = KeyedTable(lake.spark, lake.path("derived", name), group)
 
     def load_batch(batch: DataFrame, load: str) -> None:
-        arrived = checkpoint(merge(batch))
-        known.upsert(arrived, load, merge)
-        touched = arrived.select(*group).distinct()
-        affected = lookup(known.read() or arrived, touched, group, "left_semi", match_nulls=True)
+        affected = arrived = checkpoint(merge(batch))
+        if (stored := known.read()) is not None:
+            touched = broadcast_if_small(arrived.select(*group).distinct())
+            earlier = lookup(stored, touched, group, "left_semi", match_nulls=True)
+            affected = checkpoint(merge(earlier.unionByName(arrived)))
         summary.upsert(summarize(affected), load)
+        known.upsert(arrived, load, merge)
 
     drain(facts, lake.path("checkpoints", name), load_batch)
-    return summary.read() or summarize(merge(without_rows(facts)))
+    rows = summary.read()
+    return summarize(merge(without_rows(facts))) if rows is None else rows
