@@ -22,6 +22,12 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def values(frame: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns, by default all, as tuples in ascending order with nulls first."""
+    rows = rows_of(frame.select(*columns) if columns else frame)
+    return [tuple(row.values()) for row in sorted(rows, key=_order)]
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Same columns in the same order, and the same rows in any; only doubles have a tolerance."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
