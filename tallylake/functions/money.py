@@ -28,8 +28,10 @@ def rounded_ratio(dividend: Column, divisor: Column, places: int) -> Column:
     by one in the last place. Taking off the remainder first leaves a quotient that ends one
     place after the wanted ones, so it is rounded only once.
     """
-    step = divisor * F.lit(Decimal(1).scaleb(-places - 1))
-    return F.try_divide(dividend - F.try_mod(dividend, step), divisor).cast(f"decimal(38,{places})")
+    shift = F.lit(Decimal(10 ** (places + 1)))
+    shifted = dividend * shift
+    truncated = F.try_divide(shifted - F.try_mod(shifted, divisor), divisor) / shift
+    return truncated.cast(f"decimal(38,{places})")
 
 
 def rounded_percent(part: Column, whole: Column, places: int = 2) -> Column:

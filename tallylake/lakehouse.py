@@ -35,6 +35,8 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS):
         self.spark = spark
         self.input_dir = str(input_dir).rstrip("/")
+        if not storage.exists(spark, self.input_dir):
+            raise FileNotFoundError(f"There is no input folder {self.input_dir}")
         self.settings = settings
         self.now = settings.now
         self.today = settings.now.date()
@@ -99,7 +101,10 @@ class Lakehouse:
         return self.has_input(self.bronze_table(topic))
 
     def messages(self, topic: Topic) -> DataFrame:
-        """All bronze rows of a topic, rows stored twice included."""
+        """All bronze rows of a topic, rows stored twice included; none if it hasn't landed yet."""
+        if not self.has_topic(topic):
+            log.warning("There is no bronze table for %s in %s", topic.name, self.input_dir)
+            return self.empty_input(topic.table)
         table = self.bronze_table(topic)
         return self._spread(_of_topic(self.input(table), topic), table)
 

@@ -127,12 +127,8 @@ def _load(
 
 def update_silver(lake: Lakehouse, table: SilverTable, screened: DataFrame, load: str) -> None:
     """Merge the accepted ones among screened messages into the stored silver table."""
-    rows = transform.silver_rows(screened, table)
-    silver_table(lake, table).upsert(
-        rows.withColumn("_silver_loaded_at", F.lit(lake.now)),
-        load,
-        combine=partial(transform.merge_versions, key=table.key),
-    )
+    rows = transform.silver_rows(screened, table, lake.now)
+    silver_table(lake, table).upsert(rows, load, partial(transform.merge_versions, key=table.key))
 
 
 def _extend_quarantine(lake: Lakehouse, table: SilverTable, screened: DataFrame, load: str) -> None:

@@ -23,7 +23,7 @@ def all_rows(lake: Lakehouse, table: SilverTable, *stamps: str) -> DataFrame:
     """
     rows = silver_table(lake, table).read()
     if rows is None:
-        rows = transform.silver_rows(_screened_unless_stored(lake, table), table)
+        rows = transform.silver_rows(_screened_unless_stored(lake, table), table, lake.now)
     deleted = ["_is_deleted"] if table.topic.is_change_stream else []
     return rows.select(table.key, *table.values, *deleted, *stamps)
 
@@ -47,8 +47,6 @@ def quarantine(lake: Lakehouse, table: SilverTable) -> DataFrame:
 
 def _screened_unless_stored(lake: Lakehouse, table: SilverTable) -> DataFrame:
     """The messages that stand in for a table without stored rows: all of bronze, or none."""
-    from_bronze = (
-        lake.is_one_off and lake.has_topic(table.topic) and not silver_table(lake, table).exists()
-    )
+    from_bronze = lake.is_one_off and not silver_table(lake, table).exists()
     messages = lake.messages(table.topic) if from_bronze else lake.empty_input(table.topic.table)
     return transform.screen(messages, table, lake.today)

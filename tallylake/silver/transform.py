@@ -1,6 +1,6 @@
 """From bronze messages to silver rows and quarantine rows. The same for batches and streams."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def with_errors(screened: DataFrame, table: SilverTable) -> DataFrame:
     return with_reasons(screened, [_MALFORMED, *table.rules])
 
 
-def silver_rows(screened: DataFrame, table: SilverTable) -> DataFrame:
+def silver_rows(screened: DataFrame, table: SilverTable, loaded_at: datetime) -> DataFrame:
     """One row per key, made of the clean changes and keyed deletes."""
     versions = screened.where("dq_is_clean").selectExpr(
         table.key,
@@ -53,7 +53,7 @@ def silver_rows(screened: DataFrame, table: SilverTable) -> DataFrame:
         VERSION,
         f"struct(NOT _is_deleted AS is_clean, {VERSION}) AS {VALUES_VERSION}",
     )
-    return merge_versions(versions, table.key)
+    return merge_versions(versions, table.key).withColumn("_silver_loaded_at", F.lit(loaded_at))
 
 
 def merge_versions(versions: DataFrame, key: str) -> DataFrame:

@@ -15,6 +15,8 @@ _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, the reader takes the NUL character for an escape and drops it.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
