@@ -1,6 +1,8 @@
-"""Compare a job's rows with those of its SQL definition."""
+"""Look at a job's rows and plan, and compare the rows with those of its SQL definition."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -28,6 +30,13 @@ def values(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in sorted(rows, key=_order)]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; the final one if the frame has been computed."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Same columns in the same order, and the same rows in any; only doubles have a tolerance."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallylake import build_session
-from tests.books import Books
+from tallylake.plans.refresh import lakehouse_refresh
+from tallylake.sources import topics
+from tests.books import Books, customer, header, line, micros, payable, receivable, vendor
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -43,6 +45,47 @@ def books(spark: SparkSession, tmp_path: Path) -> Books:
     return Books(spark, tmp_path)
 
 
+@pytest.fixture(scope="session")
+def refreshed(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Books:
+    """A sale, a purchase, their invoices and a budget, in a store that tests only read."""
+    books = Books(spark, tmp_path_factory.mktemp("refreshed"))
+    books.send(
+        topics.HEADERS,
+        header(txn_id="T1"),
+        header(txn_id="T2", doc_type="KR"),
+        header(txn_id="T3", status="DRAFT"),
+    )
+    expense = {"txn_id": "T2", "account_id": "6411", "debit_credit": "D"}
+    books.send(
+        topics.LINES,
+        line(gl_id=1, amount=100.25, _updated_at=micros("2025-06-30T11:25")),
+        line(gl_id=2, amount=1, amount_vnd=200.25),
+        line(gl_id=3, account_id="5121", amount=70),
+        line(gl_id=4, account_id="131", debit_credit="D", cost_center=None),
+        line(gl_id=5, txn_id="T3"),
+        line(gl_id=6, **expense, amount=30),
+        line(gl_id=7, **expense, amount=5, cost_center="ADMIN"),
+    )
+    books.send(
+        topics.RECEIVABLES,
+        receivable(ar_id=1, overdue_days=5, updated_at=micros("2025-06-30T11:24:59")),
+        receivable(ar_id=2, overdue_days=10, paid_amount=25),
+        receivable(ar_id=3, status="PAID"),
+        receivable(ar_id=4, customer_id="K9"),
+    )
+    books.send(topics.PAYABLES, payable(amount=0, amount_vnd=0))
+    books.send(topics.CUSTOMERS, customer(email="shop@example.com"))
+    books.send(topics.VENDORS, vendor(bank_account="0000 1111"))
+    plan = {"fiscal_year": 2025, "month": 3}
+    books.send(
+        topics.BUDGET_PLAN,
+        {"budget_id": "B1", "cost_center": "SALES", "budget_amount": 90, **plan},
+        {"budget_id": "B2", "cost_center": "PLANT", "budget_amount": 50, **plan},
+    )
+    assert books.run(lakehouse_refresh).where("status <> 'OK'").isEmpty()
+    return books
+
+
 @pytest.fixture
 def set_option(spark: SparkSession) -> Iterator:
     """Sets session options for the length of one test."""
