@@ -57,7 +57,7 @@ def _read(lake: Lakehouse, layer: str, name: str) -> DataFrame | None:
 def read_existing(lake: Lakehouse, entries: Iterable[TableEntry]) -> dict[TableEntry, DataFrame]:
     """The tables among the entries that exist. Any other read error is raised."""
     entries = list(entries)
-    tables = side_by_side(lake.spark, [entry.read for entry in entries])
+    tables = side_by_side(lake.spark, lambda entry: entry.read(), entries)
     return {entry: rows for entry, rows in zip(entries, tables, strict=True) if rows is not None}
 
 

@@ -67,6 +67,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     add("--store", help="folder of the lasting tables; without it the run is a one-off")
     add("--clock", type=utc_time, help="the time that counts as now; by default the present")
     add("--first-day", type=date.fromisoformat, default=DEFAULTS.first_day, metavar="YYYY-MM-DD")
+    add("--from-mirror", action="store_true", help="read the source's records from the store")
     add("--max-batch-bytes", type=int, default=DEFAULTS.max_batch_bytes, metavar="N")
     add("--max-batch-files", type=int, metavar="N")
     add("--output", help="new folder for the whole result as Parquet")
@@ -108,6 +109,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> bool:
         store_dir=args.store,
         clock=args.clock or datetime.now(UTC),
         first_day=args.first_day,
+        from_mirror=args.from_mirror,
         max_batch_bytes=args.max_batch_bytes,
         max_batch_files=args.max_batch_files,
     )

@@ -7,14 +7,17 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def side_by_side[T](
-    spark: SparkSession, tasks: Iterable[Callable[[], T]], at_once: int | None = None
-) -> list[T]:
-    """Run the tasks in threads and return their results in order.
+def side_by_side[Item, Result](
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int | None = None,
+) -> list[Result]:
+    """Do the work for each item in a thread, and return the results in order.
 
-    All tasks run to their end before the first error, if any, is raised. The threads take over
-    the caller's job group and tags, so cancelling the caller cancels them too.
+    All threads run to their end before the first error, if any, is raised. They take over the
+    caller's job group and tags, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]

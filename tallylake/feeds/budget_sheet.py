@@ -63,20 +63,15 @@ def fingerprints(records: DataFrame) -> DataFrame:
     return hashed.groupBy(*POLL).agg(F.concat_ws(":", F.count("*"), *sums).alias("fingerprint"))
 
 
-def changed_polls(records: DataFrame, published: DataFrame | None = None) -> DataFrame:
+def changed_polls(records: DataFrame, last: DataFrame | None = None) -> DataFrame:
     """The polls whose content differs from that of the poll before, with their fingerprints.
 
     Args:
         records: Cleaned sheet rows.
-        published: What earlier calls returned. A sheet is taken up after its last poll there.
+        last: Each sheet's last changed poll before those rows, as an earlier call returned it.
     """
-    if published is None:
-        polls = fingerprints(records).withColumn("is_new", F.lit(True))
-    else:
-        last = newest_per_key(published, ["sheet_id"], ["polled_at", "fingerprint"], "polled_at")
-        since = last.select("sheet_id", F.col("polled_at").alias("since"))
-        later = lookup(records, since, "sheet_id").where("since IS NULL OR polled_at > since")
-        polls = fingerprints(later).withColumn("is_new", F.lit(True))
+    polls = fingerprints(records).withColumn("is_new", F.lit(True))
+    if last is not None:
         polls = polls.unionByName(last.withColumn("is_new", F.lit(False)))
     before = Previous(F.col("fingerprint"))
     return (
@@ -129,14 +124,15 @@ def budget_sheet_clean(
 ) -> DataFrame:
     """Turn hand-typed budget sheet rows into typed records."""
     lake = Lakehouse(spark, input_dir, settings)
-    return clean_sheet(lake.input("budget_sheet"), lake.today)
+    return clean_sheet(lake.text_input("budget_sheet"), lake.today)
 
 
 def budget_sheet_changes(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List which budget lines were added, changed or removed between polls of a sheet."""
-    return line_changes(budget_sheet_clean(spark, input_dir, settings))
+    lake = Lakehouse(spark, input_dir, settings)
+    return line_changes(clean_sheet(lake.input("budget_sheet"), lake.today))
 
 
 def budget_sheet_publish(
@@ -152,9 +148,15 @@ def budget_sheet_publish(
     again rather than never.
     """
     lake = Lakehouse(spark, input_dir, settings)
-    records = clean_sheet(lake.input("budget_sheet"), lake.today)
     memory = lake.path("state", "budget_sheet_fingerprints")
-    polls = checkpoint(changed_polls(records, read_appended(spark, memory)))
+    sheet, last = lake.text_input("budget_sheet"), None
+    if (published := read_appended(spark, memory)) is not None:
+        last = newest_per_key(published, ["sheet_id"], ["polled_at", "fingerprint"], "polled_at")
+        since = last.selectExpr("sheet_id", "polled_at AS since")
+        sheet = lookup(sheet, since, "sheet_id").where("since IS NULL OR polled_at > since")
+
+    records = checkpoint(clean_sheet(sheet, lake.today))
+    polls = checkpoint(changed_polls(records, last))
     rows = lookup(records, polls, POLL, "left_semi").withColumn("version", F.lit(1))
 
     origin = {

@@ -111,7 +111,7 @@ def fx_rate_publish(
     rather than never.
     """
     lake = Lakehouse(spark, input_dir, settings)
-    polls, memory = lake.input("fx_polls"), lake.path("state", "handled_fx_polls")
+    polls, memory = lake.text_input("fx_polls"), lake.path("state", "handled_fx_polls")
     if (handled := read_appended(spark, memory)) is not None:
         polls = polls.join(handled, "poll_id", "left_anti")
     polls = checkpoint(read_polls(polls))
@@ -119,7 +119,7 @@ def fx_rate_publish(
     if count := append_absent(failed, lake.path("quarantine", "fx_polls"), ["poll_id"]):
         log.warning("%d polls of the rate service failed", count)
 
-    quotes = quotes_of(polls)
+    quotes = checkpoint(quotes_of(polls))
     sink = sink or lake.outbox(FX_RATES.name)
     publish(quotes, F.col("message_key"), json_object(list(FX_RATES.fields)), FX_RATES.name, sink)
     append(polls.select("poll_id"), memory)

@@ -18,6 +18,7 @@ from tallylake.sources import storage
 from tallylake.sources.csv_files import read_lines
 from tallylake.sources.endpoints import Endpoint, json_object, publish
 from tallylake.sources.keyed_table import KeyedTable
+from tallylake.sources.spreading import spread
 from tallylake.sources.tables import append_absent
 from tallylake.sources.topics import SUBSIDIARY_INVOICES_TOPIC
 from tallylake.streaming.batches import drain
@@ -108,7 +109,7 @@ def invoice_csv_publish(
         sink: Where the messages go, by default to the store's outbox.
     """
     lake = Lakehouse(spark, input_dir, settings)
-    lines = read_lines(spark, export_dir) if export_dir else lake.input("invoice_csv_lines")
+    lines = read_lines(spark, export_dir) if export_dir else lake.text_input("invoice_csv_lines")
     delivered = lines.where(within_utc_days("delivered_at", from_day, to_day))
     parsed = storage.checkpoint(parse_export_lines(delivered))
 
@@ -116,7 +117,7 @@ def invoice_csv_publish(
     if count := append_absent(malformed, lake.path("quarantine", "invoice_csv_lines"), LINE):
         log.warning("%d malformed export lines were set aside", count)
 
-    messages = invoice_messages(parsed)
+    messages = storage.checkpoint(invoice_messages(parsed))
     sink = sink or lake.outbox(SUBSIDIARY_INVOICES_TOPIC)
     publish(messages, F.col("message_key"), F.col("message_value"), SUBSIDIARY_INVOICES_TOPIC, sink)
     return messages
@@ -170,7 +171,7 @@ def subsidiary_invoices(lake: Lakehouse) -> DataFrame:
     """The invoice table. A one-off run that hasn't loaded it derives it from the lines."""
     rows = invoice_table(lake).read()
     if rows is None:
-        read = lake.input if lake.is_one_off else lake.empty_input
+        read = lake.text_input if lake.is_one_off else lake.empty_input
         rows = _valid(typed_invoices(parse_export_lines(read("invoice_csv_lines"))))
     return rows.drop("line_no", "delivered_at")
 
@@ -183,7 +184,8 @@ def silver_subsidiary_invoices(
     quarantine = lake.path("quarantine", "subsidiary_invoices")
 
     def load_batch(batch: DataFrame, load: str) -> None:
-        with storage.cached(batch) as invoices:
+        lines = spread(batch, lake.input_path("invoice_csv_lines"), settings.max_batch_bytes)
+        with storage.cached(typed_invoices(parse_export_lines(lines))) as invoices:
             rejected = invoices.where("_error_type IS NOT NULL").selectExpr(
                 *LINE, "line_text", "_error_type", "delivered_at AS _quarantined_at"
             )
@@ -191,8 +193,8 @@ def silver_subsidiary_invoices(
                 lambda: invoice_table(lake).upsert(_valid(invoices), load, latest_invoices),
                 lambda: append_absent(rejected, quarantine, LINE, load, near="_quarantined_at"),
             ]
-            side_by_side(spark, writes)
+            side_by_side(spark, lambda write: write(), writes)
 
-    stream = typed_invoices(parse_export_lines(lake.input_stream("invoice_csv_lines")))
+    stream = lake.input_stream("invoice_csv_lines")
     drain(stream, lake.path("checkpoints", "silver_subsidiary_invoices"), load_batch)
     return subsidiary_invoices(lake)

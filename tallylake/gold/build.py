@@ -3,7 +3,6 @@
 import logging
 from collections import Counter
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from tallylake.concurrency import side_by_side
 from tallylake.gold.catalog import Mart
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.expectations import validate
-from tallylake.operators.frames import labelled_union, measured
+from tallylake.operators.frames import measured, union_all
 from tallylake.silver.load import prepare_silver
 from tallylake.silver.read import all_rows, quarantine
 from tallylake.silver.tables import SilverTable
@@ -74,8 +73,7 @@ def build_marts(lake: Lakehouse, marts: Sequence[Mart]) -> list[BuildResult]:
             return BuildResult(mart.name, "FAILED", None, error)
         return BuildResult(mart.name, "WRITTEN" if row_count else "SKIPPED", row_count)
 
-    attempts = [partial(attempt, mart) for mart in marts]
-    results = side_by_side(lake.spark, attempts, lake.settings.parallel_tables)
+    results = side_by_side(lake.spark, attempt, marts, lake.settings.parallel_tables)
     failed = Counter(result.status for result in results)["FAILED"]
     log.info("Gold: %d ok, %d failed", len(results) - failed, failed)
     return results
@@ -104,8 +102,11 @@ def prepare_gold(lake: Lakehouse, marts: Sequence[Mart], also: Sequence[SilverTa
 
 def column_tests(lake: Lakehouse, marts: Sequence[Mart]) -> DataFrame:
     """The outcome of every declared test, from one pass over each stored mart."""
-    results = {mart.name: validate(read_mart(lake, mart), mart.tests) for mart in marts}
-    return labelled_union("mart", results).selectExpr(
+
+    def tested(mart: Mart) -> DataFrame:
+        return validate(read_mart(lake, mart), mart.tests).withColumn("mart", F.lit(mart.name))
+
+    return union_all(side_by_side(lake.spark, tested, marts)).selectExpr(
         "mart",
         "column_name",
         "expectation AS test",

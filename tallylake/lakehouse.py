@@ -1,9 +1,7 @@
 """Where the tables of one lakehouse are, and how its inputs are read."""
 
 import logging
-import math
 from functools import cached_property
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +12,12 @@ from tallylake.settings import DEFAULTS, Settings
 from tallylake.sources import storage
 from tallylake.sources.endpoints import Endpoint
 from tallylake.sources.inputs import input_schema
+from tallylake.sources.keyed_table import KeyedTable
+from tallylake.sources.spreading import spread
 from tallylake.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
-# The least compressed JSON that is worth a task of its own.
-_TASK_BYTES = 2 * 1024 * 1024
-
-# A table is judged by this many of its files. One with more is taken to be large.
-_SAMPLED_FILES = 32
-
 
 class Lakehouse:
     """An input folder, a store for what the jobs write, and a clock.
@@ -69,6 +63,10 @@ class Lakehouse:
         """A whole input table."""
         return self.spark.read.schema(input_schema(name)).parquet(self.input_path(name))
 
+    def text_input(self, name: str) -> DataFrame:
+        """A whole input table whose rows are about to be parsed, on as many cores as that pays."""
+        return spread(self.input(name), self.input_path(name))
+
     def empty_input(self, name: str) -> DataFrame:
         """An input table without rows. Run through a job, it gives just that job's columns."""
         return literal_rows(self.spark, [], input_schema(name))
@@ -106,13 +104,13 @@ class Lakehouse:
             log.warning("There is no bronze table for %s in %s", topic.name, self.input_dir)
             return self.empty_input(topic.table)
         table = self.bronze_table(topic)
-        return self._spread(_of_topic(self.input(table), topic), table)
+        return spread(_of_topic(self.input(table), topic), self.input_path(table))
 
     def message_stream(self, topic: Topic) -> DataFrame:
         """The bronze rows of a topic as a stream."""
         table = self.bronze_table(topic)
         rows = _of_topic(self.input_stream(table), topic)
-        return self._spread(rows, table, self.settings.max_batch_bytes)
+        return spread(rows, self.input_path(table), self.settings.max_batch_bytes)
 
     def changes(self, topic: Topic, *fields: str) -> DataFrame:
         """Every bronze row of a topic with the named fields of its record, by default all."""
@@ -120,22 +118,20 @@ class Lakehouse:
 
     def current(self, topic: Topic, *fields: str) -> DataFrame:
         """The key and the named fields of what the source holds now, faults included."""
-        return current_records(self.changes(topic, topic.key, *fields), topic.key, fields)
-
-    def _spread(self, rows: DataFrame, table: str, batch_bytes: float = math.inf) -> DataFrame:
-        """Deal messages out before they are parsed, if their files would leave most cores idle.
-
-        Parsing costs several times what a shuffle does, and a row group is read by one task. A
-        large table has row groups enough and is left alone, unless it is read in small batches.
-        """
-        files = dict(islice(storage.data_files(self.spark, self.input_path(table)), _SAMPLED_FILES))
-        size = min(batch_bytes, sum(files.values()) if len(files) < _SAMPLED_FILES else math.inf)
-        if not 2 * _TASK_BYTES < size < math.inf:
-            return rows
-        largest = max(files, key=files.get)
-        readers = size / files[largest] * storage.row_groups(self.spark, largest)
-        tasks = min(self.spark.sparkContext.defaultParallelism, int(size / _TASK_BYTES))
-        return rows.repartition(tasks) if tasks >= max(2 * readers, 3) else rows
+        if not self.settings.from_mirror:
+            return current_records(self.changes(topic, topic.key, *fields), topic.key, fields)
+        if not storage.exists(self.spark, f"{self.store_dir}/mirror"):
+            raise FileNotFoundError(f"{self.store_dir} has no mirror; run source_mirror_load first")
+        return self.mirrored_changes(topic).where("NOT _is_deleted").select(topic.key, *fields)
+
+    def mirror(self, topic: Topic) -> KeyedTable:
+        """The table that keeps the newest change of each of a topic's keys."""
+        return KeyedTable(self.spark, self.path("mirror", topic.name), [topic.key])
+
+    def mirrored_changes(self, topic: Topic) -> DataFrame:
+        """The rows of a topic's mirror, deletes included."""
+        rows = self.mirror(topic).read()
+        return decode(self.empty_input(topic.table), topic) if rows is None else rows
 
 
 def _of_topic(rows: DataFrame, topic: Topic) -> DataFrame:

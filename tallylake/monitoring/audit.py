@@ -59,5 +59,5 @@ def audited_mart_reads(
     """Read the revenue, receivables and cash flow marts for a user, and return the audit log."""
     lake = Lakehouse(spark, input_dir, settings)
     prepare_gold(lake, REPORTED_MARTS)
-    side_by_side(spark, [partial(audited_read, lake, user_id, mart) for mart in REPORTED_MARTS])
+    side_by_side(spark, partial(audited_read, lake, user_id), REPORTED_MARTS)
     return AUDIT_LOG.read(lake)

@@ -86,7 +86,7 @@ def freshness_sla_check(
     lake = Lakehouse(spark, input_dir, settings)
     probes = literal_rows(
         spark,
-        side_by_side(spark, [partial(_probe, lake, level) for level in SERVICE_LEVELS]),
+        side_by_side(spark, partial(_probe, lake), SERVICE_LEVELS),
         "table_name string, sla_minutes int, latest bigint, readable boolean",
     )
     lag, minute = F.unix_micros(F.lit(lake.now)) - F.col("latest"), F.lit(MICROS_PER_MINUTE)

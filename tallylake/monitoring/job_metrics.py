@@ -3,7 +3,6 @@
 import logging
 import time
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +11,7 @@ from tallylake.lakehouse import Lakehouse
 from tallylake.monitoring.journal import Journal
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.silver.jobs import loaded
-from tallylake.silver.tables import BUDGET_PLAN, GENERAL_LEDGER, TRANSACTIONS
+from tallylake.silver.tables import BUDGET_PLAN, GENERAL_LEDGER, TRANSACTIONS, SilverTable
 
 log = logging.getLogger(__name__)
 
@@ -47,9 +46,9 @@ def job_run_metrics(
 ) -> DataFrame:
     """Load headers, ledger lines and the budget as tracked jobs, and return the metrics table."""
     lake = Lakehouse(spark, input_dir, settings)
-    runs = [
-        partial(track, lake, table.name, partial(loaded, lake, table))
-        for table in (TRANSACTIONS, GENERAL_LEDGER, BUDGET_PLAN)
-    ]
-    side_by_side(spark, runs, settings.parallel_tables)
+
+    def run(table: SilverTable) -> None:
+        track(lake, table.name, lambda: loaded(lake, table))
+
+    side_by_side(spark, run, (TRANSACTIONS, GENERAL_LEDGER, BUDGET_PLAN), settings.parallel_tables)
     return JOB_METRICS.read(lake)

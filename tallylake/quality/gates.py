@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallylake.concurrency import side_by_side
 from tallylake.functions.money import percent
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.expectations import at_least_zero, in_set, not_null, validate
@@ -12,7 +13,7 @@ from tallylake.operators.frames import labelled_union, union_all
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.silver.load import prepare_silver, silver_table
 from tallylake.silver.read import all_rows, live_rows, quarantine
-from tallylake.silver.tables import CHECKED_KEYS, DOCUMENT_STATUSES, TRANSACTIONS
+from tallylake.silver.tables import CHECKED_KEYS, DOCUMENT_STATUSES, TRANSACTIONS, SilverTable
 from tallylake.sources.storage import checkpoint
 from tallylake.sources.tables import append
 
@@ -32,18 +33,21 @@ _TESTED_HEADERS = TRANSACTIONS.only(*(expectation.column for expectation in HEAD
 
 def error_rates(lake: Lakehouse, max_error_pct: float) -> DataFrame:
     """The share of quarantined rows per checked table, and in a TOTAL row with the verdict."""
-    counts = union_all(
-        rows.agg(F.lit(table.source).alias("source"), F.count("*").alias(counted))
-        for table in CHECKED_KEYS
-        for counted, rows in (
-            ("silver_rows", all_rows(lake, table)),
-            ("quarantine_rows", quarantine(lake, table)),
-        )
-    )
-    good, bad = F.sum("silver_rows"), F.sum("quarantine_rows")
+
+    def rows_of(table: SilverTable) -> DataFrame:
+        """Its rows by layer, and one in no layer so that an empty table is reported too."""
+        layers = {
+            "silver": all_rows(lake, table).select(),
+            "quarantine": quarantine(lake, table).select(),
+            "none": lake.spark.range(1, numPartitions=1).select(),
+        }
+        return labelled_union("layer", layers).withColumn("source", F.lit(table.source))
+
+    good, bad = (F.count_if(F.col("layer") == layer) for layer in ("silver", "quarantine"))
     rate = F.zeroifnull(percent(bad, good + bad))
     return (
-        counts.rollup("source")
+        union_all(side_by_side(lake.spark, rows_of, CHECKED_KEYS))
+        .rollup("source")
         .agg(
             good.alias("silver_rows"),
             bad.alias("quarantine_rows"),

@@ -65,5 +65,5 @@ def quarantine_release(
     lake = Lakehouse(spark, input_dir, settings)
     with exclusive_use(lake):
         load_or_raise(lake, CHECKED_TABLES)
-        releases = [partial(_release, lake, table) for table in CHECKED_TABLES]
-        return union_all(side_by_side(spark, releases, settings.parallel_tables))
+        release = partial(_release, lake)
+        return union_all(side_by_side(spark, release, CHECKED_TABLES, settings.parallel_tables))

@@ -18,6 +18,8 @@ class Settings:
         clock: The instant that counts as now. No job reads the system time for its results, so
             a run can be repeated. A time without a zone is taken as UTC.
         first_day: Start of the span that histories and period reports cover.
+        from_mirror: Whether the source's current records are read from the store's mirror, as
+            its last load left it, instead of being derived from all of bronze.
         max_batch_bytes: Most input that one micro-batch reads.
         max_batch_files: Caps micro-batches by their number of files instead.
         parallel_tables: How many independent tables are loaded or built side by side.
@@ -26,6 +28,7 @@ class Settings:
     store_dir: str | None = None
     clock: datetime = DEFAULT_CLOCK
     first_day: date = DEFAULT_FIRST_DAY
+    from_mirror: bool = False
     max_batch_bytes: int = 500 * 1024 * 1024
     max_batch_files: int | None = None
     parallel_tables: int = 8

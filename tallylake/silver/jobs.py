@@ -5,8 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.concurrency import side_by_side
 from tallylake.lakehouse import Lakehouse
-from tallylake.operators.frames import labelled_union, literal_rows, union_all
+from tallylake.operators.frames import literal_rows, union_all
 from tallylake.operators.offsets import merge_offset_words, message_count
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.silver import tables
@@ -93,25 +94,15 @@ def load_report(lake: Lakehouse, failed: Collection[str] = ()) -> DataFrame:
 
     ``status`` is FAILED for the tables named so, SKIPPED without messages, and otherwise OK.
     """
-    receipts, stored = {}, {}
-    for table in tables.ALL_TABLES:
-        if (rows := read_table(lake.spark, receipts_path(lake, table), _RECEIPTS)) is not None:
-            receipts[table.name] = rows
-        if (rows := silver_table(lake, table).read()) is not None:
-            stored[table.name] = rows.select("_is_deleted")
-
-    facts = [
-        literal_rows(
-            lake.spark,
-            [(table.name, None, None, None) for table in tables.ALL_TABLES],
-            "table_name string, outcome string, offset_bits bigint, _is_deleted boolean",
-        )
-    ]
-    if receipts:
-        words = labelled_union("table_name", receipts)
-        facts.append(merge_offset_words(words, ["table_name", "outcome"]))
-    if stored:
-        facts.append(labelled_union("table_name", stored))
+
+    def facts_of(table: SilverTable) -> DataFrame:
+        """Its sets of messages, its rows, and a blank row so that no table goes unreported."""
+        parts = [literal_rows(lake.spark, [[None] * 5], f"{_RECEIPTS}, _is_deleted boolean")]
+        if (receipts := read_table(lake.spark, receipts_path(lake, table), _RECEIPTS)) is not None:
+            parts.append(merge_offset_words(receipts, ["outcome"]))
+        if (stored := silver_table(lake, table).read()) is not None:
+            parts.append(stored.select("_is_deleted"))
+        return union_all(parts).withColumn("table_name", F.lit(table.name))
 
     status = (
         F.when(F.col("table_name").isin(list(failed)), "FAILED")
@@ -119,7 +110,7 @@ def load_report(lake: Lakehouse, failed: Collection[str] = ()) -> DataFrame:
         .otherwise("OK")
     )
     return (
-        union_all(facts)
+        union_all(side_by_side(lake.spark, facts_of, tables.ALL_TABLES))
         .groupBy("table_name")
         .agg(
             status.alias("status"),

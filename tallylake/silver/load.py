@@ -64,8 +64,7 @@ def load_tables(lake: Lakehouse, tables: Iterable[SilverTable]) -> dict[str, Exc
             return "failed"
         return "ok" if storage.entries(lake.spark, receipts_path(lake, table), "*=*") else "skipped"
 
-    attempts = [partial(attempt, table) for table in tables]
-    tally = Counter(side_by_side(lake.spark, attempts, lake.settings.parallel_tables))
+    tally = Counter(side_by_side(lake.spark, attempt, tables, lake.settings.parallel_tables))
     log.info("Silver: %d ok, %d skipped, %d failed", tally["ok"], tally["skipped"], tally["failed"])
     return failures
 
@@ -98,8 +97,7 @@ def prepare_silver(
             flat = replace(table, partition_by={})
             _load(lake, flat, [*writers[table.name]], lake.messages(table.topic), "whole-input")
 
-    loads = [partial(prepare, table) for table in needed.values()]
-    side_by_side(lake.spark, loads, lake.settings.parallel_tables)
+    side_by_side(lake.spark, prepare, needed.values(), lake.settings.parallel_tables)
 
 
 def load_quarantines(lake: Lakehouse, tables: Collection[SilverTable]) -> None:
@@ -122,7 +120,7 @@ def _load(
         writers[0](lake, table, screened, load)
         return
     with storage.cached(screened) as shared:
-        side_by_side(lake.spark, [partial(writer, lake, table, shared, load) for writer in writers])
+        side_by_side(lake.spark, lambda writer: writer(lake, table, shared, load), writers)
 
 
 def update_silver(lake: Lakehouse, table: SilverTable, screened: DataFrame, load: str) -> None:

@@ -4,7 +4,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,11 +39,12 @@ def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
             yield name, entry.getLen()
 
 
-def row_groups(spark: SparkSession, file: str) -> int:
-    """The number of row groups in a Parquet file, which is how many tasks can share it."""
+def parquet_counts(spark: SparkSession, file: str) -> tuple[int, int]:
+    """The numbers of rows and of row groups in a Parquet file, from its footer."""
     _, location = locate(spark, file)
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
+    readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(readers.open(spark._jsc.hadoopConfiguration(), location)) as reader:
+        return reader.getRecordCount(), reader.getRowGroups().size()
 
 
 def touch(spark: SparkSession, path: str) -> None:

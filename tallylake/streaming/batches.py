@@ -1,11 +1,15 @@
 """Work through what a stream holds now, batch by batch, and stop."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 type BatchHandler = Callable[[DataFrame, str], None]
 
+# PySpark sets up its callbacks from the JVM on first use, and that is not safe from two threads.
+_callback_lock = threading.Lock()
+
 
 def drain(stream: DataFrame, checkpoint_dir: str, handle: BatchHandler) -> None:
     """Pass each batch that the checkpoint hasn't seen to ``handle``, with a name for that load.
@@ -18,12 +22,9 @@ def drain(stream: DataFrame, checkpoint_dir: str, handle: BatchHandler) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"batch-{query_id[:8]}-{number}")
 
-    query = (
-        stream.writeStream.foreachBatch(handle_named)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with _callback_lock:
+        writer = stream.writeStream.foreachBatch(handle_named)
+    query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from tallylake.operators.frames import literal_rows
 from tallylake.sources import storage
 from tallylake.sources.endpoints import Endpoint
+from tallylake.sources.spreading import spread
 from tallylake.sources.tables import append, append_absent, read_appended, read_table, replace_table
-from tests.comparison import values
+from tests.comparison import plan_of, values
 
 
 @pytest.fixture
@@ -57,6 +58,14 @@ def test_only_absent_keys_are_appended(spark, path):
     assert values(read_appended(spark, path), "id") == [(1,), (2,), (3,), (4,)]
 
 
+@pytest.mark.parametrize(
+    ("row_count", "files", "is_spread"), [(99_000, 1, True), (99_000, 40, False), (900, 1, False)]
+)
+def test_only_many_rows_in_few_row_groups_are_spread(spark, path, row_count, files, is_spread):
+    spark.range(row_count, numPartitions=files).write.parquet(path)
+    assert ("Exchange" in plan_of(spread(spark.read.parquet(path), path))) == is_spread
+
+
 def test_an_endpoint_passes_its_options_on_and_keeps_them_out_of_logs(spark, path):
     endpoint = Endpoint("json", {"path": path})
     endpoint.append(spark.range(2))

@@ -4,13 +4,15 @@ from itertools import count
 
 import pytest
 
+from tallylake.controls.balancing import header_line_reconciliation
 from tallylake.jobs import all_jobs
 from tallylake.sources import keyed_table, tables
 from tallylake.sources.topics import HEADERS, LINES
 from tallylake.streaming.ingest import archive_source, bronze_ingest_stream, bronze_path, ingest
 from tallylake.streaming.ledger_stream import stream_account_totals
+from tallylake.streaming.mirror import update_mirror
 from tests.books import deletion, header, line
-from tests.comparison import assert_matches_definition, values
+from tests.comparison import assert_matches_definition, plan_of, values
 from tests.faults import crashing
 from tests.rough_input import add_rough_copy
 
@@ -39,6 +41,19 @@ def test_shuffled_batches_and_a_crash_change_nothing(books, data_dir, name, writ
     assert_matches_definition(books.run(job, settings), name, books.input_dir)
 
 
+def test_controls_find_the_same_in_the_mirror_as_in_bronze(books, data_dir):
+    add_rough_copy(books, data_dir / "sf0.001", files=2)
+    settings = books.settings(from_mirror=True)
+    with pytest.raises(FileNotFoundError, match="source_mirror_load"):
+        books.run(header_line_reconciliation, settings)
+    for topic in (HEADERS, LINES):
+        update_mirror(books.lake(max_batch_files=1), topic)
+
+    findings = books.run(header_line_reconciliation, settings)
+    assert "from_json" not in plan_of(findings)
+    assert_matches_definition(findings, "header_line_reconciliation", books.input_dir)
+
+
 def test_totals_follow_a_moving_line_and_drop_a_group_without_lines(books):
     books.send(LINES, line(gl_id=1, cost_center="A"), line(gl_id=2, cost_center="B"))
     books.run(stream_account_totals)
