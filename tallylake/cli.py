@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 from pathlib import Path
 from types import UnionType
 from typing import get_args
@@ -15,6 +16,8 @@ from pyspark.sql import SparkSession
 
 from tallylake.explore.sql import QueryError
 from tallylake.jobs import Job, all_jobs, has_failed
+from tallylake.lakehouse import Lakehouse
+from tallylake.monitoring.job_metrics import track
 from tallylake.plans.exclusive import AlreadyRunningError
 from tallylake.session import build_session
 from tallylake.settings import DEFAULTS, Settings
@@ -23,6 +26,15 @@ from tallylake.streaming.ingest import BRONZE_TABLE_OF, DEFAULT_INTERVAL, broker
 
 _ENDPOINT_SYNTAX = "FORMAT;OPTION=VALUE;..."
 
+# The settings that have an option of the same name and default.
+_PLAIN_SETTINGS = (
+    "first_day",
+    "from_mirror",
+    "max_batch_bytes",
+    "max_batch_files",
+    "parallel_tables",
+)
+
 
 def utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
@@ -61,22 +73,33 @@ def _own_options(job: Job) -> list[inspect.Parameter]:
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
-    add = command.add_argument
+def _add_shared_options(command: argparse.ArgumentParser) -> None:
+    add = command.add_argument_group("options of every job").add_argument
     add("--input", required=True, help="folder with the bronze and source tables")
     add("--store", help="folder of the lasting tables; without it the run is a one-off")
     add("--clock", type=utc_time, help="the time that counts as now; by default the present")
-    add("--first-day", type=date.fromisoformat, default=DEFAULTS.first_day, metavar="YYYY-MM-DD")
+    add("--first-day", type=date.fromisoformat, help="where histories start (%(default)s)")
     add("--from-mirror", action="store_true", help="read the source's records from the store")
-    add("--max-batch-bytes", type=int, default=DEFAULTS.max_batch_bytes, metavar="N")
-    add("--max-batch-files", type=int, metavar="N")
+    add("--max-batch-bytes", type=int, metavar="N", help="input per micro-batch (%(default)s)")
+    add("--max-batch-files", type=int, metavar="N", help="files per micro-batch instead")
+    add("--parallel-tables", type=int, metavar="N", help="tables worked on at once (%(default)s)")
+    add("--track", action="store_true", help="add this run to the store's job metrics")
     add("--output", help="new folder for the whole result as Parquet")
-    add("--show", type=int, default=40, metavar="N", help="rows to print (default: 40)")
+    add("--show", type=int, default=40, metavar="N", help="rows to print (%(default)s)")
+    command.set_defaults(**{name: getattr(DEFAULTS, name) for name in _PLAIN_SETTINGS})
+
+
+def _add_own_options(command: argparse.ArgumentParser, job: Job) -> None:
     for option in _own_options(job):
         kind = option.annotation
         convert, shown = _OPTION_TYPES[get_args(kind)[0] if isinstance(kind, UnionType) else kind]
-        flag, required = f"--{option.name.replace('_', '-')}", option.default is option.empty
-        add(flag, type=convert, default=option.default, required=required, metavar=shown)
+        command.add_argument(
+            f"--{option.name.replace('_', '-')}",
+            type=convert,
+            default=option.default,
+            required=option.default is option.empty,
+            metavar=shown,
+        )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -98,7 +121,8 @@ def build_parser() -> argparse.ArgumentParser:
             description=text,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        _add_job_options(command, job)
+        _add_own_options(command, job)
+        _add_shared_options(command)
     return parser
 
 
@@ -108,13 +132,11 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> bool:
     settings = Settings(
         store_dir=args.store,
         clock=args.clock or datetime.now(UTC),
-        first_day=args.first_day,
-        from_mirror=args.from_mirror,
-        max_batch_bytes=args.max_batch_bytes,
-        max_batch_files=args.max_batch_files,
+        **{name: getattr(args, name) for name in _PLAIN_SETTINGS},
     )
     options = {option.name: getattr(args, option.name) for option in _own_options(job)}
-    result = job(spark, args.input, settings, **options)
+    run = partial(job, spark, args.input, settings, **options)
+    result = track(Lakehouse(spark, args.input, settings), args.job, run) if args.track else run()
     if args.output:
         result.write.parquet(args.output)
         result = spark.read.parquet(args.output)
@@ -134,6 +156,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1 if failures else 0
     try:
         return 0 if _run_job(spark, args) else 1
-    except (QueryError, AlreadyRunningError) as error:
+    except (QueryError, AlreadyRunningError, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return 1

@@ -65,14 +65,15 @@ def referential_integrity(
         "vendor_id": lake.current(VENDORS),
     }
     unchecked = labelled_union("source_table", links).where("missing_value IS NOT NULL")
-    # The short code lists come first, so that the links they settle need not be shuffled.
-    return _without_parent(_without_parent(unchecked, code_lists), records)
+    # The short code lists come first, so that the links they settle need not be shuffled. The
+    # keys differ in order because Spark can't split a hot key in joins that share a partitioning.
+    unlisted = lookup(unchecked, _keys(code_lists), ["column_name", "missing_value"], "left_anti")
+    return lookup(unlisted, _keys(records), ["missing_value", "column_name"], "left_anti")
 
 
-def _without_parent(links: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+def _keys(parents: Mapping[str, DataFrame]) -> DataFrame:
     keys = {column: rows.toDF("missing_value") for column, rows in parents.items()}
-    known = labelled_union("column_name", keys)
-    return lookup(links, known, ["column_name", "missing_value"], "left_anti")
+    return labelled_union("column_name", keys)
 
 
 def uniqueness_violations(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallylake.catalog import readers_by_name
 from tallylake.functions.times import within_utc_days
 from tallylake.lakehouse import Lakehouse
-from tallylake.operators.frames import labelled_union, literal_rows
+from tallylake.operators.frames import labelled_union
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.silver.read import all_rows
 from tallylake.silver.tables import CHECKED_KEYS
@@ -17,6 +17,10 @@ from tallylake.sources.csv_files import read_export, write_export
 
 log = logging.getLogger(__name__)
 
+# What is shown of a table when no columns are named; of tables not listed, everything.
+_PREVIEW_COLUMNS = {
+    "silver_transactions": ("txn_id", "total_debit", "currency", "status", "_is_deleted")
+}
 _EXPORT_PROOF_COLUMNS = {
     "silver_customers": (
         "customer_id",
@@ -45,15 +49,16 @@ def table_preview(
     settings: Settings = DEFAULTS,
     *,
     table: str = "silver_transactions",
-    columns: Sequence[str] = ("txn_id", "total_debit", "currency", "status", "_is_deleted"),
+    columns: Sequence[str] | None = None,
     row_count: int = 20,
 ) -> DataFrame:
     """Show a table's first rows, in the order of the chosen columns. A missing table is empty."""
     rows = _table_named(Lakehouse(spark, input_dir, settings), table)
     if rows is None:
         log.warning("There is no table %s yet", table)
-        return literal_rows(spark, [], ", ".join(f"`{column}` string" for column in columns))
-    return rows.select(*columns).orderBy(*columns).limit(row_count)
+        return spark.range(0).select(*(F.lit("").alias(column) for column in columns or ()))
+    shown = columns or _PREVIEW_COLUMNS.get(table, rows.columns)
+    return rows.select(*shown).orderBy(*shown).limit(row_count)
 
 
 def rows_loaded_today(

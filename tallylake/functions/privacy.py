@@ -1,8 +1,10 @@
 """Masks for personal data, and authenticated encryption of text."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.operators.frames import literal_rows
+
 _KEY_SIZES = (16, 24, 32)
 
 # A cipher text holds a 12-byte initialization vector and a 16-byte tag besides the data.
@@ -11,7 +13,7 @@ _CIPHER_OVERHEAD = 28
 
 def pseudonym(identifier: Column, salt: str) -> Column:
     """A salted SHA-256 of an id. Equal ids stay equal, so masked tables can still be joined."""
-    return F.sha2(F.concat(identifier.cast("string"), F.lit(f"-{salt}")), 256)
+    return F.sha2(F.concat(identifier.cast("string"), _secret(f"-{salt}", "string")), 256)
 
 
 def mask_email(email: Column) -> Column:
@@ -32,7 +34,7 @@ def mask_tax_code(code: Column) -> Column:
 
 def encrypt(text: Column, key: bytes) -> Column:
     """AES-GCM under a fresh random vector, as Base64. Null and empty text give null."""
-    sealed = F.aes_encrypt(F.when(text != "", text).cast("binary"), _checked(key), F.lit("GCM"))
+    sealed = F.aes_encrypt(F.when(text != "", text).cast("binary"), _aes_key(key), F.lit("GCM"))
     return F.translate(F.base64(sealed), "\r\n", "")
 
 
@@ -40,10 +42,15 @@ def decrypt(cipher_text: Column, key: bytes) -> Column:
     """The original text, or null if the key is wrong or the cipher text was damaged."""
     sealed = F.try_to_binary(cipher_text, F.lit("base64"))
     whole = F.when(F.length(sealed) > _CIPHER_OVERHEAD, sealed)
-    return F.try_aes_decrypt(whole, _checked(key), F.lit("GCM")).cast("string")
+    return F.try_aes_decrypt(whole, _aes_key(key), F.lit("GCM")).cast("string")
 
 
-def _checked(key: bytes) -> Column:
+def _aes_key(key: bytes) -> Column:
     if len(key) not in _KEY_SIZES:
         raise ValueError(f"An AES key has 16, 24 or 32 bytes, not {len(key)}")
-    return F.lit(key)
+    return _secret(key, "binary")
+
+
+def _secret(value: str | bytes, kind: str) -> Column:
+    """A constant passed as data, since a literal would show in plans and in Spark's event log."""
+    return literal_rows(SparkSession.active(), [[value]], f"secret {kind}").scalar()

@@ -6,8 +6,10 @@ spans many. Each range is windowed alone, and a summary of the group's other ran
 into it.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,11 +21,27 @@ _RANGE = "_range"
 
 
 @dataclass(frozen=True)
-class RunningSum:
-    """Sum of a value that is never null, up to and including the row."""
+class Running(ABC):
+    """A column that depends on the values of the rows before, or if ``backwards`` after, a row."""
 
     value: Column
-    backwards = False
+    backwards: ClassVar[bool] = False
+
+    @abstractmethod
+    def of_earlier(self, value: Column, earlier: WindowSpec) -> Column:
+        """Combine the values of earlier rows, or the summaries of earlier ranges."""
+
+    @abstractmethod
+    def of_range(self, value: Column, position: Column) -> Column:
+        """Aggregate: the summary of a group's rows in one range."""
+
+    @abstractmethod
+    def result(self, own: Column, in_range: Column, carried: Column) -> Column:
+        """The column, from the row's value and what came earlier in and before its range."""
+
+
+class RunningSum(Running):
+    """Sum of a value that is never null, up to and including the row."""
 
     def of_earlier(self, value: Column, earlier: WindowSpec) -> Column:
         return F.sum(value).over(earlier)
@@ -35,13 +53,9 @@ class RunningSum:
         return own + F.zeroifnull(in_range) + F.zeroifnull(carried)
 
 
-@dataclass(frozen=True)
-class Previous:
+class Previous(Running):
     """The nearest non-null value before the row. Pass a struct to get the row just before."""
 
-    value: Column
-    backwards = False
-
     def of_earlier(self, value: Column, earlier: WindowSpec) -> Column:
         return F.last(value, ignorenulls=True).over(earlier)
 
@@ -59,9 +73,6 @@ class Following(Previous):
     backwards = True
 
 
-type Running = RunningSum | Previous
-
-
 def place_in_group() -> RunningSum:
     """The row's number within its group, from 1."""
     return RunningSum(F.lit(1))
@@ -84,20 +95,20 @@ def over_ordered_groups(
         .repartitionByRange(*by, *order)
         .withColumn(_RANGE, F.spark_partition_id())
     )
-    in_range = {
-        f"_in_range_{name}": column.of_earlier(F.col(name), _earlier([_RANGE, *by], order, column))
-        for name, column in columns.items()
-    }
-    carried = _carried(ranged, by, order, columns)
-    results = {
-        name: column.result(F.col(name), F.col(f"_in_range_{name}"), F.col(f"_carried_{name}"))
-        for name, column in columns.items()
-    }
-    return (
-        lookup(ranged.withColumns(in_range), F.broadcast(carried), [_RANGE, *by], match_nulls=True)
-        .withColumns(results)
-        .drop(_RANGE, *in_range, *(f"_carried_{name}" for name in columns))
-    )
+    if (ranges := ranged.rdd.getNumPartitions()) > 1:
+        carried = F.broadcast(_carried(ranged, by, order, columns))
+        # Hashing would put several ranges in one task and none in others.
+        placed = ranged.repartitionById(ranges, _RANGE)
+        placed = lookup(placed, carried, [_RANGE, *by], match_nulls=True)
+    else:
+        placed = ranged.withColumns({f"_carried_{name}": F.lit(None) for name in columns})
+
+    def result(name: str, column: Running) -> Column:
+        in_range = column.of_earlier(F.col(name), _earlier([*by, _RANGE], order, column))
+        return column.result(F.col(name), in_range, F.col(f"_carried_{name}")).alias(name)
+
+    kept = [name for name in rows.columns if name not in columns]
+    return placed.select(*kept, *(result(name, column) for name, column in columns.items()))
 
 
 def as_of_join(

@@ -131,7 +131,7 @@ def update_silver(lake: Lakehouse, table: SilverTable, screened: DataFrame, load
 
 def _extend_quarantine(lake: Lakehouse, table: SilverTable, screened: DataFrame, load: str) -> None:
     rows = transform.quarantine_rows(screened, table)
-    append_absent(rows, quarantine_path(lake, table), MESSAGE_KEY, load, near="_quarantined_at")
+    append_absent(rows, quarantine_path(lake, table), MESSAGE_KEY, load, near="kafka_offset")
 
 
 def _write_receipts(lake: Lakehouse, table: SilverTable, screened: DataFrame, load: str) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tallylake.operators.frames import union_all
 from tallylake.operators.joins import broadcast_if_small, lookup
 from tallylake.sources import storage
 from tallylake.sources.tables import LOAD, read_table, within_range_of, write_partitions
@@ -24,7 +25,7 @@ class KeyedTable:
 
     Below its own partition columns the table is partitioned by the load that first stored a
     row. New keys thus cost no rewriting, and a changed key costs at most the one batch it came
-    with, however large its month or the table has grown.
+    with, however large its month or the table has grown. Later loads may add columns.
 
     Attributes:
         key: Columns by which rows are replaced. Null is a key like any other, and a key may
@@ -93,7 +94,7 @@ class KeyedTable:
         return [*self.partition_by, LOAD]
 
     def _stored(self) -> DataFrame | None:
-        rows = read_table(self.spark, self.path) if self.exists() else None
+        rows = read_table(self.spark, self.path, mergeSchema=True) if self.exists() else None
         if rows is None:
             return None
         typed = {name: F.col(name).cast(kind) for name, kind in self.partition_by.items()}
@@ -121,13 +122,11 @@ class KeyedTable:
         )
 
         if combine:
-            changes = combine(with_changed_key(touched).drop(LOAD).unionByName(changes))
-        return (
-            lookup(changes, homes, place, match_nulls=True)
-            .fillna({LOAD: load})
-            .unionByName(with_changed_key(touched, "left_anti"))
-            .withColumn(VACANT, F.lit(False))
-            .unionByName(folders.withColumn(VACANT, F.lit(True)), allowMissingColumns=True)
+            changes = combine(union_all([changes, with_changed_key(touched).drop(LOAD)]))
+        placed = lookup(changes, homes, place, match_nulls=True).fillna({LOAD: load})
+        rows = union_all([with_changed_key(touched, "left_anti"), placed])
+        return union_all(
+            [rows.withColumn(VACANT, F.lit(False)), folders.withColumn(VACANT, F.lit(True))]
         )
 
     def _publish(self, load: str) -> None:

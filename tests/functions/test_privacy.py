@@ -4,8 +4,10 @@ import hashlib
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallylake.functions import privacy
+from tests.comparison import plan_of
 
 KEY, OTHER_KEY = bytes(range(32)), bytes(32)
 
@@ -59,6 +61,15 @@ def test_damaged_cipher_texts_give_null(apply):
     assert apply(partial(privacy.decrypt, key=KEY), damaged) == [None] * len(damaged)
 
 
+def test_keys_and_salts_do_not_show_in_plans(spark):
+    text = F.col("id").cast("string")
+    hidden = spark.range(1).select(privacy.encrypt(text, KEY), privacy.pseudonym(text, "pepper"))
+    hidden.toArrow()
+
+    assert KEY.hex() not in plan_of(hidden).lower()
+    assert "pepper" not in plan_of(hidden)
+
+
 def test_a_key_of_the_wrong_length_is_refused(apply):
     with pytest.raises(ValueError, match="16, 24 or 32"):
         apply(partial(privacy.encrypt, key=b"short"), ["x"])

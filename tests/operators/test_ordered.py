@@ -5,6 +5,7 @@ import statistics
 from collections import defaultdict
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallylake.operators.frames import literal_rows
@@ -21,11 +22,16 @@ from tallylake.operators.ordered import (
 from tests.comparison import values
 
 
+@pytest.fixture(params=["one range", "many ranges"])
+def ranges(request, set_option):
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", request.param == "one range")
+
+
 def skewed_group(chance: random.Random) -> str | None:
     return chance.choice(["hot", "hot", "hot", None, "", f"rare {chance.randrange(200)}"])
 
 
-def test_running_columns_equal_a_walk_through_each_group(spark):
+def test_running_columns_equal_a_walk_through_each_group(spark, ranges):
     chance = random.Random(1)
     rows = [
         (skewed_group(chance), place, chance.randint(-9, 9), chance.choice([place] + [None] * 400))
@@ -68,7 +74,7 @@ def test_a_single_large_group_is_shared_among_tasks(spark, set_option):
     assert max(sizes) < 4000
 
 
-def test_as_of_join_equals_a_search_of_all_facts(spark):
+def test_as_of_join_equals_a_search_of_all_facts(spark, ranges):
     chance = random.Random(2)
     facts = {(skewed_group(chance), chance.randrange(10, 100)) for _ in range(60)}
     rows = [(key, skewed_group(chance), chance.choice([None, *range(110)])) for key in range(1500)]
@@ -88,7 +94,7 @@ def test_as_of_join_equals_a_search_of_all_facts(spark):
     assert values(joined, "id", "quoted") == [(key, latest(*row)) for key, *row in rows]
 
 
-def test_lower_medians_are_exact(spark):
+def test_lower_medians_are_exact(spark, ranges):
     chance = random.Random(3)
     groups = {
         None: [Decimal(chance.randrange(10**9)) / 100 for _ in range(30_000)],
@@ -105,7 +111,7 @@ def test_lower_medians_are_exact(spark):
     ]
 
 
-def test_offset_gaps_equal_a_walk_through_the_sorted_offsets(spark):
+def test_offset_gaps_equal_a_walk_through_the_sorted_offsets(spark, ranges):
     chance = random.Random(4)
     present = {
         0: sorted(set(range(20_000)) - {4095, 4096, 8192, *chance.sample(range(20_000), 30)}),

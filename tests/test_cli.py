@@ -4,6 +4,7 @@ import pytest
 
 from tallylake.cli import build_parser, main
 from tallylake.jobs import FAILS_WHEN, all_jobs
+from tallylake.monitoring.job_metrics import JOB_METRICS
 from tallylake.sources.endpoints import Endpoint
 from tests.comparison import values
 
@@ -34,12 +35,14 @@ def test_a_check_sets_the_exit_status_and_is_shown(refreshed, capsys, arguments,
     assert shown in "".join(capsys.readouterr())
 
 
-def test_a_result_can_be_saved(spark, refreshed, tmp_path):
+def test_a_result_can_be_saved_and_its_run_tracked(spark, refreshed, tmp_path):
     output = str(tmp_path / "result")
     options = ["--columns", "txn_id,status", "--row-count", "1", "--output", output]
 
-    assert run(refreshed, "table_preview", *options) == 0
+    assert run(refreshed, "table_preview", "--track", *options) == 0
     assert values(spark.read.parquet(output)) == [("T1", "POSTED")]
+    runs = values(JOB_METRICS.read(refreshed.lake()), "job_name", "row_count")
+    assert ("table_preview", 1) in runs
 
 
 def test_sinks_and_keys_are_read_from_options(tmp_path):

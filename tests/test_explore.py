@@ -44,6 +44,7 @@ def test_a_preview_of_any_table_and_of_a_missing_one(refreshed):
     shown = refreshed.run(table_preview, table="gold_trial_balance", **options)
 
     assert values(shown) == [("5111",), ("5121",)]
+    assert len(refreshed.run(table_preview, table="gold_trial_balance").columns) == 10
     assert refreshed.run(table_preview, table="gold_nothing", **options).isEmpty()
 
 

@@ -1,17 +1,19 @@
 """Loads into a lasting store: in several runs, out of order, interrupted, or partly failing."""
 
 import logging
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
 
+from tallylake.operators.rules import Rule
 from tallylake.quality.drift import silver_drift
 from tallylake.quality.quarantine import quarantine_transactions
 from tallylake.quality.release import quarantine_release
 from tallylake.quality.summaries import dq_error_breakdown
 from tallylake.silver import load
 from tallylake.silver.jobs import silver_batch_run, silver_budget_plan, silver_transactions
-from tallylake.silver.read import live_rows
+from tallylake.silver.read import live_rows, quarantine
 from tallylake.silver.tables import GENERAL_LEDGER, TRANSACTIONS
 from tallylake.sources.tables import append
 from tallylake.sources.topics import BUDGET_PLAN, HEADERS, LINES
@@ -76,8 +78,8 @@ def test_a_replayed_batch_and_a_repeated_row_are_quarantined_and_counted_once(bo
     rows = books.send(HEADERS, header(), header(status=None), None, deletion(1, txn_id="T2"))
     with crashing(load, "update_silver"), pytest.raises(Exception, match="Crash"):
         books.run(silver_transactions)
-    books.add(HEADERS.table, rows)
-    books.send(HEADERS, header(status=None))
+    books.add(HEADERS.table, [{**row, "ingested_at": books.lake().now} for row in rows])
+    books.send(HEADERS, header(status=None), ingested_at=books.lake().now)
 
     assert values(books.run(quarantine_transactions), "kafka_offset", "_error_type") == [
         (1, "INVALID_STATUS"),
@@ -88,6 +90,22 @@ def test_a_replayed_batch_and_a_repeated_row_are_quarantined_and_counted_once(bo
     assert values(report) == [("silver_transactions", "OK", 5, 1, 2, 1, 1, 2, 1)]
 
 
+def test_a_rule_can_be_added_to_a_table_that_is_already_stored(books):
+    books.send(HEADERS, header(txn_id="T1"), header(txn_id="T2"), header(status=None))
+    load.load_table(books.lake(), TRANSACTIONS)
+    too_large = Rule("TOO_LARGE", "total_debit", "dq_too_large", "total_debit > 1000")
+    stricter = replace(TRANSACTIONS, rules=(*TRANSACTIONS.rules, too_large))
+    books.send(HEADERS, header(txn_id="T2"), header(txn_id="T3", total_debit=5000))
+    load.load_table(books.lake(), stricter)
+
+    stored = load.silver_table(books.lake(), stricter).read()
+    assert values(stored, "txn_id", "dq_too_large") == [("T1", None), ("T2", False)]
+    assert values(quarantine(books.lake(), stricter), "_error_type", "dq_too_large") == [
+        ("INVALID_STATUS", None),
+        ("TOO_LARGE", True),
+    ]
+
+
 def test_missing_and_empty_tables_are_skipped_and_a_broken_one_stops_no_other(books, caplog):
     books.send(HEADERS, header(), header(status=None))
     books.add("ar_bronze", [])
