@@ -28,20 +28,27 @@ class TableEntry(NamedTuple):
 
     layer: str
     name: str
-    location: str
+    location: str | None
     read: Reader
+    format: str = "parquet"
 
 
 def input_tables(lake: Lakehouse) -> list[TableEntry]:
+    """The bronze tables that exist, and all source tables."""
+
+    def entry(layer: str, name: str) -> TableEntry:
+        if source := lake.settings.sources.get(name):
+            # A connector's options may hold passwords, so they are not shown as its location.
+            return TableEntry(layer, name, None, partial(lake.input, name), source.format)
+        path = lake.input_path(name)
+        return TableEntry(layer, name, path, partial(read_table, lake.spark, path))
+
     layers = {"bronze": lake.bronze_names(), "source": SOURCE_SCHEMAS}
-    return [
-        TableEntry(layer, name, path, partial(read_table, lake.spark, path))
-        for layer, names in layers.items()
-        for name, path in zip(names, map(lake.input_path, names), strict=True)
-    ]
+    return [entry(layer, name) for layer, names in layers.items() for name in names]
 
 
 def stored_tables(lake: Lakehouse) -> list[TableEntry]:
+    """The tables of the store that are meant for readers."""
     return [
         TableEntry(layer, prefix + name, lake.path(layer, name), partial(_read, lake, layer, name))
         for layer, prefix in _NAME_PREFIXES.items()

@@ -37,6 +37,7 @@ _PLAIN_SETTINGS = (
 
 
 def utc_time(text: str) -> datetime:
+    """Read an ISO 8601 time, as UTC unless it has a zone."""
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
@@ -47,6 +48,12 @@ def endpoint(text: str) -> Endpoint:
     return Endpoint(name, dict(option.split("=", 1) for option in options))
 
 
+def named_endpoint(text: str) -> tuple[str, Endpoint]:
+    """Read ``TABLE=FORMAT;OPTION=VALUE;...``."""
+    table, source = text.split("=", 1)
+    return table, endpoint(source)
+
+
 def key_file(path: str) -> bytes:
     """Read a key from a file of Base64 text, which keeps it out of the process list."""
     try:
@@ -79,6 +86,14 @@ def _add_shared_options(command: argparse.ArgumentParser) -> None:
     add("--store", help="folder of the lasting tables; without it the run is a one-off")
     add("--clock", type=utc_time, help="the time that counts as now; by default the present")
     add("--first-day", type=date.fromisoformat, help="where histories start (%(default)s)")
+    add(
+        "--source",
+        type=named_endpoint,
+        action="append",
+        default=[],
+        metavar=f"TABLE={_ENDPOINT_SYNTAX}",
+        help="read an input table through another Spark connector",
+    )
     add("--from-mirror", action="store_true", help="read the source's records from the store")
     add("--max-batch-bytes", type=int, metavar="N", help="input per micro-batch (%(default)s)")
     add("--max-batch-files", type=int, metavar="N", help="files per micro-batch instead")
@@ -103,6 +118,7 @@ def _add_own_options(command: argparse.ArgumentParser, job: Job) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, with the job's keyword parameters as its options."""
     parser = argparse.ArgumentParser(prog="tallylake", description="A finance lakehouse on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
 
@@ -132,6 +148,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> bool:
     settings = Settings(
         store_dir=args.store,
         clock=args.clock or datetime.now(UTC),
+        sources=dict(args.source),
         **{name: getattr(args, name) for name in _PLAIN_SETTINGS},
     )
     options = {option.name: getattr(args, option.name) for option in _own_options(job)}

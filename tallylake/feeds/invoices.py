@@ -18,7 +18,6 @@ from tallylake.sources import storage
 from tallylake.sources.csv_files import read_lines
 from tallylake.sources.endpoints import Endpoint, json_object, publish
 from tallylake.sources.keyed_table import KeyedTable
-from tallylake.sources.spreading import spread
 from tallylake.sources.tables import append_absent
 from tallylake.sources.topics import SUBSIDIARY_INVOICES_TOPIC
 from tallylake.streaming.batches import drain
@@ -47,6 +46,7 @@ EXPORT_COLUMNS = (
 NUMERIC_COLUMNS = ("so_tien", "thue_gtgt", "ty_gia")
 DATE_PATTERN = "dd/MM/yyyy"
 
+LINES_TABLE = "invoice_csv_lines"
 LINE = ("file_name", "line_no")
 INVOICE_KEY = ("company_code", "doc_number")
 
@@ -109,12 +109,12 @@ def invoice_csv_publish(
         sink: Where the messages go, by default to the store's outbox.
     """
     lake = Lakehouse(spark, input_dir, settings)
-    lines = read_lines(spark, export_dir) if export_dir else lake.text_input("invoice_csv_lines")
+    lines = read_lines(spark, export_dir) if export_dir else lake.text_input(LINES_TABLE)
     delivered = lines.where(within_utc_days("delivered_at", from_day, to_day))
     parsed = storage.checkpoint(parse_export_lines(delivered))
 
     malformed = parsed.where("NOT well_formed").select(*lines.columns)
-    if count := append_absent(malformed, lake.path("quarantine", "invoice_csv_lines"), LINE):
+    if count := append_absent(malformed, lake.path("quarantine", LINES_TABLE), LINE):
         log.warning("%d malformed export lines were set aside", count)
 
     messages = storage.checkpoint(invoice_messages(parsed))
@@ -172,7 +172,7 @@ def subsidiary_invoices(lake: Lakehouse) -> DataFrame:
     rows = invoice_table(lake).read()
     if rows is None:
         read = lake.text_input if lake.is_one_off else lake.empty_input
-        rows = _valid(typed_invoices(parse_export_lines(read("invoice_csv_lines"))))
+        rows = _valid(typed_invoices(parse_export_lines(read(LINES_TABLE))))
     return rows.drop("line_no", "delivered_at")
 
 
@@ -183,8 +183,7 @@ def silver_subsidiary_invoices(
     lake = Lakehouse(spark, input_dir, settings)
     quarantine = lake.path("quarantine", "subsidiary_invoices")
 
-    def load_batch(batch: DataFrame, load: str) -> None:
-        lines = spread(batch, lake.input_path("invoice_csv_lines"), settings.max_batch_bytes)
+    def load_batch(lines: DataFrame, load: str) -> None:
         with storage.cached(typed_invoices(parse_export_lines(lines))) as invoices:
             rejected = invoices.where("_error_type IS NOT NULL").selectExpr(
                 *LINE, "line_text", "_error_type", "delivered_at AS _quarantined_at"
@@ -195,6 +194,6 @@ def silver_subsidiary_invoices(
             ]
             side_by_side(spark, lambda write: write(), writes)
 
-    stream = lake.input_stream("invoice_csv_lines")
-    drain(stream, lake.path("checkpoints", "silver_subsidiary_invoices"), load_batch)
+    stream = lake.for_parsing(lake.input_stream(LINES_TABLE), LINES_TABLE)
+    drain(lake, "silver_subsidiary_invoices", stream, load_batch)
     return subsidiary_invoices(lake)

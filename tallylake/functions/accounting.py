@@ -68,6 +68,7 @@ def is_posted() -> Column:
 
 
 def is_unpaid() -> Column:
+    """Whether an invoice has any status but PAID, or none."""
     return ~F.col("status").eqNullSafe("PAID")
 
 
@@ -98,6 +99,7 @@ def aging_bucket(days_overdue: Column) -> Column:
 
 
 def term_days(payment_terms: Column) -> Column:
+    """The days of credit under a partner's terms."""
     return translate(payment_terms, TERM_DAYS, DEFAULT_TERM_DAYS)
 
 
@@ -110,6 +112,7 @@ def product_name(line: Column) -> Column:
 
 
 def flow_category(doc_type: Column) -> Column:
+    """The kind of cash flow that a document stands for."""
     return translate(doc_type, FLOW_CATEGORIES, OTHER_FLOW)
 
 

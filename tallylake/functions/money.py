@@ -12,6 +12,7 @@ def money(amount: Column) -> Column:
 
 
 def whole_units(amount: Column) -> Column:
+    """The amount without decimals, as the marts report it."""
     return amount.cast("decimal(38,0)")
 
 

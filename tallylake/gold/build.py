@@ -25,6 +25,8 @@ COMPUTED_AT = "_gold_computed_at"
 
 
 class BuildResult(NamedTuple):
+    """What became of one mart: WRITTEN, SKIPPED for having no rows, or FAILED with an error."""
+
     mart: str
     status: str
     row_count: int | None
@@ -80,6 +82,7 @@ def build_marts(lake: Lakehouse, marts: Sequence[Mart]) -> list[BuildResult]:
 
 
 def raise_failures(results: Sequence[BuildResult]) -> None:
+    """Raise the errors of all marts that failed, if any did."""
     if errors := {result.mart: result.error for result in results if result.error}:
         raise ExceptionGroup(f"Marts not built: {', '.join(errors)}", [*errors.values()])
 

@@ -25,6 +25,7 @@ _PERIOD = ("company_code", "fiscal_year", "fiscal_period", "posting_month")
 
 
 def live(rows: DataFrame) -> DataFrame:
+    """The silver rows that aren't soft-deleted."""
     return rows.where("NOT _is_deleted")
 
 
@@ -69,6 +70,7 @@ def revenue_by_product(
 
 
 def unpaid_invoices(invoices: DataFrame) -> DataFrame:
+    """The silver invoices that the aging marts cover."""
     return live(invoices).where(accounting.is_unpaid())
 
 

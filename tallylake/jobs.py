@@ -38,4 +38,5 @@ def all_jobs() -> dict[str, Job]:
 
 
 def has_failed(job_name: str, result: DataFrame) -> bool:
+    """Whether a job is a check and its rows say that it didn't pass."""
     return job_name in FAILS_WHEN and not result.where(FAILS_WHEN[job_name]).isEmpty()

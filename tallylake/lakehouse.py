@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallylake.operators.changes import current_records, decode
 from tallylake.operators.frames import literal_rows
@@ -22,8 +23,8 @@ log = logging.getLogger(__name__)
 class Lakehouse:
     """An input folder, a store for what the jobs write, and a clock.
 
-    Each input table is ``<input_dir>/<name>.parquet``, one file or a folder of files. Each
-    stored table is the folder ``<store_dir>/<layer>/<name>``.
+    Each input table is ``<input_dir>/<name>.parquet``, one file or a folder of files, unless the
+    settings name another source. Each stored table is the folder ``<store_dir>/<layer>/<name>``.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS):
@@ -39,6 +40,7 @@ class Lakehouse:
 
     @cached_property
     def store_dir(self) -> str:
+        """The lasting store, or a new folder on shared storage for a one-off run."""
         if not self.is_one_off:
             return str(self.settings.store_dir).rstrip("/")
         folder = f"{storage.shared_dir(self.spark)}/{self._run_name}"
@@ -57,15 +59,24 @@ class Lakehouse:
         return f"{self.input_dir}/{name}.parquet"
 
     def has_input(self, name: str) -> bool:
-        return storage.exists(self.spark, self.input_path(name))
+        return name in self.settings.sources or storage.exists(self.spark, self.input_path(name))
 
     def input(self, name: str) -> DataFrame:
         """A whole input table."""
+        if source := self.settings.sources.get(name):
+            return _in_schema(source.read(self.spark), name)
         return self.spark.read.schema(input_schema(name)).parquet(self.input_path(name))
 
     def text_input(self, name: str) -> DataFrame:
-        """A whole input table whose rows are about to be parsed, on as many cores as that pays."""
-        return spread(self.input(name), self.input_path(name))
+        """A whole input table whose rows are about to be parsed."""
+        return self.for_parsing(self.input(name), name)
+
+    def for_parsing(self, rows: DataFrame, name: str) -> DataFrame:
+        """Rows or a stream of an input table, on as many cores as parsing them can use."""
+        if name in self.settings.sources:
+            return rows
+        batch_bytes = self.settings.max_batch_bytes if rows.isStreaming else None
+        return spread(rows, self.input_path(name), batch_bytes)
 
     def empty_input(self, name: str) -> DataFrame:
         """An input table without rows. Run through a job, it gives just that job's columns."""
@@ -73,6 +84,8 @@ class Lakehouse:
 
     def input_stream(self, name: str) -> DataFrame:
         """An input table as a stream of its files, in batches of the configured size."""
+        if source := self.settings.sources.get(name):
+            return _in_schema(source.stream(self.spark), name)
         reader = self.spark.readStream.schema(input_schema(name))
         if self.settings.max_batch_files:
             reader = reader.option("maxFilesPerTrigger", self.settings.max_batch_files)
@@ -85,9 +98,10 @@ class Lakehouse:
         return reader.parquet(path)
 
     def bronze_names(self) -> list[str]:
-        """The bronze tables in the input folder."""
-        names = sorted(storage.entries(self.spark, self.input_dir, "*_bronze.parquet"))
-        return [name.removesuffix(".parquet") for name in names]
+        """The bronze tables among the input."""
+        files = storage.entries(self.spark, self.input_dir, "*_bronze.parquet")
+        names = {*(file.removesuffix(".parquet") for file in files), *self.settings.sources}
+        return sorted(name for name in names if name.endswith("_bronze"))
 
     def bronze_table(self, topic: Topic) -> str:
         """The input table with a topic's messages: its own, or else one it shares with others."""
@@ -96,6 +110,7 @@ class Lakehouse:
         return topic.table
 
     def has_topic(self, topic: Topic) -> bool:
+        """Whether there is a bronze table for a topic yet."""
         return self.has_input(self.bronze_table(topic))
 
     def messages(self, topic: Topic) -> DataFrame:
@@ -104,13 +119,12 @@ class Lakehouse:
             log.warning("There is no bronze table for %s in %s", topic.name, self.input_dir)
             return self.empty_input(topic.table)
         table = self.bronze_table(topic)
-        return spread(_of_topic(self.input(table), topic), self.input_path(table))
+        return self.for_parsing(_of_topic(self.input(table), topic), table)
 
     def message_stream(self, topic: Topic) -> DataFrame:
         """The bronze rows of a topic as a stream."""
         table = self.bronze_table(topic)
-        rows = _of_topic(self.input_stream(table), topic)
-        return spread(rows, self.input_path(table), self.settings.max_batch_bytes)
+        return self.for_parsing(_of_topic(self.input_stream(table), topic), table)
 
     def changes(self, topic: Topic, *fields: str) -> DataFrame:
         """Every bronze row of a topic with the named fields of its record, by default all."""
@@ -134,6 +148,11 @@ class Lakehouse:
         return decode(self.empty_input(topic.table), topic) if rows is None else rows
 
 
+def _in_schema(rows: DataFrame, name: str) -> DataFrame:
+    columns = StructType.fromDDL(input_schema(name))
+    return rows.select(*(F.col(col.name).cast(col.dataType).alias(col.name) for col in columns))
+
+
 def _of_topic(rows: DataFrame, topic: Topic) -> DataFrame:
     if "topic" not in rows.columns:
         return rows

@@ -16,5 +16,6 @@ MODEL_QUALITY = Journal(
 def report_quality(
     lake: Lakehouse, model: str, measure: str, value: float | None, held_out_rows: int
 ) -> None:
+    """Log a measure and add it to the table ``model_quality``."""
     log.info("%s: %s of %s on %d held-out rows", model, measure, value, held_out_rows)
     MODEL_QUALITY.record(lake, model, measure, value, held_out_rows, lake.now)

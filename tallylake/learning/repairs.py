@@ -40,6 +40,7 @@ ACCOUNTS = Precedents(
 
 
 def cost_center_features(lines: DataFrame) -> DataFrame:
+    """Add the class of a line's account, which has precedents where the account has none."""
     return lines.withColumn("account_class", F.substring("account_id", 1, 3))
 
 

@@ -65,8 +65,8 @@ def table_catalog(
     columns = literal_rows(
         spark,
         [
-            (layer, table, "parquet", location, name, place, kind, len(rows.columns))
-            for (layer, table, location, _), rows in tables.items()
+            (layer, table, stored_as, location, name, place, kind, len(rows.columns))
+            for (layer, table, location, _, stored_as), rows in tables.items()
             for place, (name, kind) in enumerate(rows.dtypes, start=1)
         ],
         "layer string, table_name string, storage_format string, location string, "

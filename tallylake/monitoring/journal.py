@@ -14,6 +14,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Journal:
+    """A table among the store's logs, and the schema of its events."""
+
     name: str
     schema: str
 
@@ -26,5 +28,6 @@ class Journal:
             log.exception("An event could not be added to %s: %s", self.name, values)
 
     def read(self, lake: Lakehouse) -> DataFrame:
+        """All events so far."""
         events = read_table(lake.spark, lake.path("logs", self.name), self.schema)
         return literal_rows(lake.spark, [], self.schema) if events is None else events.drop(LOAD)

@@ -3,16 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.gold.catalog import ALL_MARTS
 from tallylake.lakehouse import Lakehouse
+from tallylake.operators.frames import literal_rows
 from tallylake.operators.graphs import distances_from, shortest_distances
 from tallylake.operators.joins import lookup
 from tallylake.settings import DEFAULTS, Settings
+from tallylake.sources.inputs import input_schema
+
+MANIFEST = "model_manifest"
 
 # How a model's text names a silver table, and how the manifest names that table.
 _SOURCE_CALL = r"""silver_source\((['"])([^'"\r\n]+)\1\)"""
 _SOURCE_PREFIX = "source.silver."
 
 
+def own_manifest(lake: Lakehouse) -> DataFrame:
+    """A manifest of this library's marts, down to the bronze tables."""
+    nodes = {}
+    for mart in ALL_MARTS:
+        parents = []
+        for table in mart.sources:
+            name = f"quarantine_{table.source}" if mart.from_quarantine else table.name
+            bronze = lake.bronze_table(table.topic)
+            nodes |= {name: ("source", [bronze]), bronze: ("source", [])}
+            parents.append(name)
+        nodes[mart.name] = ("model", parents)
+    rows = [(name, name, kind, parents, None) for name, (kind, parents) in nodes.items()]
+    return literal_rows(lake.spark, rows, input_schema(MANIFEST))
+
+
 def dependencies(manifest: DataFrame) -> DataFrame:
     """An edge from each node to every parent that it declares or that its model text names."""
     model_text = F.when(F.col("resource_type") == "model", F.col("model_sql"))
@@ -29,8 +49,12 @@ def lineage_upstream(
     *,
     model_id: str | None = None,
 ) -> DataFrame:
-    """Trace every model, or one, back to all models and sources, with the fewest steps to each."""
-    manifest = Lakehouse(spark, input_dir, settings).input("model_manifest")
+    """Trace every model, or one, back to all models and sources, with the fewest steps to each.
+
+    The models are those of the table ``model_manifest``, or without it this library's own marts.
+    """
+    lake = Lakehouse(spark, input_dir, settings)
+    manifest = lake.input(MANIFEST) if lake.has_input(MANIFEST) else own_manifest(lake)
     edges = dependencies(manifest)
     reached = shortest_distances(edges) if model_id is None else distances_from(edges, model_id)
     models = manifest.where("resource_type = 'model'").selectExpr("node_id AS source")

@@ -32,6 +32,8 @@ _SLOT = "coalesce('number ' || invoice_no, 'message ' || kafka_partition || ' '
 
 
 class RegisterCounts(NamedTuple):
+    """What became of the distinct messages that were offered to the register."""
+
     inserted: int
     skipped: int
 

@@ -115,6 +115,7 @@ def _metadata(topic: Topic) -> dict[str, str]:
 
 
 def is_readable() -> Column:
+    """Whether a decoded message was one valid JSON object."""
     return F.col("shape") != "UNREADABLE"
 
 

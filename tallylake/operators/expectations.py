@@ -21,14 +21,17 @@ class Expectation:
 
 
 def not_null(column: str) -> Expectation:
+    """Every row has a value."""
     return Expectation("not_null", column, f"{column} IS NULL", ignores_nulls=False)
 
 
 def in_set(column: str, values: Iterable[str], name: str = "in_set") -> Expectation:
+    """Every value is exactly one of those given."""
     return Expectation(name, column, not_one_of(column, values))
 
 
 def at_least_zero(column: str) -> Expectation:
+    """No value is negative."""
     return Expectation("at_least_zero", column, f"{column} < 0")
 
 

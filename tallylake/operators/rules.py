@@ -25,6 +25,7 @@ class Rule:
     broken_when: str
 
     def only_where(self, condition: str) -> "Rule":
+        """The same rule for only the rows that meet an SQL condition."""
         return replace(self, broken_when=f"({condition}) AND ({self.broken_when})")
 
 

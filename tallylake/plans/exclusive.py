@@ -15,14 +15,20 @@ class AlreadyRunningError(RuntimeError):
 
 
 @contextmanager
-def exclusive_use(lake: Lakehouse, lease_seconds: float = DEFAULT_LEASE_SECONDS) -> Iterator[None]:
-    """Hold a claim on a store for the length of the block.
+def exclusive_use(
+    lake: Lakehouse, subject: str = "store", lease_seconds: float = DEFAULT_LEASE_SECONDS
+) -> Iterator[None]:
+    """Hold a claim on a store, or on one of its streams, for the length of the block.
 
     A run files its claim first and looks for others second, so of two that start together at
     least one sees the other. Claims are renewed while their run lives. That of a killed run
     lapses after the lease and is ignored from then on.
     """
-    spark, folder, name = lake.spark, lake.path("locks", "store"), storage.unique_name("claim")
+    if lake.is_one_off:
+        yield
+        return
+
+    spark, folder, name = lake.spark, lake.path("locks", subject), storage.unique_name("claim")
     claim = f"{folder}/{name}"
     finished = threading.Event()
 

@@ -25,6 +25,8 @@ RETRIES = 2
 
 
 class Verdict(NamedTuple):
+    """Whether the run may go on after a stage, and how many items it checked and faulted."""
+
     passed: bool
     checked: int | None
     failed: int | None

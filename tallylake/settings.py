@@ -1,10 +1,10 @@
 """What a job needs to know besides where its input is."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
-DEFAULT_CLOCK = datetime(2025, 6, 30, 12, tzinfo=UTC)
-DEFAULT_FIRST_DAY = date(2024, 1, 1)
+from tallylake.sources.endpoints import Endpoint
 
 
 @dataclass(frozen=True)
@@ -15,9 +15,10 @@ class Settings:
         store_dir: Folder of the silver, quarantine and gold tables. Loads add to it and all
             other jobs read what it holds. Without one, a job is a one-off run: it builds what
             it needs from the input, in a new folder under ``spark.checkpoint.dir``.
-        clock: The instant that counts as now. No job reads the system time for its results, so
-            a run can be repeated. A time without a zone is taken as UTC.
+        clock: The instant that counts as now, by default when the settings were made. Giving it
+            makes a run repeatable. A time without a zone is taken as UTC.
         first_day: Start of the span that histories and period reports cover.
+        sources: Input tables, by name, that come from elsewhere than the input folder.
         from_mirror: Whether the source's current records are read from the store's mirror, as
             its last load left it, instead of being derived from all of bronze.
         max_batch_bytes: Most input that one micro-batch reads.
@@ -26,8 +27,9 @@ class Settings:
     """
 
     store_dir: str | None = None
-    clock: datetime = DEFAULT_CLOCK
-    first_day: date = DEFAULT_FIRST_DAY
+    clock: datetime = field(default_factory=lambda: datetime.now(UTC))
+    first_day: date = date(2024, 1, 1)
+    sources: Mapping[str, Endpoint] = field(default_factory=dict)
     from_mirror: bool = False
     max_batch_bytes: int = 500 * 1024 * 1024
     max_batch_files: int | None = None
@@ -39,4 +41,5 @@ class Settings:
         return self.clock.astimezone(UTC) if self.clock.tzinfo else self.clock.replace(tzinfo=UTC)
 
 
-DEFAULTS = Settings()
+# A job that is given no settings is a one-off run as of the close of the first half of 2025.
+DEFAULTS = Settings(clock=datetime(2025, 6, 30, 12, tzinfo=UTC))

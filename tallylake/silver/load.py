@@ -44,11 +44,8 @@ def load_table(lake: Lakehouse, table: SilverTable) -> None:
     if not lake.has_topic(table.topic):
         log.warning("%s is skipped: there is no bronze table for %s", table.name, table.topic.name)
         return
-    drain(
-        lake.message_stream(table.topic),
-        lake.path("checkpoints", table.name),
-        partial(_load, lake, table, [update_silver, _extend_quarantine, _write_receipts]),
-    )
+    writers = [update_silver, _extend_quarantine, _write_receipts]
+    drain(lake, table.name, lake.message_stream(table.topic), partial(_load, lake, table, writers))
 
 
 def load_tables(lake: Lakehouse, tables: Iterable[SilverTable]) -> dict[str, Exception]:

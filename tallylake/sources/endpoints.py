@@ -21,6 +21,10 @@ class Endpoint:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.format(self.format).options(**self.options).load()
 
+    def stream(self, spark: SparkSession, **defaults: str) -> DataFrame:
+        """Open it as a stream, with further options unless it sets them itself."""
+        return spark.readStream.format(self.format).options(**{**defaults, **self.options}).load()
+
     def append(self, rows: DataFrame) -> None:
         rows.write.format(self.format).options(**self.options).mode("append").save()
 

@@ -63,6 +63,7 @@ def entries(spark: SparkSession, folder: str, pattern: str = "*") -> dict[str, i
 
 
 def unique_name(prefix: str) -> str:
+    """A name that no other run will pick."""
     return f"{prefix}-{uuid.uuid4().hex}"
 
 

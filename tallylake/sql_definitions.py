@@ -19,6 +19,7 @@ def _files() -> dict[str, Path]:
 
 
 def defined_names() -> list[str]:
+    """The names of all definitions, of jobs and of the parts they share."""
     return sorted(_files())
 
 

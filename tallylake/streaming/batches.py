@@ -5,17 +5,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tallylake.lakehouse import Lakehouse
+from tallylake.plans.exclusive import exclusive_use
+
 type BatchHandler = Callable[[DataFrame, str], None]
 
 # PySpark sets up its callbacks from the JVM on first use, and that is not safe from two threads.
 _callback_lock = threading.Lock()
 
 
-def drain(stream: DataFrame, checkpoint_dir: str, handle: BatchHandler) -> None:
-    """Pass each batch that the checkpoint hasn't seen to ``handle``, with a name for that load.
+def drain(lake: Lakehouse, name: str, stream: DataFrame, handle: BatchHandler) -> None:
+    """Pass each batch that the named stream hasn't seen to ``handle``, with a name for that load.
 
     A batch that is replayed after a stop gets the same name again. The name includes the
     query's id, so a stream that starts over with a new checkpoint can't reuse an old name.
+
+    Raises:
+        AlreadyRunningError: If another run is draining the same stream.
     """
 
     def handle_named(batch: DataFrame, number: int) -> None:
@@ -24,8 +30,10 @@ def drain(stream: DataFrame, checkpoint_dir: str, handle: BatchHandler) -> None:
 
     with _callback_lock:
         writer = stream.writeStream.foreachBatch(handle_named)
-    query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    writer = writer.option("checkpointLocation", lake.path("checkpoints", name))
+    with exclusive_use(lake, name):
+        query = writer.trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

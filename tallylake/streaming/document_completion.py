@@ -19,6 +19,7 @@ _PART = ("txn_id", "gl_id")
 
 
 def first_arrivals(arrivals: DataFrame) -> DataFrame:
+    """When each part of a document was first seen."""
     return arrivals.groupBy(*_PART).agg(F.min("arrived_at").alias("arrived_at"))
 
 

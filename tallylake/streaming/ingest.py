@@ -40,12 +40,7 @@ def bronze_path(bronze_dir: str, topic: str) -> str:
 def broker_source(spark: SparkSession, broker: Endpoint) -> MessageSource:
     """Topics of a broker, each from its earliest message, carrying on past expired offsets."""
     defaults = {"startingOffsets": "earliest", "failOnDataLoss": "false"}
-
-    def open_topic(topic: str) -> DataFrame:
-        options = {**defaults, **broker.options, "subscribe": topic}
-        return spark.readStream.format(broker.format).options(**options).load()
-
-    return open_topic
+    return lambda topic: broker.stream(spark, subscribe=topic, **defaults)
 
 
 def archive_source(lake: Lakehouse) -> tuple[MessageSource, list[str]]:
@@ -54,6 +49,7 @@ def archive_source(lake: Lakehouse) -> tuple[MessageSource, list[str]]:
     tables_of = {topic: [table] for topic, table in own_tables.items()}
     if shared := {name: lake.input(name) for name in SHARED_TOPIC_TABLES if lake.has_input(name)}:
         listing = labelled_union("table_name", shared).select("topic", "table_name").distinct()
+        # One row per topic, each of which is about to get a stream of its own.
         for topic, table in listing.collect():
             tables_of.setdefault(topic, []).append(table)
 

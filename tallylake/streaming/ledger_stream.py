@@ -41,7 +41,7 @@ def stream_drop_redeliveries(
         with storage.cached(batch) as arrived:
             append_absent(arrived, path, ["payload_sha256"], load, near="_cdc_ts_ms")
 
-    drain(changes, lake.path("checkpoints", "ledger_change_log"), load_batch)
+    drain(lake, "ledger_change_log", changes, load_batch)
     logged = read_appended(spark, path)
     return without_rows(changes) if logged is None else logged
 
@@ -104,6 +104,6 @@ def stream_account_totals(
         )
         lines.upsert(arrived, load, combine=_newest_lines)
 
-    drain(changes, lake.path("checkpoints", "account_totals"), load_batch)
+    drain(lake, "account_totals", changes, load_batch)
     rows = totals.read()
     return adjustments(None, without_rows(changes)) if rows is None else rows

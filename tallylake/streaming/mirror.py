@@ -26,8 +26,7 @@ def update_mirror(lake: Lakehouse, topic: Topic) -> None:
         lake.mirror(topic).upsert(newest(changes), load, newest)
 
     if lake.has_topic(topic):
-        checkpoint_dir = lake.path("checkpoints", f"mirror_{topic.name}")
-        drain(lake.message_stream(topic), checkpoint_dir, load_batch)
+        drain(lake, f"mirror_{topic.name}", lake.message_stream(topic), load_batch)
 
 
 def source_mirror_load(

@@ -47,6 +47,6 @@ def maintain_summary(
         summary.upsert(summarize(affected), load)
         known.upsert(arrived, load, merge)
 
-    drain(facts, lake.path("checkpoints", name), load_batch)
+    drain(lake, name, facts, load_batch)
     rows = summary.read()
     return summarize(merge(without_rows(facts))) if rows is None else rows

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallylake import Lakehouse, Settings
+from tallylake.settings import DEFAULTS
 from tallylake.sources.inputs import SHARED_TOPIC_TABLES, SOURCE_SCHEMAS, input_schema
 from tallylake.sources.topics import HEADERS, LINES, PAYABLES, RECEIVABLES, Topic
 
@@ -93,7 +94,7 @@ class Books:
         self._files, self._offsets = count(), count()
 
     def settings(self, **options: object) -> Settings:
-        return replace(Settings(store_dir=str(self.store_dir)), **options)
+        return replace(DEFAULTS, store_dir=str(self.store_dir), **options)
 
     def lake(self, **options: object) -> Lakehouse:
         return Lakehouse(self.spark, str(self.input_dir), self.settings(**options))
@@ -103,7 +104,7 @@ class Books:
 
     def run_once(self, job: Callable, **options: object) -> DataFrame:
         """Run a job without the store."""
-        return self.run(job, Settings(), **options)
+        return self.run(job, DEFAULTS, **options)
 
     def add(self, table: str, rows: Iterable[dict]) -> Path:
         """Add a file of rows to an input table. Columns that a row lacks are null."""

@@ -1,12 +1,19 @@
 import base64
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallylake.cli import build_parser, main
 from tallylake.jobs import FAILS_WHEN, all_jobs
 from tallylake.monitoring.job_metrics import JOB_METRICS
+from tallylake.operators.frames import literal_rows
+from tallylake.silver.read import all_rows
+from tallylake.silver.tables import PAYABLES
 from tallylake.sources.endpoints import Endpoint
-from tests.comparison import values
+from tallylake.streaming.ingest import bronze_path
+from tests.books import SENT_AT
+from tests.comparison import assert_matches_definition, values
 
 
 def run(books, job: str, *options: str) -> int:
@@ -45,6 +52,43 @@ def test_a_result_can_be_saved_and_its_run_tracked(spark, refreshed, tmp_path):
     assert ("table_preview", 1) in runs
 
 
+def test_ingestion_keeps_landing_messages_until_it_is_stopped(spark, tmp_path, set_option):
+    set_option("spark.sql.streaming.schemaInference", True)
+    broker, bronze, progress = (str(tmp_path / name) for name in ("broker", "bronze", "progress"))
+    options = ["--broker", f"parquet;path={broker}", "--bronze", bronze, "--checkpoints", progress]
+
+    def produce(offset: int) -> None:
+        schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+        message = literal_rows(spark, [(None, "đ".encode(), 0, offset, SENT_AT)], schema)
+        message.write.mode("append").parquet(broker)
+
+    produce(0)
+    with ThreadPoolExecutor(1) as pool:
+        status = pool.submit(main, ["ingest", *options, "--topics", "a", "--interval", "1 second"])
+        while not spark.streams.active and not status.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            produce(1)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    assert status.result() == 0
+    landed = spark.read.parquet(bronze_path(bronze, "a"))
+    assert values(landed, "kafka_offset", "raw_payload") == [(0, "đ"), (1, "đ")]
+
+
+def test_bronze_can_be_streamed_from_another_system(books, set_option, sample, tmp_path):
+    set_option("spark.sql.streaming.schemaInference", True)
+    elsewhere = str(tmp_path / "elsewhere")
+    books.spark.read.parquet(f"{sample}/ap_bronze.parquet").write.orc(elsewhere)
+
+    assert run(books, "silver_payables", "--source", f"ap_bronze=orc;path={elsewhere}") == 0
+    assert_matches_definition(all_rows(books.lake(), PAYABLES), "silver_payables", sample)
+
+
 def test_sinks_and_keys_are_read_from_options(tmp_path):
     # The key and the broker's address are made up for the test.
     key_file = tmp_path / "key"

@@ -3,12 +3,16 @@
 from datetime import date
 from decimal import Decimal
 
+from pyspark.sql.types import StructType
+
 from tallylake.controls.balancing import double_entry_check, header_line_reconciliation
-from tallylake.controls.constraints import fiscal_period_check
+from tallylake.controls.constraints import fiscal_period_check, ledger_posting_rules
 from tallylake.controls.documents import duplicate_postings, reversal_chains
 from tallylake.monitoring.lineage import lineage_upstream
 from tallylake.open_items.register import REGISTERED_FIELDS, register_invoices
 from tallylake.open_items.settlement import settle_open_items
+from tallylake.sources.endpoints import Endpoint
+from tallylake.sources.inputs import input_schema
 from tallylake.sources.topics import HEADERS, LINES, RECEIVABLES
 from tests.books import day, header, line, micros, receivable
 from tests.comparison import values
@@ -113,3 +117,27 @@ def test_one_model_is_traced_through_its_list_and_its_text(books):
         ("report", "base", "model", 1),
         ("report", "source.silver.x", "missing", 2),
     ]
+
+
+def test_without_a_manifest_the_marts_are_traced_back_to_bronze(books):
+    lineage = books.run(lineage_upstream, model_id="gold_ar_aging")
+    assert values(lineage, "distance", "upstream_id") == [
+        (1, "silver_customers"),
+        (1, "silver_receivables"),
+        (2, "ar_bronze"),
+        (2, "master_bronze"),
+    ]
+
+
+def test_the_chart_of_accounts_may_come_from_another_system(books, tmp_path):
+    columns = StructType.fromDDL(input_schema("chart_of_accounts")).names
+    closed = {"account_id": "5111", "is_active": "false"}
+    chart = tmp_path / "chart.csv"
+    chart.write_text(f"{','.join(columns)}\n{','.join(closed.get(name, '') for name in columns)}")
+    sources = {"chart_of_accounts": Endpoint("csv", {"path": str(chart), "header": "true"})}
+    books.send(LINES, line(gl_id=1), line(gl_id=2, account_id="9999"))
+
+    assert values(books.run(ledger_posting_rules, books.settings(sources=sources))) == [
+        (1, "INACTIVE_ACCOUNT", "5111"),
+        (2, "UNKNOWN_ACCOUNT", "9999"),
+    ]

@@ -69,6 +69,12 @@ def test_two_runs_never_share_a_store(books):
         pass
 
 
+def test_two_runs_never_share_a_stream(books):
+    books.send(HEADERS, header())
+    with exclusive_use(books.lake(), TRANSACTIONS.name), pytest.raises(AlreadyRunningError):
+        books.run(silver_transactions)
+
+
 def test_a_claim_is_renewed_while_its_run_lives_and_lapses_after(books):
     abandoned = books.store_dir / "locks/store/claim-of-a-killed-run"
     abandoned.parent.mkdir(parents=True)
