@@ -8,6 +8,7 @@ from tallylake.lakehouse import Lakehouse
 from tallylake.operators.frames import labelled_union
 from tallylake.operators.offsets import offset_gaps
 from tallylake.settings import DEFAULTS, Settings
+from tallylake.sources.inputs import SHARED_TOPIC_TABLES
 from tallylake.sources.topics import HEADERS, LINES, PAYABLES, RECEIVABLES
 
 LAG_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -21,10 +22,10 @@ def offset_gap_audit(
 ) -> DataFrame:
     """List the runs of offsets that never landed, since ingestion carries on past lost data."""
     lake = Lakehouse(spark, input_dir, settings)
-    tables = {name: lake.input(name) for name in lake.bronze_names()}
+    # The shared tables bring the column ``topic``, so they take part even if they don't exist.
+    tables = {name: lake.empty_input(name) for name in SHARED_TOPIC_TABLES}
+    tables |= {name: lake.input(name) for name in lake.bronze_names()}
     messages = labelled_union("table_name", tables)
-    if "topic" not in messages.columns:
-        messages = messages.withColumn("topic", F.lit(None).cast("string"))
     stream = ["table_name", "topic", "kafka_partition"]
     return offset_gaps(messages, stream).selectExpr(
         *stream,

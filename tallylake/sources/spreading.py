@@ -2,6 +2,7 @@
 
 from itertools import islice
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from tallylake.sources import storage
@@ -33,7 +34,11 @@ def spread(rows: DataFrame, path: str, batch_bytes: int | None = None) -> DataFr
         return rows
 
     largest = max(files, key=files.get)
-    row_count, row_groups = storage.parquet_counts(spark, largest)
+    try:
+        row_count, row_groups = storage.parquet_counts(spark, largest)
+    except Py4JJavaError:
+        # A stream may still be writing the file. If it is damaged instead, the scan will say so.
+        return rows
     such_files = read_bytes / files[largest]
     cores = spark.sparkContext.defaultParallelism
     tasks = min(cores, int(such_files * row_count / _LEAST_ROWS_PER_TASK))

@@ -12,8 +12,8 @@ from tallylake.monitoring.inventory import layer_kpis, table_catalog
 from tallylake.monitoring.job_metrics import JOB_METRICS, job_run_metrics, track
 from tallylake.reports.statements import approx_revenue_reach
 from tallylake.silver.jobs import silver_receivables
-from tallylake.sources.topics import HEADERS, RECEIVABLES
-from tests.books import deletion, header, micros, receivable
+from tallylake.sources.topics import HEADERS, LINES, RECEIVABLES
+from tests.books import deletion, header, line, micros, receivable
 from tests.comparison import expected_rows, rows_of, values
 from tests.faults import crashing
 
@@ -112,6 +112,32 @@ def test_lag_percentiles_are_near_their_true_ranks(spark, sample):
     assert not groups
 
 
+def test_lags_may_be_negative_and_count_each_repeat(books):
+    landed = micros("2025-06-01T08:00") // 1000
+    rows = books.send(HEADERS, header(at=landed + 5), header(at=landed - 70), header(at=None), "{")
+    books.add(HEADERS.table, rows[:1])
+
+    assert values(books.run(approx_ingest_lag)) == [(HEADERS.table, "2025-06", 3, -5, 70, 70, 70)]
+
+
+def test_reach_counts_a_customer_once_in_totals_and_empty_text_as_one(books):
+    books.send(HEADERS, header(), header(txn_id="undated", posting_date=None))
+    books.send(
+        LINES,
+        line(gl_id=1, customer_id="K1"),
+        line(gl_id=2, customer_id=""),
+        line(gl_id=3, customer_id=None),
+        line(gl_id=4, customer_id="K1", account_id="511"),
+        line(gl_id=5, customer_id="K2", txn_id="undated"),
+    )
+    totals = books.run_once(approx_revenue_reach).where("posting_month = 'ALL'")
+    assert values(totals.drop("posting_month")) == [
+        ("511", 1, 1, 1),
+        ("5111", 3, 2, 1),
+        ("ALL", 4, 2, 1),
+    ]
+
+
 def test_reach_estimates_are_near_the_true_counts(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     exact = expected_rows("exact_revenue_reach", folder)

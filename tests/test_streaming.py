@@ -72,7 +72,11 @@ def test_ingestion_lands_every_row_once_in_a_folder_that_the_other_jobs_read(spa
         ("erp.general_ledger", 1, 0),
         ("erp.transactions", 4, 2),
     ]
-    preview = all_jobs()["table_preview"](spark, str(books.store_dir / "bronze"))
+
+    # Made up for the test: a file that ingestion has begun to write but not committed.
+    bronze = books.store_dir / "bronze"
+    (bronze / "transactions_bronze.parquet/part-9.parquet").write_bytes(bytes(100_000))
+    preview = all_jobs()["table_preview"](spark, str(bronze))
     assert values(preview, "txn_id") == [("T1",)]
 
 
