@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from tallylake.sources.endpoints import Endpoint, json_object, publish
 from tallylake.sources.keyed_table import KeyedTable
 from tallylake.sources.tables import append_absent
 from tallylake.sources.topics import SUBSIDIARY_INVOICES_TOPIC
-from tallylake.streaming.batches import drain
+from tallylake.streaming.batches import BatchHandler, drain
+from tallylake.streaming.upserts import gathered_upserts
 
 log = logging.getLogger(__name__)
 
@@ -176,24 +178,25 @@ def subsidiary_invoices(lake: Lakehouse) -> DataFrame:
     return rows.drop("line_no", "delivered_at")
 
 
+def _load_lines(lake: Lakehouse, upsert: BatchHandler, lines: DataFrame, load: str) -> None:
+    quarantine = lake.path("quarantine", "subsidiary_invoices")
+    with storage.cached(typed_invoices(parse_export_lines(lines))) as invoices:
+        rejected = invoices.where("_error_type IS NOT NULL").selectExpr(
+            *LINE, "line_text", "_error_type", "delivered_at AS _quarantined_at"
+        )
+        writes = [
+            lambda: upsert(_valid(invoices), load),
+            lambda: append_absent(rejected, quarantine, LINE, load, near="_quarantined_at"),
+        ]
+        side_by_side(lake.spark, lambda write: write(), writes)
+
+
 def silver_subsidiary_invoices(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Bring the subsidiaries' invoice table up to date, with invalid lines in quarantine."""
     lake = Lakehouse(spark, input_dir, settings)
-    quarantine = lake.path("quarantine", "subsidiary_invoices")
-
-    def load_batch(lines: DataFrame, load: str) -> None:
-        with storage.cached(typed_invoices(parse_export_lines(lines))) as invoices:
-            rejected = invoices.where("_error_type IS NOT NULL").selectExpr(
-                *LINE, "line_text", "_error_type", "delivered_at AS _quarantined_at"
-            )
-            writes = [
-                lambda: invoice_table(lake).upsert(_valid(invoices), load, latest_invoices),
-                lambda: append_absent(rejected, quarantine, LINE, load, near="_quarantined_at"),
-            ]
-            side_by_side(spark, lambda write: write(), writes)
-
-    stream = lake.for_parsing(lake.input_stream(LINES_TABLE), LINES_TABLE)
-    drain(lake, "silver_subsidiary_invoices", stream, load_batch)
+    lines = lake.for_parsing(lake.input_stream(LINES_TABLE), LINES_TABLE)
+    with gathered_upserts(lake, invoice_table(lake), latest_invoices) as upsert:
+        drain(lake, "silver_subsidiary_invoices", lines, partial(_load_lines, lake, upsert))
     return subsidiary_invoices(lake)

@@ -2,7 +2,8 @@
 
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 
@@ -18,13 +19,11 @@ from tallylake.sources import storage
 from tallylake.sources.inputs import MESSAGE_KEY
 from tallylake.sources.keyed_table import KeyedTable
 from tallylake.sources.tables import append, append_absent
-from tallylake.streaming.batches import drain
+from tallylake.streaming.batches import BatchHandler, drain
+from tallylake.streaming.upserts import gathered_upserts
 
 log = logging.getLogger(__name__)
 
-# Stores its share of a load's screened messages, in a way that is safe to repeat.
-type Writer = Callable[[Lakehouse, SilverTable, DataFrame, str], None]
-
 
 def silver_table(lake: Lakehouse, table: SilverTable) -> KeyedTable:
     return KeyedTable(lake.spark, lake.path("silver", table.name), [table.key], table.partition_by)
@@ -44,8 +43,10 @@ def load_table(lake: Lakehouse, table: SilverTable) -> None:
     if not lake.has_topic(table.topic):
         log.warning("%s is skipped: there is no bronze table for %s", table.name, table.topic.name)
         return
-    writers = [update_silver, _extend_quarantine, _write_receipts]
-    drain(lake, table.name, lake.message_stream(table.topic), partial(_load, lake, table, writers))
+    messages = lake.message_stream(table.topic)
+    appenders = [partial(writer, lake, table) for writer in (_extend_quarantine, _write_receipts)]
+    with _silver_writer(lake, table) as upsert:
+        drain(lake, table.name, messages, partial(_load, lake, table, [upsert, *appenders]))
 
 
 def load_tables(lake: Lakehouse, tables: Iterable[SilverTable]) -> dict[str, Exception]:
@@ -83,7 +84,7 @@ def prepare_silver(
     if not lake.is_one_off:
         return
     needed: dict[str, SilverTable] = {}
-    writers: dict[str, set[Writer]] = defaultdict(set)
+    writers: dict[str, set[Callable]] = defaultdict(set)
     for writer, parts in ((update_silver, tables), (_extend_quarantine, quarantines)):
         for part in parts:
             needed[part.name] = part.joined_with(needed.get(part.name, part))
@@ -92,7 +93,8 @@ def prepare_silver(
     def prepare(table: SilverTable) -> None:
         if lake.has_topic(table.topic):
             flat = replace(table, partition_by={})
-            _load(lake, flat, [*writers[table.name]], lake.messages(table.topic), "whole-input")
+            handlers = [partial(writer, lake, flat) for writer in writers[table.name]]
+            _load(lake, flat, handlers, lake.messages(table.topic), "whole-input")
 
     side_by_side(lake.spark, prepare, needed.values(), lake.settings.parallel_tables)
 
@@ -106,24 +108,35 @@ def load_quarantines(lake: Lakehouse, tables: Collection[SilverTable]) -> None:
 
 
 def _load(
-    lake: Lakehouse, table: SilverTable, writers: Sequence[Writer], messages: DataFrame, load: str
+    lake: Lakehouse,
+    table: SilverTable,
+    writers: Sequence[BatchHandler],
+    messages: DataFrame,
+    load: str,
 ) -> None:
-    """Parse the messages once, and hand them to each writer."""
+    """Screen the messages once, and hand them to each writer. All writers are safe to repeat."""
     # Only the quarantine needs the raw text, which would double the size of the cached batch.
     screened = transform.screen(messages.drop("kafka_key"), table, lake.today).withColumn(
         "raw_payload", F.expr("IF(dq_is_clean, NULL, raw_payload)")
     )
     if len(writers) == 1:
-        writers[0](lake, table, screened, load)
+        writers[0](screened, load)
         return
     with storage.cached(screened) as shared:
-        side_by_side(lake.spark, lambda writer: writer(lake, table, shared, load), writers)
+        side_by_side(lake.spark, lambda writer: writer(shared, load), writers)
 
 
 def update_silver(lake: Lakehouse, table: SilverTable, screened: DataFrame, load: str) -> None:
     """Merge the accepted ones among screened messages into the stored silver table."""
-    rows = transform.silver_rows(screened, table, lake.now)
-    silver_table(lake, table).upsert(rows, load, partial(transform.merge_versions, key=table.key))
+    with _silver_writer(lake, table) as upsert:
+        upsert(screened, load)
+
+
+@contextmanager
+def _silver_writer(lake: Lakehouse, table: SilverTable) -> Iterator[BatchHandler]:
+    merge = partial(transform.merge_versions, key=table.key)
+    with gathered_upserts(lake, silver_table(lake, table), merge) as upsert:
+        yield lambda screened, load: upsert(transform.silver_rows(screened, table, lake.now), load)
 
 
 def _extend_quarantine(lake: Lakehouse, table: SilverTable, screened: DataFrame, load: str) -> None:

@@ -16,6 +16,9 @@ from tallylake.sources.tables import LOAD, read_table, within_range_of, write_pa
 # only partitions that get rows, so without it the old rows would stay.
 VACANT = "_vacant"
 
+# Names the part of a large load that a key belongs to.
+PART = "_part"
+
 type Combine = Callable[[DataFrame], DataFrame]
 
 
@@ -47,7 +50,13 @@ class KeyedTable:
         stored = self._stored()
         return None if stored is None else stored.drop(LOAD)
 
-    def upsert(self, changes: DataFrame, load: str, combine: Combine | None = None) -> None:
+    def upsert(
+        self,
+        changes: DataFrame,
+        load: str,
+        combine: Combine | None = None,
+        parts: DataFrame | None = None,
+    ) -> None:
         """Apply one load exactly once.
 
         The new content of the affected partitions is staged before any of them is replaced. A
@@ -59,6 +68,7 @@ class KeyedTable:
             load: A name for this load that stays the same when it is repeated.
             combine: Turns the changes and the stored rows with the same keys, given together,
                 into the rows to keep. By default the changes replace those stored rows.
+            parts: For a load too large to be rewritten in one piece, the ``_part`` of each key.
         """
         for begun in storage.entries(self.spark, f"{self.path}/_staging"):
             if self._has_reached(begun, "staged") and not self._has_reached(begun, "done"):
@@ -66,15 +76,18 @@ class KeyedTable:
         if self._has_reached(load, "done"):
             return
         if (stored := self._stored()) is None:
-            first_rows = changes.withColumns({VACANT: F.lit(False), LOAD: F.lit(load)})
-            self._write(first_rows, varying=list(self.partition_by))
+            rows = self._housed(changes.withColumn(LOAD, F.lit(None)), load, parts)
+            varying = list(self.partition_by) if parts is None else self._folder_columns
+            self._write(rows.withColumn(VACANT, F.lit(False)), varying)
             self._mark(load, "done")
             return
 
         # Rows under this load's name can only be left from a first load that didn't finish.
         earlier = stored.where(F.col(LOAD) != load)
-        content = self._affected_partitions(earlier, storage.checkpoint(changes), load, combine)
-        content.write.mode("overwrite").parquet(self._staging(load))
+        changed, others, folders = self._affected(earlier, storage.checkpoint(changes), combine)
+        fillers = folders.withColumn(VACANT, F.lit(True))
+        content = union_all([others, self._housed(changed, load, parts), fillers])
+        content.fillna({VACANT: False}).write.mode("overwrite").parquet(self._staging(load))
         self._mark(load, "staged")
         self._publish(load)
         files, own_staging = storage.locate(self.spark, self._staging(load))
@@ -100,10 +113,13 @@ class KeyedTable:
         typed = {name: F.col(name).cast(kind) for name, kind in self.partition_by.items()}
         return rows.where(~F.col(VACANT)).drop(VACANT).withColumns(typed)
 
-    def _affected_partitions(
-        self, stored: DataFrame, changes: DataFrame, load: str, combine: Combine | None
-    ) -> DataFrame:
-        """All rows that the partitions touched by the changes hold afterwards, and fillers."""
+    def _affected(
+        self, stored: DataFrame, changes: DataFrame, combine: Combine | None
+    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The changed rows, the other rows of their partitions, and those partitions.
+
+        A changed row keeps the load it is stored under; a new or moved one has none yet.
+        """
         keys = broadcast_if_small(changes.select(*self.key).distinct())
         # Serial numbers grow with time, so their range rules out most of the older files.
         is_serial = isinstance(keys.schema[0].dataType, IntegralType)
@@ -123,11 +139,16 @@ class KeyedTable:
 
         if combine:
             changes = combine(union_all([changes, with_changed_key(touched).drop(LOAD)]))
-        placed = lookup(changes, homes, place, match_nulls=True).fillna({LOAD: load})
-        rows = union_all([with_changed_key(touched, "left_anti"), placed])
-        return union_all(
-            [rows.withColumn(VACANT, F.lit(False)), folders.withColumn(VACANT, F.lit(True))]
-        )
+        changed = lookup(changes, homes, place, match_nulls=True)
+        return changed, with_changed_key(touched, "left_anti"), folders
+
+    def _housed(self, rows: DataFrame, load: str, parts: DataFrame | None) -> DataFrame:
+        """Put the rows that have no partition yet in one of this load."""
+        home = F.lit(load)
+        if parts is not None:
+            rows = lookup(rows, parts, self.key, match_nulls=True)
+            home = F.concat_ws("-", home, PART)
+        return rows.withColumn(LOAD, F.coalesce(LOAD, home)).drop(PART)
 
     def _publish(self, load: str) -> None:
         staged = self.spark.read.parquet(self._staging(load))

@@ -12,6 +12,7 @@ from tallylake.operators.frames import union_all
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.sources.topics import TOPICS, Topic
 from tallylake.streaming.batches import drain
+from tallylake.streaming.upserts import gathered_upserts
 
 MIRRORED_TOPICS = tuple(topic for topic in TOPICS if topic.is_change_stream)
 
@@ -20,13 +21,9 @@ def update_mirror(lake: Lakehouse, topic: Topic) -> None:
     """Merge a topic's new messages into its mirror. Deletes stay, to outrank late changes."""
     columns = [*(name for name in topic.fields if name != topic.key), "_is_deleted", VERSION]
     newest = partial(newest_per_key, key=[topic.key], columns=columns)
-
-    def load_batch(messages: DataFrame, load: str) -> None:
-        changes = decode(messages, topic).where(F.isnotnull(topic.key))
-        lake.mirror(topic).upsert(newest(changes), load, newest)
-
-    if lake.has_topic(topic):
-        drain(lake, f"mirror_{topic.name}", lake.message_stream(topic), load_batch)
+    changes = decode(lake.message_stream(topic), topic).where(F.isnotnull(topic.key))
+    with gathered_upserts(lake, lake.mirror(topic), newest) as upsert:
+        drain(lake, f"mirror_{topic.name}", changes, lambda rows, load: upsert(newest(rows), load))
 
 
 def source_mirror_load(
@@ -39,7 +36,8 @@ def source_mirror_load(
     lake = Lakehouse(spark, input_dir, settings)
 
     def load(topic: Topic) -> DataFrame:
-        update_mirror(lake, topic)
+        if lake.has_topic(topic):
+            update_mirror(lake, topic)
         return lake.mirrored_changes(topic).agg(
             F.lit(topic.name).alias("topic"),
             F.count_if(~F.col("_is_deleted")).alias("current_records"),

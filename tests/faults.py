@@ -16,7 +16,7 @@ def crashing(owner: object, name: str, when: Callable[..., bool] | None = None)
 
     def faulty(*args: object, **options: object) -> object:
         if when is None or when(*args, **options):
-            raise Crash(name)
+            raise Crash(f"Crash in {name}")
         return original(*args, **options)
 
     with mock.patch.object(owner, name, faulty):

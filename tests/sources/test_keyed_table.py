@@ -1,16 +1,21 @@
 import random
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.changes import newest_per_key
 from tallylake.operators.frames import literal_rows
 from tallylake.sources import keyed_table, storage
 from tallylake.sources.keyed_table import KeyedTable
+from tallylake.streaming.upserts import gathered_upserts
 from tests.comparison import values
 from tests.faults import Crash, crashing
 
+SCHEMA = "id bigint, month string, amount bigint"
+
 
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
@@ -18,8 +23,7 @@ def table(spark, tmp_path) -> KeyedTable:
 
 
 def upsert(table: KeyedTable, load: str, *rows: tuple, combine=None) -> None:
-    changes = literal_rows(table.spark, rows, "id bigint, month string, amount bigint")
-    table.upsert(changes, load, combine)
+    table.upsert(literal_rows(table.spark, rows, SCHEMA), load, combine)
 
 
 def content(table: KeyedTable) -> list[tuple]:
@@ -77,6 +81,42 @@ def test_a_staged_load_is_finished_by_any_next_load(table):
     assert content(table) == [(1, "2025-01", 111)]
 
 
+def greatest(rows: DataFrame) -> DataFrame:
+    return newest_per_key(rows, ["id"], ["month", "amount"], "amount")
+
+
+def batch(table: KeyedTable, number: int) -> DataFrame:
+    """A new key, and a newer version of the key 0 in another month."""
+    rows = [(0, f"2025-0{number}", number), (number, "2025-01", number)]
+    return literal_rows(table.spark, rows, SCHEMA)
+
+
+def test_many_batches_take_two_upserts_and_keep_their_own_folders(books, table):
+    watched = mock.patch.object(KeyedTable, "upsert", autospec=True, side_effect=KeyedTable.upsert)
+    with watched as spy, gathered_upserts(books.lake(), table, greatest) as handle:
+        for number in range(1, 5):
+            handle(batch(table, number), f"batch-{number}")
+
+    assert spy.call_count == 2
+    assert content(table) == [(0, "2025-04", 4), *((n, "2025-01", n) for n in range(1, 5))]
+    assert len(list(Path(table.path).glob("month=2025-01/_load=*"))) == 4
+    assert not list(Path(table.path).glob("_waiting/_load=*"))
+
+
+def test_batches_left_waiting_are_merged_by_the_next_run_and_by_no_later_one(books, table):
+    with pytest.raises(Crash), gathered_upserts(books.lake(), table, greatest) as handle:
+        handle(batch(table, 1).limit(0), "batch-1")
+        handle(batch(table, 2), "batch-2")
+        handle(batch(table, 3), "batch-3")
+        raise Crash
+    with gathered_upserts(books.lake(), table, greatest):
+        pass
+    with crashing(KeyedTable, "upsert"), gathered_upserts(books.lake(), table, greatest):
+        pass
+
+    assert content(table) == [(0, "2025-03", 3), (2, "2025-01", 2), (3, "2025-01", 3)]
+
+
 def test_the_first_rows_count_once_when_their_load_is_repeated(table):
     upsert(table, "empty")
     assert table.exists()

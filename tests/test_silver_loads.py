@@ -15,6 +15,7 @@ from tallylake.silver import load
 from tallylake.silver.jobs import silver_batch_run, silver_budget_plan, silver_transactions
 from tallylake.silver.read import live_rows, quarantine
 from tallylake.silver.tables import GENERAL_LEDGER, TRANSACTIONS
+from tallylake.sources.keyed_table import KeyedTable
 from tallylake.sources.tables import append
 from tallylake.sources.topics import BUDGET_PLAN, HEADERS, LINES
 from tests.books import day, deletion, header, line
@@ -76,7 +77,7 @@ def test_a_budget_line_that_moves_appears_only_under_its_new_month(books):
 
 def test_a_replayed_batch_and_a_repeated_row_are_quarantined_and_counted_once(books):
     rows = books.send(HEADERS, header(), header(status=None), None, deletion(1, txn_id="T2"))
-    with crashing(load, "update_silver"), pytest.raises(Exception, match="Crash"):
+    with crashing(KeyedTable, "upsert"), pytest.raises(Exception, match="Crash"):
         books.run(silver_transactions)
     books.add(HEADERS.table, [{**row, "ingested_at": books.lake().now} for row in rows])
     books.send(HEADERS, header(status=None), ingested_at=books.lake().now)

@@ -21,6 +21,7 @@ from tests.rough_input import add_rough_copy
     ("name", "writer", "failing_write"),
     [
         ("silver_general_ledger", keyed_table, 2),
+        ("silver_receivables", tables, 4),
         ("quarantine_transactions", tables, 3),
         ("silver_subsidiary_invoices", keyed_table, 2),
         ("customer_history", keyed_table, 2),
