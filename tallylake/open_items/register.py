@@ -1,11 +1,13 @@
 """A register of invoices in which each invoice number is stored once, as it first arrived."""
 
 import logging
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.functions.times import within_utc_days
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.offsets import message_count, offset_words
 from tallylake.settings import DEFAULTS, Settings
@@ -53,11 +55,23 @@ def register_invoices(changes: DataFrame, path: str) -> RegisterCounts:
 
 
 def receivables_insert_if_absent(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    from_day: date | None = None,
+    to_day: date | None = None,
 ) -> DataFrame:
-    """Load new customer invoices into the register, skipping numbers that it already holds."""
+    """Load new customer invoices into the register, skipping numbers that it already holds.
+
+    Args:
+        from_day: First UTC day of arrival at the broker to load, so that a daily run need not
+            parse all of bronze. The days of consecutive runs may overlap.
+        to_day: Last such day.
+    """
     lake = Lakehouse(spark, input_dir, settings)
-    changes = lake.changes(RECEIVABLES, *REGISTERED_FIELDS)
+    in_slice = within_utc_days("kafka_timestamp", from_day, to_day)
+    changes = lake.changes(RECEIVABLES, *REGISTERED_FIELDS).where(in_slice)
     path = lake.path("derived", "receivables_register")
     log.info("Invoice register: %d inserted, %d skipped", *register_invoices(changes, path))
     register = read_appended(spark, path)

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, TimestampType
 
 from tallylake.operators.frames import union_all
 from tallylake.operators.joins import broadcast_if_small, lookup
@@ -22,6 +22,26 @@ PART = "_part"
 type Combine = Callable[[DataFrame], DataFrame]
 
 
+class BatchKeys:
+    """The keys of a batch, for finding their rows in a far larger stored table."""
+
+    def __init__(self, batch: DataFrame, key: Sequence[str]):
+        self._key = key
+        self._keys = broadcast_if_small(batch.select(*key).distinct())
+        # Serial numbers and times grow from load to load, so their range rules out older files.
+        grows = isinstance(batch.schema[key[0]].dataType, IntegralType | TimestampType)
+        self._is_near = within_range_of(batch, key[0]) if grows else F.lit(True)
+
+    def rows_in(self, stored: DataFrame) -> DataFrame:
+        """The stored rows with one of the keys."""
+        near = stored.where(self._is_near)
+        return lookup(near, self._keys, self._key, "left_semi", match_nulls=True)
+
+    def other_rows_in(self, stored: DataFrame) -> DataFrame:
+        """The stored rows with none of the keys."""
+        return lookup(stored, self._keys, self._key, "left_anti", match_nulls=True)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table whose rows are replaced key by key.
@@ -120,16 +140,9 @@ class KeyedTable:
 
         A changed row keeps the load it is stored under; a new or moved one has none yet.
         """
-        keys = broadcast_if_small(changes.select(*self.key).distinct())
-        # Serial numbers grow with time, so their range rules out most of the older files.
-        is_serial = isinstance(keys.schema[0].dataType, IntegralType)
-        nearby = stored.where(within_range_of(changes, self.key[0])) if is_serial else stored
-
-        def with_changed_key(rows: DataFrame, how: str = "left_semi") -> DataFrame:
-            return lookup(rows, keys, self.key, how, match_nulls=True)
-
+        keys = BatchKeys(changes, self.key)
         place = list(dict.fromkeys([*self.key, *self.partition_by]))
-        homes = storage.checkpoint(with_changed_key(nearby.select(*place, LOAD)).distinct())
+        homes = storage.checkpoint(keys.rows_in(stored.select(*place, LOAD)).distinct())
         folders = homes.select(*self._folder_columns).distinct()
         # One name per folder, as in the listing that Spark holds; as literals they prune the scan.
         folder_name = F.concat_ws("/", *self._folder_columns)
@@ -138,9 +151,9 @@ class KeyedTable:
         )
 
         if combine:
-            changes = combine(union_all([changes, with_changed_key(touched).drop(LOAD)]))
+            changes = combine(union_all([changes, keys.rows_in(touched).drop(LOAD)]))
         changed = lookup(changes, homes, place, match_nulls=True)
-        return changed, with_changed_key(touched, "left_anti"), folders
+        return changed, keys.other_rows_in(touched), folders
 
     def _housed(self, rows: DataFrame, load: str, parts: DataFrame | None) -> DataFrame:
         """Put the rows that have no partition yet in one of this load."""

@@ -16,7 +16,8 @@ from tallylake.streaming.summaries import maintain_summary
 
 WATCHED_TABLES = (TRANSACTIONS, RECEIVABLES, PAYABLES)
 
-_HOUR = ("source_table", "hour_start")
+# The time leads the key, so that a batch reads only the stored hours within its own span.
+_HOUR = ("hour_start", "source_table")
 
 
 def stream_error_rate_windows(
@@ -38,7 +39,7 @@ def stream_error_rate_windows(
     def hourly_rates(words: DataFrame) -> DataFrame:
         rejected = message_count(~F.col("dq_is_clean"))
         rate = percent(rejected, message_count())
-        return words.groupBy(*_HOUR).agg(
+        return words.groupBy("source_table", "hour_start").agg(
             message_count().alias("messages"),
             rejected.alias("rejected"),
             rate.alias("error_rate_pct"),

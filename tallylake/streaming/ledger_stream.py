@@ -8,11 +8,10 @@ from tallylake.functions.money import total
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.changes import VERSION, decode, is_readable, newest_per_key
 from tallylake.operators.frames import without_rows
-from tallylake.operators.joins import broadcast_if_small
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.sources import storage
-from tallylake.sources.keyed_table import KeyedTable
-from tallylake.sources.tables import append_absent, read_appended, within_range_of
+from tallylake.sources.keyed_table import BatchKeys, KeyedTable
+from tallylake.sources.tables import append_absent, read_appended
 from tallylake.sources.topics import LINES
 from tallylake.streaming.batches import drain
 
@@ -73,8 +72,7 @@ def adjustments(stored: DataFrame | None, arrived: DataFrame) -> DataFrame:
     """By how much each group's totals move when a batch's lines meet their stored versions."""
     if stored is None:
         return _summed(_contributions(arrived, 1))
-    nearby = stored.where(within_range_of(arrived, "gl_id"))
-    before = nearby.join(broadcast_if_small(arrived.select("gl_id")), "gl_id", "left_semi")
+    before = BatchKeys(arrived, ["gl_id"]).rows_in(stored)
     after = _newest_lines(before.unionByName(arrived))
     return _summed(_contributions(after, 1).unionByName(_contributions(before, -1)))
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.frames import without_rows
-from tallylake.operators.joins import broadcast_if_small, lookup
-from tallylake.sources.keyed_table import KeyedTable
+from tallylake.sources.keyed_table import BatchKeys, KeyedTable
 from tallylake.sources.storage import checkpoint
 from tallylake.streaming.batches import drain
 
@@ -41,8 +40,7 @@ def maintain_summary(
     def load_batch(batch: DataFrame, load: str) -> None:
         affected = arrived = checkpoint(merge(batch))
         if (stored := known.read()) is not None:
-            touched = broadcast_if_small(arrived.select(*group).distinct())
-            earlier = lookup(stored, touched, group, "left_semi", match_nulls=True)
+            earlier = BatchKeys(arrived, group).rows_in(stored)
             affected = checkpoint(merge(earlier.unionByName(arrived)))
         summary.upsert(summarize(affected), load)
         known.upsert(arrived, load, merge)

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql.types import StructType
 
@@ -9,13 +10,17 @@ from tallylake.controls.balancing import double_entry_check, header_line_reconci
 from tallylake.controls.constraints import fiscal_period_check, ledger_posting_rules
 from tallylake.controls.documents import duplicate_postings, reversal_chains
 from tallylake.monitoring.lineage import lineage_upstream
-from tallylake.open_items.register import REGISTERED_FIELDS, register_invoices
+from tallylake.open_items.register import (
+    REGISTERED_FIELDS,
+    receivables_insert_if_absent,
+    register_invoices,
+)
 from tallylake.open_items.settlement import settle_open_items
 from tallylake.sources.endpoints import Endpoint
 from tallylake.sources.inputs import input_schema
 from tallylake.sources.topics import HEADERS, LINES, RECEIVABLES
 from tests.books import day, header, line, micros, receivable
-from tests.comparison import values
+from tests.comparison import assert_matches_definition, values
 
 
 def test_a_cent_unbalances_a_document_and_either_half_may_be_missing(books):
@@ -105,6 +110,15 @@ def test_the_register_keeps_the_first_invoice_of_each_number(books):
     assert values(books.spark.read.parquet(path), "ar_id") == [(1,), (4,), (5,)]
 
 
+def test_overlapping_slices_of_days_give_the_same_register_as_one_load(spark, books, sample):
+    load = partial(receivables_insert_if_absent, spark, sample, books.settings())
+    partial_count = load(to_day=date(2024, 9, 30)).count()
+    register = load(from_day=date(2024, 9, 1))
+
+    assert 0 < partial_count < register.count()
+    assert_matches_definition(register, "receivables_insert_if_absent", sample)
+
+
 def test_one_model_is_traced_through_its_list_and_its_text(books):
     models = [
         {"node_id": "report", "depends_on": ["base", None]},
