@@ -103,10 +103,15 @@ def predict_late_payment(
     settings: Settings = DEFAULTS,
     *,
     cutoff: date = DEFAULT_CUTOFF,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Learn from invoices dated and due before the cutoff, and score those dated from it on.
 
-    ``was_late`` is the actual outcome, for invoices that are already due.
+    ``was_late`` is the actual outcome, for invoices that are already due. The fitted model is
+    stored as ``models/late_payment``.
+
+    Args:
+        model_dir: A model stored by an earlier run, to score with instead of learning.
     """
     lake = Lakehouse(spark, input_dir, settings)
     fields = ("customer_id", "sales_channel", "amount", "amount_vnd")
@@ -119,8 +124,11 @@ def predict_late_payment(
     customers = lake.current(CUSTOMERS, "customer_type", "sales_region")
     invoices = checkpoint(with_features(invoices, customers))
 
-    past = invoices.where((dated < cutoff) & (due < cutoff) & F.isnotnull("was_late"))
-    model = LatePaymentModel.fit(past, lake.path("models", "late_payment"))
+    if model_dir:
+        model = LatePaymentModel.load(spark, model_dir)
+    else:
+        past = invoices.where((dated < cutoff) & (due < cutoff) & F.isnotnull("was_late"))
+        model = LatePaymentModel.fit(past, lake.path("models", "late_payment"))
     scored = model.score(invoices.where(dated >= cutoff))
     scored, known = measured(
         scored.select("ar_id", "late_probability", "was_late"), checkpoint, F.count("was_late")

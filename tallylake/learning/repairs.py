@@ -55,18 +55,23 @@ def account_features(lines: DataFrame) -> DataFrame:
     )
 
 
-def _suggestions(
-    lake: Lakehouse, precedents: Precedents, lines: DataFrame, is_sound: Column, cutoff: datetime
-) -> DataFrame:
-    """Learn from the sound lines before the cutoff, store the model, and score all other lines.
-
-    Sound lines among those have the usage TEST and measure the accuracy; the rest are REPAIR.
-    """
+def _with_usage(lines: DataFrame, is_sound: Column, cutoff: datetime) -> DataFrame:
+    """Sound lines are for TRAIN before the cutoff and for TEST after; the rest need REPAIR."""
     is_early = F.col("created_at") < cutoff
     usage = F.when(~is_sound, "REPAIR").when(is_early, "TRAIN").otherwise("TEST")
-    lines = checkpoint(lines.withColumn("usage", usage))
+    return checkpoint(lines.withColumn("usage", usage))
+
+
+def _suggestions(
+    lake: Lakehouse, precedents: Precedents, lines: DataFrame, model_dir: str | None
+) -> DataFrame:
+    """Score all but the TRAIN lines, and report the accuracy on the TEST lines."""
     name = f"{precedents.label}_suggestions"
-    model = replace_table(precedents.fit(lines.where("usage = 'TRAIN'")), lake.path("models", name))
+    if model_dir:
+        model = lake.spark.read.parquet(model_dir)
+    else:
+        fitted = precedents.fit(lines.where("usage = 'TRAIN'"))
+        model = replace_table(fitted, lake.path("models", name))
     others = lines.where("usage <> 'TRAIN'")
     scored = checkpoint(precedents.suggest(model, others, ["gl_id", "usage", precedents.label]))
     hit = F.col("suggestion").eqNullSafe(F.col(precedents.label)).cast("int")
@@ -81,15 +86,22 @@ def suggest_cost_center(
     settings: Settings = DEFAULTS,
     *,
     cutoff: datetime = DEFAULT_CUTOFF,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Propose a cost center for lines on accounts that take one, by partner, plant and account."""
+    """Propose a cost center for lines on accounts that take one, by partner, plant and account.
+
+    Args:
+        cutoff: Lines created before it are learned from. The model is stored under ``models``.
+        model_dir: A model stored by an earlier run, to score with instead of learning.
+    """
     lake = Lakehouse(spark, input_dir, settings)
     fields = ("cost_center", "account_id", "plant", "customer_id", "vendor_id", "created_at")
     accounts = lake.input("chart_of_accounts").where("allows_cost_center").select("account_id")
     lines = lookup(lake.current(LINES, *fields), accounts, "account_id", "left_semi")
-    return _suggestions(
-        lake, COST_CENTERS, cost_center_features(lines), F.isnotnull("cost_center"), cutoff
-    ).toDF("gl_id", "usage", "booked_cost_center", "suggested_cost_center", "confidence")
+    lines = _with_usage(cost_center_features(lines), F.isnotnull("cost_center"), cutoff)
+    return _suggestions(lake, COST_CENTERS, lines, model_dir).toDF(
+        "gl_id", "usage", "booked_cost_center", "suggested_cost_center", "confidence"
+    )
 
 
 def suggest_ledger_account(
@@ -98,14 +110,21 @@ def suggest_ledger_account(
     settings: Settings = DEFAULTS,
     *,
     cutoff: datetime = DEFAULT_CUTOFF,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Propose an account for lines booked to one that doesn't exist, mostly by their text."""
+    """Propose an account for lines booked to one that doesn't exist, mostly by their text.
+
+    Args:
+        cutoff: Lines created before it are learned from. The model is stored under ``models``.
+        model_dir: A model stored by an earlier run, to score with instead of learning.
+    """
     lake = Lakehouse(spark, input_dir, settings)
     coding = ("debit_credit", "tax_code", "profit_center", "cost_center", "plant")
     links = ("customer_id", "vendor_id", "assignment")
     accounts = lake.input("chart_of_accounts").select("account_id", F.lit(True).alias("is_known"))
     lines = lake.current(LINES, "account_id", "item_text", *coding, *links, "created_at")
     lines = account_features(lookup(lines, accounts, "account_id"))
-    return _suggestions(lake, ACCOUNTS, lines, F.isnotnull("is_known"), cutoff).toDF(
+    lines = _with_usage(lines, F.isnotnull("is_known"), cutoff)
+    return _suggestions(lake, ACCOUNTS, lines, model_dir).toDF(
         "gl_id", "usage", "booked_account", "suggested_account", "confidence"
     )

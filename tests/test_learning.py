@@ -5,12 +5,11 @@ from statistics import mean
 
 import pytest
 
-from tallylake.learning import repairs
-from tallylake.learning.late_payment import LatePaymentModel, predict_late_payment, with_features
+from tallylake.learning.late_payment import predict_late_payment
 from tallylake.learning.quality import MODEL_QUALITY
 from tallylake.learning.repairs import suggest_cost_center, suggest_ledger_account
 from tallylake.sources.topics import CUSTOMERS, LINES, RECEIVABLES
-from tests.books import customer, day, line, micros, receivable
+from tests.books import customer, day, deletion, line, micros, receivable
 from tests.comparison import values
 
 BEFORE_CUTOFF, AFTER_CUTOFF = micros("2025-01-01"), micros("2025-05-01")
@@ -44,7 +43,7 @@ def test_suggestions_mostly_equal_what_was_booked(spark, books, data_dir, job, l
     assert values(MODEL_QUALITY.read(books.lake()), "value") == [(pytest.approx(accuracy),)]
 
 
-def test_a_score_ignores_its_own_outcome_and_the_stored_model_repeats_it(spark, books):
+def test_a_score_ignores_its_own_outcome_and_the_stored_model_repeats_it(books):
     past = {"invoice_date": day("2024-03-01"), "due_date": day("2024-03-31")}
     books.send(CUSTOMERS, customer())
     books.send(
@@ -59,14 +58,12 @@ def test_a_score_ignores_its_own_outcome_and_the_stored_model_repeats_it(spark,
     scores = dict(values(books.run(predict_late_payment), "ar_id", "late_probability"))
     assert scores[3] == scores[4] > scores[6] > scores[5]
 
-    lake = books.lake()
-    customers = lake.current(CUSTOMERS, "customer_type", "sales_region")
-    invoices = with_features(lake.changes(RECEIVABLES).where("ar_id > 2"), customers)
-    model = LatePaymentModel.load(spark, lake.path("models", "late_payment"))
-    assert dict(values(model.score(invoices), "ar_id", "late_probability")) == scores
+    books.send(RECEIVABLES, receivable(ar_id=7, customer_id="slow"), deletion(2000, ar_id=1))
+    later = books.run(predict_late_payment, model_dir=books.lake().path("models", "late_payment"))
+    assert dict(values(later, "ar_id", "late_probability")) == {**scores, 7: scores[3]}
 
 
-def test_an_account_follows_the_text_in_any_case_and_never_the_booked_account(spark, books):
+def test_an_account_follows_the_text_in_any_case_and_never_the_booked_account(books):
     known, new = {"created_at": BEFORE_CUTOFF}, {"created_at": AFTER_CUTOFF}
     books.add("chart_of_accounts", CHART)
     books.send(
@@ -83,10 +80,10 @@ def test_an_account_follows_the_text_in_any_case_and_never_the_booked_account(sp
         (12, "REPAIR", "5111"),
     ]
 
-    lake = books.lake()
-    model = spark.read.parquet(lake.path("models", "account_id_suggestions"))
-    later = repairs.account_features(lake.changes(LINES).where("gl_id = 11"))
-    assert values(repairs.ACCOUNTS.suggest(model, later, ["gl_id"]), "suggestion") == [("6411",)]
+    books.send(LINES, *(deletion(2000, gl_id=n) for n in range(9)))
+    stored = books.lake().path("models", "account_id_suggestions")
+    later = books.run(suggest_ledger_account, model_dir=stored)
+    assert values(later, "gl_id", "suggested_account") == [(10, "6411"), (11, "6411"), (12, "5111")]
 
 
 def test_without_training_lines_nothing_is_suggested(books):
