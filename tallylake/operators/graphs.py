@@ -29,7 +29,10 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
 
 
 def distances_from(edges: DataFrame, start: object) -> DataFrame:
-    """The rows of ``shortest_distances`` for one node, visiting only what that node reaches."""
+    """The rows of ``shortest_distances`` for one node.
+
+    This goes just one step per pass, and in return visits only what that node reaches.
+    """
     steps = scratch_table(_first_steps(edges))
     known, at_reach = measured(steps.where(F.col("source") == start), scratch_table)
     reach = 1

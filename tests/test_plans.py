@@ -23,6 +23,18 @@ def test_each_scan_parses_its_messages_once_and_reduces_them_before_a_shuffle(sp
     assert len(re.findall(r"Functions.*partial_", plan)) >= scans
 
 
+@pytest.mark.parametrize("name", ["silver_vendors", "credit_limit_exposure", "lineage_upstream"])
+def test_results_depend_on_nothing_that_only_an_executor_holds(spark, sample, name):
+    def kept_on_executors() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before = kept_on_executors()
+    result = all_jobs()[name](spark, sample)
+
+    assert kept_on_executors() <= before
+    assert not result.isEmpty()
+
+
 def test_the_topic_filter_reaches_the_scan(spark, sample):
     plan = plan_of(all_jobs()["fx_corridor_clamp"](spark, sample))
     assert re.search(r"PushedFilters:.*EqualTo\(topic,erp.fx_rates\)", plan)
