@@ -87,7 +87,7 @@ def test_a_claim_is_renewed_while_its_run_lives_and_lapses_after(books):
             pass
 
 
-def test_the_checks_pass_over_tables_that_were_never_loaded(books):
+def test_the_gates_pass_over_tables_that_were_never_loaded(books):
     books.send(HEADERS, header(status=None))
 
     assert values(books.run(dq_health_gate).where("passed")) == [("TOTAL", 0, 0, 0.0, True)]
