@@ -3,15 +3,20 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import tallylake
-
 type Job = Callable[..., DataFrame]
 
+# The packages that define jobs.
+_PACKAGES = (
+    "controls explore feeds gold learning monitoring open_items plans privacy quality reports "
+    "silver streaming"
+).split()
+
 # For the jobs that are checks: the SQL condition on a result row that fails the run.
 FAILS_WHEN = {
     "silver_batch_run": "status = 'FAILED'",
@@ -28,15 +33,21 @@ FAILS_WHEN = {
 def all_jobs() -> dict[str, Job]:
     """A job is a public function whose first parameters are ``spark, input_dir, settings``."""
     jobs = {}
-    for module in pkgutil.walk_packages(tallylake.__path__, "tallylake."):
-        functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-        for name, function in functions:
+    for module in _modules():
+        for name, function in inspect.getmembers(module, inspect.isfunction):
             parameters = list(inspect.signature(function).parameters)
             if parameters[:3] == ["spark", "input_dir", "settings"] and not name.startswith("_"):
                 jobs[name] = function
     return dict(sorted(jobs.items()))
 
 
+def _modules() -> Iterator[ModuleType]:
+    for name in _PACKAGES:
+        package = importlib.import_module(f"tallylake.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(module.name)
+
+
 def has_failed(job_name: str, result: DataFrame) -> bool:
     """Whether a job is a check and its rows say that it didn't pass."""
     return job_name in FAILS_WHEN and not result.where(FAILS_WHEN[job_name]).isEmpty()

@@ -15,7 +15,12 @@ _LEAST_TASKS = 3
 _SAMPLED_FILES = 32
 
 
-def spread(rows: DataFrame, path: str, batch_bytes: int | None = None) -> DataFrame:
+def spread(
+    rows: DataFrame,
+    path: str,
+    batch_bytes: int | None = None,
+    least_rows_per_task: int = _LEAST_ROWS_PER_TASK,
+) -> DataFrame:
     """Deal out the rows of a Parquet table before they are parsed, if that doubles the tasks.
 
     Parsing costs several times what a shuffle does, and a row group is read by one task. A large
@@ -25,6 +30,7 @@ def spread(rows: DataFrame, path: str, batch_bytes: int | None = None) -> DataFr
         rows: The table, or a stream of it.
         path: Where its files are.
         batch_bytes: How much of the table a stream reads at a time.
+        least_rows_per_task: Fewer rows than these aren't worth a task.
     """
     spark = rows.sparkSession
     files = dict(islice(storage.data_files(spark, path), _SAMPLED_FILES))
@@ -41,6 +47,6 @@ def spread(rows: DataFrame, path: str, batch_bytes: int | None = None) -> DataFr
         return rows
     such_files = read_bytes / files[largest]
     cores = spark.sparkContext.defaultParallelism
-    tasks = min(cores, int(such_files * row_count / _LEAST_ROWS_PER_TASK))
+    tasks = min(cores, int(such_files * row_count / least_rows_per_task))
     is_worthwhile = tasks >= max(_LEAST_TASKS, 2 * such_files * row_groups)
     return rows.repartition(tasks) if is_worthwhile else rows
