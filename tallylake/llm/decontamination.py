@@ -65,7 +65,7 @@ def remove_overlap(docs: DataFrame, benchmark: DataFrame, **options: int) -> Dat
     """All rows, with the spans that ``find_overlap`` reports cut out of their ``text``."""
     found = find_overlap(tasks.set_aside(docs), benchmark, **options)
     cut = tasks.with_computed(found, _without_spans, ["text", "hit_spans"], "text string")
-    return tasks.restored(cut)
+    return tasks.restored(cut, "text")
 
 
 def _parts(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:

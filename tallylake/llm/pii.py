@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallylake.llm import arrays, tasks
 
@@ -249,24 +250,31 @@ def find_personal_data(
 
 
 def mask_personal_data(
-    docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, least_score: float = 0.5
+    docs: DataFrame,
+    recognizers: Sequence[Recognizer] = RECOGNIZERS,
+    least_score: float = 0.5,
+    length: str | None = None,
 ) -> DataFrame:
     """All rows, with each span of ``find_personal_data`` in ``text`` replaced, as by ``[EMAIL]``.
 
     Spans that overlap get one mask, that of the first. Texts without spans, null ones and all
-    other columns stay as they are.
+    other columns stay as they are, except that a ``length`` column follows a text that changes.
     """
 
     def masked(texts: pa.Array) -> pa.StructArray:
         spans = find_spans(texts, recognizers, least_score)
         has_spans = pa.array([row in spans for row in range(len(texts))])
         changed = [_masked(texts[row].as_py(), spans[row]) for row in sorted(spans)]
-        return arrays.records(
-            text=pc.replace_with_mask(texts, has_spans, pa.array(changed, texts.type))
-        )
-
-    rows = tasks.set_aside(docs)
-    return tasks.restored(tasks.with_computed(rows, masked, ["text"], "text string", _BATCH_BYTES))
+        replaced = pc.replace_with_mask(texts, has_spans, pa.array(changed, texts.type))
+        return arrays.records(text=replaced, is_changed=has_spans)
+
+    schema = "text string, is_changed boolean"
+    rows = tasks.with_computed(tasks.set_aside(docs), masked, ["text"], schema, _BATCH_BYTES)
+    if length:
+        row = F.col("row")
+        current = F.when(F.col("is_changed"), F.length("text")).otherwise(row[length])
+        rows = rows.withColumn("row", row.withField(length, current))
+    return tasks.restored(rows, "text")
 
 
 def find_spans(

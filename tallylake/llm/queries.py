@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from tallylake.llm import bpe
 from tallylake.llm.decontamination import find_overlap
 from tallylake.llm.html_extraction import extract_main_text
+from tallylake.llm.lm_scoring import score_documents
+from tallylake.llm.near_dedup import near_duplicate_groups
 from tallylake.llm.pii import CORE_RECOGNIZERS, find_personal_data
+from tallylake.llm.quality import judge_quality
 from tallylake.llm.substring_dedup import remove_repeated_passages
 from tallylake.llm.tables import read_table, read_texts
 from tallylake.llm.token_counts import count_tokens
@@ -51,12 +54,28 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, linked by 85 percent of their three-word shingles."""
+    return near_duplicate_groups(read_texts(spark, folder), shingle_words=3, least_percent=85)
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page."""
     pages = read_texts(spark, folder, "pages")
     return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's statistics and perplexities, and whether the quality rules keep it."""
+    return judge_quality(read_texts(spark, folder)).drop("content_hash")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a model learnt from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return score_documents(read_texts(spark, folder), held_out)
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data in each document: counts and a digest of the core kinds, and all spans."""
     core_kinds = [recognizer.kind for recognizer in CORE_RECOGNIZERS]

@@ -3,7 +3,9 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
+from functools import cache, reduce
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -83,9 +85,10 @@ def set_aside(docs: DataFrame) -> DataFrame:
     return docs.select("text", F.struct("*").alias("row"))
 
 
-def restored(docs: DataFrame) -> DataFrame:
-    """The rows that were set aside, with the ``text`` that is beside them now."""
-    return docs.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+def restored(docs: DataFrame, *results: str) -> DataFrame:
+    """The rows that were set aside, with some of the columns beside them added or replaced."""
+    row = reduce(lambda row, name: row.withField(name, F.col(name)), results, F.col("row"))
+    return docs.select(row.alias("row")).select("row.*")
 
 
 def map_partitions(rows: DataFrame, work: PartitionFunction, schema: str) -> DataFrame:
@@ -115,6 +118,40 @@ def slices(
             yield batch[part]
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[pa.RecordBatch]:
+    """The rows of each key, from batches sorted by it. The caller must have bounded the groups."""
+
+    def keyed_parts() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            columns = [batch[name].to_numpy() for name in key]
+            for first, length in zip(*arrays.runs(*columns), strict=True):
+                yield tuple(column[first] for column in columns), batch.slice(first, length)
+
+    for _, group in groupby(keyed_parts(), itemgetter(0)):
+        parts = [part for _, part in group]
+        yield pa.concat_batches(parts) if len(parts) > 1 else parts[0]
+
+
+def summed(counts: Iterable[pa.StructArray], max_rows: int) -> Iterator[pa.StructArray]:
+    """Add up the ``count`` of rows that agree in all else, about ``max_rows`` rows at a time."""
+
+    def totals(parts: list[pa.StructArray]) -> pa.StructArray:
+        table = pa.Table.from_struct_array(pa.chunked_array(parts))
+        keys = [name for name in table.column_names if name != "count"]
+        table = table.group_by(keys, use_threads=False).aggregate([("count", "sum")])
+        return table.rename_columns({"count_sum": "count"}).to_struct_array().combine_chunks()
+
+    held = []
+    for part in counts:
+        held.append(part)
+        if sum(map(len, held)) >= max_rows:
+            held = [totals(held)]
+            if 2 * len(held[0]) >= max_rows:
+                yield held.pop()
+    if held:
+        yield totals(held)
+
+
 def _portions(values: pa.Array, slice_bytes: int) -> Iterator[slice]:
     return arrays.portions(arrays.byte_sizes(values), slice_bytes)
 
