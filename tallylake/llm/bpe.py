@@ -24,7 +24,7 @@ from tallylake.llm.vocabulary import PieceMemory, Pieces, TokenizerFile, splits_
 
 _BATCH_BYTES = 2 * 1024 * 1024
 _REMEMBERED_PAIRS = 1 << 17
-_UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+_UNSUPPORTED = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 # A vocabulary spells visible bytes as themselves, and the others in order from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -94,7 +94,7 @@ class PrefixEncoder:
         # A token that merging would not give for its own bytes is part of no encoding.
         unreachable: set[int] = set()
         for token, pair in self._halves.items():
-            if not unreachable.isdisjoint(pair) or not self._stay_apart(*pair, self._made_at[token]):
+            if not (unreachable.isdisjoint(pair) and self._stay_apart(*pair, self._made_at[token])):
                 unreachable.add(token)
         self._suffixes = ahocorasick.Automaton()
         for spelling, token in vocabulary.items():
@@ -186,7 +186,7 @@ class ByteLevelCodec:
 
 def _supported_model(definition: dict) -> dict:
     model = definition["model"]
-    is_plain = "merges" in model and not any(map(model.get, _UNSUPPORTED_OPTIONS))
+    is_plain = "merges" in model and not any(map(model.get, _UNSUPPORTED))
     if not (is_plain and splits_before_spaces(definition)):
         raise ValueError("Only byte-level BPE without normalization can be encoded this way")
     if not set(ByteLevel.alphabet()) <= model["vocab"].keys():

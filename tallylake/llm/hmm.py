@@ -11,7 +11,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallylake.llm import arrays, tasks
 
@@ -90,7 +89,8 @@ class HiddenMarkovModel:
 
         symbols = symbols.astype(np.int64)
         seen = [np.bincount(symbols, of_state, len(self.emissions)) for of_state in beliefs.T]
-        return np.vstack([np.transpose(seen), moved * self.moves, beliefs[steps.rows[0]].sum(axis=0)])
+        started = beliefs[steps.rows[0]].sum(axis=0)
+        return np.vstack([np.transpose(seen), moved * self.moves, started])
 
     def log_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The log10 probability of each whole sequence, summed over all paths of states."""

@@ -22,6 +22,9 @@ from tallylake.sources.storage import scratch_table
 _BEFORE_START, _END = b"\xff", b"\xfe"
 _BYTE_VALUES = 256
 
+# Scoring keeps several numbers for each byte, so it takes smaller slices than usual.
+_SCORED_BYTES = 128 * 1024
+
 # A task hands its counts on to the shuffle when it has gathered this many.
 _COUNTS_PER_TASK = 1_000_000
 
@@ -78,12 +81,13 @@ class NgramModel:
 
         schema = "n_predictions long, log_probability double, missing array<long>"
         rows = docs.select("text", _language(), F.struct("*").dropFields("text").alias("row"))
-        rows = tasks.with_computed(rows, look_up, ["text", "language"], schema, tasks.SLICE_BYTES // 4)
+        rows = tasks.with_computed(rows, look_up, ["text", "language"], schema, _SCORED_BYTES)
         numbered = rows.drop("text").withColumn("number", F.monotonically_increasing_id())
         scored, n_missing = measured(numbered, scratch_table, F.sum(F.size("missing")))
         if n_missing:
             total = F.col("log_probability") + F.zeroifnull("rest")
-            scored = lookup(scored, self._rest(scored), "number").withColumn("log_probability", total)
+            completed = lookup(scored, self._rest(scored), "number")
+            scored = completed.withColumn("log_probability", total)
         return tasks.restored(scored, "n_predictions", "log_probability")
 
     def _hash_arrays(self, max_grams: int) -> tuple[arrays.SortedHashes, np.ndarray]:
@@ -148,7 +152,7 @@ def _discounted(counts: DataFrame) -> DataFrame:
     tallies = [F.count_if(F.col("count") == times).alias(f"n{times}") for times in range(1, 5)]
 
     def discount(times: int) -> Column:
-        ratio = F.try_divide("n1", F.expr("n1 + 2 * n2")) * F.try_divide(f"n{times + 1}", f"n{times}")
+        ratio = F.expr(f"try_divide(n1, n1 + 2 * n2) * try_divide(n{times + 1}, n{times})")
         estimate = times - (times + 1) * ratio
         # Too few n-grams give no estimate, or none that leaves anything for unseen ones.
         return F.when(estimate > 0, estimate).otherwise(times / 2)

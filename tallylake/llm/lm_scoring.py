@@ -74,7 +74,8 @@ def score_documents(
     lexicon = _Lexicon.of(vocabulary, word_symbols, broadcast_words)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
     encoded = tasks.with_computed(texts, lambda own: shared.value.encode(own), ["text"], _ENCODED)
-    encoded = scratch_table(encoded.drop("text").withColumn("number", F.monotonically_increasing_id()))
+    numbered = encoded.drop("text").withColumn("number", F.monotonically_increasing_id())
+    encoded = scratch_table(numbered)
 
     training = encoded.where("NOT held_out")
     model = HiddenMarkovModel.train(training, lexicon.frequencies(), states, iterations)
@@ -199,7 +200,9 @@ class _Lexicon:
         symbols = _ending_symbols(words)
         symbols[found] = self.symbols[places[found]]
         symbols = np.insert(symbols, words.bounds[1:], _END)
-        bounds, found_bounds = arrays.offsets(words.counts + 1), np.searchsorted(found, words.bounds)
+        bounds = arrays.offsets(words.counts + 1)
+        found_bounds = np.searchsorted(found, words.bounds)
+        rare_words = words.strings.filter(is_rare)
         log_counts = arrays.sums(self.log_counts[places[found]], found_bounds)
         return arrays.records(
             n_tokens=words.counts + 1,
@@ -207,5 +210,5 @@ class _Lexicon:
             log_counts=log_counts + np.log10(self.n_texts + _SMOOTHING),
             log_divisors=arrays.sums(np.log10(self.weights).take(symbols), bounds),
             symbols=arrays.binaries(symbols.astype(np.uint16), 2 * bounds),
-            rare_words=arrays.lists(words.owners[is_rare], words.strings.filter(is_rare), len(texts)),
+            rare_words=arrays.lists(words.owners[is_rare], rare_words, len(texts)),
         )

@@ -28,7 +28,10 @@ _MIXED = -1
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 5, least_percent: int = 80, tile_weight: int = _TILE_WEIGHT
+    docs: DataFrame,
+    shingle_words: int = 5,
+    least_percent: int = 80,
+    tile_weight: int = _TILE_WEIGHT,
 ) -> DataFrame:
     """Give each document the group of those that it is linked with, directly or not.
 
@@ -56,7 +59,10 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, least_percent: int = 80, tile_weight: int = _TILE_WEIGHT
+    docs: DataFrame,
+    shingle_words: int = 5,
+    least_percent: int = 80,
+    tile_weight: int = _TILE_WEIGHT,
 ) -> DataFrame:
     """One row of each of the ``near_duplicate_groups``, with all its columns.
 
@@ -103,8 +109,9 @@ def _rank() -> Column:
 def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's key, sketch and own ``number``, and as ``node`` the first with its set."""
     texts = docs.select(*identity.key_columns(), "text")
-    sketches = tasks.with_computed(texts, similarity.sketch_with_digest, ["text"], SKETCH_WITH_DIGEST)
-    stored = scratch_table(sketches.drop("text").withColumn("number", F.monotonically_increasing_id()))
+    sketch = similarity.sketch_with_digest
+    sketches = tasks.with_computed(texts, sketch, ["text"], SKETCH_WITH_DIGEST).drop("text")
+    stored = scratch_table(sketches.withColumn("number", F.monotonically_increasing_id()))
     copies = (
         stored.where("n_shingles > 0")
         .groupBy("digest")
@@ -128,13 +135,15 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
         .groupBy("pivot", "roster")
         .agg(F.min("bucket").alias("bucket"))
     )
-    return scratch_table(lookup(banded, broadcast_if_small(shared.drop("roster")), "bucket", "inner"))
+    pivots = broadcast_if_small(shared.drop("roster"))
+    return scratch_table(lookup(banded, pivots, "bucket", "inner"))
 
 
 def _full_sets(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Sketch and shingle set of the nodes that share a bucket; no other set is ever stored."""
     wanted = broadcast_if_small(members.select(*identity.KEY, "node").distinct())
-    texts = one_per_key(identity.matched(docs, wanted, "inner").select("node", "row.text"), ["node"])
+    found = identity.matched(docs, wanted, "inner")
+    texts = one_per_key(found.select("node", "row.text"), ["node"])
     sets = tasks.with_computed(texts, similarity.sketch_with_set, ["text"], SKETCH_WITH_SET)
     return scratch_table(sets.drop("text"))
 
@@ -158,7 +167,8 @@ def _remaining_links(
 ) -> DataFrame:
     """Links between the labels that still meet in a bucket."""
     layouts = broadcast_if_small(_layouts(members, tile_weight))
-    own_party = F.array_max(F.filter("parties", lambda at: at["party"].isin(F.col("label"), _MIXED)))
+    fitting = F.filter("parties", lambda each: each["party"].isin(F.col("label"), _MIXED))
+    own_party = F.array_max(fitting)
     seats = (
         lookup(members, layouts, "bucket", "inner")
         .select("bucket", "node", "label", own_party.alias("own"), F.inline("parties"))

@@ -126,7 +126,8 @@ def _norms(scored: DataFrame, rules: QualityRules) -> DataFrame:
         return F.struct(median.alias("median"), spread.alias("spread")).alias(f"usual_{column}")
 
     length = F.exp(F.median(F.expr("rint(100 * ln(n_predictions)) / 100"))).alias("usual_length")
-    norms = scored.groupBy("lang").agg(norm("per_byte"), norm("per_term"), length, F.count("*").alias("n"))
+    spreads = (norm("per_byte"), norm("per_term"))
+    norms = scored.groupBy("lang").agg(*spreads, length, F.count("*").alias("n"))
     return norms.where(F.col("n") >= rules.least_documents).drop("n")
 
 

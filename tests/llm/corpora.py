@@ -46,7 +46,8 @@ def patchwork(seed: int, count: int, longest: int = 60) -> list[str]:
         for _ in range(chance.randrange(5)):
             size, source = chance.randrange(longest), chance.choice([*texts, words])
             start = chance.randrange(len(source) + 1)
-            choices = [fresh_words(chance, size), chance.choices(["a", "A", "é"], [9, 1, 1], k=size)]
+            monotonous = chance.choices(["a", "A", "é"], [9, 1, 1], k=size)
+            choices = [fresh_words(chance, size), monotonous]
             words = words + chance.choice([*choices, *[source[start : start + size]] * 2])
         texts.append(words)
     gaps = [" "] * 8 + ["\n", " \t"]

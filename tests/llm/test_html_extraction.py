@@ -45,7 +45,7 @@ LAYOUTS = {
     "flat": f"{LINKS}{STORY}{LINKS}{SMALL_PRINT}",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>Buy boots.</table>{SMALL_PRINT}",
     "in a form": f"<form><nav>{LINKS}</nav><div>{STORY}</div><button>Send</button></form>",
-    "with a header": f"<article><header><h1>{TITLE}</h1><p>By a writer</p></header>{BODY}</article>",
+    "headed": f"<article><header><h1>{TITLE}</h1><p>By a writer</p></header>{BODY}</article>",
     "title apart": f"{LINKS}<div><h1>{TITLE}</h1><div>{BODY}</div>{LINKS}</div>",
     "in sections": (
         f'<h1>{TITLE}</h1><div class="part"><p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1]}</div>{LINKS}'

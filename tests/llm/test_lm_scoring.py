@@ -52,11 +52,11 @@ def test_likelihoods_and_expected_counts_are_the_sums_over_all_paths():
 
 
 def test_the_query_has_the_plain_base_and_beats_it_on_held_out_texts(spark, sample):
-    texts = [text for _, text in values(spark.read.parquet(f"{sample}/documents.parquet"), "doc_id", "text")]
+    texts = pq.read_table(f"{sample}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     held_out = [zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id in range(len(texts))]
     rows = values(language_model_scores(spark, sample))
     assert [row[:-1] for row in rows] == base_rows(texts, held_out)
-    gains = [(score - base) / n_tokens for _, is_held, n_tokens, _, _, base, score in rows if is_held]
+    gains = [(score - base) / tokens for _, is_held, tokens, _, _, base, score in rows if is_held]
     assert np.mean(gains) > 0.15
     assert np.mean(np.array(gains) > 0) > 0.95
 
@@ -64,17 +64,20 @@ def test_the_query_has_the_plain_base_and_beats_it_on_held_out_texts(spark, samp
 def test_states_learn_the_order_of_words(spark):
     chance = random.Random(0)
     topics = [[f"{topic}{number}" for number in range(5)] for topic in "ab"]
-    texts = [" ".join(chance.choices(topics[0], k=30) + chance.choices(topics[1], k=30)) for _ in range(200)]
+    halves = [[" ".join(chance.choices(topic, k=30)) for topic in topics] for _ in range(200)]
+    texts = list(map(" ".join, halves))
     shuffled = " ".join(chance.sample(texts[0].split(), 60))
     scored = score_documents(documents(spark, [shuffled, *texts]).coalesce(2), F.col("doc_id") < 2)
-    (_, shuffled_base, shuffled_score), (_, base, score) = values(scored, "doc_id", "base_score", "score")[:2]
+    rows = values(scored, "doc_id", "base_score", "score")
+    (_, shuffled_base, shuffled_score), (_, base, score) = rows[:2]
     assert shuffled_base == pytest.approx(base)
     assert score > base + 10 > shuffled_score + 10
 
 
 def test_odd_texts_score_the_same_however_few_words_are_broadcast(spark, corpus_texts):
     texts = [*ODD_TEXTS, *ODD_TEXTS, *corpus_texts[:30]]
-    docs = documents(spark, texts).coalesce(2).withColumns({"held_out": F.lit(1), "score": F.lit("")})
+    clashing = {"held_out": F.lit(1), "score": F.lit("")}
+    docs = documents(spark, texts).coalesce(2).withColumns(clashing)
     options = {"held_out": F.col("doc_id") % 3 == 0, "iterations": 1, "word_symbols": 200}
     few, many = (values(score_documents(docs, broadcast_words=n, **options)) for n in (200, 10**6))
     assert [row[:-1] for row in few] == base_rows(texts, [n % 3 == 0 for n in range(len(texts))])

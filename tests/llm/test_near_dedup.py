@@ -31,7 +31,8 @@ def mutants(chance: random.Random, size: int, count: int, drift: float) -> list[
 
 
 def random_sketches(size: int, shared: int, pairs: int) -> tuple[np.ndarray, np.ndarray]:
-    hashes = np.random.default_rng(size).integers(2**64, size=(pairs, 2 * size - shared), dtype="u8")
+    shape = (pairs, 2 * size - shared)
+    hashes = np.random.default_rng(size).integers(2**64, size=shape, dtype=np.uint64)
     sides = (np.sort(side).ravel() for side in (hashes[:, :size], hashes[:, -size:]))
     return tuple(ShingleSets(side, size * np.arange(pairs + 1)).registers() for side in sides)
 

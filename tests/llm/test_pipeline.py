@@ -15,7 +15,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, tmp_path
     rows = docs.to_pylist()
     good = [row for row in rows if row["doc_id"] in good_ids and row["n_chars"] > 1500]
     # Read backwards, good texts are new ones that are just as good.
-    first, second, third = ({**row, "text": " ".join(row["text"].split()[::-1])} for row in good[:3])
+    first, second, third, *_ = ({**r, "text": " ".join(r["text"].split()[::-1])} for r in good)
     planted = [
         {**first, "doc_id": 1000},
         {**first, "doc_id": 1001, "text": first["text"] + " the end"},
@@ -24,8 +24,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, tmp_path
         {**third, "doc_id": 1004, "text": "the same again " * 50},
         dict.fromkeys(first),
     ]
-    pq.write_table(pa.Table.from_pylist(rows + planted * 2, docs.schema), tmp_path / "documents.parquet")
-    pq.write_table(pa.table({"item_id": [1], "text": [second["text"]]}), tmp_path / "benchmark.parquet")
+    corpus = pa.Table.from_pylist(rows + planted * 2, docs.schema)
+    benchmark = pa.table({"item_id": [1], "text": [second["text"]]})
+    pq.write_table(corpus, tmp_path / "documents.parquet")
+    pq.write_table(benchmark, tmp_path / "benchmark.parquet")
 
     result = rows_of(corpus_pipeline.run(spark, str(tmp_path)).orderBy("doc_id"))
 

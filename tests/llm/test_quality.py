@@ -29,11 +29,13 @@ class PlainKneserNey:
             n = Counter(level.values())
             for gram, count in level.items():
                 k = min(count, 3)
-                cut = k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] if n[k] and n[1] + n[2] else 0
+                divisor = (n[1] + 2 * n[2]) * n[k]
+                cut = k - (k + 1) * n[1] * n[k + 1] / divisor if divisor else 0
                 self.followers[gram[:-1]][gram], self.cuts[gram] = count, cut if cut > 0 else k / 2
 
     def grams(self, text: str | None) -> list[tuple]:
-        return plain.windows(["start"] * (self.order - 1) + [*(text or "").encode(), "end"], self.order)
+        padded = ["start"] * (self.order - 1) + [*(text or "").encode(), "end"]
+        return plain.windows(padded, self.order)
 
     def probability(self, gram: tuple) -> float:
         lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / 256
@@ -52,7 +54,7 @@ def test_the_statistics_are_those_of_the_plain_definitions(corpus_texts):
     assert [tuple(row.values())[:5] for row in rows] == list(map(plain.statistics, texts))
 
 
-def test_seen_and_new_texts_score_as_in_the_textbook_however_little_is_broadcast(spark, corpus_texts):
+def test_any_text_scores_as_in_the_textbook_however_little_is_broadcast(spark, corpus_texts):
     training = {"en": [text[:300] for text in corpus_texts[:20]], None: ["é a", "é a", None]}
     rows = [(lang, text) for lang, texts in training.items() for text in texts]
     new_rows = [("en", corpus_texts[30][:300]), ("en", "漢 \x00?"), (None, "a é"), ("xx", "new")]
@@ -67,7 +69,8 @@ def test_seen_and_new_texts_score_as_in_the_textbook_however_little_is_broadcast
 
 
 def test_the_verdicts_agree_with_labels_that_the_rules_never_see(spark, sample):
-    judged = document_quality(spark, sample).join(spark.read.parquet(f"{sample}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{sample}/labels.parquet")
+    judged = document_quality(spark, sample).join(labels, "doc_id")
     outcomes = Counter(values(judged.where("NOT base_failed"), "quality", "kept"))
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]

@@ -27,7 +27,7 @@ def test_the_query_removes_what_brute_force_does(spark, corpus_dir, corpus_texts
     ]
 
 
-@pytest.mark.parametrize(("window", "anchor_words", "common"), [(20, 8, 1000), (6, 2, 3), (1, 8, 5)])
+@pytest.mark.parametrize(("window", "anchor_words", "common"), [(20, 8, 999), (6, 2, 3), (1, 8, 5)])
 def test_overlapping_periodic_and_odd_texts(spark, window, anchor_words, common):
     texts = [*patchwork(window, 150), *ODD_TEXTS, *ODD_TEXTS]
     options = {"anchor_words": anchor_words, "common_anchor_places": common}
