@@ -1,7 +1,8 @@
 """A finance lakehouse on Spark: change streams in, checked tables, marts and reports out."""
 
 from tallylake.lakehouse import Lakehouse
+from tallylake.rule_set import RuleSet
 from tallylake.session import build_session
-from tallylake.settings import Settings
+from tallylake.settings import Settings, set_default_settings
 
-__all__ = ["Lakehouse", "Settings", "build_session"]
+__all__ = ["Lakehouse", "RuleSet", "Settings", "build_session", "set_default_settings"]

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tallylake.concurrency import side_by_side
-from tallylake.gold.build import read_mart, stamped_mart
+from tallylake.gold.build import compute_mart, read_mart
 from tallylake.gold.catalog import ALL_MARTS
 from tallylake.lakehouse import Lakehouse
 from tallylake.silver.read import all_rows, quarantine
@@ -15,7 +15,7 @@ from tallylake.silver.tables import ALL_TABLES
 from tallylake.sources import storage
 from tallylake.sources.inputs import SOURCE_SCHEMAS
 from tallylake.sources.keyed_table import KeyedTable
-from tallylake.sources.tables import read_appended, read_table
+from tallylake.sources.tables import read_rows, read_table
 
 type Reader = Callable[[], DataFrame | None]
 
@@ -52,13 +52,13 @@ def stored_tables(lake: Lakehouse) -> list[TableEntry]:
     return [
         TableEntry(layer, prefix + name, lake.path(layer, name), partial(_read, lake, layer, name))
         for layer, prefix in _NAME_PREFIXES.items()
-        for name in sorted(storage.entries(lake.spark, f"{lake.store_dir}/{layer}"))
+        for name in sorted(storage.entries(lake.spark, f"{lake.store_dir}/{layer}", "[!_]*"))
     ]
 
 
 def _read(lake: Lakehouse, layer: str, name: str) -> DataFrame | None:
     keyed = KeyedTable(lake.spark, lake.path(layer, name), key=())
-    return keyed.read() if keyed.exists() else read_appended(lake.spark, keyed.path)
+    return keyed.read() if keyed.exists() else read_rows(lake.spark, keyed.path)
 
 
 def read_existing(lake: Lakehouse, entries: Iterable[TableEntry]) -> dict[TableEntry, DataFrame]:
@@ -79,5 +79,5 @@ def readers_by_name(lake: Lakehouse) -> dict[str, Reader]:
         readers[table.name] = partial(all_rows, lake, table)
         readers[f"quarantine_{table.source}"] = partial(quarantine, lake, table)
     for mart in ALL_MARTS:
-        readers[mart.name] = partial(stamped_mart if lake.is_one_off else read_mart, lake, mart)
+        readers[mart.name] = partial(compute_mart if lake.is_one_off else read_mart, lake, mart)
     return readers

@@ -3,6 +3,7 @@
 import argparse
 import base64
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -12,16 +13,18 @@ from pathlib import Path
 from types import UnionType
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.explore.sql import QueryError
-from tallylake.jobs import Job, all_jobs, has_failed
+from tallylake.jobs import FAILS_WHEN, Job, all_jobs, has_failed
 from tallylake.lakehouse import Lakehouse
 from tallylake.monitoring.job_metrics import track
 from tallylake.plans.exclusive import AlreadyRunningError
+from tallylake.rule_set import RuleSet
 from tallylake.session import build_session
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.sources.endpoints import Endpoint
+from tallylake.sources.storage import checkpoint
 from tallylake.streaming.ingest import BRONZE_TABLE_OF, DEFAULT_INTERVAL, broker_source, ingest
 
 _ENDPOINT_SYNTAX = "FORMAT;OPTION=VALUE;..."
@@ -29,6 +32,7 @@ _ENDPOINT_SYNTAX = "FORMAT;OPTION=VALUE;..."
 # The settings that have an option of the same name and default.
 _PLAIN_SETTINGS = (
     "first_day",
+    "rules",
     "from_mirror",
     "max_batch_bytes",
     "max_batch_files",
@@ -62,6 +66,14 @@ def key_file(path: str) -> bytes:
         raise argparse.ArgumentTypeError(str(error)) from None
 
 
+def rules_file(path: str) -> RuleSet:
+    """Read a JSON object whose members are those of a rule set that differ from the standard."""
+    try:
+        return RuleSet(**json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from None
+
+
 # How an option's text becomes a value, and how the help shows it, by the parameter's type.
 _OPTION_TYPES: dict[object, tuple[Callable[[str], object], str]] = {
     str: (str, "TEXT"),
@@ -71,6 +83,7 @@ _OPTION_TYPES: dict[object, tuple[Callable[[str], object], str]] = {
     datetime: (utc_time, "TIME"),
     bytes: (key_file, "BASE64_FILE"),
     Sequence[str]: (lambda text: text.split(","), "A,B,..."),
+    RuleSet: (rules_file, "JSON_FILE"),
     Endpoint: (endpoint, _ENDPOINT_SYNTAX),
 }
 
@@ -86,6 +99,7 @@ def _add_shared_options(command: argparse.ArgumentParser) -> None:
     add("--store", help="folder of the lasting tables; without it the run is a one-off")
     add("--clock", type=utc_time, help="the time that counts as now; by default the present")
     add("--first-day", type=date.fromisoformat, help="where histories start (%(default)s)")
+    add("--rules", type=rules_file, metavar="JSON_FILE", help="changes to the business rules")
     add(
         "--source",
         type=named_endpoint,
@@ -153,10 +167,17 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> bool:
     )
     options = {option.name: getattr(args, option.name) for option in _own_options(job)}
     run = partial(job, spark, args.input, settings, **options)
-    result = track(Lakehouse(spark, args.input, settings), args.job, run) if args.track else run()
-    if args.output:
-        result.write.parquet(args.output)
-        result = spark.read.parquet(args.output)
+
+    def deliver(rows: DataFrame) -> DataFrame:
+        if not args.output:
+            return checkpoint(rows)
+        rows.write.parquet(args.output)
+        return spark.read.parquet(args.output)
+
+    if args.track:
+        result = track(Lakehouse(spark, args.input, settings), args.job, run, deliver)
+    else:
+        result = deliver(run()) if args.output or args.job in FAILS_WHEN else run()
     result.show(args.show, truncate=60)
     return not has_failed(args.job, result)
 

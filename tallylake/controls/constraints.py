@@ -5,12 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.concurrency import side_by_side
 from tallylake.lakehouse import Lakehouse
-from tallylake.operators.frames import labelled_union
-from tallylake.operators.joins import lookup
+from tallylake.operators.frames import labelled_union, union_all
+from tallylake.operators.joins import broadcast_if_small, lookup
 from tallylake.operators.rules import not_one_of
 from tallylake.settings import DEFAULTS, Settings
-from tallylake.silver.tables import GENERAL_LEDGER, PAYABLES, RECEIVABLES
+from tallylake.silver.tables import GENERAL_LEDGER, PAYABLES, RECEIVABLES, SilverTable
+from tallylake.sources.storage import checkpoint
 from tallylake.sources.topics import COST_CENTERS, CUSTOMERS, HEADERS, LINES, VENDORS
 
 FOREIGN_KEYS = {
@@ -19,6 +21,8 @@ FOREIGN_KEYS = {
     PAYABLES: ("txn_id", "vendor_id", "plant"),
 }
 
+_LINK = ("column_name", "missing_value")
+
 UNIQUE_VALUES = {
     GENERAL_LEDGER: ("txn_id", "line_item"),
     RECEIVABLES: ("invoice_no",),
@@ -48,27 +52,27 @@ def referential_integrity(
     Inactive parents exist and deleted ones don't.
     """
     lake = Lakehouse(spark, input_dir, settings)
-    links = {
-        table.source: lake.current(table.topic, *columns)
-        .withColumnRenamed(table.key, "record_id")
-        .unpivot("record_id", list(columns), "column_name", "missing_value")
-        for table, columns in FOREIGN_KEYS.items()
-    }
-    code_lists = {
+
+    def links_of(table: SilverTable) -> DataFrame:
+        columns = list(FOREIGN_KEYS[table])
+        records = lake.current(table.topic, *columns).withColumnRenamed(table.key, "record_id")
+        links = checkpoint(records).unpivot("record_id", columns, *_LINK)
+        return links.select(F.lit(table.source).alias("source_table"), "*")
+
+    links = union_all(side_by_side(spark, links_of, FOREIGN_KEYS)).dropna(subset="missing_value")
+    to_headers, to_masters = (links.where(f"column_name {sign} 'txn_id'") for sign in ("=", "<>"))
+    masters = {
         "account_id": lake.input("chart_of_accounts").select("account_id"),
         "plant": lake.input("plants").select("plant_id"),
-    }
-    records = {
-        "txn_id": lake.current(HEADERS),
         "cost_center": lake.current(COST_CENTERS),
         "customer_id": lake.current(CUSTOMERS),
         "vendor_id": lake.current(VENDORS),
     }
-    unchecked = labelled_union("source_table", links).where("missing_value IS NOT NULL")
-    # The short code lists come first, so that the links they settle need not be shuffled. The
-    # keys differ in order because Spark can't split a hot key in joins that share a partitioning.
-    unlisted = lookup(unchecked, _keys(code_lists), ["column_name", "missing_value"], "left_anti")
-    return lookup(unlisted, _keys(records), ["missing_value", "column_name"], "left_anti")
+    # Few different values name master records, so they are checked once and not per record.
+    unknown = to_masters.select(*_LINK).distinct().join(_keys(masters), list(_LINK), "left_anti")
+    broken = lookup(to_masters, broadcast_if_small(unknown), _LINK, "left_semi")
+    headers = _keys({"txn_id": lake.current(HEADERS)})
+    return broken.unionByName(lookup(to_headers, headers, _LINK, "left_anti"))
 
 
 def _keys(parents: Mapping[str, DataFrame]) -> DataFrame:

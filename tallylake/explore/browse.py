@@ -10,6 +10,7 @@ from tallylake.catalog import readers_by_name
 from tallylake.functions.times import within_utc_days
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.frames import labelled_union
+from tallylake.plans.exclusive import sole_writer
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.silver.read import all_rows
 from tallylake.silver.tables import CHECKED_KEYS
@@ -99,6 +100,7 @@ def silver_csv_export(
     if rows is None:
         raise LookupError(f"There is no table {table}")
     folder = lake.path("exports", table)
-    write_export(rows, folder)
+    with sole_writer(lake, folder):
+        write_export(rows, folder)
     shown = columns or _EXPORT_PROOF_COLUMNS.get(table, rows.columns)
     return read_export(spark, folder, rows.schema).select(*shown)

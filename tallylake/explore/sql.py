@@ -1,6 +1,9 @@
 """An analyst's own SQL over all layers, with tables addressed by name."""
 
 import re
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,40 +12,66 @@ from tallylake.catalog import readers_by_name
 from tallylake.lakehouse import Lakehouse
 from tallylake.settings import DEFAULTS, Settings
 
-# Follows the header messages of each month through all four layers.
-HEADER_FUNNEL = """
-    SELECT month,
-           count_if(stage = 'landed') AS bronze_rows,
-           count_if(stage = 'rejected') AS quarantined_messages,
-           count_if(stage = 'live') AS live_documents,
-           coalesce(sum(reported), 0) AS reported_documents
-    FROM (
-      SELECT 'landed' AS stage, date_format(ingested_at, 'yyyy-MM') AS month, NULL AS reported
-      FROM transactions_bronze
+# Sets the figures of a management report side by side, by accounting month.
+MONTHLY_OVERVIEW = """
+    WITH figures (month, figure, value) AS (
+      SELECT posting_month, 'revenue_vnd', revenue_vnd FROM gold_revenue_by_product
       UNION ALL
-      SELECT 'rejected', date_format(_quarantined_at, 'yyyy-MM'), NULL FROM quarantine_transactions
+      SELECT fiscal_year || '-' || lpad(month, 2, '0'), 'budget_vnd', budget_amount
+      FROM silver_budget_plan
       UNION ALL
-      SELECT 'live', posting_month, NULL FROM silver_transactions WHERE NOT _is_deleted
+      SELECT invoice_month, 'invoiced_vnd', coalesce(amount_vnd, amount)
+      FROM silver_receivables
+      WHERE NOT _is_deleted AND customer_id IN (SELECT customer_id FROM silver_customers)
       UNION ALL
-      SELECT 'reported', posting_month, num_transactions FROM gold_cash_flow_summary
+      SELECT invoice_month, 'rejected_payables', 1 FROM quarantine_accounts_payable
+    )
+    SELECT * FROM figures PIVOT (
+      sum(value) FOR figure IN ('revenue_vnd', 'budget_vnd', 'invoiced_vnd', 'rejected_payables')
     )
-    GROUP BY month
 """
 
+# The ways for a query to run code: calls into the JVM, names that are put together and so could
+# spell those, and scripts, which follow USING where a join has a list of columns.
+_RUNS_CODE = re.compile(
+    r"\b(reflect|try_reflect|java_method|identifier|using(?!\s*\())\b", re.IGNORECASE | re.ASCII
+)
+
+_READS_FILES = "spark.sql.runSQLOnFiles"
+_option_lock = threading.Lock()
+
 
 class QueryError(ValueError):
     """A statement can't be run. The message is meant for the person who wrote it."""
 
 
+@contextmanager
+def _without_path_tables(spark: SparkSession) -> Iterator[None]:
+    with _option_lock:
+        before = spark.conf.get(_READS_FILES)
+        spark.conf.set(_READS_FILES, "false")
+        try:
+            yield
+        finally:
+            spark.conf.set(_READS_FILES, before)
+
+
 def run_sql(lake: Lakehouse, statement: str) -> DataFrame:
-    """The rows of a query. The tables that it mentions become temporary views of the session."""
+    """The rows of a query. The tables that it mentions become temporary views of the session.
+
+    Commands, tables named by a path, and the words with which a query could run code are
+    refused. That guards against slips, but is no sandbox: the session's other tables stay in reach.
+    """
+    if word := _RUNS_CODE.search(statement):
+        raise QueryError(f"A statement may not contain the word {word[0]} in that place")
     readers = readers_by_name(lake)
     for name in readers.keys() & set(re.findall(r"\w+", statement.lower())):
         if (rows := readers[name]()) is not None:
             rows.createOrReplaceTempView(name)
     try:
-        # In parentheses only a query parses, so no statement can change or drop anything.
-        return lake.spark.sql(f"({statement.strip().rstrip(';')}\n)")
+        with _without_path_tables(lake.spark):
+            # In parentheses only a query parses.
+            return lake.spark.sql(f"({statement.strip().rstrip(';')}\n)")
     except AnalysisException as error:
         reason = str(error).strip().partition(" SQLSTATE")[0]
         if error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND":
@@ -55,7 +84,7 @@ def adhoc_sql(
     input_dir: str,
     settings: Settings = DEFAULTS,
     *,
-    statement: str = HEADER_FUNNEL,
+    statement: str = MONTHLY_OVERVIEW,
 ) -> DataFrame:
     """Run a query over the bronze, silver, quarantine and gold tables.
 

@@ -11,10 +11,11 @@ from tallylake.lakehouse import Lakehouse
 from tallylake.operators.changes import newest_per_key
 from tallylake.operators.joins import lookup
 from tallylake.operators.ordered import Following, Previous, over_ordered_groups, place_in_group
+from tallylake.plans.exclusive import sole_writer
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.sources.endpoints import Endpoint, json_object, publish
+from tallylake.sources.sliced_table import SlicedTable
 from tallylake.sources.storage import checkpoint
-from tallylake.sources.tables import append, read_appended
 from tallylake.sources.topics import BUDGET_PLAN, MONEY
 
 POLL = ("sheet_id", "polled_at")
@@ -148,9 +149,14 @@ def budget_sheet_publish(
     again rather than never.
     """
     lake = Lakehouse(spark, input_dir, settings)
-    memory = lake.path("state", "budget_sheet_fingerprints")
+    memory = lake.monthly_log("state", "budget_sheet_fingerprints")
+    with sole_writer(lake, memory.path):
+        return _publish_changed_polls(lake, memory, sink or lake.outbox(BUDGET_PLAN.name))
+
+
+def _publish_changed_polls(lake: Lakehouse, memory: SlicedTable, sink: Endpoint) -> DataFrame:
     sheet, last = lake.text_input("budget_sheet"), None
-    if (published := read_appended(spark, memory)) is not None:
+    if (published := memory.read()) is not None:
         last = newest_per_key(published, ["sheet_id"], ["polled_at", "fingerprint"], "polled_at")
         since = last.selectExpr("sheet_id", "polled_at AS since")
         sheet = lookup(sheet, since, "sheet_id").where("since IS NULL OR polled_at > since")
@@ -165,7 +171,6 @@ def budget_sheet_publish(
         "_topic": F.lit(BUDGET_PLAN.name),
     }
     message = json_object([*dict.fromkeys([*BUDGET_PLAN.fields, "sheet_id", *origin])])
-    sink = sink or lake.outbox(BUDGET_PLAN.name)
     publish(rows.withColumns(origin), F.col("budget_id"), message, BUDGET_PLAN.name, sink)
-    append(polls, memory)
+    memory.append(polls)
     return rows.withColumnRenamed("budget_id", "message_key")

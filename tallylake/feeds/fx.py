@@ -13,11 +13,12 @@ from tallylake.functions.times import iso_text, parse_date, utc_date
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.changes import VERSION
 from tallylake.operators.frames import computed_once
+from tallylake.plans.exclusive import replace_stored, sole_writer
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.sources.endpoints import Endpoint, json_object, publish
 from tallylake.sources.inputs import POSITION
+from tallylake.sources.sliced_table import SlicedTable
 from tallylake.sources.storage import checkpoint
-from tallylake.sources.tables import append, append_absent, read_appended, replace_table
 from tallylake.sources.topics import FX_RATES, MONEY, RATE
 
 log = logging.getLogger(__name__)
@@ -111,18 +112,21 @@ def fx_rate_publish(
     rather than never.
     """
     lake = Lakehouse(spark, input_dir, settings)
-    polls, memory = lake.text_input("fx_polls"), lake.path("state", "handled_fx_polls")
-    if (handled := read_appended(spark, memory)) is not None:
-        polls = polls.join(handled, "poll_id", "left_anti")
-    polls = checkpoint(read_polls(polls))
-    failed = polls.where("NOT succeeded").select("poll_id", "polled_at", "response")
-    if count := append_absent(failed, lake.path("quarantine", "fx_polls"), ["poll_id"]):
-        log.warning("%d polls of the rate service failed", count)
-
-    quotes = checkpoint(quotes_of(polls))
-    sink = sink or lake.outbox(FX_RATES.name)
-    publish(quotes, F.col("message_key"), json_object(list(FX_RATES.fields)), FX_RATES.name, sink)
-    append(polls.select("poll_id"), memory)
+    polls, memory = lake.text_input("fx_polls"), lake.monthly_log("state", "handled_fx_polls")
+    set_aside = SlicedTable(spark, lake.path("quarantine", "fx_polls"))
+    with sole_writer(lake, set_aside.path):
+        if (handled := memory.read()) is not None:
+            polls = polls.join(handled, "poll_id", "left_anti")
+        polls = checkpoint(read_polls(polls))
+        failed = polls.where("NOT succeeded").select("poll_id", "polled_at", "response")
+        if count := set_aside.append_absent(failed, ["poll_id"]):
+            log.warning("%d polls of the rate service failed", count)
+
+        quotes = checkpoint(quotes_of(polls))
+        sink = sink or lake.outbox(FX_RATES.name)
+        message = json_object(list(FX_RATES.fields))
+        publish(quotes, F.col("message_key"), message, FX_RATES.name, sink)
+        memory.append(polls.select("poll_id"))
     return quotes.select(
         "poll_id",
         "quote_currency",
@@ -219,4 +223,4 @@ def fx_daily_history(
             "close_date",
         )
     )
-    return replace_table(history, lake.path("derived", "fx_daily_history"))
+    return replace_stored(lake, "derived", "fx_daily_history", history)

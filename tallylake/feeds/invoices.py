@@ -1,6 +1,8 @@
 """The subsidiaries' daily CSV exports: publish their lines, and keep a typed invoice table."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -14,12 +16,13 @@ from tallylake.functions.times import iso_text, parse_date, within_utc_days
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.changes import newest_per_key
 from tallylake.operators.frames import computed_once
+from tallylake.plans.exclusive import sole_writer
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.sources import storage
 from tallylake.sources.csv_files import read_lines
 from tallylake.sources.endpoints import Endpoint, json_object, publish
 from tallylake.sources.keyed_table import KeyedTable
-from tallylake.sources.tables import append_absent
+from tallylake.sources.sliced_table import SlicedTable
 from tallylake.sources.topics import SUBSIDIARY_INVOICES_TOPIC
 from tallylake.streaming.batches import BatchHandler, drain
 from tallylake.streaming.upserts import gathered_upserts
@@ -47,6 +50,7 @@ EXPORT_COLUMNS = (
 )
 NUMERIC_COLUMNS = ("so_tien", "thue_gtgt", "ty_gia")
 DATE_PATTERN = "dd/MM/yyyy"
+MALFORMED = "MALFORMED_CSV"
 
 LINES_TABLE = "invoice_csv_lines"
 LINE = ("file_name", "line_no")
@@ -116,12 +120,13 @@ def invoice_csv_publish(
     parsed = storage.checkpoint(parse_export_lines(delivered))
 
     malformed = parsed.where("NOT well_formed").select(*lines.columns)
-    if count := append_absent(malformed, lake.path("quarantine", LINES_TABLE), LINE):
-        log.warning("%d malformed export lines were set aside", count)
-
+    set_aside = SlicedTable(spark, lake.path("quarantine", LINES_TABLE))
     messages = storage.checkpoint(invoice_messages(parsed))
-    sink = sink or lake.outbox(SUBSIDIARY_INVOICES_TOPIC)
-    publish(messages, F.col("message_key"), F.col("message_value"), SUBSIDIARY_INVOICES_TOPIC, sink)
+    key, value, topic = F.col("message_key"), F.col("message_value"), SUBSIDIARY_INVOICES_TOPIC
+    with sole_writer(lake, set_aside.path):
+        if count := set_aside.append_absent(malformed, LINE):
+            log.warning("%d malformed export lines were set aside", count)
+        publish(messages, key, value, topic, sink or lake.outbox(topic))
     return messages
 
 
@@ -130,7 +135,7 @@ def typed_invoices(parsed: DataFrame) -> DataFrame:
     amount, rate = plain_decimal(F.col("so_tien")), plain_decimal(F.col("ty_gia"))
     posting_date = parse_date(F.col("ngay_hach_toan"), DATE_PATTERN)
     error_type = (
-        F.when(~F.col("well_formed"), "MALFORMED_CSV")
+        F.when(~F.col("well_formed"), MALFORMED)
         .when(F.expr("ma_cty = '' OR so_chung_tu = ''"), "NULL_KEY")
         .when(amount.isNull(), "INVALID_AMOUNT")
         .when(posting_date.isNull(), "INVALID_POSTING_DATE")
@@ -178,15 +183,38 @@ def subsidiary_invoices(lake: Lakehouse) -> DataFrame:
     return rows.drop("line_no", "delivered_at")
 
 
+def by_delivery(column: str) -> str:
+    """SQL that slices a table of lines into spans of thirty days of their delivery."""
+    return f"unix_seconds({column}) div (30 * 24 * 3600)"
+
+
+def rejected_lines(lake: Lakehouse) -> SlicedTable:
+    path = lake.path("quarantine", "subsidiary_invoices")
+    return SlicedTable(lake.spark, path, by_delivery("_quarantined_at"))
+
+
+def line_stream(lake: Lakehouse) -> DataFrame:
+    return lake.for_parsing(lake.input_stream(LINES_TABLE), LINES_TABLE)
+
+
+@contextmanager
+def invoice_loader(lake: Lakehouse) -> Iterator[BatchHandler]:
+    """Holds the invoice table and its quarantine, and gives a handler for batches of lines."""
+    with (
+        gathered_upserts(lake, invoice_table(lake), latest_invoices) as upsert,
+        sole_writer(lake, rejected_lines(lake).path),
+    ):
+        yield partial(_load_lines, lake, upsert)
+
+
 def _load_lines(lake: Lakehouse, upsert: BatchHandler, lines: DataFrame, load: str) -> None:
-    quarantine = lake.path("quarantine", "subsidiary_invoices")
     with storage.cached(typed_invoices(parse_export_lines(lines))) as invoices:
         rejected = invoices.where("_error_type IS NOT NULL").selectExpr(
             *LINE, "line_text", "_error_type", "delivered_at AS _quarantined_at"
         )
         writes = [
             lambda: upsert(_valid(invoices), load),
-            lambda: append_absent(rejected, quarantine, LINE, load, near="_quarantined_at"),
+            lambda: rejected_lines(lake).append_absent(rejected, LINE),
         ]
         side_by_side(lake.spark, lambda write: write(), writes)
 
@@ -196,7 +224,6 @@ def silver_subsidiary_invoices(
 ) -> DataFrame:
     """Bring the subsidiaries' invoice table up to date, with invalid lines in quarantine."""
     lake = Lakehouse(spark, input_dir, settings)
-    lines = lake.for_parsing(lake.input_stream(LINES_TABLE), LINES_TABLE)
-    with gathered_upserts(lake, invoice_table(lake), latest_invoices) as upsert:
-        drain(lake, "silver_subsidiary_invoices", lines, partial(_load_lines, lake, upsert))
+    with invoice_loader(lake) as load_lines:
+        drain(lake, "silver_subsidiary_invoices", line_stream(lake), load_lines)
     return subsidiary_invoices(lake)

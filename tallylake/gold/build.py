@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from tallylake.concurrency import side_by_side
 from tallylake.gold.catalog import Mart
+from tallylake.gold.marts import SOURCE_UPDATED_AT
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.expectations import validate
 from tallylake.operators.frames import measured, union_all
+from tallylake.plans.exclusive import sole_writer
 from tallylake.silver.load import prepare_silver
 from tallylake.silver.read import all_rows, quarantine
 from tallylake.silver.tables import SilverTable
 from tallylake.sources.storage import checkpoint
-from tallylake.sources.tables import overwrite, read_table
+from tallylake.sources.tables import read_rows, swap_in, swap_in_nothing
 
 log = logging.getLogger(__name__)
 
@@ -34,34 +36,33 @@ class BuildResult(NamedTuple):
 
 
 def compute_mart(lake: Lakehouse, mart: Mart) -> DataFrame:
-    """A mart's rows from the present silver layer, without storing them."""
+    """A mart's stamped rows from the present silver layer, without storing them."""
     read = quarantine if mart.from_quarantine else all_rows
-    return mart.compute(*(read(lake, table) for table in mart.sources))
-
-
-def stamped_mart(lake: Lakehouse, mart: Mart) -> DataFrame:
-    """What a mart would hold if it were built now."""
-    return compute_mart(lake, mart).withColumn(COMPUTED_AT, F.lit(lake.now))
+    options = {"rules": lake.settings.rules} if mart.reads_ledger else {}
+    rows = mart.compute(*(read(lake, table) for table in mart.sources), **options)
+    return rows.withColumn(COMPUTED_AT, F.lit(lake.now))
 
 
 def read_mart(lake: Lakehouse, mart: Mart) -> DataFrame:
     """A mart as stored, or its columns without rows if it was never written."""
-    stored = read_table(lake.spark, lake.path("gold", mart.name))
-    return stamped_mart(lake, mart).limit(0) if stored is None else stored
+    stored = read_rows(lake.spark, lake.path("gold", mart.name))
+    return compute_mart(lake, mart).limit(0) if stored is None else stored
 
 
 def build_mart(lake: Lakehouse, mart: Mart) -> tuple[DataFrame, int]:
-    """Replace a stored mart, unless it comes out empty. Returns its rows and their number.
+    """Replace a stored mart once its new version is complete. Returns its rows and their number.
 
-    The rows are computed to the end first, so a failure on the way leaves the old mart intact.
+    A mart that comes out empty keeps none of its old rows, but isn't created for that.
     """
-    rows, row_count = measured(compute_mart(lake, mart), checkpoint)
-    if row_count:
-        stamped = rows.withColumn(COMPUTED_AT, F.lit(lake.now))
-        rows = overwrite(stamped, lake.path("gold", mart.name)).drop(COMPUTED_AT)
-    else:
-        log.warning("%s has no rows and is not written", mart.name)
-    return rows, row_count
+    path = lake.path("gold", mart.name)
+    with sole_writer(lake, path):
+        rows, row_count = measured(compute_mart(lake, mart), checkpoint)
+        if row_count:
+            swap_in(rows, path)
+        else:
+            log.warning("%s has no rows", mart.name)
+            swap_in_nothing(rows, path)
+    return rows.drop(COMPUTED_AT, SOURCE_UPDATED_AT), row_count
 
 
 def build_marts(lake: Lakehouse, marts: Sequence[Mart]) -> list[BuildResult]:
@@ -90,10 +91,8 @@ def raise_failures(results: Sequence[BuildResult]) -> None:
 def prepare_sources(
     lake: Lakehouse, marts: Sequence[Mart], also: Sequence[SilverTable] = ()
 ) -> None:
-    """For a one-off run, store the tables that the marts read, and any further silver tables."""
-    tables = [table for mart in marts if not mart.from_quarantine for table in mart.sources]
-    quarantines = [table for mart in marts if mart.from_quarantine for table in mart.sources]
-    prepare_silver(lake, [*tables, *also], quarantines)
+    """For a one-off run, load the tables that the marts read, and any further silver tables."""
+    prepare_silver(lake, [*(table for mart in marts for table in mart.sources), *also])
 
 
 def prepare_gold(lake: Lakehouse, marts: Sequence[Mart], also: Sequence[SilverTable] = ()) -> None:

@@ -18,7 +18,8 @@ class Mart:
 
     Attributes:
         name: The stored table's name.
-        compute: Takes one DataFrame per source, in their order.
+        compute: Takes one DataFrame per source, in their order, and if it reads the ledger
+            also the ``rules``.
         sources: The silver tables it depends on, cut down to the columns it reads.
         from_quarantine: Whether it reads the sources' quarantine tables rather than their rows.
         required: Columns that are tested to be never null.
@@ -32,6 +33,10 @@ class Mart:
     required: tuple[str, ...] = ()
     accepted: Mapping[str, Iterable[str]] = field(default_factory=dict)
 
+    @property
+    def reads_ledger(self) -> bool:
+        return LEDGER_LINES in self.sources
+
     @property
     def tests(self) -> list[Expectation]:
         accepted = [in_set(*test, name="accepted_values") for test in self.accepted.items()]
@@ -39,10 +44,10 @@ class Mart:
 
 
 DOCUMENTS = tables.TRANSACTIONS.only(
-    "status", "company_code", "fiscal_year", "fiscal_period", "posting_month"
+    "status", "company_code", "fiscal_year", "fiscal_period", "posting_month", "exchange_rate"
 )
 LEDGER_LINES = tables.GENERAL_LEDGER.only(
-    "txn_id", "account_id", "cost_center", "debit_credit", "amount", "amount_vnd"
+    "txn_id", "account_id", "cost_center", "debit_credit", "amount", "amount_vnd", "_updated_at"
 )
 _BUDGET = tables.BUDGET_PLAN.only(
     "fiscal_year", "month", "cost_center", "account_code", "budget_amount"
@@ -56,6 +61,7 @@ _AGING_COLUMNS = (
     "overdue_days",
     "aging_bucket",
     "invoice_month",
+    "updated_at",
 )
 
 REVENUE_BY_PRODUCT = Mart(

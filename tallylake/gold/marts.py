@@ -3,18 +3,20 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions import accounting
 from tallylake.functions.accounting import is_credit, is_debit, is_posted, local_amount, on_accounts
-from tallylake.functions.money import rounded_percent, rounded_ratio, total, whole_units
+from tallylake.functions.money import money, rounded_percent, rounded_ratio, total, whole_units
 from tallylake.functions.times import utc_date, utc_text
 from tallylake.operators.frames import union_all
 from tallylake.operators.joins import lookup
+from tallylake.rule_set import STANDARD_RULES, RuleSet
+
+# When the newest source record that a mart's row covers was last updated.
+SOURCE_UPDATED_AT = "_source_updated_at"
 
-# How the numbers of the accounts for domestic sales begin. Exports are booked under 512.
-REVENUE_ACCOUNTS = ("511",)
 BUDGET_TOLERANCE = Decimal("0.1")
 
 # What the aging marts show of a partner.
@@ -29,28 +31,33 @@ def live(rows: DataFrame) -> DataFrame:
     return rows.where("NOT _is_deleted")
 
 
-def _under_posted(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def _under_posted(lines: DataFrame, headers: DataFrame, rules: RuleSet) -> DataFrame:
     """The live lines of posted documents, with their header's company and period."""
-    posted = headers.where(is_posted()).select("txn_id", *_PERIOD)
-    return lookup(live(lines), posted, "txn_id", "inner")
+    rate = ["exchange_rate"] if rules.convert_missing_amounts else []
+    posted = headers.where(is_posted()).select("txn_id", *_PERIOD, *rate)
+    rows = lookup(live(lines), posted, "txn_id", "inner")
+    if not rules.convert_missing_amounts:
+        return rows
+    converted = money(F.col("amount") * F.coalesce("exchange_rate", F.lit(Decimal(1))))
+    return rows.withColumn("amount_vnd", F.coalesce("amount_vnd", converted))
 
 
 def revenue_lines(
-    lines: DataFrame, headers: DataFrame, accounts: Sequence[str] = REVENUE_ACCOUNTS
+    lines: DataFrame, headers: DataFrame, rules: RuleSet = STANDARD_RULES
 ) -> DataFrame:
     """The posted credits to revenue accounts, with their ``product_line``."""
-    sales = lines.where(on_accounts(*accounts) & is_credit() & (local_amount() > 0))
-    posted = _under_posted(sales, live(headers))
+    sales = lines.where(on_accounts(*rules.revenue_accounts) & is_credit())
+    posted = _under_posted(sales, live(headers), rules).where(local_amount() > 0)
     return posted.withColumn("product_line", accounting.product_line(F.col("account_id")))
 
 
 def revenue_by_product(
-    lines: DataFrame, headers: DataFrame, accounts: Sequence[str] = REVENUE_ACCOUNTS
+    lines: DataFrame, headers: DataFrame, rules: RuleSet = STANDARD_RULES
 ) -> DataFrame:
     """Revenue per product line, company, cost center and period."""
     revenue, line_count = F.sum(local_amount()), F.count("*")
     return (
-        revenue_lines(lines, headers, accounts)
+        revenue_lines(lines, headers, rules)
         .groupBy(
             "product_line",
             accounting.product_name(F.col("product_line")).alias("product_name"),
@@ -65,6 +72,7 @@ def revenue_by_product(
             line_count.alias("num_line_items"),
             F.count_distinct("txn_id").alias("num_transactions"),
             rounded_ratio(revenue, line_count, 0).alias("avg_revenue_per_line"),
+            F.max("_updated_at").alias(SOURCE_UPDATED_AT),
         )
     )
 
@@ -101,6 +109,7 @@ def _aging(invoices: DataFrame, by: Sequence[str]) -> DataFrame:
             mean_overdue.cast("decimal(18,1)").alias("avg_overdue_days"),
             F.max("overdue_days").alias("max_overdue_days"),
             rounded_percent(paid, invoiced).alias("paid_pct"),
+            F.max("updated_at").alias(SOURCE_UPDATED_AT),
         )
     )
 
@@ -119,6 +128,7 @@ def receivables_aging(receivables: DataFrame, customers: DataFrame) -> DataFrame
         *_AGING_MEASURES,
         whole_units(F.col("credit_limit")).alias("credit_limit"),
         F.col("paid_pct").alias("collection_rate_pct"),
+        SOURCE_UPDATED_AT,
     )
 
 
@@ -130,9 +140,7 @@ def payables_aging(payables: DataFrame, vendors: DataFrame) -> DataFrame:
     )
 
 
-def _budget_and_spending(
-    budget: DataFrame, lines: DataFrame, headers: DataFrame, by: Sequence[str], accounts: Column
-) -> DataFrame:
+def _budget_and_spending(budget: DataFrame, posted: DataFrame, by: Sequence[str]) -> DataFrame:
     """``budget`` and ``actual`` per group of either side. One aggregate does the outer join."""
     planned = (
         budget.withColumnsRenamed({"month": "fiscal_period", "account_code": "gl_account"})
@@ -140,7 +148,7 @@ def _budget_and_spending(
         .dropna(subset=list(by))
     )
     spent = (
-        _under_posted(lines.where(is_debit() & accounts), headers)
+        posted.where(is_debit())
         .withColumnRenamed("account_id", "gl_account")
         .select(*by, local_amount().alias("spent_amount"))
     )
@@ -151,14 +159,17 @@ def _budget_and_spending(
     )
 
 
-def budget_vs_actual(budget: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:
+def budget_vs_actual(
+    budget: DataFrame, lines: DataFrame, headers: DataFrame, rules: RuleSet = STANDARD_RULES
+) -> DataFrame:
     """Budget against expenses per cost center and period.
 
     Expenses count for as long as their lines exist, even if their header was deleted.
     """
     by = ["cost_center", "fiscal_year", "fiscal_period"]
     actual, planned = F.col("actual"), F.col("budget")
-    return _budget_and_spending(budget, lines, headers, by, on_accounts("6")).withColumns(
+    posted = _under_posted(lines.where(on_accounts("6")), headers, rules)
+    return _budget_and_spending(budget, posted, by).withColumns(
         {
             "variance_vnd": actual - planned,
             "status_flag": accounting.budget_status(actual, planned),
@@ -168,13 +179,18 @@ def budget_vs_actual(budget: DataFrame, lines: DataFrame, headers: DataFrame) ->
 
 
 def budget_vs_actual_by_account(
-    budget: DataFrame, lines: DataFrame, headers: DataFrame, tolerance: Decimal = BUDGET_TOLERANCE
+    budget: DataFrame,
+    lines: DataFrame,
+    headers: DataFrame,
+    rules: RuleSet = STANDARD_RULES,
+    tolerance: Decimal = BUDGET_TOLERANCE,
 ) -> DataFrame:
     """Budget against debits per cost center, account and period, with a band of tolerance."""
     by = ["cost_center", "gl_account", "fiscal_year", "fiscal_period"]
     actual, planned = whole_units(F.col("actual")), whole_units(F.col("budget"))
+    posted = _under_posted(lines.where(on_accounts("6", "7")), live(headers), rules)
     return (
-        _budget_and_spending(budget, lines, live(headers), by, on_accounts("6", "7"))
+        _budget_and_spending(budget, posted, by)
         .dropna(subset=by)
         .select(
             *by,
@@ -187,11 +203,13 @@ def budget_vs_actual_by_account(
     )
 
 
-def trial_balance(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def trial_balance(
+    lines: DataFrame, headers: DataFrame, rules: RuleSet = STANDARD_RULES
+) -> DataFrame:
     """Debit and credit turnover per account, company and period."""
     debit, credit = total(local_amount(), is_debit()), total(local_amount(), is_credit())
     return (
-        _under_posted(lines, live(headers))
+        _under_posted(lines, live(headers), rules)
         .groupBy("account_id", *_PERIOD)
         .agg(
             whole_units(debit).alias("total_debit_vnd"),

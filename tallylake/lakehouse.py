@@ -1,6 +1,7 @@
 """Where the tables of one lakehouse are, and how its inputs are read."""
 
 import logging
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,12 @@ from pyspark.sql.types import StructType
 
 from tallylake.operators.changes import current_records, decode
 from tallylake.operators.frames import literal_rows
-from tallylake.settings import DEFAULTS, Settings
+from tallylake.settings import DEFAULTS, Settings, in_effect
 from tallylake.sources import storage
 from tallylake.sources.endpoints import Endpoint
 from tallylake.sources.inputs import input_schema
 from tallylake.sources.keyed_table import KeyedTable
+from tallylake.sources.sliced_table import SlicedTable
 from tallylake.sources.spreading import spread
 from tallylake.sources.topics import Topic
 
@@ -32,10 +34,10 @@ class Lakehouse:
         self.input_dir = str(input_dir).rstrip("/")
         if not storage.exists(spark, self.input_dir):
             raise FileNotFoundError(f"There is no input folder {self.input_dir}")
-        self.settings = settings
-        self.now = settings.now
-        self.today = settings.now.date()
-        self.is_one_off = settings.store_dir is None
+        self.settings = in_effect(settings)
+        self.now = self.settings.now
+        self.today = self.now.date()
+        self.is_one_off = self.settings.store_dir is None
         self._run_name = storage.unique_name("store")
 
     @cached_property
@@ -47,10 +49,19 @@ class Lakehouse:
         log.info("No store given; this run keeps its tables in %s", folder)
         return folder
 
+    def as_lasting(self) -> "Lakehouse":
+        """The same lakehouse, in which a table that isn't stored is empty even in a one-off run."""
+        settings = replace(self.settings, store_dir=self.store_dir, clock=self.now)
+        return Lakehouse(self.spark, self.input_dir, settings)
+
     def path(self, layer: str, name: str) -> str:
         """Folder of a stored table."""
         return f"{self.store_dir}/{layer}/{name}"
 
+    def monthly_log(self, layer: str, name: str) -> SlicedTable:
+        """An append-only table with one writer at a time, sliced by the month of its runs."""
+        return SlicedTable(self.spark, self.path(layer, name), f"'{self.today:%Y-%m}'")
+
     def outbox(self, topic: str) -> Endpoint:
         """The table that takes a topic's messages when a job is given no broker."""
         return Endpoint("parquet", {"path": self.path("outbox", topic)})
@@ -82,15 +93,17 @@ class Lakehouse:
         """An input table without rows. Run through a job, it gives just that job's columns."""
         return literal_rows(self.spark, [], input_schema(name))
 
+    def batch_limit(self) -> dict[str, int]:
+        """The options that give the batches of a stream of files the configured size."""
+        if self.settings.max_batch_files:
+            return {"maxFilesPerTrigger": self.settings.max_batch_files}
+        return {"maxBytesPerTrigger": self.settings.max_batch_bytes}
+
     def input_stream(self, name: str) -> DataFrame:
         """An input table as a stream of its files, in batches of the configured size."""
         if source := self.settings.sources.get(name):
             return _in_schema(source.stream(self.spark), name)
-        reader = self.spark.readStream.schema(input_schema(name))
-        if self.settings.max_batch_files:
-            reader = reader.option("maxFilesPerTrigger", self.settings.max_batch_files)
-        else:
-            reader = reader.option("maxBytesPerTrigger", self.settings.max_batch_bytes)
+        reader = self.spark.readStream.schema(input_schema(name)).options(**self.batch_limit())
         path = self.input_path(name)
         if storage.is_file(self.spark, path):
             # The file source takes a folder or a pattern, so a lone file is named by a pattern.

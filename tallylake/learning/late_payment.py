@@ -20,6 +20,7 @@ from tallylake.lakehouse import Lakehouse
 from tallylake.learning.quality import report_quality
 from tallylake.operators.frames import measured
 from tallylake.operators.joins import lookup
+from tallylake.plans.exclusive import sole_writer
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.sources.storage import checkpoint
 from tallylake.sources.tables import replace_table
@@ -128,7 +129,8 @@ def predict_late_payment(
         model = LatePaymentModel.load(spark, model_dir)
     else:
         past = invoices.where((dated < cutoff) & (due < cutoff) & F.isnotnull("was_late"))
-        model = LatePaymentModel.fit(past, lake.path("models", "late_payment"))
+        with sole_writer(lake, folder := lake.path("models", "late_payment")):
+            model = LatePaymentModel.fit(past, folder)
     scored = model.score(invoices.where(dated >= cutoff))
     scored, known = measured(
         scored.select("ar_id", "late_probability", "was_late"), checkpoint, F.count("was_late")

@@ -32,7 +32,9 @@ class Precedents:
 
     def fit(self, examples: DataFrame) -> DataFrame:
         """The model: per ``context`` its commonest label, and the ``confidence`` in it."""
-        counts = examples.select(self._context(), self.label).groupBy("context", self.label).count()
+        contexts = F.array_append(self._contexts(), _any_context())
+        seen = examples.select(F.explode(contexts).alias("context"), self.label)
+        counts = seen.groupBy("context", self.label).count()
         commonest = F.max(F.struct("count", self.label))
         return counts.groupBy("context").agg(
             commonest[self.label].alias("suggestion"),
@@ -41,21 +43,23 @@ class Precedents:
 
     def suggest(self, model: DataFrame, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Per row, identified by ``keep``, the ``suggestion`` of its most confident context."""
-        best = F.max(F.struct("confidence", "suggestion"))
-        return (
-            lookup(rows.select(*keep, self._context()), model, "context")
-            .groupBy(*keep)
-            .agg(
-                best["suggestion"].alias("suggestion"),
-                F.zeroifnull(best["confidence"]).alias("confidence"),
-            )
+        guess = F.max(F.struct("confidence", "suggestion"))
+        fallback = model.where(F.col("context") == _any_context()).agg(guess).scalar()
+        offers = rows.select(*keep, F.explode_outer(self._contexts()).alias("context"))
+        guesses = lookup(offers, model, "context").groupBy(*keep).agg(guess.alias("best"))
+        return guesses.withColumn("best", F.greatest("best", fallback)).select(
+            *keep, "best.suggestion", F.zeroifnull("best.confidence").alias("confidence")
         )
 
-    def _context(self) -> Column:
-        """One row per context. All rows share the context ``any``, so none goes without."""
-        named = {"any": (), **self.contexts}
-        contexts = F.array(*(F.array(F.lit(name), *columns) for name, columns in named.items()))
+    def _contexts(self) -> Column:
+        named = self.contexts.items()
+        contexts = F.array(*(F.array(F.lit(name), *columns) for name, columns in named))
         if self.words:
             by_word = F.transform(self.words, lambda word: F.array(F.lit("word"), word))
             contexts = F.concat(contexts, by_word)
-        return F.explode(contexts).alias("context")
+        return contexts
+
+
+def _any_context() -> Column:
+    """The context that all rows share, so that none goes without a suggestion."""
+    return F.array(F.lit("any"))

@@ -9,9 +9,9 @@ from tallylake.lakehouse import Lakehouse
 from tallylake.learning.precedents import Precedents
 from tallylake.learning.quality import report_quality
 from tallylake.operators.joins import lookup
+from tallylake.plans.exclusive import replace_stored
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.sources.storage import checkpoint
-from tallylake.sources.tables import replace_table
 from tallylake.sources.topics import LINES
 
 DEFAULT_CUTOFF = datetime(2025, 4, 1, tzinfo=UTC)
@@ -71,7 +71,7 @@ def _suggestions(
         model = lake.spark.read.parquet(model_dir)
     else:
         fitted = precedents.fit(lines.where("usage = 'TRAIN'"))
-        model = replace_table(fitted, lake.path("models", name))
+        model = replace_stored(lake, "models", name, fitted)
     others = lines.where("usage <> 'TRAIN'")
     scored = checkpoint(precedents.suggest(model, others, ["gl_id", "usage", precedents.label]))
     hit = F.col("suggestion").eqNullSafe(F.col(precedents.label)).cast("int")

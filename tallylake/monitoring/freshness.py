@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from tallylake.concurrency import side_by_side
 from tallylake.functions.money import rounded_ratio
 from tallylake.functions.times import MICROS_PER_MINUTE
-from tallylake.gold import marts
-from tallylake.gold.build import COMPUTED_AT, read_mart
-from tallylake.gold.catalog import AR_AGING, DOCUMENTS, LEDGER_LINES, REVENUE_BY_PRODUCT, Mart
+from tallylake.gold.build import prepare_gold, read_mart
+from tallylake.gold.catalog import AR_AGING, REVENUE_BY_PRODUCT, Mart
+from tallylake.gold.marts import SOURCE_UPDATED_AT
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.frames import literal_rows
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.silver.read import all_rows
-from tallylake.silver.tables import RECEIVABLES, TRANSACTIONS, SilverTable
+from tallylake.silver.tables import TRANSACTIONS
 from tallylake.sources.topics import HEADERS
 
 log = logging.getLogger(__name__)
@@ -41,30 +41,17 @@ def _accepted_times(lake: Lakehouse) -> DataFrame:
     return all_rows(lake, TRANSACTIONS.only(), "_ingested_at").select("_ingested_at")
 
 
-def _seen_by(lake: Lakehouse, mart: Mart, table: SilverTable) -> DataFrame:
-    """The rows of a silver table that were loaded when a mart was last built."""
-    if lake.is_one_off:
-        return all_rows(lake, table)
-    built_at = read_mart(lake, mart).agg(F.max(COMPUTED_AT)).scalar()
-    return all_rows(lake, table, "_silver_loaded_at").where(F.col("_silver_loaded_at") <= built_at)
+def _covered_times(mart: Mart, lake: Lakehouse) -> DataFrame:
+    """A mart is as fresh as the newest source record that it covered when it was built."""
+    prepare_gold(lake, [mart])
+    return read_mart(lake, mart).select(SOURCE_UPDATED_AT)
 
 
-def _revenue_times(lake: Lakehouse) -> DataFrame:
-    lines = _seen_by(lake, REVENUE_BY_PRODUCT, LEDGER_LINES.also("_updated_at"))
-    return marts.revenue_lines(lines, all_rows(lake, DOCUMENTS)).select("_updated_at")
-
-
-def _aging_times(lake: Lakehouse) -> DataFrame:
-    invoices = _seen_by(lake, AR_AGING, RECEIVABLES.only("status", "updated_at"))
-    return marts.unpaid_invoices(invoices).select("updated_at")
-
-
-# A mart is as fresh as the newest source record that it covers.
 SERVICE_LEVELS = (
     ServiceLevel("transactions_bronze", 5, _landing_times),
     ServiceLevel("silver_transactions", 20, _accepted_times),
-    ServiceLevel("gold_revenue_by_product", 35, _revenue_times),
-    ServiceLevel("gold_ar_aging", 35, _aging_times),
+    ServiceLevel("gold_revenue_by_product", 35, partial(_covered_times, REVENUE_BY_PRODUCT)),
+    ServiceLevel("gold_ar_aging", 35, partial(_covered_times, AR_AGING)),
 )
 
 

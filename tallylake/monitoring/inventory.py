@@ -38,7 +38,7 @@ def _row_counts(spark: SparkSession, tables: Mapping[TableEntry, DataFrame]) ->
 def layer_kpis(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The dashboard's figures: rows in each layer, and the share that passed into silver."""
     lake = Lakehouse(spark, input_dir, settings)
-    prepare_gold(lake, SCHEDULED_MARTS, also=[table.only() for table in ALL_TABLES])
+    prepare_gold(lake, SCHEDULED_MARTS, also=ALL_TABLES)
     entries = [entry for entry in input_tables(lake) if entry.layer == "bronze"]
     entries += [entry for entry in stored_tables(lake) if entry.name in _DASHBOARD_TABLES]
 

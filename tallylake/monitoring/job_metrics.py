@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.concurrency import side_by_side
 from tallylake.lakehouse import Lakehouse
 from tallylake.monitoring.journal import Journal
+from tallylake.operators.frames import measured
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.silver.jobs import loaded
 from tallylake.silver.tables import BUDGET_PLAN, GENERAL_LEDGER, TRANSACTIONS, SilverTable
@@ -22,16 +23,29 @@ JOB_METRICS = Journal(
 )
 
 
-def track(lake: Lakehouse, job_name: str, job: Callable[[], DataFrame | None]) -> DataFrame | None:
+def _compute_only(rows: DataFrame) -> DataFrame:
+    rows.write.format("noop").mode("append").save()
+    return rows
+
+
+def track(
+    lake: Lakehouse,
+    job_name: str,
+    job: Callable[[], DataFrame | None],
+    deliver: Callable[[DataFrame], DataFrame] = _compute_only,
+) -> DataFrame | None:
     """Run any job, record the run as SUCCESS or FAILED, and pass on its result or its error.
 
-    The time includes counting the result, which is when a job that only plans does its work.
+    Args:
+        deliver: Writes the job's rows and returns them as written. That is when a job that only
+            plans does its work, so it is timed too, and the rows are counted on their way.
     """
     started = time.perf_counter()
     status, row_count = "FAILED", None
     try:
         result = job()
-        row_count = result.count() if isinstance(result, DataFrame) else None
+        if isinstance(result, DataFrame):
+            result, row_count = measured(result, deliver)
         status = "SUCCESS"
         return result
     finally:
@@ -50,5 +64,6 @@ def job_run_metrics(
     def run(table: SilverTable) -> None:
         track(lake, table.name, lambda: loaded(lake, table))
 
-    side_by_side(spark, run, (TRANSACTIONS, GENERAL_LEDGER, BUDGET_PLAN), settings.parallel_tables)
+    tables = (TRANSACTIONS, GENERAL_LEDGER, BUDGET_PLAN)
+    side_by_side(spark, run, tables, lake.settings.parallel_tables)
     return JOB_METRICS.read(lake)

@@ -55,7 +55,10 @@ def lineage_upstream(
     """
     lake = Lakehouse(spark, input_dir, settings)
     manifest = lake.input(MANIFEST) if lake.has_input(MANIFEST) else own_manifest(lake)
-    edges = dependencies(manifest)
+    # A test is traced only if something depends on it.
+    depended_on = dependencies(manifest).selectExpr("target AS node_id", "true AS is_needed")
+    nodes = lookup(manifest, depended_on.distinct(), "node_id")
+    edges = dependencies(nodes.where("resource_type = 'model' OR is_needed"))
     reached = shortest_distances(edges) if model_id is None else distances_from(edges, model_id)
     models = manifest.where("resource_type = 'model'").selectExpr("node_id AS source")
     kinds = manifest.selectExpr("node_id AS target", "resource_type")

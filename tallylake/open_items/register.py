@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.times import within_utc_days
 from tallylake.lakehouse import Lakehouse
+from tallylake.operators.changes import decode
+from tallylake.operators.frames import without_rows
 from tallylake.operators.offsets import message_count, offset_words
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.sources.inputs import POSITION
-from tallylake.sources.storage import cached
-from tallylake.sources.tables import append_absent, read_appended
+from tallylake.sources.sliced_table import SlicedTable
+from tallylake.sources.storage import cached, unique_name
 from tallylake.sources.topics import RECEIVABLES
+from tallylake.streaming.batches import drain
+from tallylake.streaming.upserts import gathered
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +33,8 @@ REGISTERED_FIELDS = (
     "status",
 )
 
+_ARRIVAL = ("kafka_timestamp", "kafka_offset", "kafka_partition")
+
 # What a message competes for: its invoice number, or without one a place of its own.
 _SLOT = "coalesce('number ' || invoice_no, 'message ' || kafka_partition || ' ' || kafka_offset)"
 
@@ -40,17 +46,20 @@ class RegisterCounts(NamedTuple):
     skipped: int
 
 
-def register_invoices(changes: DataFrame, path: str) -> RegisterCounts:
-    """Add the inserts and snapshot rows among decoded changes whose number is still free."""
-    arrival = ("kafka_timestamp", "kafka_offset", "kafka_partition")
-    inserts = changes.where("NOT _is_deleted AND _cdc_op IN ('c', 'r')").select(
-        F.expr(_SLOT).alias("_slot"), *arrival, *REGISTERED_FIELDS
-    )
-    first = F.min_by(F.struct(*POSITION, *REGISTERED_FIELDS), F.struct(*arrival))
-    with cached(inserts) as candidates:
-        (offered,) = offset_words(candidates, []).agg(message_count()).first()
-        winners = candidates.groupBy("_slot").agg(first.alias("first")).select("first.*", "_slot")
-        inserted = append_absent(winners, path, ["_slot"])
+def candidates_among(changes: DataFrame) -> DataFrame:
+    """The inserts and snapshot rows among decoded changes."""
+    inserts = changes.where("NOT _is_deleted AND _cdc_op IN ('c', 'r')")
+    return inserts.select(F.expr(_SLOT).alias("_slot"), *_ARRIVAL, *REGISTERED_FIELDS)
+
+
+def register_invoices(candidates: DataFrame, register: SlicedTable) -> RegisterCounts:
+    """Add the first candidate for each number that is still free."""
+    first = F.min_by(F.struct(*POSITION, *REGISTERED_FIELDS), F.struct(*_ARRIVAL))
+    with cached(candidates) as offers:
+        (offered,) = offset_words(offers, []).agg(message_count()).first()
+        winners = offers.groupBy("_slot").agg(first.alias("first")).select("first.*", "_slot")
+        inserted = register.append_absent(winners, ["_slot"])
+    log.info("Invoice register: %d inserted, %d skipped", inserted, offered - inserted)
     return RegisterCounts(inserted, offered - inserted)
 
 
@@ -64,16 +73,26 @@ def receivables_insert_if_absent(
 ) -> DataFrame:
     """Load new customer invoices into the register, skipping numbers that it already holds.
 
+    A run reads the messages that are new since the last, unless it is given days.
+
     Args:
-        from_day: First UTC day of arrival at the broker to load, so that a daily run need not
-            parse all of bronze. The days of consecutive runs may overlap.
+        from_day: First UTC day of arrival at the broker to load. The days of runs may overlap.
         to_day: Last such day.
     """
     lake = Lakehouse(spark, input_dir, settings)
-    in_slice = within_utc_days("kafka_timestamp", from_day, to_day)
-    changes = lake.changes(RECEIVABLES, *REGISTERED_FIELDS).where(in_slice)
-    path = lake.path("derived", "receivables_register")
-    log.info("Invoice register: %d inserted, %d skipped", *register_invoices(changes, path))
-    register = read_appended(spark, path)
-    rows = changes.limit(0) if register is None else register
-    return rows.select(*POSITION, *REGISTERED_FIELDS)
+    register = SlicedTable(spark, lake.path("derived", "receivables_register"))
+
+    def take_in(candidates: DataFrame, load: str) -> None:
+        register_invoices(candidates, register)
+
+    # The first to arrive may be in any batch, so all of them wait.
+    with gathered(lake, register.path, take_in, first_at_once=False) as offer:
+        if from_day or to_day or not lake.has_topic(RECEIVABLES):
+            in_slice = within_utc_days("kafka_timestamp", from_day, to_day)
+            changes = lake.changes(RECEIVABLES, *REGISTERED_FIELDS).where(in_slice)
+            offer(candidates_among(changes), unique_name("days"))
+        else:
+            changes = decode(lake.message_stream(RECEIVABLES), RECEIVABLES, REGISTERED_FIELDS)
+            drain(lake, "receivables_register", candidates_among(changes), offer)
+    rows = register.read()
+    return (without_rows(changes) if rows is None else rows).select(*POSITION, *REGISTERED_FIELDS)

@@ -8,9 +8,9 @@ from tallylake.lakehouse import Lakehouse
 from tallylake.ledgers import AR, by_control_account, current_items, posted_lines
 from tallylake.operators.graphs import connected_groups
 from tallylake.operators.joins import lookup
+from tallylake.plans.exclusive import replace_stored
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.sources.storage import checkpoint
-from tallylake.sources.tables import replace_table
 
 # How a payment names the invoice it is for.
 CLAIM = ["ledger", "partner_id", "invoice_no"]
@@ -73,7 +73,7 @@ def settle_open_items(
     """
     lake = Lakehouse(spark, input_dir, settings)
     items = checkpoint(current_items(lake, "invoice_no", "amount"))
-    return replace_table(settle(items, payment_lines(lake)), lake.path("derived", "settled_items"))
+    return replace_stored(lake, "derived", "settled_items", settle(items, payment_lines(lake)))
 
 
 def group_receipts(payments: DataFrame) -> DataFrame:

@@ -1,19 +1,33 @@
 """Keep two runs, even from different applications, off the same tables."""
 
+import logging
 import threading
+import time
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.lakehouse import Lakehouse
 from tallylake.sources import storage
+from tallylake.sources.tables import replace_table
+
+log = logging.getLogger(__name__)
 
 DEFAULT_LEASE_SECONDS = 120
 
+_CANCEL_EVERY_SECONDS = 0.05
+
 
 class AlreadyRunningError(RuntimeError):
     """Another run holds the tables."""
 
 
+class ClaimLostError(RuntimeError):
+    """A run could not renew its claim, and was stopped before another could take over."""
+
+
 @contextmanager
 def exclusive_use(
     lake: Lakehouse, subject: str = "store", lease_seconds: float = DEFAULT_LEASE_SECONDS
@@ -22,23 +36,22 @@ def exclusive_use(
 
     A run files its claim first and looks for others second, so of two that start together at
     least one sees the other. Claims are renewed while their run lives. That of a killed run
-    lapses after the lease and is ignored from then on.
+    lapses after the lease and is ignored from then on. A one-off store is known to no other run.
+
+    Raises:
+        AlreadyRunningError: If another run has a claim.
+        ClaimLostError: If renewals failed for most of the lease. The block's Spark jobs are
+            cancelled from then on.
     """
     if lake.is_one_off:
         yield
         return
 
     spark, folder, name = lake.spark, lake.path("locks", subject), storage.unique_name("claim")
-    claim = f"{folder}/{name}"
-    finished = threading.Event()
-
-    def renew() -> None:
-        while not finished.wait(lease_seconds / 4):
-            storage.touch(spark, claim)
-
-    renewal = threading.Thread(target=renew, daemon=True)
-    storage.touch(spark, claim)
-    renewal.start()
+    keeper = _ClaimKeeper(spark, folder, name, lease_seconds)
+    storage.touch(spark, keeper.claim)
+    keeper.start()
+    spark.sparkContext.addJobTag(name)
     try:
         claims = storage.entries(spark, folder)
         lapsed_before = claims.pop(name) - lease_seconds * 1000
@@ -46,7 +59,49 @@ def exclusive_use(
             raise AlreadyRunningError(f"Another run holds {folder}/{rivals[0]}")
         yield
     finally:
-        finished.set()
-        renewal.join()
-        files, own_claim = storage.locate(spark, claim)
+        keeper.finished.set()
+        keeper.join()
+        spark.sparkContext.removeJobTag(name)
+        if keeper.has_lost:
+            raise ClaimLostError(f"{keeper.claim} could not be renewed")
+        files, own_claim = storage.locate(spark, keeper.claim)
         files.delete(own_claim, False)
+
+
+def sole_writer(lake: Lakehouse, path: str) -> AbstractContextManager[None]:
+    """Hold a claim on one stored table."""
+    return exclusive_use(lake, "-".join(path.split("/")[-2:]))
+
+
+def replace_stored(lake: Lakehouse, layer: str, name: str, rows: DataFrame) -> DataFrame:
+    """Put rows in the place of a stored table as its sole writer, and return them as stored."""
+    with sole_writer(lake, lake.path(layer, name)):
+        return replace_table(rows, lake.path(layer, name))
+
+
+class _ClaimKeeper(threading.Thread):
+    """Renews a claim, and cancels the jobs tagged with its name once it may have lapsed."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, lease_seconds: float):
+        super().__init__(name=name, daemon=True)
+        self.claim = f"{folder}/{name}"
+        self.finished = threading.Event()
+        self.has_lost = False
+        self._spark, self._lease_seconds = spark, lease_seconds
+
+    def run(self) -> None:
+        renewed_at = time.time()
+        while not self.has_lost and not self.finished.wait(self._lease_seconds / 8):
+            tried_at, succeeded = time.time(), self._renew()
+            self.has_lost = time.time() - renewed_at > 0.75 * self._lease_seconds
+            renewed_at = tried_at if succeeded else renewed_at
+        while not self.finished.wait(_CANCEL_EVERY_SECONDS):
+            self._spark.sparkContext.cancelJobsWithTag(self.name)
+
+    def _renew(self) -> bool:
+        try:
+            storage.touch(self._spark, self.claim)
+        except Py4JError:
+            log.exception("%s could not be renewed", self.claim)
+            return False
+        return True

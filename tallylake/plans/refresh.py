@@ -70,20 +70,21 @@ def lakehouse_refresh(
     input_dir: str,
     settings: Settings = DEFAULTS,
     *,
-    max_error_pct: float = 100.0,
+    max_error_pct: float | None = None,
     retry_wait_seconds: float = 5.0,
 ) -> DataFrame:
     """Load silver, check it, rebuild gold and test it, stopping at the first stage that fails.
 
     Args:
-        max_error_pct: The health gate's threshold. By default it only reports, because the
-            ledger's cost center rule also rejects the many lines that rightly have none.
+        max_error_pct: The health gate's threshold. By default that of the settings, 5 percent.
         retry_wait_seconds: The pause before a crashed stage is tried again.
 
     Raises:
         AlreadyRunningError: If another refresh is at work on the same store.
     """
     lake = Lakehouse(spark, input_dir, settings)
+    if max_error_pct is None:
+        max_error_pct = lake.settings.refresh_max_error_pct
     stages = {
         "silver": lambda: _silver(lake),
         "health_gate": lambda: _health_gate(lake, max_error_pct),

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.privacy import decrypt, encrypt
 from tallylake.lakehouse import Lakehouse
+from tallylake.plans.exclusive import replace_stored
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.silver.read import live_rows
 from tallylake.silver.tables import VENDORS
-from tallylake.sources.tables import replace_table
 
 
 def encrypt_column(rows: DataFrame, column: str, key: bytes) -> DataFrame:
@@ -36,5 +36,5 @@ def encrypt_bank_accounts(
     lake = Lakehouse(spark, input_dir, settings)
     accounts = live_rows(lake, VENDORS, "vendor_id", "bank_account")
     sealed = encrypt_column(accounts, "bank_account", key).toDF("vendor_id", "cipher_text")
-    stored = replace_table(sealed, lake.path("derived", "vendor_bank_accounts"))
+    stored = replace_stored(lake, "derived", "vendor_bank_accounts", sealed)
     return stored.withColumn("is_encrypted", F.isnotnull("cipher_text"))

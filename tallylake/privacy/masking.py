@@ -14,9 +14,6 @@ from tallylake.silver.tables import CUSTOMERS
 # Spark hides the values of options with "secret" in their name from its logs.
 SALT_OPTION = "spark.tallylake.masking.secretSalt"
 
-# Fit only for invented data: whoever knows the salt can test guesses at an id.
-DEMO_SALT = "demo_salt"
-
 
 def mask_personal_data(rows: DataFrame, environment: str, salt: str) -> DataFrame:
     """Mask whichever of the four personal columns a table has, except in production."""
@@ -41,11 +38,10 @@ def mask_customer_pii(
 ) -> DataFrame:
     """Copy the customer master with personal data masked and ids still linkable.
 
-    The salt is the session option ``spark.tallylake.masking.secretSalt``. Only a one-off run
-    may leave it unset, and then uses a salt that is no secret.
+    The salt is that of the settings, or else the option ``spark.tallylake.masking.secretSalt``.
     """
     lake = Lakehouse(spark, input_dir, settings)
-    salt = spark.conf.get(SALT_OPTION, DEMO_SALT if lake.is_one_off else None)
+    salt = lake.settings.masking_salt or spark.conf.get(SALT_OPTION, None)
     if not salt and environment != "production":
         raise ValueError(f"Set {SALT_OPTION}: without a secret salt, hashed ids can be guessed")
     shown = ("customer_id", "customer_name", "customer_type", "province")

@@ -4,30 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.lakehouse import Lakehouse
-from tallylake.operators.changes import VERSION
-from tallylake.quality.summaries import message_verdicts
+from tallylake.operators.changes import VERSION, newest_per_key
+from tallylake.operators.frames import labelled_union
+from tallylake.quality.summaries import rejected_changes
 from tallylake.settings import DEFAULTS, Settings
+from tallylake.silver.load import prepare_silver
+from tallylake.silver.read import all_rows
+from tallylake.silver.tables import CHECKED_TABLES, SilverTable
+
+_STATE = "CASE _is_deleted WHEN false THEN 'STALE' WHEN true THEN 'DELETED' ELSE 'MISSING' END"
 
 
 def silver_drift(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the records whose newest change breaks a rule, and what silver shows in its place.
+    """List the records whose newest change is held in quarantine, and what silver shows instead.
 
     ``silver_state`` is STALE when silver keeps older values, which the marts then go on
     reporting, DELETED when it keeps an older delete, and MISSING when it has no row at all.
     """
-    verdicts = message_verdicts(Lakehouse(spark, input_dir, settings))
-    last_accepted = F.max_by("outcome", F.when(F.isnull("error_type"), F.col(VERSION)))
-    silver_state = (
-        F.when(last_accepted == "clean", "STALE")
-        .when(last_accepted == "deletes", "DELETED")
-        .otherwise("MISSING")
-    )
-    return (
-        verdicts.where("record_key IS NOT NULL")
-        .groupBy("source_table", "record_key")
-        .agg(
-            F.max_by("error_type", VERSION).alias("error_type"),
-            silver_state.alias("silver_state"),
+    lake = Lakehouse(spark, input_dir, settings)
+    prepare_silver(lake, CHECKED_TABLES)
+
+    def drifted(table: SilverTable) -> DataFrame:
+        held = rejected_changes(lake, table)
+        rejected = newest_per_key(held, [table.key], ["error_type", VERSION])
+        stored = all_rows(lake, table.only(), VERSION).withColumnRenamed(VERSION, "accepted")
+        return (
+            rejected.join(stored, table.key, "left")
+            .where(f"accepted IS NULL OR accepted < {VERSION}")
+            .where(F.isnotnull(table.key))
+            .selectExpr(
+                f"CAST({table.key} AS STRING) AS record_key",
+                "error_type",
+                f"{_STATE} AS silver_state",
+            )
         )
-        .where("error_type IS NOT NULL")
-    )
+
+    return labelled_union("source_table", {each.source: drifted(each) for each in CHECKED_TABLES})

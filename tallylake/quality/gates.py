@@ -1,6 +1,7 @@
 """The two checks between silver and gold: the error rate, and expectations on the headers."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,27 +9,26 @@ from pyspark.sql import functions as F
 from tallylake.concurrency import side_by_side
 from tallylake.functions.money import percent
 from tallylake.lakehouse import Lakehouse
-from tallylake.operators.expectations import at_least_zero, in_set, not_null, validate
+from tallylake.operators.expectations import Expectation, at_least_zero, in_set, not_null, validate
 from tallylake.operators.frames import labelled_union, union_all
-from tallylake.settings import DEFAULTS, Settings
+from tallylake.plans.exclusive import sole_writer
+from tallylake.settings import DEFAULT_MAX_ERROR_PCT, DEFAULTS, Settings
 from tallylake.silver.load import prepare_silver, silver_table
 from tallylake.silver.read import all_rows, live_rows, quarantine
-from tallylake.silver.tables import CHECKED_KEYS, DOCUMENT_STATUSES, TRANSACTIONS, SilverTable
+from tallylake.silver.tables import CHECKED_KEYS, TRANSACTIONS, SilverTable
 from tallylake.sources.storage import checkpoint
-from tallylake.sources.tables import append
 
 log = logging.getLogger(__name__)
 
-DEFAULT_MAX_ERROR_PCT = 5.0
 
-HEADER_SUITE = (
-    not_null("txn_id"),
-    not_null("company_code"),
-    in_set("status", DOCUMENT_STATUSES),
-    at_least_zero("total_debit"),
-    at_least_zero("total_credit"),
-)
-_TESTED_HEADERS = TRANSACTIONS.only(*(expectation.column for expectation in HEADER_SUITE))
+def header_suite(statuses: Sequence[str]) -> list[Expectation]:
+    return [
+        not_null("txn_id"),
+        not_null("company_code"),
+        in_set("status", statuses),
+        at_least_zero("total_debit"),
+        at_least_zero("total_credit"),
+    ]
 
 
 def error_rates(lake: Lakehouse, max_error_pct: float) -> DataFrame:
@@ -68,7 +68,7 @@ def dq_health_gate(
 ) -> DataFrame:
     """Measure the share of quarantined records, and fail the gate when it is too high."""
     lake = Lakehouse(spark, input_dir, settings)
-    prepare_silver(lake, CHECKED_KEYS, quarantines=CHECKED_KEYS)
+    prepare_silver(lake, CHECKED_KEYS)
     return error_rates(lake, max_error_pct)
 
 
@@ -78,18 +78,22 @@ def validate_headers(lake: Lakehouse, with_source: bool = False) -> DataFrame:
     Args:
         with_source: Also run it on the source's unchecked headers, for comparison.
     """
-    datasets = {"silver": live_rows(lake, _TESTED_HEADERS)}
+    suite = header_suite(lake.settings.rules.document_statuses)
+    tested = TRANSACTIONS.only(*(expectation.column for expectation in suite))
+    datasets = {"silver": live_rows(lake, tested)}
     if with_source:
-        datasets["source"] = lake.current(TRANSACTIONS.topic, *_TESTED_HEADERS.values)
+        datasets["source"] = lake.current(TRANSACTIONS.topic, *tested.values)
     results = labelled_union(
-        "dataset", {name: validate(rows, HEADER_SUITE) for name, rows in datasets.items()}
+        "dataset", {name: validate(rows, suite) for name, rows in datasets.items()}
     ).withColumn("suite_success", F.bool_and("success").over(Window.partitionBy("dataset")))
     if not silver_table(lake, TRANSACTIONS).exists():
         log.warning("%s was never loaded and is not validated", TRANSACTIONS.name)
         results = results.where("dataset <> 'silver'")
 
     results = checkpoint(results)
-    append(results.withColumn("validated_at", F.lit(lake.now)), lake.path("logs", "validations"))
+    history = lake.monthly_log("logs", "validations")
+    with sole_writer(lake, history.path):
+        history.append(results.withColumn("validated_at", F.lit(lake.now)))
     return results
 
 
@@ -98,5 +102,5 @@ def transactions_expectation_suite(
 ) -> DataFrame:
     """Validate document headers against five expectations, before and after cleansing."""
     lake = Lakehouse(spark, input_dir, settings)
-    prepare_silver(lake, [_TESTED_HEADERS])
+    prepare_silver(lake, [TRANSACTIONS])
     return validate_headers(lake, with_source=True)

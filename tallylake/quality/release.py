@@ -8,35 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.concurrency import side_by_side
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.frames import measured, union_all
-from tallylake.operators.joins import lookup
 from tallylake.plans.exclusive import exclusive_use
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.silver.load import load_or_raise, update_silver
 from tallylake.silver.read import quarantine
 from tallylake.silver.tables import CHECKED_TABLES, COST_CENTER_REQUIRED, SilverTable
-from tallylake.silver.transform import screen
+from tallylake.silver.transform import chart, screen
 from tallylake.sources.inputs import MESSAGE_KEY, POSITION
 from tallylake.sources.storage import checkpoint, unique_name
-from tallylake.sources.tables import append, read_appended
 
 
 def now_acceptable(lake: Lakehouse, table: SilverTable, held: DataFrame) -> DataFrame:
     """Those rows of a quarantine table that pass today, screened anew from their raw text."""
     columns = [*POSITION, "raw_payload", "_quarantined_at AS ingested_at", "_error_type"]
+    accounts = None
     if COST_CENTER_REQUIRED in table.rules:
-        chart = lake.input("chart_of_accounts").select("account_id", "allows_cost_center")
-        held = lookup(held, chart, "account_id")
-        columns.append("allows_cost_center")
         eased = COST_CENTER_REQUIRED.only_where("allows_cost_center IS NOT FALSE")
         rules = [eased if rule == COST_CENTER_REQUIRED else rule for rule in table.rules]
-        table = replace(table, rules=tuple(rules))
-    return screen(held.selectExpr(*columns), table, lake.today).where("dq_is_clean")
+        table, accounts = replace(table, rules=tuple(rules)), chart(lake)
+    screened = screen(held.selectExpr(*columns), table, lake.today, lake.settings.rules, accounts)
+    return screened.where("dq_is_clean")
 
 
 def _release(lake: Lakehouse, table: SilverTable) -> DataFrame:
     """Silver is updated before the release is logged, since repeating that changes nothing."""
-    held, log_path = quarantine(lake, table), lake.path("logs", f"released_{table.source}")
-    if (earlier := read_appended(lake.spark, log_path)) is not None:
+    held, log = quarantine(lake, table), lake.monthly_log("logs", f"released_{table.source}")
+    if (earlier := log.read()) is not None:
         held = held.join(earlier, list(MESSAGE_KEY), "left_anti")
     accepted, count = measured(now_acceptable(lake, table, held).drop("raw_payload"), checkpoint)
     released = accepted.selectExpr(
@@ -47,7 +44,7 @@ def _release(lake: Lakehouse, table: SilverTable) -> DataFrame:
     )
     if count:
         update_silver(lake, table, accepted, unique_name("release"))
-        append(released, log_path)
+        log.append(released)
     return released
 
 
@@ -65,5 +62,5 @@ def quarantine_release(
     lake = Lakehouse(spark, input_dir, settings)
     with exclusive_use(lake):
         load_or_raise(lake, CHECKED_TABLES)
-        release = partial(_release, lake)
-        return union_all(side_by_side(spark, release, CHECKED_TABLES, settings.parallel_tables))
+        release, at_once = partial(_release, lake), lake.settings.parallel_tables
+        return union_all(side_by_side(spark, release, CHECKED_TABLES, at_once))

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from tallylake.functions.money import percent
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.changes import VERSION
-from tallylake.operators.frames import labelled_union
+from tallylake.operators.frames import labelled_union, union_all
+from tallylake.operators.joins import lookup
+from tallylake.operators.offsets import WORD, offset_bits
 from tallylake.operators.ordered import Following, over_ordered_groups
 from tallylake.settings import DEFAULTS, Settings
-from tallylake.silver.read import quarantine
-from tallylake.silver.tables import CHECKED_KEYS, SilverTable
-from tallylake.silver.transform import screen, with_errors
+from tallylake.silver.load import prepare_silver
+from tallylake.silver.read import quarantine, receipts
+from tallylake.silver.tables import CHECKED_KEYS, CHECKED_TABLES, SilverTable
+from tallylake.sources.inputs import POSITION
 
 MILLIS_PER_HOUR = 3_600_000
 
@@ -65,15 +68,28 @@ def dq_rule_summary(
     )
 
 
-def message_verdicts(lake: Lakehouse) -> DataFrame:
-    """Every bronze row of the checked tables with its key, first error, outcome and version."""
+def rejected_changes(lake: Lakehouse, table: SilverTable) -> DataFrame:
+    """The key, first error and version of each message in a quarantine table."""
+    return quarantine(lake, table).selectExpr(
+        table.key,
+        "_error_type AS error_type",
+        f"struct(_cdc_ts_ms AS time, kafka_offset, kafka_partition) AS {VERSION}",
+    )
 
-    def verdicts(table: SilverTable) -> DataFrame:
-        messages = with_errors(screen(lake.messages(table.topic), table, lake.today), table)
-        key = F.col(table.key).cast("string").alias("record_key")
-        return messages.select(key, F.col("_error_type").alias("error_type"), "outcome", VERSION)
 
-    return labelled_union("source_table", {table.source: verdicts(table) for table in CHECKED_KEYS})
+def _history_of_rejected_keys(lake: Lakehouse, table: SilverTable) -> DataFrame:
+    """The quarantined messages, and the messages with their keys that the loads accepted."""
+    rejected = rejected_changes(lake, table)
+    changes = lake.changes(table.topic, table.key).select(table.key, VERSION, *POSITION)
+    related = lookup(changes, rejected.select(table.key).distinct(), table.key, "left_semi")
+    outcomes = receipts(lake, table).groupBy(*WORD).pivot("outcome", ["clean", "deletes"])
+    accepted = lookup(offset_bits(related.distinct()), outcomes.max("offset_bits"), WORD, "inner")
+    outcome = """
+        CASE WHEN clean & offset_bits <> 0 THEN 'clean'
+             WHEN deletes & offset_bits <> 0 THEN 'deletes' END AS outcome
+    """
+    history = union_all([rejected, accepted.selectExpr(table.key, VERSION, outcome)])
+    return history.withColumn("record_key", F.col(table.key).cast("string")).drop(table.key)
 
 
 def quarantine_resolution(
@@ -82,12 +98,16 @@ def quarantine_resolution(
     """How many rejected messages the source later corrected or deleted, and how soon.
 
     A message is corrected by the first newer clean change of its key. Failing that, it counts
-    as deleted if its key has a newer delete.
+    as deleted if its key has a newer delete. Every message counts as the load that read it
+    judged it, and one that no load has read yet doesn't count.
     """
+    lake = Lakehouse(spark, input_dir, settings)
+    prepare_silver(lake, CHECKED_TABLES)
+    histories = {table.source: _history_of_rejected_keys(lake, table) for table in CHECKED_TABLES}
     sent_at = F.col(VERSION)["time"]
     # Messages without a key are never clean, so the group they form resolves none of them.
     followed = over_ordered_groups(
-        message_verdicts(Lakehouse(spark, input_dir, settings)).distinct(),
+        labelled_union("source_table", histories),
         by=["record_key", "source_table"],
         order=[VERSION],
         correction=Following(F.when(F.col("outcome") == "clean", F.struct(sent_at.alias("time")))),

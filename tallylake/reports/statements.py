@@ -88,7 +88,7 @@ def approx_revenue_reach(
     """
     lake = Lakehouse(spark, input_dir, settings)
     lines = all_rows(lake, LEDGER_LINES.also("customer_id"))
-    sales = revenue_lines(lines, all_rows(lake, DOCUMENTS))
+    sales = revenue_lines(lines, all_rows(lake, DOCUMENTS), lake.settings.rules)
 
     def sketch(column: str) -> Column:
         # The sketch would skip empty text, but not its hash.

@@ -4,8 +4,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
+from tallylake.rule_set import STANDARD_RULES, RuleSet
 from tallylake.sources.endpoints import Endpoint
 
+DEFAULT_MAX_ERROR_PCT = 5.0
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -15,9 +18,12 @@ class Settings:
         store_dir: Folder of the silver, quarantine and gold tables. Loads add to it and all
             other jobs read what it holds. Without one, a job is a one-off run: it builds what
             it needs from the input, in a new folder under ``spark.checkpoint.dir``.
-        clock: The instant that counts as now, by default when the settings were made. Giving it
+        clock: The instant that counts as now, by default when the job starts. Giving it
             makes a run repeatable. A time without a zone is taken as UTC.
         first_day: Start of the span that histories and period reports cover.
+        rules: What the loads accept and how the marts count.
+        refresh_max_error_pct: The share of quarantined records at which a refresh stops.
+        masking_salt: The secret with which ids are hashed in masked copies.
         sources: Input tables, by name, that come from elsewhere than the input folder.
         from_mirror: Whether the source's current records are read from the store's mirror, as
             its last load left it, instead of being derived from all of bronze.
@@ -27,8 +33,11 @@ class Settings:
     """
 
     store_dir: str | None = None
-    clock: datetime = field(default_factory=lambda: datetime.now(UTC))
+    clock: datetime | None = None
     first_day: date = date(2024, 1, 1)
+    rules: RuleSet = STANDARD_RULES
+    refresh_max_error_pct: float = DEFAULT_MAX_ERROR_PCT
+    masking_salt: str | None = field(default=None, repr=False)
     sources: Mapping[str, Endpoint] = field(default_factory=dict)
     from_mirror: bool = False
     max_batch_bytes: int = 500 * 1024 * 1024
@@ -38,8 +47,23 @@ class Settings:
     @property
     def now(self) -> datetime:
         """The clock in UTC."""
-        return self.clock.astimezone(UTC) if self.clock.tzinfo else self.clock.replace(tzinfo=UTC)
+        clock = self.clock or datetime.now(UTC)
+        return clock.astimezone(UTC) if clock.tzinfo else clock.replace(tzinfo=UTC)
+
+
+# Stands for the default settings of this process: a one-off run as of now, unless changed.
+DEFAULTS = Settings()
+
+_chosen_defaults = DEFAULTS
+
+
+def set_default_settings(settings: Settings) -> Settings:
+    """Choose the settings of jobs that are called without any, and return the former ones."""
+    global _chosen_defaults
+    former, _chosen_defaults = _chosen_defaults, settings
+    return former
 
 
-# A job that is given no settings is a one-off run as of the close of the first half of 2025.
-DEFAULTS = Settings(clock=datetime(2025, 6, 30, 12, tzinfo=UTC))
+def in_effect(settings: Settings) -> Settings:
+    """The settings that a job runs under when it is given these."""
+    return _chosen_defaults if settings is DEFAULTS else settings

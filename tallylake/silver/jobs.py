@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 from tallylake.concurrency import side_by_side
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.frames import literal_rows, union_all
-from tallylake.operators.offsets import merge_offset_words, message_count
+from tallylake.operators.offsets import message_count
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.silver import tables
-from tallylake.silver.load import load_table, load_tables, receipts_path, silver_table
-from tallylake.silver.read import all_rows
+from tallylake.silver.load import load_table, load_tables, silver_table
+from tallylake.silver.read import all_rows, receipts
 from tallylake.silver.tables import SilverTable
 from tallylake.silver.transform import OUTCOMES
 from tallylake.sources.inputs import POSITION
-from tallylake.sources.tables import read_table
-
-_RECEIPTS = "outcome string, kafka_partition int, offset_word bigint, offset_bits bigint"
 
 
 def loaded(lake: Lakehouse, table: SilverTable) -> DataFrame:
@@ -97,9 +94,7 @@ def load_report(lake: Lakehouse, failed: Collection[str] = ()) -> DataFrame:
 
     def facts_of(table: SilverTable) -> DataFrame:
         """Its sets of messages, its rows, and a blank row so that no table goes unreported."""
-        parts = [literal_rows(lake.spark, [[None] * 5], f"{_RECEIPTS}, _is_deleted boolean")]
-        if (receipts := read_table(lake.spark, receipts_path(lake, table), _RECEIPTS)) is not None:
-            parts.append(merge_offset_words(receipts, ["outcome"]))
+        parts = [literal_rows(lake.spark, [[None]], "_is_deleted boolean"), receipts(lake, table)]
         if (stored := silver_table(lake, table).read()) is not None:
             parts.append(stored.select("_is_deleted"))
         return union_all(parts).withColumn("table_name", F.lit(table.name))
@@ -130,7 +125,7 @@ def cdc_decode_changes(
     table = tables.TRANSACTIONS
     return (
         lake.changes(table.topic)
-        .withColumns(table.derive(lake.today))
+        .withColumns(table.derive())
         .select(*POSITION, "shape", "_cdc_op", "_cdc_ts_ms", "_is_deleted", *table.columns)
         .distinct()
     )

@@ -1,10 +1,9 @@
 """Loads from bronze into the stored silver and quarantine tables."""
 
 import logging
-from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
@@ -13,29 +12,34 @@ from pyspark.sql import functions as F
 from tallylake.concurrency import side_by_side
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.offsets import message_count, offset_words
+from tallylake.plans.exclusive import sole_writer
 from tallylake.silver import transform
-from tallylake.silver.tables import SilverTable
+from tallylake.silver.tables import ALL_TABLES, SilverTable
 from tallylake.sources import storage
 from tallylake.sources.inputs import MESSAGE_KEY
 from tallylake.sources.keyed_table import KeyedTable
-from tallylake.sources.tables import append, append_absent
+from tallylake.sources.sliced_table import SlicedTable
 from tallylake.streaming.batches import BatchHandler, drain
 from tallylake.streaming.upserts import gathered_upserts
 
 log = logging.getLogger(__name__)
 
+# Offsets count per partition, so a slice is about a million offsets of one partition.
+_OFFSET_SLICE = "kafka_partition || '-' || shiftright(kafka_offset, 20)"
+
 
 def silver_table(lake: Lakehouse, table: SilverTable) -> KeyedTable:
     return KeyedTable(lake.spark, lake.path("silver", table.name), [table.key], table.partition_by)
 
 
-def quarantine_path(lake: Lakehouse, table: SilverTable) -> str:
-    return lake.path("quarantine", table.source)
+def quarantine_table(lake: Lakehouse, table: SilverTable) -> SlicedTable:
+    path = lake.path("quarantine", table.source)
+    return SlicedTable(lake.spark, path, _OFFSET_SLICE, near="kafka_offset")
 
 
-def receipts_path(lake: Lakehouse, table: SilverTable) -> str:
+def receipts_table(lake: Lakehouse, table: SilverTable) -> SlicedTable:
     """The table that records, as sets of offsets, what became of each batch's messages."""
-    return lake.path("receipts", table.name)
+    return lake.monthly_log("receipts", table.name)
 
 
 def load_table(lake: Lakehouse, table: SilverTable) -> None:
@@ -45,7 +49,8 @@ def load_table(lake: Lakehouse, table: SilverTable) -> None:
         return
     messages = lake.message_stream(table.topic)
     appenders = [partial(writer, lake, table) for writer in (_extend_quarantine, _write_receipts)]
-    with _silver_writer(lake, table) as upsert:
+    quarantine = quarantine_table(lake, table)
+    with _silver_writer(lake, table) as upsert, sole_writer(lake, quarantine.path):
         drain(lake, table.name, messages, partial(_load, lake, table, [upsert, *appenders]))
 
 
@@ -60,7 +65,8 @@ def load_tables(lake: Lakehouse, tables: Iterable[SilverTable]) -> dict[str, Exc
             log.exception("%s failed to load", table.name)
             failures[table.name] = error
             return "failed"
-        return "ok" if storage.entries(lake.spark, receipts_path(lake, table), "*=*") else "skipped"
+        receipts = storage.entries(lake.spark, receipts_table(lake, table).path, "*=*")
+        return "ok" if receipts else "skipped"
 
     tally = Counter(side_by_side(lake.spark, attempt, tables, lake.settings.parallel_tables))
     log.info("Silver: %d ok, %d skipped, %d failed", tally["ok"], tally["skipped"], tally["failed"])
@@ -73,38 +79,14 @@ def load_or_raise(lake: Lakehouse, tables: Iterable[SilverTable]) -> None:
         raise ExceptionGroup(f"Tables not loaded: {', '.join(failures)}", [*failures.values()])
 
 
-def prepare_silver(
-    lake: Lakehouse, tables: Collection[SilverTable], quarantines: Collection[SilverTable] = ()
-) -> None:
-    """Store the parts of the silver and quarantine tables that a one-off run is about to read.
+def prepare_silver(lake: Lakehouse, tables: Iterable[SilverTable]) -> None:
+    """Give the new store of a one-off run the usual loads of the tables that it is about to read.
 
-    Such a run is never resumed, so it takes all of bronze as one batch and doesn't partition.
     A lasting store is left as its own loads keep it.
     """
-    if not lake.is_one_off:
-        return
-    needed: dict[str, SilverTable] = {}
-    writers: dict[str, set[Callable]] = defaultdict(set)
-    for writer, parts in ((update_silver, tables), (_extend_quarantine, quarantines)):
-        for part in parts:
-            needed[part.name] = part.joined_with(needed.get(part.name, part))
-            writers[part.name].add(writer)
-
-    def prepare(table: SilverTable) -> None:
-        if lake.has_topic(table.topic):
-            flat = replace(table, partition_by={})
-            handlers = [partial(writer, lake, flat) for writer in writers[table.name]]
-            _load(lake, flat, handlers, lake.messages(table.topic), "whole-input")
-
-    side_by_side(lake.spark, prepare, needed.values(), lake.settings.parallel_tables)
-
-
-def load_quarantines(lake: Lakehouse, tables: Collection[SilverTable]) -> None:
-    """Bring quarantine tables up to date. In a lasting store, silver advances with them."""
     if lake.is_one_off:
-        prepare_silver(lake, [], quarantines=tables)
-    else:
-        load_or_raise(lake, tables)
+        names = {table.name for table in tables}
+        load_or_raise(lake, [table for table in ALL_TABLES if table.name in names])
 
 
 def _load(
@@ -116,12 +98,9 @@ def _load(
 ) -> None:
     """Screen the messages once, and hand them to each writer. All writers are safe to repeat."""
     # Only the quarantine needs the raw text, which would double the size of the cached batch.
-    screened = transform.screen(messages.drop("kafka_key"), table, lake.today).withColumn(
+    screened = transform.screen_in(lake, messages.drop("kafka_key"), table).withColumn(
         "raw_payload", F.expr("IF(dq_is_clean, NULL, raw_payload)")
     )
-    if len(writers) == 1:
-        writers[0](screened, load)
-        return
     with storage.cached(screened) as shared:
         side_by_side(lake.spark, lambda writer: writer(shared, load), writers)
 
@@ -141,7 +120,7 @@ def _silver_writer(lake: Lakehouse, table: SilverTable) -> Iterator[BatchHandler
 
 def _extend_quarantine(lake: Lakehouse, table: SilverTable, screened: DataFrame, load: str) -> None:
     rows = transform.quarantine_rows(screened, table)
-    append_absent(rows, quarantine_path(lake, table), MESSAGE_KEY, load, near="kafka_offset")
+    quarantine_table(lake, table).append_absent(rows, MESSAGE_KEY)
 
 
 def _write_receipts(lake: Lakehouse, table: SilverTable, screened: DataFrame, load: str) -> None:
@@ -149,7 +128,7 @@ def _write_receipts(lake: Lakehouse, table: SilverTable, screened: DataFrame, lo
     observed = Observation()
     counters = [message_count(F.col("outcome") == name).alias(name) for name in transform.OUTCOMES]
     receipts = offset_words(screened, ["outcome"]).observe(observed, *counters)
-    append(receipts, receipts_path(lake, table), load)
+    receipts_table(lake, table).append(receipts)
     counts = Counter(observed.get)
     quarantined = counts["unreadable"] + counts["rejected"]
     log.info(

@@ -7,15 +7,18 @@ loaded a table gets the same rows straight from bronze, in one plan and without
 from pyspark.sql import DataFrame
 
 from tallylake.lakehouse import Lakehouse
+from tallylake.operators.frames import literal_rows
+from tallylake.operators.offsets import merge_offset_words
 from tallylake.silver import transform
-from tallylake.silver.load import quarantine_path, silver_table
+from tallylake.silver.load import quarantine_table, receipts_table, silver_table
 from tallylake.silver.tables import SilverTable
 from tallylake.sources.inputs import MESSAGE_KEY
-from tallylake.sources.tables import read_appended
+
+_RECEIPTS = "outcome string, kafka_partition int, offset_word bigint, offset_bits bigint"
 
 
 def all_rows(lake: Lakehouse, table: SilverTable, *stamps: str) -> DataFrame:
-    """The rows of a silver table, soft-deleted ones included.
+    """The rows of a silver table, soft-deleted ones included, with invoices aged as of today.
 
     Args:
         table: The table, or the part of it that its method ``only`` gives.
@@ -24,6 +27,8 @@ def all_rows(lake: Lakehouse, table: SilverTable, *stamps: str) -> DataFrame:
     rows = silver_table(lake, table).read()
     if rows is None:
         rows = transform.silver_rows(_screened_unless_stored(lake, table), table, lake.now)
+    else:
+        rows = rows.withColumns(table.rederive(lake.today, lake.settings.rules))
     deleted = ["_is_deleted"] if table.topic.is_change_stream else []
     return rows.select(table.key, *table.values, *deleted, *stamps)
 
@@ -38,15 +43,22 @@ def live_rows(lake: Lakehouse, table: SilverTable, *columns: str) -> DataFrame:
 
 def quarantine(lake: Lakehouse, table: SilverTable) -> DataFrame:
     """A quarantine table: one row per rejected message."""
-    rows = read_appended(lake.spark, quarantine_path(lake, table))
+    rows = quarantine_table(lake, table).read()
     if rows is None:
         rows = transform.quarantine_rows(_screened_unless_stored(lake, table), table)
         rows = rows.dropDuplicates(list(MESSAGE_KEY))
     return rows
 
 
+def receipts(lake: Lakehouse, table: SilverTable) -> DataFrame:
+    """The messages that the loads so far have read, as sets of offsets by ``outcome``."""
+    rows = receipts_table(lake, table).read()
+    rows = literal_rows(lake.spark, [], _RECEIPTS) if rows is None else rows
+    return merge_offset_words(rows, ["outcome"])
+
+
 def _screened_unless_stored(lake: Lakehouse, table: SilverTable) -> DataFrame:
     """The messages that stand in for a table without stored rows: all of bronze, or none."""
     from_bronze = lake.is_one_off and not silver_table(lake, table).exists()
     messages = lake.messages(table.topic) if from_bronze else lake.empty_input(table.topic.table)
-    return transform.screen(messages, table, lake.today)
+    return transform.screen_in(lake, messages, table)

@@ -1,7 +1,7 @@
 """What each silver table holds, and the rules that a message must pass to get in."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
 
@@ -9,17 +9,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallylake.functions import accounting
+from tallylake.functions.money import rounded_ratio
 from tallylake.functions.times import month_key, utc_date
 from tallylake.operators.rules import Rule, not_one_of
+from tallylake.rule_set import STANDARD_RULES, RuleSet
 from tallylake.sources import topics
 from tallylake.sources.topics import Topic
 
-# The values that the rules accept.
-CURRENCIES = (accounting.LOCAL_CURRENCY, *accounting.FOREIGN_CURRENCIES)
-DOCUMENT_STATUSES = ("POSTED", "DRAFT", "VOID")
-PAYABLE_STATUSES = ("OPEN", "PARTIAL", "PAID", "OVERDUE")
-RECEIVABLE_STATUSES = (*PAYABLE_STATUSES, "DISPUTED")
-
 
 @dataclass(frozen=True, eq=False)
 class SilverTable:
@@ -33,9 +29,13 @@ class SilverTable:
         columns: The business columns, typed fields and derived ones.
         rules: In the order in which reasons are reported. The rule on the key column is the
             only one that applies to deletes too.
-        derive: Gives the derived columns for the day of the load.
-        derived_from: The fields that those are derived from.
+        revise: Gives the rules that a rule set puts in the place of those with the same flags.
+        derive: Gives the derived columns that never change.
+        rederive: Gives those that depend on the day and the rule set, and are derived anew
+            whenever the table is read.
+        derived_from: The fields that those columns, and revised rules, need.
         partition_by: Partition columns and their types.
+        amount: The column that control totals add up.
         keeps_evidence: Whether rows keep their rule flags and the change they came from, and
             rejected ones their raw text.
     """
@@ -46,9 +46,12 @@ class SilverTable:
     key: str
     columns: tuple[str, ...]
     rules: tuple[Rule, ...]
-    derive: Callable[[date], dict[str, Column]] = lambda today: {}
+    revise: Callable[[RuleSet], Iterable[Rule]] = lambda rule_set: ()
+    derive: Callable[[], dict[str, Column]] = dict
+    rederive: Callable[[date, RuleSet], dict[str, Column]] = lambda today, rule_set: {}
     derived_from: tuple[str, ...] = ()
     partition_by: Mapping[str, str] = field(default_factory=dict)
+    amount: str | None = None
     keeps_evidence: bool = True
 
     @property
@@ -84,21 +87,29 @@ class SilverTable:
         """A cut-down table with further columns."""
         return self.only(*self.columns, *columns)
 
-    def joined_with(self, other: "SilverTable") -> "SilverTable":
-        """The least that serves the readers of two parts of one table."""
-        whole = [part for part in (self, other) if part.keeps_evidence]
-        return whole[0] if whole else self.also(*other.columns)
+    def under(self, rule_set: RuleSet) -> "SilverTable":
+        """The same table with the rules of a rule set."""
+        revised = {rule.flag: rule for rule in self.revise(rule_set)}
+        return replace(self, rules=tuple(revised.get(rule.flag, rule) for rule in self.rules))
+
+    def month_and_amount(self) -> tuple[Column, Column]:
+        """The month that a row is stored under, as text, and its amount; null without such."""
+        month, amount = (
+            F.col(name) if name else F.lit(None)
+            for name in (next(iter(self.partition_by), None), self.amount)
+        )
+        return month.cast("string"), amount.cast("decimal(20,4)")
 
 
 def _key_required(key: str) -> Rule:
     return Rule("NULL_KEY", key, "dq_null_key", f"{key} IS NULL")
 
 
-def _status_in(statuses: tuple[str, ...]) -> Rule:
+def _status_in(statuses: Iterable[str]) -> Rule:
     return Rule("INVALID_STATUS", "status", "dq_invalid_status", not_one_of("status", statuses))
 
 
-def _currency_in(codes: tuple[str, ...]) -> Rule:
+def _currency_in(codes: Iterable[str]) -> Rule:
     return Rule("INVALID_CURRENCY", "currency", "dq_wrong_currency", not_one_of("currency", codes))
 
 
@@ -114,23 +125,26 @@ TRANSACTIONS = SilverTable(
     topic=topics.HEADERS,
     key="txn_id",
     columns=(*topics.HEADERS.fields, "posting_month"),
-    derive=lambda today: {"posting_month": month_key("posting_date")},
+    derive=lambda: {"posting_month": month_key("posting_date")},
     derived_from=("posting_date",),
     partition_by={"posting_month": "string"},
     rules=(
         _negative(_TOTALS, "total_debit < 0 OR total_credit < 0"),
-        _status_in(DOCUMENT_STATUSES),
+        _status_in(STANDARD_RULES.document_statuses),
         Rule("NULL_TXN_ID", "txn_id", "dq_null_txn_id", "txn_id IS NULL"),
         Rule("NULL_COMPANY_CODE", "company_code", "dq_null_company_code", "company_code IS NULL"),
-        _currency_in(CURRENCIES),
+        _currency_in(STANDARD_RULES.currencies),
         Rule("AMOUNT_ZERO", _TOTALS, "dq_amount_zero", "total_debit = 0 AND total_credit = 0"),
         Rule("FUTURE_POSTING_DATE", "posting_date", "dq_future_posting", "posting_date > :today"),
     ),
+    revise=lambda chosen: [_status_in(chosen.document_statuses), _currency_in(chosen.currencies)],
+    amount="total_debit",
 )
 
 COST_CENTER_REQUIRED = Rule(
     "MISSING_COST_CENTER", "cost_center", "dq_missing_cost_center", "cost_center IS NULL"
 )
+_COST_CENTER_BY_ACCOUNT = COST_CENTER_REQUIRED.only_where("allows_cost_center")
 
 GENERAL_LEDGER = SilverTable(
     name="silver_general_ledger",
@@ -138,8 +152,8 @@ GENERAL_LEDGER = SilverTable(
     topic=topics.LINES,
     key="gl_id",
     columns=(*topics.LINES.fields, "created_month"),
-    derive=lambda today: {"created_month": month_key(utc_date("created_at"))},
-    derived_from=("created_at",),
+    derive=lambda: {"created_month": month_key(utc_date("created_at"))},
+    derived_from=("created_at", "account_id"),
     partition_by={"created_month": "string"},
     rules=(
         _key_required("gl_id"),
@@ -147,6 +161,8 @@ GENERAL_LEDGER = SilverTable(
         COST_CENTER_REQUIRED,
         Rule("AMOUNT_ZERO", _TOTALS, "dq_amount_zero", "amount = 0"),
     ),
+    revise=lambda chosen: [_COST_CENTER_BY_ACCOUNT] if chosen.cost_center_by_account else [],
+    amount="amount",
 )
 
 _INVOICE_COLUMNS = ("outstanding_amount", "outstanding_vnd", "aging_bucket", "invoice_month")
@@ -168,17 +184,24 @@ _FUTURE_INVOICE = Rule(
 _NEGATIVE_INVOICE = _negative("amount", "amount < 0")
 
 
-def _derive_invoice(today: date) -> dict[str, Column]:
-    days_overdue = F.coalesce("overdue_days", F.datediff(F.lit(today), "due_date"))
-    bucket = F.when(accounting.is_unpaid(), accounting.aging_bucket(days_overdue))
+def _derive_invoice() -> dict[str, Column]:
     return {
         "outstanding_amount": accounting.outstanding("amount"),
-        "outstanding_vnd": accounting.outstanding("amount_vnd"),
-        "aging_bucket": bucket.otherwise("PAID"),
         "invoice_month": month_key("invoice_date"),
     }
 
 
+def _rederive_invoice(today: date, rule_set: RuleSet) -> dict[str, Column]:
+    days_overdue = F.coalesce("overdue_days", F.datediff(F.lit(today), "due_date"))
+    bucket = F.when(accounting.is_unpaid(), accounting.aging_bucket(days_overdue))
+    local = accounting.outstanding("amount_vnd")
+    if rule_set.convert_paid_amounts:
+        unpaid = F.col("amount") - F.zeroifnull("paid_amount")
+        share = rounded_ratio(F.col("amount_vnd") * unpaid, F.col("amount"), 2)
+        local = F.when(F.col("amount") > 0, share).otherwise(local)
+    return {"outstanding_vnd": local, "aging_bucket": bucket.otherwise("PAID")}
+
+
 RECEIVABLES = SilverTable(
     name="silver_receivables",
     source="accounts_receivable",
@@ -186,6 +209,7 @@ RECEIVABLES = SilverTable(
     key="ar_id",
     columns=(*topics.RECEIVABLES.fields, *_INVOICE_COLUMNS),
     derive=_derive_invoice,
+    rederive=_rederive_invoice,
     derived_from=_AGING_FIELDS,
     partition_by={"invoice_month": "string"},
     rules=(
@@ -194,8 +218,10 @@ RECEIVABLES = SilverTable(
         _FUTURE_INVOICE,
         Rule("NULL_CUSTOMER_ID", "customer_id", "dq_null_customer", "customer_id IS NULL"),
         _NEGATIVE_INVOICE,
-        _status_in(RECEIVABLE_STATUSES),
+        _status_in(STANDARD_RULES.receivable_statuses),
     ),
+    revise=lambda chosen: [_status_in(chosen.receivable_statuses)],
+    amount="amount",
 )
 
 PAYABLES = SilverTable(
@@ -205,6 +231,7 @@ PAYABLES = SilverTable(
     key="ap_id",
     columns=(*topics.PAYABLES.fields, *_INVOICE_COLUMNS),
     derive=_derive_invoice,
+    rederive=_rederive_invoice,
     derived_from=_AGING_FIELDS,
     partition_by={"invoice_month": "string"},
     rules=(
@@ -213,8 +240,10 @@ PAYABLES = SilverTable(
         _OVERPAID,
         _FUTURE_INVOICE,
         _NEGATIVE_INVOICE,
-        _status_in(PAYABLE_STATUSES),
+        _status_in(STANDARD_RULES.payable_statuses),
     ),
+    revise=lambda chosen: [_status_in(chosen.payable_statuses)],
+    amount="amount",
 )
 
 CUSTOMERS = SilverTable(
@@ -224,6 +253,7 @@ CUSTOMERS = SilverTable(
     key="customer_id",
     columns=tuple(topics.CUSTOMERS.fields),
     rules=(_key_required("customer_id"),),
+    amount="credit_limit",
 )
 
 VENDORS = SilverTable(
@@ -258,12 +288,13 @@ FX_RATES = SilverTable(
         "fiscal_year",
         "fiscal_period",
     ),
-    derive=lambda today: {column: F.col(name) for column, name in _QUOTE_FIELDS.items()},
+    derive=lambda: {column: F.col(name) for column, name in _QUOTE_FIELDS.items()},
     derived_from=tuple(_QUOTE_FIELDS.values()),
     rules=(
         _key_required("currency"),
         Rule("NULL_RATE", "rate_vnd", "dq_null_rate", "rate_vnd IS NULL"),
     ),
+    amount="rate_vnd",
 )
 
 BUDGET_PLAN = SilverTable(
@@ -274,6 +305,7 @@ BUDGET_PLAN = SilverTable(
     columns=tuple(name for name in topics.BUDGET_PLAN.fields if name not in ("version", "source")),
     partition_by={"month": "int"},
     rules=(_key_required("budget_id"),),
+    amount="budget_amount",
 )
 
 # The tables with business rules, which the quality reports and the health gate cover.

@@ -5,9 +5,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.lakehouse import Lakehouse
 from tallylake.operators.changes import VERSION, decode
+from tallylake.operators.joins import broadcast_if_small, lookup
 from tallylake.operators.rules import Rule, apply_rules, with_reasons
-from tallylake.silver.tables import SilverTable
+from tallylake.rule_set import STANDARD_RULES, RuleSet
+from tallylake.silver.tables import COST_CENTER_REQUIRED, SilverTable
 from tallylake.sources.inputs import POSITION
 
 # What can become of a message. The first two go to quarantine, the others to silver.
@@ -27,16 +30,42 @@ _OUTCOME = """
 """
 
 
-def screen(messages: DataFrame, table: SilverTable, today: date) -> DataFrame:
-    """Every message with its typed and derived columns, its rule results and its ``outcome``."""
+def screen(
+    messages: DataFrame,
+    table: SilverTable,
+    today: date,
+    rule_set: RuleSet = STANDARD_RULES,
+    accounts: DataFrame | None = None,
+) -> DataFrame:
+    """Every message with its typed and derived columns, its rule results and its ``outcome``.
+
+    Args:
+        accounts: Facts about each ``account_id`` that the rules refer to.
+    """
     rules = [
         rule.only_where("shape <> 'UNREADABLE'" if rule.column == table.key else "NOT _is_deleted")
-        for rule in table.rules
+        for rule in table.under(rule_set).rules
     ]
-    records = decode(messages, table.topic, table.fields).withColumns(table.derive(today))
+    derived = table.derive() | table.rederive(today, rule_set)
+    records = decode(messages, table.topic, table.fields).withColumns(derived)
+    if accounts is not None:
+        records = lookup(records, accounts, "account_id")
     return apply_rules(records, [_MALFORMED, *rules], today).withColumn("outcome", F.expr(_OUTCOME))
 
 
+def screen_in(lake: Lakehouse, messages: DataFrame, table: SilverTable) -> DataFrame:
+    """``screen`` under the clock and the rules of a lakehouse."""
+    rule_set = lake.settings.rules
+    needs_chart = rule_set.cost_center_by_account and COST_CENTER_REQUIRED in table.rules
+    return screen(messages, table, lake.today, rule_set, chart(lake) if needs_chart else None)
+
+
+def chart(lake: Lakehouse) -> DataFrame:
+    """Which accounts take a cost center."""
+    accounts = lake.input("chart_of_accounts")
+    return broadcast_if_small(accounts.select("account_id", "allows_cost_center"))
+
+
 def with_errors(screened: DataFrame, table: SilverTable) -> DataFrame:
     """Name the rules that each screened message breaks."""
     return with_reasons(screened, [_MALFORMED, *table.rules])

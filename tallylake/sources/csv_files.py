@@ -1,6 +1,7 @@
 """CSV files: numbered lines coming in, and lossless exports going out."""
 
 import uuid
+from collections.abc import Mapping
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +34,26 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     Files are split among tasks as usual, however large. ``delivered_at`` is the file's
     modification time, and a leading byte order mark is removed.
     """
-    lines = spark.read.text(folder, pathGlobFilter="*.csv").select(
+    return numbered_lines(_with_origin(spark.read.text(folder, pathGlobFilter="*.csv")))
+
+
+def stream_texts(spark: SparkSession, folder: str, options: Mapping[str, int]) -> DataFrame:
+    """The new files of such a folder as a stream, whose batches are for ``numbered_lines``."""
+    return _with_origin(spark.readStream.options(**options).text(folder, pathGlobFilter="*.csv"))
+
+
+def _with_origin(texts: DataFrame) -> DataFrame:
+    return texts.select(
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place_in_block"),
         "value",
         F.col("_metadata.file_modification_time").alias("delivered_at"),
     )
+
+
+def numbered_lines(texts: DataFrame) -> DataFrame:
+    """Number the lines of whole files, which must still be in the order of their reading."""
+    lines = texts.withColumn("place_in_block", F.monotonically_increasing_id())
     numbered = over_ordered_groups(
         lines, ["file_name"], ["block", "place_in_block"], line_no=place_in_group()
     )

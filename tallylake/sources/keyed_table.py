@@ -3,18 +3,16 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, TimestampType
 
+from tallylake.functions.mappings import translate
 from tallylake.operators.frames import union_all
-from tallylake.operators.joins import broadcast_if_small, lookup
-from tallylake.sources import storage
-from tallylake.sources.tables import LOAD, read_table, within_range_of, write_partitions
-
-# Marks the filler row of a partition whose last real row has left. Dynamic overwrite replaces
-# only partitions that get rows, so without it the old rows would stay.
-VACANT = "_vacant"
+from tallylake.operators.joins import lookup
+from tallylake.sources import storage, tables
+from tallylake.sources.batch_keys import BatchKeys
+from tallylake.sources.folders import Folders
+from tallylake.sources.tables import LOAD
 
 # Names the part of a large load that a key belongs to.
 PART = "_part"
@@ -22,44 +20,31 @@ PART = "_part"
 type Combine = Callable[[DataFrame], DataFrame]
 
 
-class BatchKeys:
-    """The keys of a batch, for finding their rows in a far larger stored table."""
-
-    def __init__(self, batch: DataFrame, key: Sequence[str]):
-        self._key = key
-        self._keys = broadcast_if_small(batch.select(*key).distinct())
-        # Serial numbers and times grow from load to load, so their range rules out older files.
-        grows = isinstance(batch.schema[key[0]].dataType, IntegralType | TimestampType)
-        self._is_near = within_range_of(batch, key[0]) if grows else F.lit(True)
-
-    def rows_in(self, stored: DataFrame) -> DataFrame:
-        """The stored rows with one of the keys."""
-        near = stored.where(self._is_near)
-        return lookup(near, self._keys, self._key, "left_semi", match_nulls=True)
-
-    def other_rows_in(self, stored: DataFrame) -> DataFrame:
-        """The stored rows with none of the keys."""
-        return lookup(stored, self._keys, self._key, "left_anti", match_nulls=True)
-
-
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table whose rows are replaced key by key.
+    """A table whose rows are replaced key by key, for one writer at a time.
 
-    Below its own partition columns the table is partitioned by the load that first stored a
-    row. New keys thus cost no rewriting, and a changed key costs at most the one batch it came
-    with, however large its month or the table has grown. Later loads may add columns.
+    Below its own partition columns the table has folders of bounded size, each named for the
+    load that began it. New keys join their partition's smallest folder until that is full. So
+    a changed key costs one folder however large its month has grown, and the number of folders
+    follows the table's size rather than its loads. Later loads may add columns.
 
     Attributes:
         key: Columns by which rows are replaced. Null is a key like any other, and a key may
             have several rows.
         partition_by: Partition columns and their types.
+        full_bytes: A folder of this size takes no new keys.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
     partition_by: Mapping[str, str] = field(default_factory=dict)
+    full_bytes: int = 64 * 1024 * 1024
+
+    @property
+    def folders(self) -> Folders:
+        return Folders(self.spark, self.path, [*self.partition_by, LOAD])
 
     def exists(self) -> bool:
         """Whether any load has finished, even one without rows."""
@@ -79,9 +64,8 @@ class KeyedTable:
     ) -> None:
         """Apply one load exactly once.
 
-        The new content of the affected partitions is staged before any of them is replaced. A
-        load that was interrupted is finished from there by the next call, and repeating one
-        that had finished does nothing.
+        A load that was interrupted is finished by the next call, and repeating one that had
+        finished does nothing.
 
         Args:
             changes: The rows to store if the table has none with their keys.
@@ -90,90 +74,59 @@ class KeyedTable:
                 into the rows to keep. By default the changes replace those stored rows.
             parts: For a load too large to be rewritten in one piece, the ``_part`` of each key.
         """
-        for begun in storage.entries(self.spark, f"{self.path}/_staging"):
-            if self._has_reached(begun, "staged") and not self._has_reached(begun, "done"):
-                self._publish(begun)
-        if self._has_reached(load, "done"):
+        self.folders.recover()
+        if self.folders.is_done(load):
             return
         if (stored := self._stored()) is None:
             rows = self._housed(changes.withColumn(LOAD, F.lit(None)), load, parts)
-            varying = list(self.partition_by) if parts is None else self._folder_columns
-            self._write(rows.withColumn(VACANT, F.lit(False)), varying)
-            self._mark(load, "done")
+            varying = list(self.partition_by) if parts is None else self.folders.columns
+            balanced = rows.hint("rebalance", *varying) if varying else rows
+            tables.write_partitions(balanced, self.path, self.folders.columns)
+            self.folders.mark_done(load)
             return
 
-        # Rows under this load's name can only be left from a first load that didn't finish.
-        earlier = stored.where(F.col(LOAD) != load)
-        changed, others, folders = self._affected(earlier, storage.checkpoint(changes), combine)
-        fillers = folders.withColumn(VACANT, F.lit(True))
-        content = union_all([others, self._housed(changed, load, parts), fillers])
-        content.fillna({VACANT: False}).write.mode("overwrite").parquet(self._staging(load))
-        self._mark(load, "staged")
-        self._publish(load)
-        files, own_staging = storage.locate(self.spark, self._staging(load))
-        files.delete(own_staging, True)
-
-    def _staging(self, load: str) -> str:
-        return f"{self.path}/_staging/{load}"
-
-    def _mark(self, load: str, step: str) -> None:
-        storage.touch(self.spark, f"{self.path}/_loads/{load}.{step}")
-
-    def _has_reached(self, load: str, step: str) -> bool:
-        return storage.exists(self.spark, f"{self.path}/_loads/{load}.{step}")
-
-    @property
-    def _folder_columns(self) -> list[str]:
-        return [*self.partition_by, LOAD]
-
-    def _stored(self) -> DataFrame | None:
-        rows = read_table(self.spark, self.path, mergeSchema=True) if self.exists() else None
-        if rows is None:
-            return None
-        typed = {name: F.col(name).cast(kind) for name, kind in self.partition_by.items()}
-        return rows.where(~F.col(VACANT)).drop(VACANT).withColumns(typed)
-
-    def _affected(
-        self, stored: DataFrame, changes: DataFrame, combine: Combine | None
-    ) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The changed rows, the other rows of their partitions, and those partitions.
-
-        A changed row keeps the load it is stored under; a new or moved one has none yet.
-        """
+        changes = storage.checkpoint(changes)
         keys = BatchKeys(changes, self.key)
         place = list(dict.fromkeys([*self.key, *self.partition_by]))
-        homes = storage.checkpoint(keys.rows_in(stored.select(*place, LOAD)).distinct())
-        folders = homes.select(*self._folder_columns).distinct()
-        # One name per folder, as in the listing that Spark holds; as literals they prune the scan.
-        folder_name = F.concat_ws("/", *self._folder_columns)
-        touched = stored.where(
-            folder_name.isin([name for (name,) in folders.select(folder_name).collect()])
-        )
+        # Rows under this load's name can only be left from a first load that didn't finish.
+        earlier = stored.where(F.col(LOAD) != load)
+        homes = storage.checkpoint(keys.rows_in(earlier.select(*place, LOAD)).distinct())
+        affected = self._affected(homes, changes, load)
+        old_rows = tables.read_folders(self.spark, self.path, [each.folder for each in affected])
 
         if combine:
-            changes = combine(union_all([changes, keys.rows_in(touched).drop(LOAD)]))
+            changes = combine(union_all([changes, keys.rows_in(old_rows).drop(LOAD)]))
         changed = lookup(changes, homes, place, match_nulls=True)
-        return changed, keys.other_rows_in(touched), folders
+        changed = self._housed(changed, load, parts, [each for each in affected if each.has_room])
+        self.folders.rewrite(affected, union_all([keys.other_rows_in(old_rows), changed]), load)
 
-    def _housed(self, rows: DataFrame, load: str, parts: DataFrame | None) -> DataFrame:
-        """Put the rows that have no partition yet in one of this load."""
+    def _stored(self) -> DataFrame | None:
+        has_rows = self.exists() and storage.entry_count(self.spark, self.path, "*=*")
+        return tables.read_table(self.spark, self.path) if has_rows else None
+
+    def _partition(self) -> Column:
+        return F.concat_ws("/", F.lit("partition"), *self.partition_by)
+
+    def _affected(self, homes: DataFrame, changes: DataFrame, load: str) -> list[Row]:
+        """The folders that hold a changed key, and each changed partition's one with room."""
+        by_size = Window.partitionBy("partition").orderBy("bytes", LOAD)
+        has_room = (F.row_number().over(by_size) == 1) & (F.col("bytes") < self.full_bytes)
+        sizes = self.folders.sizes().where(F.col(LOAD) != load)
+        sizes = sizes.withColumn("partition", self._partition()).withColumn("has_room", has_room)
+        wanted = union_all([homes, changes.select(*self.partition_by)])
+        wanted = wanted.select(self._partition().alias("wanted"), F.col(LOAD).alias("home"))
+        is_wanted = F.expr(f"partition = wanted AND nvl(home = {LOAD}, has_room)")
+        return sizes.join(wanted.distinct(), is_wanted, "left_semi").collect()
+
+    def _housed(
+        self, rows: DataFrame, load: str, parts: DataFrame | None, roomy: Sequence[Row] = ()
+    ) -> DataFrame:
+        """Put the rows that have no folder yet in one with room, or else in one of this load."""
         home = F.lit(load)
         if parts is not None:
             rows = lookup(rows, parts, self.key, match_nulls=True)
             home = F.concat_ws("-", home, PART)
+        elif roomy:
+            by_partition = {each.partition: each[LOAD] for each in roomy}
+            home = translate(self._partition(), by_partition, load)
         return rows.withColumn(LOAD, F.coalesce(LOAD, home)).drop(PART)
-
-    def _publish(self, load: str) -> None:
-        staged = self.spark.read.parquet(self._staging(load))
-        rows = staged.where(~F.col(VACANT))
-        occupied = rows.select(*self._folder_columns).distinct()
-        fillers = lookup(
-            staged.where(VACANT), occupied, self._folder_columns, "left_anti", match_nulls=True
-        )
-        self._write(rows.unionByName(fillers), varying=self._folder_columns)
-        self._mark(load, "done")
-
-    def _write(self, rows: DataFrame, varying: Sequence[str]) -> None:
-        """Rebalancing gives each folder few files, and spreads a large one over many tasks."""
-        balanced = rows.hint("rebalance", *varying) if varying else rows
-        write_partitions(balanced, self.path, self._folder_columns)

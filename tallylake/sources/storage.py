@@ -63,6 +63,36 @@ def entries(spark: SparkSession, folder: str, pattern: str = "*") -> dict[str, i
     return {entry.getPath().getName(): entry.getModificationTime() for entry in listing}
 
 
+def entry_count(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    """How many names in an existing folder match."""
+    files, location = locate(spark, folder)
+    return len(files.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files at or below an existing path."""
+    files, location = locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. Of two writers, either may win."""
+    files, location = locate(spark, path)
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/{unique_name('_draft')}")
+    with closing(files.create(draft)) as stream:
+        stream.write(text.encode())
+    if not files.rename(draft, location):
+        files.delete(draft, False)
+        if not files.exists(location):
+            raise OSError(f"{path} could not be written")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    files, location = locate(spark, path)
+    with closing(files.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def unique_name(prefix: str) -> str:
     """A name that no other run will pick."""
     return f"{prefix}-{uuid.uuid4().hex}"

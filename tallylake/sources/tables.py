@@ -1,56 +1,104 @@
 """Plain Parquet tables: read them if they are there, replace them, append to them."""
 
+import hashlib
+import json
+import secrets
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StructType
 
-from tallylake.operators.frames import measured, one_per_key
 from tallylake.sources import storage
 
-# Partition column that names the load which added a row.
-LOAD = "_load"
+# Partition columns that only arrange a table's files: by the load that began a folder, or by a
+# range of keys. Other tools would skip their folders if the names began with an underscore.
+LOAD = "load_id"
+SLICE = "key_slice"
+
+_CURRENT = "current"
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, **options: object
+    spark: SparkSession, path: str, schema: StructType | str | None = None
 ) -> DataFrame | None:
-    """A Parquet table, or None if it was never written. Any other read error is raised."""
+    """A Parquet table, or None if it was never written. Any other read error is raised.
+
+    Its schema is the one given, else the one that its writers recorded, else that of one file.
+    """
     if not storage.exists(spark, path):
         return None
-    reader = spark.read.options(**options)
+    schema = schema or recorded_schema(spark, path)
     try:
-        return (reader.schema(schema) if schema else reader).parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
         raise
 
 
-def read_appended(spark: SparkSession, path: str) -> DataFrame | None:
-    """An append-only table with every column that any append had."""
-    rows = read_table(spark, path, mergeSchema=True)
-    return None if rows is None else rows.drop(LOAD)
+def read_folders(spark: SparkSession, path: str, folders: Sequence[str]) -> DataFrame:
+    """The rows in some folders of a table with a recorded schema. No other folder is listed."""
+    reader = spark.read.schema(recorded_schema(spark, path)).option("basePath", path)
+    return reader.parquet(*(f"{path}/{folder}" for folder in folders))
 
 
-def overwrite(rows: DataFrame, path: str) -> DataFrame:
-    """Put rows in place of a table, schema included, and return them as stored."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def read_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """Like ``read_table``, but without the columns that only arrange its files."""
+    rows = read_table(spark, path)
+    return None if rows is None else rows.drop(LOAD, SLICE)
+
+
+def record_schema(rows: DataFrame, path: str) -> None:
+    """Note the columns of rows about to be written, so that readers need not open every file."""
+    text = rows.schema.toNullable().json()
+    note = f"{path}/_schemas/{hashlib.sha256(text.encode()).hexdigest()[:16]}.json"
+    if not storage.exists(rows.sparkSession, note):
+        storage.write_text(rows.sparkSession, note, text)
+
+
+def recorded_schema(spark: SparkSession, path: str) -> StructType | None:
+    """Every column that any write to a table had."""
+    notes, columns = storage.entries(spark, f"{path}/_schemas", "*.json"), {}
+    for note in sorted(notes, key=notes.get):
+        schema = json.loads(storage.read_text(spark, f"{path}/_schemas/{note}"))
+        columns |= {column.name: column for column in StructType.fromJson(schema)}
+    return StructType(list(columns.values())) if columns else None
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Like ``overwrite``, but the old table goes only once the rows are computed to the end."""
-    has_old = storage.exists(rows.sparkSession, path)
-    return overwrite(storage.checkpoint(rows) if has_old else rows, path)
+    """Put rows in place of a table once they are computed to the end, and return them as stored."""
+    spark = rows.sparkSession
+    rows = storage.checkpoint(rows) if storage.exists(spark, path) else rows
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def swap_in(rows: DataFrame, path: str) -> None:
+    """Put some rows in the place of a table that others may be reading, schema included.
+
+    The table is a single partition, which Spark writes beside the old one and swaps in when it
+    is complete. A crash before that leaves the old rows.
+    """
+    _overwrite_partitions(rows.withColumn(LOAD, F.lit(_CURRENT)), path, [LOAD])
+
+
+def swap_in_nothing(like: DataFrame, path: str) -> None:
+    """Leave no rows in a table that ``swap_in`` has written. No new table is made."""
+    if storage.exists(like.sparkSession, path):
+        write_empty_partition(like, path, f"{LOAD}={_CURRENT}")
 
 
 def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that occur in the rows and leave all others alone."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+    record_schema(rows, path)
+    _overwrite_partitions(rows, path, partition_by)
+
+
+def write_empty_partition(like: DataFrame, path: str, folder: str) -> None:
+    """Give a partition whose last row has left a file with just the columns."""
+    like.limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 def append(rows: DataFrame, path: str, load: str | None = None) -> None:
@@ -62,42 +110,14 @@ def append(rows: DataFrame, path: str, load: str | None = None) -> None:
     write_partitions(rows.withColumn(LOAD, F.lit(load or storage.unique_name("run"))), path, [LOAD])
 
 
-def append_absent(
-    rows: DataFrame,
-    path: str,
-    key: Sequence[str],
-    load: str | None = None,
-    near: str | None = None,
-) -> int:
-    """Append one row for each key that the table lacks, and return how many that were.
-
-    Args:
-        rows: The candidates. Those with the same key must be interchangeable.
-        path: The table.
-        key: Columns that identify a row; never null.
-        load: As in ``append``.
-        near: A time or whole number that the key determines and that grows from load to load.
-            Only stored rows within the candidates' range of it are read.
-    """
-    absent = one_per_key(rows, key)
-    stored = read_table(rows.sparkSession, path, rows.withColumn(LOAD, F.lit("")).schema)
-    if stored is not None:
-        if load:
-            stored = stored.where(F.col(LOAD) != load)
-        if near:
-            stored = stored.where(within_range_of(rows, near))
-        absent = absent.join(stored.select(*key), list(key), "left_anti").select(*rows.columns)
-    _, appended = measured(absent, lambda counted: append(counted, path, load))
-    return appended
-
-
-def within_range_of(rows: DataFrame, column: str) -> Column:
-    """Whether a time or whole number is null or within the range that it spans in the rows.
-
-    The bounds are literals, so Parquet can skip whole files by their statistics.
-    """
-    value, kind = F.col(column), rows.schema[column].dataType
-    low, high = rows.agg(F.min(value).cast("bigint"), F.max(value).cast("bigint")).first()
-    # A timestamp is cast to whole seconds, rounded down.
-    slack = 1 if isinstance(kind, TimestampType) else 0
-    return value.isNull() | value.between(F.lit(low).cast(kind), (F.lit(high) + slack).cast(kind))
+def append_files(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Add files to the partitions of a table that has no other writer."""
+    record_schema(rows, path)
+    # Under the usual attempt number, the commit would also take in what a killed writer left.
+    attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    rows.write.mode("append").options(**attempt).partitionBy(*partition_by).parquet(path)
+
+
+def _overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)

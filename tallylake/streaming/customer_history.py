@@ -58,7 +58,6 @@ def customer_history(
         lake,
         "customer_history",
         facts=changes,
-        fact_key=["customer_id", VERSION],
         merge=lambda rows: rows.distinct(),
         group=["customer_id"],
         summarize=versions,

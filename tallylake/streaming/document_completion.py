@@ -59,7 +59,6 @@ def stream_document_completion(
         lake,
         "document_completion",
         facts=arrivals,
-        fact_key=_PART,
         merge=first_arrivals,
         group=["txn_id"],
         summarize=completion,

@@ -7,10 +7,10 @@ from tallylake.functions.money import percent
 from tallylake.functions.times import utc_hour
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.frames import labelled_union
-from tallylake.operators.offsets import WORD, merge_offset_words, message_count, offset_bits
+from tallylake.operators.offsets import merge_offset_words, message_count, offset_bits
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.silver.tables import PAYABLES, RECEIVABLES, TRANSACTIONS
-from tallylake.silver.transform import screen
+from tallylake.silver.transform import screen_in
 from tallylake.sources.inputs import POSITION
 from tallylake.streaming.summaries import maintain_summary
 
@@ -30,7 +30,7 @@ def stream_error_rate_windows(
     """
     lake = Lakehouse(spark, input_dir, settings)
     verdicts = {
-        table.source: screen(lake.message_stream(table.topic), table, lake.today).select(
+        table.source: screen_in(lake, lake.message_stream(table.topic), table).select(
             utc_hour("kafka_timestamp").alias("hour_start"), "dq_is_clean", *POSITION
         )
         for table in WATCHED_TABLES
@@ -50,7 +50,6 @@ def stream_error_rate_windows(
         lake,
         "hourly_error_rates",
         facts=offset_bits(labelled_union("source_table", verdicts)),
-        fact_key=[*_HOUR, "dq_is_clean", *WORD],
         merge=lambda words: merge_offset_words(words, [*_HOUR, "dq_is_clean"]),
         group=_HOUR,
         summarize=hourly_rates,

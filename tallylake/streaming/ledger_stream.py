@@ -10,14 +10,19 @@ from tallylake.operators.changes import VERSION, decode, is_readable, newest_per
 from tallylake.operators.frames import without_rows
 from tallylake.settings import DEFAULTS, Settings
 from tallylake.sources import storage
-from tallylake.sources.keyed_table import BatchKeys, KeyedTable
-from tallylake.sources.tables import append_absent, read_appended
+from tallylake.sources.batch_keys import BatchKeys
+from tallylake.sources.keyed_table import KeyedTable
+from tallylake.sources.sliced_table import SlicedTable
 from tallylake.sources.topics import LINES
 from tallylake.streaming.batches import drain
 
 _GROUP = ("account_id", "cost_center")
 _LINE_STATE = (*_GROUP, "debit_credit", "value", "_is_deleted", VERSION)
 
+# How the two tables are sliced. A late message costs its own slice and none in between.
+_SOURCE_WEEK = "_cdc_ts_ms div (7 * 24 * 3600 * 1000)"
+_ID_RANGE = "shiftright(gl_id, 16)"
+
 
 def stream_drop_redeliveries(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
@@ -25,7 +30,7 @@ def stream_drop_redeliveries(
     """Log each ledger change once, however often and however late the broker repeats it.
 
     The log is its own memory. A repeat has the source time of its original, so a batch is
-    compared only with the part of the log that spans the same source times.
+    compared only with the source times that it spans in each week.
     """
     lake = Lakehouse(spark, input_dir, settings)
     fields = ("gl_id", "txn_id", "amount")
@@ -34,14 +39,14 @@ def stream_drop_redeliveries(
         .where(is_readable())
         .selectExpr("sha2(raw_payload, 256) AS payload_sha256", *fields, "_cdc_op", "_cdc_ts_ms")
     )
-    path = lake.path("derived", "ledger_change_log")
+    log = SlicedTable(spark, lake.path("derived", "ledger_change_log"), _SOURCE_WEEK, "_cdc_ts_ms")
 
     def load_batch(batch: DataFrame, load: str) -> None:
         with storage.cached(batch) as arrived:
-            append_absent(arrived, path, ["payload_sha256"], load, near="_cdc_ts_ms")
+            log.append_absent(arrived, ["payload_sha256"])
 
     drain(lake, "ledger_change_log", changes, load_batch)
-    logged = read_appended(spark, path)
+    logged = log.read()
     return without_rows(changes) if logged is None else logged
 
 
@@ -68,11 +73,10 @@ def _summed(contributions: DataFrame) -> DataFrame:
     )
 
 
-def adjustments(stored: DataFrame | None, arrived: DataFrame) -> DataFrame:
+def adjustments(before: DataFrame | None, arrived: DataFrame) -> DataFrame:
     """By how much each group's totals move when a batch's lines meet their stored versions."""
-    if stored is None:
+    if before is None:
         return _summed(_contributions(arrived, 1))
-    before = BatchKeys(arrived, ["gl_id"]).rows_in(stored)
     after = _newest_lines(before.unionByName(arrived))
     return _summed(_contributions(after, 1).unionByName(_contributions(before, -1)))
 
@@ -80,7 +84,10 @@ def adjustments(stored: DataFrame | None, arrived: DataFrame) -> DataFrame:
 def stream_account_totals(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep totals per account and cost center current, taking back what changes replace."""
+    """Keep totals per account and cost center current, taking back what changes replace.
+
+    The versions of lines are only ever appended, and a batch reads just the ranges of its ids.
+    """
     lake = Lakehouse(spark, input_dir, settings)
     fields = ["gl_id", *_GROUP, "debit_credit", "amount", "amount_vnd"]
     changes = (
@@ -89,18 +96,20 @@ def stream_account_totals(
         .withColumn("value", local_amount())
         .select("gl_id", *_LINE_STATE)
     )
-    lines = KeyedTable(spark, lake.path("state", "account_totals"), ["gl_id"])
+    lines = SlicedTable(spark, lake.path("state", "account_totals"), _ID_RANGE, near="gl_id")
     totals = KeyedTable(spark, lake.path("derived", "account_totals"), _GROUP)
 
     def load_batch(batch: DataFrame, load: str) -> None:
-        arrived = storage.checkpoint(_newest_lines(batch))
+        arrived, before = storage.checkpoint(_newest_lines(batch)), None
+        if (near := lines.rows_near(arrived)) is not None:
+            before = storage.checkpoint(_newest_lines(BatchKeys(arrived, ["gl_id"]).rows_in(near)))
         # The totals go first: a replay can still derive their adjustment from the old lines.
         totals.upsert(
-            adjustments(lines.read(), arrived),
+            adjustments(before, arrived),
             load,
             combine=lambda rows: _summed(rows).where("line_count > 0"),
         )
-        lines.upsert(arrived, load, combine=_newest_lines)
+        lines.append(arrived)
 
     drain(lake, "account_totals", changes, load_batch)
     rows = totals.read()

@@ -44,4 +44,4 @@ def source_mirror_load(
             F.count_if("_is_deleted").alias("deleted_records"),
         )
 
-    return union_all(side_by_side(spark, load, MIRRORED_TOPICS, settings.parallel_tables))
+    return union_all(side_by_side(spark, load, MIRRORED_TOPICS, lake.settings.parallel_tables))

@@ -6,45 +6,50 @@ from pyspark.sql import DataFrame
 
 from tallylake.lakehouse import Lakehouse
 from tallylake.operators.frames import without_rows
-from tallylake.sources.keyed_table import BatchKeys, KeyedTable
+from tallylake.sources.batch_keys import BatchKeys
+from tallylake.sources.keyed_table import KeyedTable
 from tallylake.sources.storage import checkpoint
+from tallylake.sources.tables import LOAD
 from tallylake.streaming.batches import drain
+from tallylake.streaming.upserts import gathered
 
 
 def maintain_summary(
     lake: Lakehouse,
     name: str,
     facts: DataFrame,
-    fact_key: Sequence[str],
     merge: Callable[[DataFrame], DataFrame],
     group: Sequence[str],
     summarize: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Drain a stream of facts into a stored summary, and return that summary.
 
-    Each batch is merged into a table of facts, and only the groups it touches are summarized
-    anew. Streaming state would have to be cut off by a watermark or grow in executor memory
-    for ever; a table needs neither.
+    Facts are only ever appended to a table, and the groups that new ones touch are summarized
+    anew. A run reads the stored facts at most twice, however many batches it has. Streaming
+    state would have to be cut off by a watermark or grow in executor memory for ever; a table
+    needs neither.
 
     Args:
         name: The summary table's name.
         facts: The stream.
-        fact_key: Identifies a fact.
-        merge: Reduces facts to one row per key. Order and repeats must not matter to it.
+        merge: Reduces what is said about the same thing to one fact. Order and repeats must not
+            matter to it.
         group: The columns by which summary rows are replaced.
         summarize: Gives the summary rows of the groups whose facts it gets.
     """
-    known = KeyedTable(lake.spark, lake.path("state", name), fact_key)
+    known = lake.monthly_log("state", name)
     summary = KeyedTable(lake.spark, lake.path("derived", name), group)
 
-    def load_batch(batch: DataFrame, load: str) -> None:
-        affected = arrived = checkpoint(merge(batch))
+    def take_in(rows: DataFrame, load: str) -> None:
+        affected = arrived = checkpoint(merge(rows.drop(LOAD)))
+        known.folders.recover()
         if (stored := known.read()) is not None:
             earlier = BatchKeys(arrived, group).rows_in(stored)
             affected = checkpoint(merge(earlier.unionByName(arrived)))
         summary.upsert(summarize(affected), load)
-        known.upsert(arrived, load, merge)
+        known.append(arrived)
 
-    drain(lake, name, facts, load_batch)
+    with gathered(lake, summary.path, take_in) as handle:
+        drain(lake, name, facts, lambda batch, load: handle(merge(batch), load))
     rows = summary.read()
     return summarize(merge(without_rows(facts))) if rows is None else rows

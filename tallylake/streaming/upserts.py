@@ -1,55 +1,75 @@
-"""Upsert a run of any number of batches in at most two passes over the table."""
+"""Apply a run of any number of batches in at most two passes over a table."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.lakehouse import Lakehouse
-from tallylake.plans.exclusive import exclusive_use
+from tallylake.plans.exclusive import sole_writer
 from tallylake.sources import storage
+from tallylake.sources.folders import work_dir
 from tallylake.sources.keyed_table import PART, Combine, KeyedTable
-from tallylake.sources.tables import LOAD, append
+from tallylake.sources.tables import LOAD, append, read_folders
 from tallylake.streaming.batches import BatchHandler
 
 
 @contextmanager
-def gathered_upserts(
-    lake: Lakehouse, table: KeyedTable, combine: Combine
+def gathered(
+    lake: Lakehouse, path: str, apply: BatchHandler, first_at_once: bool = True
 ) -> Iterator[BatchHandler]:
-    """Gives a handler that upserts its first batch at once, and all others together at the end.
+    """Holds a table, and gives a handler that lets batches wait to be applied together at the end.
 
-    Every upsert reads the table's keys and rewrites partitions, so one per batch would make a
-    backfill quadratic. Batches that a stopped run left waiting are taken up by the next.
+    Work that reads the whole table would make a backfill quadratic if it were done per batch.
+    Batches that a stopped run left waiting are taken up by the next.
 
     Args:
-        combine: Reduces rows to one per key. Order and repeats must not matter to it.
+        path: The table.
+        apply: Must be safe to repeat. Rows that have waited come with their batch as ``load_id``.
+        first_at_once: Whether the first batch, which is often the only one, is spared the wait.
     """
-    waiting = f"{table.path}/_waiting"
-    handled: list[str] = []
+    spark, waiting = lake.spark, f"{work_dir(path)}/waiting"
+    own_folders: list[str] = []
+    must_wait = not first_at_once
 
     def handle(rows: DataFrame, load: str) -> None:
-        if handled:
+        nonlocal must_wait
+        if must_wait:
             append(rows, waiting, load)
+            own_folders.append(f"{waiting}/{LOAD}={load}")
         else:
-            table.upsert(rows, load, combine)
-        handled.append(load)
+            apply(rows, load)
+        must_wait = True
 
-    with exclusive_use(lake, f"table_{table.path.rpartition('/')[2]}"):
+    with sole_writer(lake, path):
         yield handle
-        _merge_waiting(table, waiting, combine)
-        for load in handled[1:]:
-            files, own_folder = storage.locate(lake.spark, f"{waiting}/{LOAD}={load}")
-            files.delete(own_folder, True)
-
-
-def _merge_waiting(table: KeyedTable, waiting: str, combine: Combine) -> None:
-    spark = table.spark
-    folders = [f"{waiting}/{name}" for name in storage.entries(spark, waiting, f"{LOAD}=*")]
-    if due := [folder for folder in folders if not storage.exists(spark, f"{folder}/_merged")]:
-        rows = spark.read.options(basePath=waiting, mergeSchema=True).parquet(*due)
-        batches = rows.groupBy(*table.key).agg(F.min(LOAD).alias(PART))
-        table.upsert(combine(rows.drop(LOAD)), storage.unique_name("run"), combine, parts=batches)
+        folders = storage.entries(spark, waiting, f"{LOAD}=*")
+        due = [each for each in folders if not storage.exists(spark, f"{waiting}/{each}/_merged")]
+        if due:
+            apply(read_folders(spark, waiting, due), storage.unique_name("run"))
         for folder in due:
-            storage.touch(spark, f"{folder}/_merged")
+            storage.touch(spark, f"{waiting}/{folder}/_merged")
+        for folder in own_folders:
+            files, location = storage.locate(spark, folder)
+            files.delete(location, True)
+
+
+def gathered_upserts(
+    lake: Lakehouse, table: KeyedTable, combine: Combine
+) -> AbstractContextManager[BatchHandler]:
+    """``gathered`` for upserts. A large backlog keeps its batches as folders.
+
+    Args:
+        combine: Reduces rows to one per key. Order and repeats must not matter to it.
+    """
+
+    def upsert(rows: DataFrame, load: str) -> None:
+        parts = None
+        if LOAD in rows.columns:
+            if storage.size(lake.spark, f"{work_dir(table.path)}/waiting") > table.full_bytes:
+                parts = rows.groupBy(*table.key).agg(F.min(LOAD).alias(PART))
+            rows = combine(rows.drop(LOAD))
+        table.upsert(rows, load, combine, parts)
+
+    return gathered(lake, table.path, upsert)

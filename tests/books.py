@@ -14,12 +14,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallylake import Lakehouse, Settings
-from tallylake.settings import DEFAULTS
 from tallylake.sources.inputs import SHARED_TOPIC_TABLES, SOURCE_SCHEMAS, input_schema
 from tallylake.sources.topics import HEADERS, LINES, PAYABLES, RECEIVABLES, Topic
 
 SENT_AT = datetime(2025, 6, 1, 8, tzinfo=UTC)
 
+# What all tests run under: the last day of the sample, an open gate and a made-up salt.
+SETTINGS = Settings(
+    clock=datetime(2025, 6, 30, 12, tzinfo=UTC), refresh_max_error_pct=100, masking_salt="demo_salt"
+)
+
 MESSAGE_TABLES = (
     *(topic.table for topic in (HEADERS, LINES, RECEIVABLES, PAYABLES)),
     *SHARED_TOPIC_TABLES,
@@ -83,6 +87,15 @@ customer = _changes_like(customer_id="K1", customer_name="Corner Shop", is_activ
 vendor = _changes_like(vendor_id="V1", vendor_name="Hill Farm", is_active=True)
 
 
+def quote(currency: str | None, rate: float | None, at: str | None = None) -> dict:
+    return {"quote_currency": currency, "vnd_per_unit": rate, "timestamp": at}
+
+
+def export_line(number: str, amount: object, posted: str = "10/03/2025") -> str:
+    """A subsidiary's sale, booked from account 131 to 5111."""
+    return f"{number},,{posted},,,,131,5111,{amount},,VND,1,,S1,,"
+
+
 class Books:
     """An input folder to which each call adds one file, and a lasting store beside it."""
 
@@ -94,7 +107,7 @@ class Books:
         self._files, self._offsets = count(), count()
 
     def settings(self, **options: object) -> Settings:
-        return replace(DEFAULTS, store_dir=str(self.store_dir), **options)
+        return replace(SETTINGS, store_dir=str(self.store_dir), **options)
 
     def lake(self, **options: object) -> Lakehouse:
         return Lakehouse(self.spark, str(self.input_dir), self.settings(**options))
@@ -104,7 +117,7 @@ class Books:
 
     def run_once(self, job: Callable, **options: object) -> DataFrame:
         """Run a job without the store."""
-        return self.run(job, DEFAULTS, **options)
+        return self.run(job, SETTINGS, **options)
 
     def add(self, table: str, rows: Iterable[dict]) -> Path:
         """Add a file of rows to an input table. Columns that a row lacks are null."""

@@ -10,14 +10,18 @@ from pyspark.sql import DataFrame
 
 from tallylake.sql_definitions import sql_definition
 
+# The day that the definitions are written for.
+LAST_DAY = "2025-06-30"
 
-def expected_rows(name: str, input_dir: str | Path) -> list[dict]:
-    """The rows that DuckDB gives for a definition over the tables of a folder."""
+
+def expected_rows(name: str, input_dir: str | Path, today: str = LAST_DAY) -> list[dict]:
+    """The rows that DuckDB gives for a definition over the tables of a folder, as of a day."""
     with duckdb.connect() as connection:
         for table in Path(input_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.sql(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
-        return connection.sql(sql_definition(name)).to_arrow_table().to_pylist()
+        statement = sql_definition(name).replace(LAST_DAY, today)
+        return connection.sql(statement).to_arrow_table().to_pylist()
 
 
 def rows_of(frame: DataFrame) -> list[dict]:
@@ -37,6 +41,13 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows the one scan of a plan without shuffles takes from its files."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Same columns in the same order, and the same rows in any; only doubles have a tolerance."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

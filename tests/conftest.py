@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallylake import build_session
+from tallylake import build_session, set_default_settings
 from tallylake.plans.refresh import lakehouse_refresh
 from tallylake.sources import topics
-from tests.books import Books, customer, header, line, micros, payable, receivable, vendor
+from tests.books import SETTINGS, Books, customer, header, line, micros, payable, receivable, vendor
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -24,12 +24,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     }
     session = build_session("local[8]", options)
     session.sparkContext.setLogLevel("OFF")
+    former_settings = set_default_settings(SETTINGS)
     yield session
+    set_default_settings(former_settings)
     session.stop()
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,14 +1,17 @@
 import random
+from dataclasses import replace
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.changes import newest_per_key
 from tallylake.operators.frames import literal_rows
-from tallylake.sources import keyed_table, storage
+from tallylake.sources import storage, tables
+from tallylake.sources.folders import work_dir
 from tallylake.sources.keyed_table import KeyedTable
 from tallylake.streaming.upserts import gathered_upserts
 from tests.comparison import values
@@ -45,19 +48,29 @@ def test_loads_equal_updates_of_a_dictionary(table):
 
 
 def test_only_folders_with_a_changed_key_are_rewritten_and_one_may_end_up_empty(table):
+    table = replace(table, full_bytes=0)
     upsert(table, "first", (1, "2025-01", 1), (2, "2025-02", 2))
     untouched = set(Path(table.path).glob("month=2025-02/*/*.parquet"))
     upsert(table, "second", (1, "2025-02", 5), (3, "2025-02", 3))
 
     assert content(table) == [(1, "2025-02", 5), (2, "2025-02", 2), (3, "2025-02", 3)]
     assert untouched and all(file.exists() for file in untouched)
+    assert sorted(pq.read_table(table.path)["id"].to_pylist()) == [1, 2, 3]
+
+
+def test_the_folders_follow_the_size_of_a_table_and_not_its_loads(table):
+    for load in range(5):
+        upsert(table, f"load-{load}", (load, "2025-01", 1), (-1 - load, None, 1))
+
+    assert len(content(table)) == 10
+    assert len(list(Path(table.path).parent.rglob("*.parquet"))) == 2
 
 
 @pytest.mark.parametrize(
     ("module", "step", "when"),
     [
-        (storage, "touch", lambda spark, path: path.endswith("staged")),
-        (keyed_table, "write_partitions", None),
+        (storage, "write_text", lambda spark, path, text: path.endswith("staged")),
+        (tables, "write_partitions", None),
         (storage, "touch", lambda spark, path: path.endswith("done")),
     ],
     ids=["while staging", "before publishing", "after publishing"],
@@ -74,7 +87,7 @@ def test_an_interrupted_load_counts_once_however_often_it_is_repeated(table, mod
 
 def test_a_staged_load_is_finished_by_any_next_load(table):
     upsert(table, "first", (1, "2025-01", 1))
-    with crashing(keyed_table, "write_partitions"), pytest.raises(Crash):
+    with crashing(tables, "write_partitions"), pytest.raises(Crash):
         upsert(table, "second", (1, "2025-01", 10), combine=added_up)
     upsert(table, "third", (1, "2025-01", 100), combine=added_up)
 
@@ -92,6 +105,7 @@ def batch(table: KeyedTable, number: int) -> DataFrame:
 
 
 def test_many_batches_take_two_upserts_and_keep_their_own_folders(books, table):
+    table = replace(table, full_bytes=0)
     watched = mock.patch.object(KeyedTable, "upsert", autospec=True, side_effect=KeyedTable.upsert)
     with watched as spy, gathered_upserts(books.lake(), table, greatest) as handle:
         for number in range(1, 5):
@@ -99,8 +113,8 @@ def test_many_batches_take_two_upserts_and_keep_their_own_folders(books, table):
 
     assert spy.call_count == 2
     assert content(table) == [(0, "2025-04", 4), *((n, "2025-01", n) for n in range(1, 5))]
-    assert len(list(Path(table.path).glob("month=2025-01/_load=*"))) == 4
-    assert not list(Path(table.path).glob("_waiting/_load=*"))
+    assert len(list(Path(table.path).glob("month=2025-01/load_id=*"))) == 4
+    assert not list(Path(work_dir(table.path)).rglob("*.parquet"))
 
 
 def test_batches_left_waiting_are_merged_by_the_next_run_and_by_no_later_one(books, table):

@@ -1,14 +1,13 @@
-from datetime import UTC, datetime
+from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallylake.operators.frames import literal_rows
 from tallylake.sources import storage
 from tallylake.sources.endpoints import Endpoint
 from tallylake.sources.spreading import spread
-from tallylake.sources.tables import append, append_absent, read_appended, read_table, replace_table
+from tallylake.sources.tables import append, read_rows, read_table, replace_table
 from tests.comparison import plan_of, values
 
 
@@ -41,21 +40,15 @@ def test_appends_may_add_columns_and_a_repeated_load_adds_nothing(spark, path):
     for _ in range(2):
         append(spark.range(1, 2).withColumn("note", F.lit("later")), path, "second")
 
-    assert values(read_appended(spark, path)) == [(0, None), (1, "later")]
+    assert values(read_rows(spark, path)) == [(0, None), (1, "later")]
 
 
-def test_only_absent_keys_are_appended(spark, path):
-    early, late = (datetime(2025, 1, 1, hour, 0, 0, 999_999, tzinfo=UTC) for hour in (1, 2))
-
-    def offer(load: str, *rows: tuple) -> int:
-        candidates = literal_rows(spark, rows, "id int, at timestamp")
-        return append_absent(candidates, path, ["id"], load, near="at")
-
-    assert offer("first", (1, early), (1, early), (2, late), (3, None)) == 3
-    assert offer("second", (2, late), (3, None), (4, late)) == 1
-    assert offer("second", (2, late), (3, None), (4, late)) == 1
-    assert offer("third", (1, early), (4, late)) == 0
-    assert values(read_appended(spark, path), "id") == [(1,), (2,), (3,), (4,)]
+def test_a_table_with_a_recorded_schema_is_planned_without_opening_a_file(spark, path):
+    append(spark.range(1), path, "first")
+    for file in Path(path).rglob("*.parquet"):
+        # The content is made up for the test.
+        file.write_text("this is no table")
+    assert read_rows(spark, path).columns == ["id"]
 
 
 @pytest.mark.parametrize(

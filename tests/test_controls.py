@@ -12,12 +12,14 @@ from tallylake.controls.documents import duplicate_postings, reversal_chains
 from tallylake.monitoring.lineage import lineage_upstream
 from tallylake.open_items.register import (
     REGISTERED_FIELDS,
+    candidates_among,
     receivables_insert_if_absent,
     register_invoices,
 )
 from tallylake.open_items.settlement import settle_open_items
 from tallylake.sources.endpoints import Endpoint
 from tallylake.sources.inputs import input_schema
+from tallylake.sources.sliced_table import SlicedTable
 from tallylake.sources.topics import HEADERS, LINES, RECEIVABLES
 from tests.books import day, header, line, micros, receivable
 from tests.comparison import assert_matches_definition, values
@@ -101,7 +103,8 @@ def test_the_register_keeps_the_first_invoice_of_each_number(books):
     path = str(books.store_dir / "register")
 
     def register() -> tuple[int, int]:
-        return register_invoices(books.lake().changes(RECEIVABLES, *REGISTERED_FIELDS), path)
+        candidates = candidates_among(books.lake().changes(RECEIVABLES, *REGISTERED_FIELDS))
+        return register_invoices(candidates, SlicedTable(books.spark, path))
 
     books.send(RECEIVABLES, receivable(ar_id=1), receivable(ar_id=2), receivable(ar_id=3, op="u"))
     assert register() == (1, 1)

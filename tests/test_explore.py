@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallylake import Settings
 from tallylake.explore.browse import silver_csv_export, table_preview
 from tallylake.explore.sql import QueryError, adhoc_sql
 from tallylake.privacy.encryption import decrypt_column, encrypt_bank_accounts
@@ -10,7 +11,7 @@ from tests.comparison import values
 
 
 def test_sql_gives_the_same_rows_from_a_store_and_straight_from_bronze(refreshed):
-    expected = [("2025-03", 0, 0, 3, 2), ("2025-06", 3, 0, 0, 0)]
+    expected = [("2025-03", 301, 140, 300, None)]
     assert values(refreshed.run(adhoc_sql)) == expected
     assert values(refreshed.run_once(adhoc_sql)) == expected
 
@@ -31,6 +32,11 @@ def test_sql_may_have_clauses_comments_and_a_semicolon(refreshed):
         ("SELECT FROM WHERE (", "Syntax error"),
         ("DROP VIEW silver_customers", "Syntax error"),
         ("INSERT OVERWRITE gold_ar_aging SELECT 1", "Syntax error"),
+        ("SELECT Reflect('java.lang.Math', 'abs', -3)", "word Reflect"),
+        ("SELECT `try_reflect`('java.lang.Math', 'abs', -3)", "word try_reflect"),
+        ("SELECT IDENTIFIER('java_' || 'method')('java.lang.Math', 'abs', -3)", "word IDENTIFIER"),
+        ("SELECT TRANSFORM (id) USING /* */ 'true' FROM range(1)", "word USING"),
+        ("SELECT * FROM parquet.`/some/path`", "The tables are"),
     ],
 )
 def test_bad_and_harmful_statements_give_a_readable_error(refreshed, statement, hint):
@@ -55,16 +61,18 @@ def test_any_table_is_exported_without_loss(refreshed, table):
 
 
 def test_masked_tables_can_still_be_joined_and_production_is_left_alone(refreshed, set_option):
-    with pytest.raises(ValueError, match=SALT_OPTION):
-        refreshed.run(mask_customer_pii)
-    plain = refreshed.run(mask_customer_pii, environment="production")
+    unsalted = refreshed.settings(masking_salt=None)
+    for settings in (unsalted, Settings()):
+        with pytest.raises(ValueError, match=SALT_OPTION):
+            refreshed.run(mask_customer_pii, settings)
+    plain = refreshed.run(mask_customer_pii, unsalted, environment="production")
     assert values(plain, "customer_id", "email") == [("K1", "shop@example.com")]
 
     # The salt is made up for the test.
     set_option(SALT_OPTION, "pepper")
     invoices = refreshed.run(adhoc_sql, statement="TABLE silver_receivables").where("ar_id = 1")
     masked_invoices = mask_personal_data(invoices, "test", "pepper")
-    joined = refreshed.run(mask_customer_pii).join(masked_invoices, "customer_id")
+    joined = refreshed.run(mask_customer_pii, unsalted).join(masked_invoices, "customer_id")
     assert values(joined, "ar_id", "email") == [(1, "s****@example.com")]
 
 

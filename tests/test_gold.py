@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+from tallylake import RuleSet
 from tallylake.gold import build, catalog, marts
 from tallylake.gold.jobs import gold_build_run, gold_cash_flow_summary, gold_column_tests
 from tallylake.silver.jobs import silver_transactions
@@ -25,7 +26,7 @@ def test_revenue_counts_posted_credits_at_their_local_amount(refreshed):
 
 def test_revenue_can_take_in_further_accounts(refreshed):
     sources = [all_rows(refreshed.lake(), table) for table in catalog.REVENUE_BY_PRODUCT.sources]
-    revenue = marts.revenue_by_product(*sources, accounts=["511", "512"])
+    revenue = marts.revenue_by_product(*sources, RuleSet(revenue_accounts=["511", "512"]))
     assert values(revenue, "product_line", "revenue_vnd") == [("5111", 301), ("5121", 70)]
 
 

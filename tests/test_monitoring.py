@@ -2,6 +2,7 @@ from bisect import bisect_left, bisect_right
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallylake.gold.catalog import AR_AGING
 from tallylake.monitoring import journal
@@ -12,6 +13,7 @@ from tallylake.monitoring.inventory import layer_kpis, table_catalog
 from tallylake.monitoring.job_metrics import JOB_METRICS, job_run_metrics, track
 from tallylake.reports.statements import approx_revenue_reach
 from tallylake.silver.jobs import silver_receivables
+from tallylake.sources.storage import scratch_table
 from tallylake.sources.topics import HEADERS, LINES, RECEIVABLES
 from tests.books import deletion, header, line, micros, receivable
 from tests.comparison import expected_rows, rows_of, values
@@ -68,6 +70,15 @@ def test_tracked_loads_report_their_rows_and_throughput(books):
     assert headers["rows_per_second"] == 2 / headers["duration_s"]
 
 
+def test_a_tracked_job_is_computed_once(spark, books):
+    computed = spark.sparkContext.accumulator(0)
+    rows = spark.range(3, numPartitions=1).select(F.udf(lambda _: computed.add(1))("id"))
+    track(books.lake(), "numbers", lambda: rows, scratch_table).collect()
+
+    assert computed.value == 3
+    assert values(JOB_METRICS.read(books.lake()), "row_count") == [(3,)]
+
+
 def test_a_failed_job_is_recorded_and_its_error_passed_on(books):
     with pytest.raises(ZeroDivisionError):
         track(books.lake(), "division", lambda: 1 / 0)

@@ -2,18 +2,28 @@
 
 import os
 import time
-from itertools import count
+from itertools import chain, count, repeat
+from unittest import mock
 
 import pytest
+from py4j.protocol import Py4JError
 from pyspark.sql import functions as F
 
+from tallylake.jobs import all_jobs
 from tallylake.plans import refresh
-from tallylake.plans.exclusive import AlreadyRunningError, exclusive_use
+from tallylake.plans.exclusive import (
+    AlreadyRunningError,
+    ClaimLostError,
+    exclusive_use,
+    sole_writer,
+)
 from tallylake.plans.refresh import lakehouse_refresh
 from tallylake.quality.gates import dq_health_gate, transactions_expectation_suite
 from tallylake.silver.jobs import silver_transactions
 from tallylake.silver.load import silver_table
 from tallylake.silver.tables import TRANSACTIONS
+from tallylake.sources import storage
+from tallylake.sources.inputs import SOURCE_SCHEMAS
 from tallylake.sources.topics import HEADERS
 from tests.books import header
 from tests.comparison import values
@@ -87,6 +97,37 @@ def test_a_claim_is_renewed_while_its_run_lives_and_lapses_after(books):
             pass
 
 
+def test_a_run_outlasts_one_failed_renewal_and_is_stopped_by_many(spark, books):
+    def failing(times: int):
+        errors = [Py4JError("The storage is away")] * times
+        return mock.patch.object(storage, "touch", side_effect=chain(errors, repeat(None)))
+
+    with exclusive_use(books.lake(), lease_seconds=4), failing(1):
+        time.sleep(1.2)
+
+    endless = spark.range(10**15, numPartitions=1).agg(F.max(F.xxhash64("id")))
+    with pytest.raises(ClaimLostError), exclusive_use(books.lake(), lease_seconds=1), failing(99):
+        endless.collect()
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("gold_trial_balance", "gold/gold_trial_balance"),
+        ("receivables_insert_if_absent", "derived/receivables_register"),
+        ("fx_rate_publish", "quarantine/fx_polls"),
+        ("budget_sheet_publish", "state/budget_sheet_fingerprints"),
+        ("invoice_csv_publish", "quarantine/invoice_csv_lines"),
+    ],
+)
+def test_every_writer_waits_its_turn(books, job, table):
+    for name in SOURCE_SCHEMAS:
+        books.add(name, [])
+    path = f"{books.store_dir}/{table}"
+    with sole_writer(books.lake(), path), pytest.raises(AlreadyRunningError):
+        books.run(all_jobs()[job])
+
+
 def test_the_gates_pass_over_tables_that_were_never_loaded(books):
     books.send(HEADERS, header(status=None))
 

@@ -122,7 +122,7 @@ def test_missing_and_empty_tables_are_skipped_and_a_broken_one_stops_no_other(bo
 
 
 def test_quarantined_rows_without_labels_count_as_unknown(spark, books):
-    append(spark.range(2), load.quarantine_path(books.lake(), TRANSACTIONS))
+    append(spark.range(2), load.quarantine_table(books.lake(), TRANSACTIONS).path)
     assert values(books.run(dq_error_breakdown)) == [("transactions", "UNKNOWN", 2, 100.0, 1)]
 
 

@@ -6,7 +6,6 @@ import pytest
 
 from tallylake.silver.tables import (
     CHECKED_TABLES,
-    CURRENCIES,
     GENERAL_LEDGER,
     PAYABLES,
     RECEIVABLES,
@@ -27,7 +26,7 @@ CLEAN = {"all_errors": [], "dq_is_clean": True, "outcome": "clean"}
 
 HEADER_CASES = {
     "sound": (header(), CLEAN),
-    **{code: (header(currency=code), CLEAN) for code in CURRENCIES},
+    **{code: (header(currency=code), CLEAN) for code in ("VND", "USD", "EUR", "JPY", "SGD")},
     "unknown currency": (header(currency="XYZ"), breaks("INVALID_CURRENCY")),
     "lower-case currency": (header(currency="vnd"), breaks("INVALID_CURRENCY")),
     "no currency": (header(currency=None), breaks("INVALID_CURRENCY")),

@@ -6,7 +6,7 @@ import pytest
 
 from tallylake.controls.balancing import header_line_reconciliation
 from tallylake.jobs import all_jobs
-from tallylake.sources import keyed_table, tables
+from tallylake.sources import tables
 from tallylake.sources.topics import HEADERS, LINES
 from tallylake.streaming.ingest import archive_source, bronze_ingest_stream, bronze_path, ingest
 from tallylake.streaming.ledger_stream import stream_account_totals
@@ -20,23 +20,23 @@ from tests.rough_input import add_rough_copy
 @pytest.mark.parametrize(
     ("name", "writer", "failing_write"),
     [
-        ("silver_general_ledger", keyed_table, 2),
-        ("silver_receivables", tables, 4),
-        ("quarantine_transactions", tables, 3),
-        ("silver_subsidiary_invoices", keyed_table, 2),
-        ("customer_history", keyed_table, 2),
-        ("stream_account_totals", keyed_table, 4),
-        ("stream_document_completion", keyed_table, 4),
-        ("stream_drop_redeliveries", tables, 2),
-        ("stream_error_rate_windows", keyed_table, 3),
+        ("silver_general_ledger", "write_partitions", 4),
+        ("silver_receivables", "write_partitions", 3),
+        ("quarantine_transactions", "append_files", 3),
+        ("silver_subsidiary_invoices", "write_partitions", 4),
+        ("customer_history", "append_files", 1),
+        ("receivables_insert_if_absent", "write_partitions", 3),
+        ("stream_account_totals", "append_files", 2),
+        ("stream_document_completion", "append_files", 2),
+        ("stream_drop_redeliveries", "append_files", 2),
+        ("stream_error_rate_windows", "write_partitions", 4),
     ],
-    ids=lambda value: value if isinstance(value, str) else "",
 )
 def test_shuffled_batches_and_a_crash_change_nothing(books, data_dir, name, writer, failing_write):
     add_rough_copy(books, data_dir / "sf0.001", files=3)
     job, settings, writes = all_jobs()[name], books.settings(max_batch_files=1), count(1)
 
-    with crashing(writer, "write_partitions", lambda *_: next(writes) == failing_write):
+    with crashing(tables, writer, lambda *_: next(writes) == failing_write):
         with pytest.raises(Exception, match="Crash|not loaded"):
             books.run(job, settings)
     assert_matches_definition(books.run(job, settings), name, books.input_dir)
