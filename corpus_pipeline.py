@@ -33,8 +33,12 @@ def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``token_ids`` and their number, ``n_tokens``."""
-    return bpe.encode(docs).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Add each document's ``token_ids``, their number, and whether they decode to its text."""
+    facts = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "is_lossless": F.col("decoded") == F.coalesce("text", F.lit("")),
+    }
+    return bpe.round_trip(docs).withColumns(facts).drop("decoded")
 
 
 STAGES = [

@@ -31,14 +31,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, tmp_path
 
     result = rows_of(corpus_pipeline.run(spark, str(tmp_path)).orderBy("doc_id"))
 
-    assert list(result[0]) == [*docs.column_names, "token_ids", "n_tokens"]
+    assert list(result[0]) == [*docs.column_names, "token_ids", "n_tokens", "is_lossless"]
     assert [row["doc_id"] for row in result if row["doc_id"] >= 1000] == [1000, 1003]
     assert result[-1]["text"].startswith("[EMAIL] ")
     assert result[-1]["n_chars"] == len(result[-1]["text"])
     assert len(result) > 0.65 * len(rows)
     assert plain.components([row["text"] for row in result], 5, 80) == list(range(len(result)))
     for row in result:
-        assert not plain.core_spans(row["text"])
+        assert row["is_lossless"] and not plain.core_spans(row["text"])
         assert row["token_ids"] == tokenizer.encode(row["text"], add_special_tokens=False).ids
 
 
