@@ -5,7 +5,7 @@ are smoothed along the page and split into two clusters. The region that holds t
 denser cluster is then taken whole, so an article keeps its headings and short paragraphs.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame
 from tallylake.llm import arrays, tasks
 from tallylake.llm.html_lines import HEADINGS, PROSE_BLOCKS, Block, Line, read_lines
 
-# How many times as much the dense text of a region counts for each sign that it is the article.
+# How many times as much text counts for its region if it is dense, and again for each sign in
+# the markup that the region is the article.
+_DENSE_WEIGHT = 4
 _ARTICLE_WEIGHT = 8
 
+_BYLINE_CHARACTERS = 60
+_REPLY_LINES = 6
+
 
 def extract_main_text(pages: DataFrame, html: str = "html", sigma: float = 1.0) -> DataFrame:
     """Add ``text``, each page's article, and ``n_chars``, its number of code points.
@@ -80,7 +85,6 @@ class _Page:
     def __init__(self, lines: list[Line], blocks: list[Block]):
         self.lines = lines
         self.own_characters = np.array([line.own_characters for line in lines], np.int64)
-        self._body = blocks[0]
         self._regions = _regions(blocks)
         self._is_title = self._lines_in({"h1"})
         self._is_shown = ~self._furniture(blocks)
@@ -89,34 +93,45 @@ class _Page:
 
     def article_lines(self, is_dense: np.ndarray) -> np.ndarray:
         """Which lines make up the article, given those of the dense cluster."""
+        openings = self._openings(is_dense)
         votes = Counter()
-        for number in np.flatnonzero(is_dense & self.is_prose):
-            votes[self._region_of(number)] += self.own_characters[number]
-        titles = np.flatnonzero(self._is_title & self.is_prose)
-        titled = {self._region_of(number) for number in titles} - {self._body}
+        for number in np.flatnonzero(self.is_prose):
+            weight = self.own_characters[number] * (_DENSE_WEIGHT if is_dense[number] else 1)
+            votes[self._region_of(openings.get(number, number))] += weight
+        titled = {self._region_of(opening): title for title, opening in reversed(openings.items())}
 
-        def weight(region: Block) -> int:
+        def standing(region: Block) -> int:
             signs = (region in titled) + (region.tag in ("article", "main"))
             return votes[region] * _ARTICLE_WEIGHT**signs
 
-        best = max(votes, key=weight)
-        headline = titles[titles < best.end][-1:]
-        for region in map(self._region_of, headline):
-            best = region if region in titled and region.holds(best) else best
-
+        best = max(votes, key=standing)
+        if best not in titled and best.tag != "article":
+            best = next((each for each in titled if each.holds(best) and each.parent), best)
         inside = np.zeros(len(self.lines), bool)
-        if best is self._body:
-            inside |= [self._region_of(number) is best for number in range(len(self.lines))]
-        else:
+        if best.parent:
             for region in (best, *(other for other in votes if _continues(other, best))):
                 inside[region.first : region.end] = True
-        for number in headline:
-            inside[number] = not self.is_prose[number + 1 : inside.argmax()].any()
-
-        is_running_text = self._lines_in(PROSE_BLOCKS) | [line.block is best for line in self.lines]
+        else:
+            inside |= [self._region_of(number) is best for number in range(len(self.lines))]
+        if best in titled:
+            inside[titled[best]] = True
+        return inside & self._running_text(best, inside, is_dense)
+
+    def _openings(self, is_dense: np.ndarray) -> dict[int, int]:
+        """For each title the first paragraph after it, with which its article would begin."""
+        is_paragraph = self._lines_in({"p"}) | is_dense & ~self._lines_in(HEADINGS)
+        titles = np.flatnonzero(self.is_prose & self._is_title)
+        paragraphs = np.flatnonzero(self.is_prose & is_paragraph)
+        places = zip(titles, np.searchsorted(paragraphs, titles), strict=True)
+        return {title: paragraphs[place] for title, place in places if place < len(paragraphs)}
+
+    def _running_text(self, region: Block, inside: np.ndarray, is_dense: np.ndarray) -> np.ndarray:
+        """Leaves out rows of links, and boxes of bare text in an article that has paragraphs."""
+        is_running = self._lines_in(PROSE_BLOCKS) | [line.block is region for line in self.lines]
+        if not (inside & self.is_prose & is_running & ~self._lines_in(HEADINGS)).any():
+            is_running[:] = True
         is_sentence = self._lines_in({"p"}) & (self.own_characters > 0) & is_dense
-        is_linked_text = self._is_shown & (is_sentence | self._is_title)
-        return inside & (self.is_prose & (is_running_text | is_dense) | is_linked_text)
+        return self.is_prose & is_running | self._is_shown & (is_sentence | self._is_title)
 
     def _region_of(self, line: int) -> Block:
         block = self.lines[line].block
@@ -137,8 +152,9 @@ class _Page:
         is_heading = self._lines_in(HEADINGS)
         main = next((each for each in blocks if each.tag == "main" and each.end > each.first), None)
         is_marked, marked_until = np.zeros(len(self.lines), bool), 0
+        replies = self._replies(blocks)
         for block in blocks:
-            if not block.is_furniture or block.end <= marked_until:
+            if not (block.is_furniture or block in replies) or block.end <= marked_until:
                 continue
             held = slice(block.first, block.end)
             has_title = titles[block.end] > titles[block.first]
@@ -153,6 +169,20 @@ class _Page:
             marked_until = block.end
         return is_marked
 
+    def _replies(self, blocks: list[Block]) -> set[Block]:
+        """Unmarked reader comments: sibling boxes of one kind that all open with a byline."""
+        siblings = defaultdict(list)
+        for block in blocks:
+            if block.tag in ("div", "article") and block.end > block.first:
+                siblings[block.parent, block.tag, block.classes].append(block)
+        threads = (boxes for boxes in siblings.values() if len(boxes) > 1)
+        return {box for boxes in threads if all(map(self._has_byline, boxes)) for box in boxes}
+
+    def _has_byline(self, box: Block) -> bool:
+        line = self.lines[box.first]
+        is_label = line.block.tag not in PROSE_BLOCKS and len(line.text) <= _BYLINE_CHARACTERS
+        return is_label and line.text[-1] not in ".!?" and 1 < box.end - box.first <= _REPLY_LINES
+
 
 def _regions(blocks: list[Block]) -> dict[Block, Block]:
     """For each block the ``article`` around it, or else the nearest block that lays out the page.

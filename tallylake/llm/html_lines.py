@@ -55,6 +55,7 @@ _FURNITURE_WORDS = frozenset(
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_DESCRIBING_NAME = re.compile(r"(?<!\S)(category|has|no|tag|with)[-_]\S*")
 _GENERATED_NAME = re.compile(r"[0-9][A-Za-z]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -197,6 +198,7 @@ def _is_named_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
     if not attributes or tag in HEADINGS:
         return False
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
+    names = _DESCRIBING_NAME.sub("", names)
     parts = (part for part in re.split(r"[\s_-]+", names) if not _GENERATED_NAME.search(part))
     words = (word.lower() for part in parts for word in _NAME_WORDS.findall(part))
     return not _FURNITURE_WORDS.isdisjoint(words)

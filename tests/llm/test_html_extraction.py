@@ -51,6 +51,17 @@ LAYOUTS = {
         f'<h1>{TITLE}</h1><div class="part"><p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1]}</div>{LINKS}'
         f'<div class="part"><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}</div>'
     ),
+    "all in one box": f'<div class="no-ads">{STORY}<div>{OPINION}</div><div>{REPLIES}</div></div>',
+    "title beside boxes": (
+        f'<div><div class="x1">{OPINION}</div><h1>{TITLE}</h1><div class="x2">{BODY}</div>'
+        f'<div class="x3"><p>{OPINION}</p><p>{OPINION * 5}</p></div>{SMALL_PRINT}</div>'
+    ),
+    "boxes as paragraphs": f"{LINKS}<div>{STORY.replace('p>', 'div>')}</div>{SMALL_PRINT}",
+    "line breaks": f"{LINKS}<div><h2>{TITLE}</h2>{'<br><br>'.join(PARAGRAPHS)}</div>{SMALL_PRINT}",
+    "lead and body": (
+        f"<div><h1>{TITLE}</h1><p>{PARAGRAPHS[0]}</p><div><ul><li>{PARAGRAPHS[1]}</ul>"
+        f"<blockquote>{PARAGRAPHS[2]}</blockquote></div><pre>{PARAGRAPHS[3]}</pre></div>"
+    ),
     "hidden parts": (
         f'<div>{STORY}<p hidden>{OPINION}</p><p style="display: none">{OPINION}</p>'
         f"<noscript><p>{OPINION}</p></noscript><script>a = '</p>{OPINION}'</script></div>"
@@ -77,6 +88,11 @@ def test_the_query_gives_the_blocks_of_each_sample_article(spark, corpus_dir):
     assert values(page_texts(spark, corpus_dir)) == expected
 
 
+def test_a_very_short_article_outweighs_a_longer_notice():
+    page = f"<div><p>{OPINION}</p></div>{LINKS}<article><h1>Rain</h1><p>It fell.</p></article>"
+    assert main_text(page) == "Rain\nIt fell."
+
+
 def test_references_white_space_and_inline_markup():
     page = '<p> Fish&nbsp;&amp;\n <b>ch</b>ips &lt;&#233;&gt; <a href="/">here</a>.<br>Next'
     assert main_text(page) == "Fish & chips <é> here.\nNext"
