@@ -85,6 +85,11 @@ def records(**columns: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
+def fields(rows: pa.StructArray) -> Iterator[tuple[str, pa.Array]]:
+    """The names and values of the fields of structs."""
+    return zip(rows.type.names, rows.flatten(), strict=True)
+
+
 def binaries(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
     """The bytes between each two bounds as one value, without copying them."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int64, copy=False)), pa.py_buffer(data)]

@@ -6,13 +6,14 @@ for what lies before its start and one for its end, which is predicted like any
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallylake.llm import arrays, tasks
 from tallylake.operators.frames import measured
@@ -22,8 +23,10 @@ from tallylake.sources.storage import scratch_table
 _BEFORE_START, _END = b"\xff", b"\xfe"
 _BYTE_VALUES = 256
 
+_LOOKED_UP = "n_predictions long, log_probability double, missing array<long>"
+
 # Scoring keeps several numbers for each byte, so it takes smaller slices than usual.
-_SCORED_BYTES = 128 * 1024
+_SCORED_BYTES = 256 * 1024
 
 # A task hands its counts on to the shuffle when it has gathered this many.
 _COUNTS_PER_TASK = 1_000_000
@@ -55,7 +58,12 @@ class NgramModel:
         adjusted = _with_continuation_counts(scratch_table(counts), order)
         return cls(order, scratch_table(_interpolated(scratch_table(_discounted(adjusted)))))
 
-    def score(self, docs: DataFrame, max_broadcast_grams: int = 4_000_000) -> DataFrame:
+    def score(
+        self,
+        docs: DataFrame,
+        max_broadcast_grams: int = 4_000_000,
+        also: Mapping[str, tasks.BatchFunction] | None = None,
+    ) -> DataFrame:
         """Replace ``text`` by ``n_predictions``, its bytes plus one, and its ``log_probability``.
 
         The most frequent n-grams are broadcast as a sorted array of hashes and looked up where
@@ -63,8 +71,10 @@ class NgramModel:
 
         Args:
             max_broadcast_grams: The most n-grams in the array. This changes no result.
+            also: Functions of the texts, by the schemas of their results, to apply in the same
+                trip to the Python worker.
         """
-        order = self.order
+        order, also = self.order, also or {}
         shared = docs.sparkSession.sparkContext.broadcast(self._hash_arrays(max_broadcast_grams))
 
         def look_up(texts: pa.Array, languages: pa.Array) -> pa.StructArray:
@@ -77,9 +87,10 @@ class NgramModel:
                 n_predictions=np.diff(bounds),
                 log_probability=arrays.sums(probabilities.take(places), bounds),
                 missing=pa.ListArray.from_arrays(missing_bounds, grams[missing]),
+                **dict(field for other in also.values() for field in arrays.fields(other(texts))),
             )
 
-        schema = "n_predictions long, log_probability double, missing array<long>"
+        schema = ", ".join([_LOOKED_UP, *also])
         rows = docs.select("text", _language(), F.struct("*").dropFields("text").alias("row"))
         rows = tasks.with_computed(rows, look_up, ["text", "language"], schema, _SCORED_BYTES)
         numbered = rows.drop("text").withColumn("number", F.monotonically_increasing_id())
@@ -88,7 +99,8 @@ class NgramModel:
             total = F.col("log_probability") + F.zeroifnull("rest")
             completed = lookup(scored, self._rest(scored), "number")
             scored = completed.withColumn("log_probability", total)
-        return tasks.restored(scored, "n_predictions", "log_probability")
+        results = StructType.fromDDL(schema).names
+        return tasks.restored(scored, *(name for name in results if name != "missing"))
 
     def _hash_arrays(self, max_grams: int) -> tuple[arrays.SortedHashes, np.ndarray]:
         """Sorted hashes and their probabilities, with a last zero for a hash that isn't there."""

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm import arrays, identity, tasks
+from tallylake.llm import arrays, identity
 from tallylake.llm.kneser_ney import NgramModel
 from tallylake.llm.words import WITHOUT_PUNCTUATION, Words
 from tallylake.operators.joins import broadcast_if_small, lookup
@@ -63,9 +63,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         ``kept``; the log10 perplexities ``per_byte`` and ``per_term``; and a ``content_hash``.
     """
     keyed = docs.select(*identity.key_columns(_JUDGED_BY), *_JUDGED_BY)
-    measured = tasks.with_computed(keyed, text_statistics, ["text"], _STATISTICS)
+    measured = NgramModel.train(docs, rules.order).score(keyed, also={_STATISTICS: text_statistics})
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    scored = NgramModel.train(docs, rules.order).score(measured).withColumns(
+    scored = measured.withColumns(
         {
             "base_failed": (F.col("n_words") < rules.least_words) | is_repetitive,
             "per_byte": F.expr("-log_probability / n_predictions"),
