@@ -31,10 +31,11 @@ MONTHLY_OVERVIEW = """
     )
 """
 
-# The ways for a query to run code: calls into the JVM, names that are put together and so could
-# spell those, and scripts, which follow USING where a join has a list of columns.
+# The ways for a query to run code: calls into the JVM, names and variables that could spell
+# those, and scripts, which follow USING where a join has a list of columns.
 _RUNS_CODE = re.compile(
-    r"\b(reflect|try_reflect|java_method|identifier|using(?!\s*\())\b", re.IGNORECASE | re.ASCII
+    r"\b(reflect|try_reflect|java_method|identifier|using(?!\s*\())\b|\$\{",
+    re.IGNORECASE | re.ASCII,
 )
 
 _READS_FILES = "spark.sql.runSQLOnFiles"

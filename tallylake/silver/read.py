@@ -24,9 +24,9 @@ def all_rows(lake: Lakehouse, table: SilverTable, *stamps: str) -> DataFrame:
         table: The table, or the part of it that its method ``only`` gives.
         stamps: Further columns, such as ``_ingested_at``, when a row's last message landed.
     """
-    rows = silver_table(lake, table).read()
-    if rows is None:
-        rows = transform.silver_rows(_screened_unless_stored(lake, table), table, lake.now)
+    from_bronze = _is_read_from_bronze(lake, table)
+    if from_bronze or (rows := silver_table(lake, table).read()) is None:
+        rows = transform.silver_rows(_stand_in(lake, table, from_bronze), table, lake.now)
     else:
         rows = rows.withColumns(table.rederive(lake.today, lake.settings.rules))
     deleted = ["_is_deleted"] if table.topic.is_change_stream else []
@@ -43,9 +43,9 @@ def live_rows(lake: Lakehouse, table: SilverTable, *columns: str) -> DataFrame:
 
 def quarantine(lake: Lakehouse, table: SilverTable) -> DataFrame:
     """A quarantine table: one row per rejected message."""
-    rows = quarantine_table(lake, table).read()
-    if rows is None:
-        rows = transform.quarantine_rows(_screened_unless_stored(lake, table), table)
+    from_bronze = _is_read_from_bronze(lake, table)
+    if from_bronze or (rows := quarantine_table(lake, table).read()) is None:
+        rows = transform.quarantine_rows(_stand_in(lake, table, from_bronze), table)
         rows = rows.dropDuplicates(list(MESSAGE_KEY))
     return rows
 
@@ -57,8 +57,11 @@ def receipts(lake: Lakehouse, table: SilverTable) -> DataFrame:
     return merge_offset_words(rows, ["outcome"])
 
 
-def _screened_unless_stored(lake: Lakehouse, table: SilverTable) -> DataFrame:
+def _is_read_from_bronze(lake: Lakehouse, table: SilverTable) -> bool:
+    return lake.is_one_off and not silver_table(lake, table).exists()
+
+
+def _stand_in(lake: Lakehouse, table: SilverTable, from_bronze: bool) -> DataFrame:
     """The messages that stand in for a table without stored rows: all of bronze, or none."""
-    from_bronze = lake.is_one_off and not silver_table(lake, table).exists()
     messages = lake.messages(table.topic) if from_bronze else lake.empty_input(table.topic.table)
     return transform.screen_in(lake, messages, table)

@@ -36,6 +36,7 @@ def test_sql_may_have_clauses_comments_and_a_semicolon(refreshed):
         ("SELECT `try_reflect`('java.lang.Math', 'abs', -3)", "word try_reflect"),
         ("SELECT IDENTIFIER('java_' || 'method')('java.lang.Math', 'abs', -3)", "word IDENTIFIER"),
         ("SELECT TRANSFORM (id) USING /* */ 'true' FROM range(1)", "word USING"),
+        ("SELECT '${spark.master}'", "may not contain"),
         ("SELECT * FROM parquet.`/some/path`", "The tables are"),
     ],
 )
