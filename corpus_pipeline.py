@@ -1,4 +1,9 @@
-"""From raw documents to token ids, in five stages that are each stored before the next begins."""
+"""From raw documents to token ids, in five stages that are each stored before the next begins.
+
+Every stage reads whole texts, however long, and turns an empty table into an empty one. Columns
+other than ``doc_id``, ``text``, ``lang`` and ``n_chars`` pass through whatever their names, nulls
+included; only the last stage replaces those that have the names of its results.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,27 +18,42 @@ from tallylake.sources.storage import scratch_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails the base rules or lies outside its language's perplexity bands."""
+    """Drop what fails the base rules or lies outside its language's perplexity bands.
+
+    Null and empty texts go, a null language has bands of its own, and equal rows share a verdict.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 percent of its five-word shingles."""
+    """Keep one document of each group that shares 80 percent of its five-word shingles.
+
+    The least id stays, null ids come last, and of repeated rows one stays. Wordless texts all stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, least_percent=80)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a twentieth of their words from the folder's benchmark."""
+    """Drop the documents that have a twentieth of their words from the folder's benchmark.
+
+    Null and empty texts stay, and equal rows share a verdict.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data. Where that changes a text, its ``n_chars`` follows."""
+    """Mask personal data. Where that changes a text, its ``n_chars`` follows.
+
+    Every row stays, and a null text stays null.
+    """
     return mask_personal_data(docs, length="n_chars" if "n_chars" in docs.columns else None)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``token_ids``, their number, and whether they decode to its text."""
+    """Add each document's ``token_ids``, their number, and whether they decode to its text.
+
+    Every row stays, and null and empty texts have no ids.
+    """
     facts = {
         "n_tokens": F.size("token_ids").cast("long"),
         "is_lossless": F.col("decoded") == F.coalesce("text", F.lit("")),
@@ -53,8 +73,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents.
 
-    Each stage takes nulls, repeated rows, other columns and an empty table as its operator does.
-    Its result is written as Parquet to the cluster's shared folder and read again by the next.
+    Each result is written as Parquet to the cluster's shared folder and read again by the next.
     """
     docs = read_texts(spark, sf_dir)
     for _, stage in STAGES:

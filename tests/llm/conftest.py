@@ -14,6 +14,8 @@ settings.load_profile("repeatable")
 
 @pytest.fixture(scope="session")
 def tokenizer_dir() -> Path:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.fail(f"Set TOKENIZER_DIR to the folder that holds {DEFAULT_TOKENIZER}", False)
     return Path(os.environ["TOKENIZER_DIR"])
 
 

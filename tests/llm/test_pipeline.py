@@ -1,11 +1,16 @@
 """The address in these tests is made up."""
 
+from itertools import product
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.comparison import rows_of
+from tests.comparison import rows_of, values
 from tests.llm import plain
+from tests.llm.corpora import identified
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, tmp_path, tokenizer):
@@ -42,6 +47,29 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, tmp_path
         assert row["token_ids"] == tokenizer.encode(row["text"], add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("quality_rules", [None, 1, 1]),
+        ("near_dedup", [1, 2, 3]),
+        ("decontamination", [None, 1, 1, 2, 3]),
+        ("pii", [None, 1, 1, 2, 3]),
+        ("bpe", [None, 1, 1, 2, 3]),
+    ],
+)
+def test_every_stage_takes_nulls_long_texts_and_clashing_columns(spark, corpus_dir, name, kept_ids):
+    long_text = " ".join(map("".join, product("abcdefgh", repeat=5)))
+    rows = [(None, long_text), (1, long_text), (1, long_text), (2, None), (3, "")]
+    others = ["lang", "source", "row", "kept", "node", "number", "item_ids", "is_changed"]
+    docs = identified(spark, rows).coalesce(1).withColumn("n_chars", F.lit(None).cast("long"))
+    docs = docs.withColumns(dict.fromkeys(others, F.lit(None).cast("string")))
+
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir)
+    expected = [row for row in values(docs) if row[0] in kept_ids]
+    kept = values(result, *docs.columns)
+    assert [row[0] for row in kept] == kept_ids and set(kept) == set(expected)
+
+
 def test_every_stage_takes_an_empty_table(spark, corpus_dir):
     empty = spark.read.parquet(f"{corpus_dir}/documents.parquet").where("doc_id < 0")
     for _, stage in corpus_pipeline.STAGES:
