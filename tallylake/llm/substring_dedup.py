@@ -59,7 +59,7 @@ def remove_repeated_passages(
 
     Every row gives one row, and null has no words. Rows with a null ``doc_id`` come last. Rows
     that share an id are taken in a fixed order of their texts, so of two equal rows one is
-    the repeat. Other columns are ignored.
+    the repeat; equal rows share a shard. Other columns are ignored.
 
     Args:
         window: The fewest words in a row that count as a repeat.
@@ -74,7 +74,7 @@ def remove_repeated_passages(
     """
     if min(window, anchor_words) < 1:
         raise ValueError("Windows and anchors need at least one word")
-    tasks.ship_library(docs.sparkSession)
+    tasks.prepare_workers(docs.sparkSession)
     search = _Search(window, min(anchor_words, window))
     as_anchors, as_passages, as_result = map(tasks.table_maker, (_ANCHORS, _PASSAGES, _RESULT))
     shards = _sharded(docs, shard_bytes).groupBy("shard")

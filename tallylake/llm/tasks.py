@@ -23,11 +23,24 @@ SLICE_BYTES = 512 * 1024
 type BatchFunction = Callable[..., pa.StructArray]
 type PartitionFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.StructArray]]
 
+_BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
 _LIBRARY = Path(__file__).resolve().parents[1]
 _supplied_applications: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers this library, and batches of bounded size unless the user has.
+
+    A batch is held outside the heap, once by the executor and twice by its worker.
+    """
+    if spark.conf.get(_BATCH_OPTION, None) is None:
+        spark.conf.set(_BATCH_OPTION, _BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library whether or not it is installed on them."""
     application = spark.sparkContext.applicationId
     if application in _supplied_applications or not _LIBRARY.is_dir():
@@ -63,7 +76,7 @@ def with_computed(
     Only the inputs travel to Python. The function gets them as Arrow arrays, in slices that hold
     about ``slice_bytes`` of the first input, however long or short its values are.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     result_type = to_arrow_type(fields)
 
@@ -72,6 +85,7 @@ def with_computed(
         for batch in batches:
             for part in _portions(batch.field(0), slice_bytes):
                 yield compute(*batch[part].flatten()).cast(result_type)
+        _release_memory()
 
     arguments = F.struct(*(_column(value).alias(f"_{n}") for n, value in enumerate(inputs)))
     # Behind a generator the function runs once, however many filters mention its results.
@@ -93,12 +107,13 @@ def restored(docs: DataFrame, *results: str) -> DataFrame:
 
 def map_partitions(rows: DataFrame, work: PartitionFunction, schema: str) -> DataFrame:
     """The rows that a function makes of each partition's batches, cast to a schema."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     as_table = table_maker(schema)
 
     def in_schema(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in work(batches):
             yield from as_table(result).to_batches()
+        _release_memory()
 
     return rows.mapInArrow(in_schema, schema)
 
@@ -152,6 +167,11 @@ def summed(counts: Iterable[pa.StructArray], max_rows: int) -> Iterator[pa.Struc
         yield totals(held)
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and the next one may need its memory for other things."""
+    pa.default_memory_pool().release_unused()
+
+
 def _portions(values: pa.Array, slice_bytes: int) -> Iterator[slice]:
     return arrays.portions(arrays.byte_sizes(values), slice_bytes)
 
