@@ -9,7 +9,7 @@ import json
 import math
 import re
 from array import array
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import ahocorasick
 import numpy as np
@@ -22,8 +22,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tallylake.llm import arrays, tasks
 from tallylake.llm.vocabulary import PieceMemory, Pieces, TokenizerFile, splits_before_spaces
 
-_BATCH_BYTES = 2 * 1024 * 1024
-_REMEMBERED_PAIRS = 1 << 17
+_BATCH_BYTES = 1024 * 1024
+_REMEMBERED_PAIRS = 1 << 16
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 # A vocabulary spells visible bytes as themselves, and the others in order from U+0100 on.
@@ -146,7 +146,7 @@ class ByteLevelCodec:
         self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         choices = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
         self._split_special = re.compile(f"({choices or '(?!)'})").split
-        self._memory = PieceMemory(lambda pieces: list(map(self._encode_piece, pieces)))
+        self._memory = PieceMemory(partial(map, self._encode_piece), pa.large_binary())
 
         spellings = {
             token: spelling.translate(_STAND_INS).encode("latin-1")
@@ -160,7 +160,7 @@ class ByteLevelCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         pieces = Pieces.of(texts)
-        packed = pa.array(self._memory.results(pieces.distinct), pa.large_binary())
+        packed = self._memory.results(pieces.distinct)
         data, bounds = arrays.contents(packed.take(pieces.order))
         text_bounds = (bounds[pieces.bounds] // 4).astype(np.int32)
         return pa.ListArray.from_arrays(text_bounds, data.view(np.int32))

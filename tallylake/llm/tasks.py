@@ -85,7 +85,7 @@ def with_computed(
         for batch in batches:
             for part in _portions(batch.field(0), slice_bytes):
                 yield compute(*batch[part].flatten()).cast(result_type)
-        _release_memory()
+                _release_memory()
 
     arguments = F.struct(*(_column(value).alias(f"_{n}") for n, value in enumerate(inputs)))
     # Behind a generator the function runs once, however many filters mention its results.
@@ -168,7 +168,7 @@ def summed(counts: Iterable[pa.StructArray], max_rows: int) -> Iterator[pa.Struc
 
 
 def _release_memory() -> None:
-    """A worker outlives its task, and the next one may need its memory for other things."""
+    """Arrow would keep what it has freed, although a worker outlives its slice and its task."""
     pa.default_memory_pool().release_unused()
 
 

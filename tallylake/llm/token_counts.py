@@ -56,13 +56,13 @@ class TokenCounter:
     def __init__(self, file: TokenizerFile):
         self._encode = _ENCODERS[file.suffix](file.content)
         self._may_split = file.suffix == ".json" and splits_before_spaces(json.loads(file.content))
-        self._memory = PieceMemory(self._lengths)
+        self._memory = PieceMemory(self._lengths, pa.int64())
 
     def count(self, texts: pa.Array) -> np.ndarray:
         if not self._may_split:
             return np.array(self._lengths(texts.fill_null("").to_pylist()), np.int64)
         pieces = Pieces.of(texts)
-        lengths = np.array(self._memory.results(pieces.distinct), np.int64)
+        lengths = self._memory.results(pieces.distinct).to_numpy()
         return arrays.sums(lengths[pieces.order], pieces.bounds)
 
     def _lengths(self, texts: list[str]) -> list[int]:

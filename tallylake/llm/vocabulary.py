@@ -1,12 +1,13 @@
 """Tokenizer files, and the places where a text may be cut without changing its tokens."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallylake.llm import arrays
 
@@ -15,6 +16,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # A tokenizer is broadcast. Those with a million tokens stay well below this size.
 MAX_TOKENIZER_BYTES = 128 * 1024 * 1024
 
+_REMEMBERED_PIECES = 400_000
+_REMEMBERED_BYTES = 32
+
 # The last two bytes of each white space character beyond ASCII, as one number.
 _WIDE_SPACE_ENDINGS = [
     int.from_bytes(character.encode()[-2:])
@@ -68,7 +72,7 @@ class Pieces:
         bounds: Where each text begins in ``order``, and where the last one ends.
     """
 
-    distinct: list[str]
+    distinct: pa.LargeBinaryArray
     order: np.ndarray
     bounds: np.ndarray
 
@@ -83,25 +87,35 @@ class Pieces:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = arrays.binaries(data, cuts).dictionary_encode()
-        distinct = pieces.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        return cls(distinct.tolist(), pieces.indices.to_numpy(), np.searchsorted(cuts, text_bounds))
+        order = pieces.indices.to_numpy()
+        return cls(pieces.dictionary, order, np.searchsorted(cuts, text_bounds))
+
 
+class PieceMemory:
+    """Remembers a function's results for the short pieces met first, which are the common ones.
 
-class PieceMemory[Result]:
-    """Remembers a batch function's results for the pieces met first, which are the common ones."""
+    As Arrow arrays they take a quarter of the memory that a dictionary would.
+    """
 
-    def __init__(self, compute: Callable[[list[str]], list[Result]], capacity: int = 400_000):
+    def __init__(self, compute: Callable[[list[str]], Iterable], result_type: pa.DataType):
         self._compute = compute
-        self._capacity = capacity
-        self._known: dict[str, Result] = {}
-
-    def results(self, pieces: list[str], longest_kept: int = 32) -> list[Result]:
-        results = list(map(self._known.get, pieces))
-        missing = [position for position, result in enumerate(results) if result is None]
-        computed = self._compute([pieces[position] for position in missing])
-        for position, result in zip(missing, computed, strict=True):
-            results[position] = result
-        for position in missing[: self._capacity - len(self._known)]:
-            if len(pieces[position]) <= longest_kept:
-                self._known[pieces[position]] = results[position]
-        return results
+        self._pieces = pa.array([], pa.large_binary())
+        self._results = pa.array([], result_type)
+
+    def results(self, pieces: pa.LargeBinaryArray) -> pa.Array:
+        # Looking the known pieces up among the new ones needs the smaller hash table.
+        places = pc.index_in(self._pieces, pieces)
+        is_known = np.zeros(len(pieces), bool)
+        is_known[places.drop_null()] = True
+        missing = pieces.filter(~is_known)
+        texts = missing.cast(pa.large_string()).to_pylist()
+        computed = pa.array(self._compute(texts), self._results.type)
+
+        results = pa.concat_arrays([self._results.filter(places.is_valid()), computed])
+        order = np.empty(len(pieces), np.int64)
+        order[np.append(places.drop_null(), np.flatnonzero(~is_known))] = np.arange(len(pieces))
+        if (room := _REMEMBERED_PIECES - len(self._pieces)) > 0:
+            kept = np.flatnonzero(arrays.byte_sizes(missing) <= _REMEMBERED_BYTES)[:room]
+            self._pieces = pa.concat_arrays([self._pieces, missing.take(kept)])
+            self._results = pa.concat_arrays([self._results, computed.take(kept)])
+        return results.take(order)
