@@ -5,6 +5,7 @@ merging gives for theirs. So every prefix of a word has one last token: among th
 there, the one that is compatible with the last token of the prefix before it.
 """
 
+import codecs
 import json
 import math
 import re
@@ -22,13 +23,18 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tallylake.llm import arrays, tasks
 from tallylake.llm.vocabulary import PieceMemory, Pieces, TokenizerFile, splits_before_spaces
 
-_BATCH_BYTES = 1024 * 1024
-_REMEMBERED_PAIRS = 1 << 16
+_BATCH_BYTES = 2 * 1024 * 1024
+_REMEMBERED_PAIRS = 1 << 17
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 # A vocabulary spells visible bytes as themselves, and the others in order from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _STAND_INS = dict(enumerate(sorted(set(range(0x100)) - set(_VISIBLE_BYTES)), 0x100))
+_SPELLINGS = str.maketrans({byte: stand_in for stand_in, byte in _STAND_INS.items()})
+_ALPHABET = bytes(range(0x100)).decode("latin-1").translate(_SPELLINGS)
+
+# Most pieces are Latin letters and maybe a mark, which need no call to the library to be split.
+_PLAIN_PIECE = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*,.:;?]{0,8})")
 
 
 def encode(docs: DataFrame, tokenizer_path: str | None = None, text: str = "text") -> DataFrame:
@@ -142,6 +148,7 @@ class ByteLevelCodec:
         model = _supported_model(definition)
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._encode_word = PrefixEncoder(model["vocab"], merges).encode
+        self._encode_marks = lru_cache(256)(self._encode_word)
         self._split_words = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         choices = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
@@ -178,6 +185,10 @@ class ByteLevelCodec:
         for part in self._split_special(piece):
             if part in self._special:
                 tokens.append(self._special[part])
+            elif plain := _PLAIN_PIECE.fullmatch(part):
+                word, _ = codecs.charmap_decode(plain[1].encode(), "strict", _ALPHABET)
+                tokens += self._encode_word(word)
+                tokens += self._encode_marks(plain[2])
             else:
                 for word, _ in self._split_words(part):
                     tokens += self._encode_word(word)
