@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 
 from tallylake.llm import arrays, tasks
 from tallylake.llm.words import Words
+from tallylake.operators.joins import broadcast_if_small, lookup
+from tallylake.sources.storage import scratch_table
 
 _ANCHORS = "anchor long, shard int, places int"
 _PASSAGES = "key long, doc_id long, tie long, shard int, start int, recurs boolean, passage binary"
@@ -37,6 +39,9 @@ _RESULT = (
     "removed_spans array<struct<start: long, end: long>>, kept_text string"
 )
 
+# What a row weighs in a shard besides its text.
+_ROW_BYTES = 32
+
 _WINDOWS_PER_PHRASE = 256
 _WORDS_PER_AUTOMATON = 400_000
 
@@ -59,7 +64,7 @@ def remove_repeated_passages(
 
     Every row gives one row, and null has no words. Rows with a null ``doc_id`` come last. Rows
     that share an id are taken in a fixed order of their texts, so of two equal rows one is
-    the repeat; equal rows share a shard. Other columns are ignored.
+    the repeat. Other columns are ignored.
 
     Args:
         window: The fewest words in a row that count as a repeat.
@@ -89,7 +94,7 @@ def remove_repeated_passages(
         lambda shard, found: as_passages(search.passages(shard, found)), _PASSAGES
     )
     in_order = passages.repartition("key").sortWithinPartitions(
-        "key", F.asc_nulls_last("doc_id"), "tie", "start"
+        "key", F.asc_nulls_last("doc_id"), "tie", "shard", "start"
     )
     phrases = tasks.map_partitions(in_order.drop("doc_id", "tie"), search.confirm, _PHRASES)
     return shards.cogroup(phrases.groupBy("shard")).applyInArrow(
@@ -98,13 +103,30 @@ def remove_repeated_passages(
 
 
 def _sharded(docs: DataFrame, shard_bytes: int) -> DataFrame:
-    """The documents with their shard, and with a ``tie`` that orders those of one id."""
+    """The documents with their shard, and with a ``tie`` that orders those of one id.
+
+    Equal rows share a shard unless they would overfill it. Then they are numbered and dealt out,
+    and stored with their numbers so that a task that is run again deals them out alike.
+    """
+    key = ["doc_id", "tie"]
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
-    total_bytes = rows.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 32)).first()[0] or 0
+    rows = rows.withColumns({"tie": F.xxhash64("text"), "copy": F.lit(None).cast("long")})
+    size = F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)
+    is_crowd = (F.count("*") > 1) & (size > shard_bytes)
+    equals = rows.groupBy(*key).agg(size.alias("bytes"), is_crowd.alias("is_crowd"))
+    total_bytes, has_crowds = equals.agg(F.sum("bytes"), F.bool_or("is_crowd")).first()
+    if has_crowds:
+        crowds = broadcast_if_small(equals.where("is_crowd").select(*key))
+        crowded, others = (
+            lookup(rows, crowds, key, how, match_nulls=True) for how in ("left_semi", "left_anti")
+        )
+        numbered = scratch_table(crowded.withColumn("copy", F.monotonically_increasing_id()))
+        rows = others.unionByName(numbered)
+
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = max(partitions, math.ceil(total_bytes / shard_bytes))
-    rows = rows.withColumn("tie", F.xxhash64("text"))
-    return rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "tie"), count).cast("int"))
+    count = max(partitions, math.ceil((total_bytes or 0) / shard_bytes))
+    shard = F.pmod(F.xxhash64(*key, "copy"), count).cast("int")
+    return rows.withColumn("shard", shard).drop("copy")
 
 
 class _Shard:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,23 @@ def test_repeated_rows_null_ids_and_other_columns(spark):
     assert remove_repeated_passages(docs.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("repeated_id", [0, None])
+def test_one_row_repeated_very_often_is_spread_over_tasks(spark, set_option, repeated_id):
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", False)
+    others = list(enumerate(patchwork(3, 40), 1))
+    text = " ".join([*fresh_words(random.Random(0), 30), *(own for _, own in others[:3])])
+    repeated = [(repeated_id, text)] * 400
+    rows = others + repeated if repeated_id is None else repeated + others
+
+    result = remove_repeated_passages(identified(spark, rows), shard_bytes=10_000)
+    expected = plain.without_repeats([own for _, own in rows], 20)
+    found = result.withColumn("task", F.spark_partition_id()).drop("removed_spans").collect()
+    assert Counter(row[:-1] for row in found) == Counter(
+        (doc_id, *facts) for (doc_id, _), facts in zip(rows, expected, strict=True)
+    )
+    assert max(Counter(row.task for row in found).values()) < len(repeated) / 2
+
+
 def test_windows_with_equal_hashes_are_told_apart_by_their_words():
     words = Words(pa.array(["a b", "c d", "c d", "a b", "a d"]))
     words.hashes = np.zeros(len(words), np.uint64)
