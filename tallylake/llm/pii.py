@@ -22,6 +22,27 @@ _DOUBT = 0.2
 # Words that suggest that a number beside them identifies a thing rather than a person.
 _DOUBTING_WORDS = frozenset("build invoice isbn order serial sku tracking version".split())
 
+# The characters in an international bank account number, by country.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+
 _LETTERS = re.compile(r"[^\W\d_]+")
 _SPAN_TYPE = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}
@@ -92,6 +113,16 @@ def is_iban(span: str) -> bool:
     return 15 <= len(compact) <= 34 and int(number) % 97 == 1
 
 
+def _iban_pattern() -> str:
+    """Where a country's length is known the span ends there, and takes in no word after it."""
+    known = (
+        f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_LENGTHS.items()
+    )
+    other = "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"\b(?=[A-Z][A-Z][0-9])(?:{'|'.join([*known, other])})\b"
+
+
 def _is_ipv4(span: str) -> bool:
     parts = (part.lstrip("0") or "0" for part in span.split("."))
     return all(len(part) <= 3 and int(part) <= 255 for part in parts)
@@ -164,7 +195,7 @@ RECOGNIZERS = (
     *CORE_RECOGNIZERS,
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        _iban_pattern(),
         trace=r"[A-Z]{2}[0-9]{2}",
         is_valid=is_iban,
         score=0.8,

@@ -50,6 +50,8 @@ def test_core_spans_are_those_of_the_plain_patterns_in_any_context(texts):
         ("+1 (202) 555-0143 1234568", [("tel", "+1 (202) 555-0143")]),
         ("GB82 WEST 1234 5698 7654 32.", [("iban", "GB82 WEST 1234 5698 7654 32")]),
         ("GB83WEST12345698765432", []),
+        ("BE68 5390 0754 7034 BIC TESTBEBB", [("iban", "BE68 5390 0754 7034")]),
+        ("AT611904300234573201 100 EUR", [("iban", "AT611904300234573201")]),
         ("call 202 555 0143", [("tel", "202 555 0143")]),
         ("sold 202 555 0143", []),
         ("call about order 202 555 0143", []),
