@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallylake.llm import arrays, tasks
-from tallylake.llm.vocabulary import PieceMemory, Pieces, TokenizerFile, splits_before_spaces
+from tallylake.llm.vocabulary import PieceMemory, Pieces, TokenizerFile, respects_pieces
 
 _BATCH_BYTES = 2 * 1024 * 1024
 _REMEMBERED_PAIRS = 1 << 17
@@ -198,7 +198,7 @@ class ByteLevelCodec:
 def _supported_model(definition: dict) -> dict:
     model = definition["model"]
     is_plain = "merges" in model and not any(map(model.get, _UNSUPPORTED))
-    if not (is_plain and splits_before_spaces(definition)):
+    if not (is_plain and respects_pieces(definition)):
         raise ValueError("Only byte-level BPE without normalization can be encoded this way")
     if not set(ByteLevel.alphabet()) <= model["vocab"].keys():
         raise ValueError("The vocabulary must have a token for every byte")

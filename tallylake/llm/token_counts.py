@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallylake.llm import arrays, tasks
-from tallylake.llm.vocabulary import PieceMemory, Pieces, TokenizerFile, splits_before_spaces
+from tallylake.llm.vocabulary import PieceMemory, Pieces, TokenizerFile, respects_pieces
 
 # An encoding takes about a hundred times the memory of its text, so one call gets only this much.
 _CHARACTERS_PER_CALL = 32 * 1024
@@ -55,7 +55,7 @@ class TokenCounter:
 
     def __init__(self, file: TokenizerFile):
         self._encode = _ENCODERS[file.suffix](file.content)
-        self._may_split = file.suffix == ".json" and splits_before_spaces(json.loads(file.content))
+        self._may_split = file.suffix == ".json" and respects_pieces(json.loads(file.content))
         self._memory = PieceMemory(self._lengths, pa.int64())
 
     def count(self, texts: pa.Array) -> np.ndarray:

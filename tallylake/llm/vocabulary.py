@@ -1,6 +1,7 @@
 """Tokenizer files, and the places where a text may be cut without changing its tokens."""
 
 import os
+import string
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from pathlib import Path
@@ -19,9 +20,21 @@ MAX_TOKENIZER_BYTES = 128 * 1024 * 1024
 _REMEMBERED_PIECES = 400_000
 _REMEMBERED_BYTES = 32
 
-# The last two bytes of each white space character beyond ASCII, as one number.
-_WIDE_SPACE_ENDINGS = [
-    int.from_bytes(character.encode()[-2:])
+# No token reaches from a byte of the first kind into one of the second.
+_SEAMS = (
+    (bytes(range(0x21, 0x100)), string.whitespace.encode()),
+    (string.ascii_letters.encode(), b"!,.:;?"),
+)
+
+# For each byte, a bit for each of the seams that it may stand before, and after.
+_BEFORE_SEAMS, _AFTER_SEAMS = (
+    bytes(sum((byte in kind) << bit for bit, kind in enumerate(kinds)) for byte in range(0x100))
+    for kinds in zip(*_SEAMS, strict=True)
+)
+
+# The two or three bytes of each white space character beyond ASCII, as one number.
+_WIDE_SPACES = [
+    int.from_bytes(character.encode())
     for character in map(chr, range(0x80, 0x3001))
     if character.isspace()
 ]
@@ -45,8 +58,8 @@ class TokenizerFile:
         return cls(file.suffix, file.read_bytes())
 
 
-def splits_before_spaces(definition: dict) -> bool:
-    """Whether a tokenizer's JSON says that no token or rule reaches from a word into a space."""
+def respects_pieces(definition: dict) -> bool:
+    """Whether a tokenizer's JSON says that no token or rule reaches across the cuts of a text."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         definition.get("normalizer") is None
@@ -59,12 +72,12 @@ def splits_before_spaces(definition: dict) -> bool:
 
 def _is_plain(token: dict) -> bool:
     looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-    return not looks_around and " " not in token["content"]
+    return not looks_around and len(Pieces.of(pa.array([token["content"]])).order) <= 1
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """Texts cut before every space that follows a visible character.
+    """Texts cut where white space follows a visible character, or punctuation a letter.
 
     Attributes:
         distinct: Each different piece once.
@@ -80,10 +93,15 @@ class Pieces:
     def of(cls, texts: pa.Array) -> "Pieces":
         data, text_bounds = arrays.contents(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20)
+        before, after = (
+            np.frombuffer(data.tobytes().translate(table), np.uint8)
+            for table in (_BEFORE_SEAMS, _AFTER_SEAMS)
+        )
+        is_cut[1:-1] = before[:-1] & after[1:]
         after_wide = 1 + np.flatnonzero(is_cut[1:] & (data > 0x7F))
-        endings = data[after_wide - 2].astype(np.int32) << 8 | data[after_wide - 1]
-        is_cut[after_wide[np.isin(endings, _WIDE_SPACE_ENDINGS)]] = False
+        endings = data[after_wide[:, None] - [3, 2, 1]] @ [1 << 16, 1 << 8, 1]
+        is_space = np.isin(endings, _WIDE_SPACES) | np.isin(endings & 0xFFFF, _WIDE_SPACES)
+        is_cut[after_wide[is_space]] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = arrays.binaries(data, cuts).dictionary_encode()

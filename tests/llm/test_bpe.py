@@ -36,7 +36,7 @@ def test_odd_texts_make_the_round_trip(spark, tokenizer):
     ]
 
 
-@given(st.lists(st.text(), min_size=1, max_size=4))
+@given(st.lists(st.text() | st.text("aZé1's.,? \t\n\r\x1c\x85"), min_size=1, max_size=4))
 def test_any_text_is_encoded_as_by_the_library(tokenizer, texts):
     encoded = bpe.byte_level_codec(TokenizerFile.read()).encode(pa.array(texts))
     assert encoded.to_pylist() == [ids_of(tokenizer, text) for text in texts]

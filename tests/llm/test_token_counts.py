@@ -1,3 +1,5 @@
+import json
+
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -8,11 +10,12 @@ from tokenizers import Tokenizer
 
 from tallylake.llm.queries import token_counts
 from tallylake.llm.token_counts import count_tokens, token_counter
-from tallylake.llm.vocabulary import TokenizerFile
+from tallylake.llm.vocabulary import Pieces, TokenizerFile, respects_pieces
 from tests.comparison import plan_of, values
 from tests.llm.corpora import ODD_TEXTS, documents, identified
 
 FRAGMENTS = [" ", " ", "\n", " ", " ", "\x85", "a", "à", "'", "s", "1", "<|endoftext|>"]
+FRAGMENTS += [*".,?\t\r\v\f\x1c"]
 
 
 def length(tokenizer: Tokenizer, text: str | None) -> int:
@@ -51,6 +54,21 @@ def test_splitting_changes_no_count(tokenizer, texts):
     assert counts.tolist() == [length(tokenizer, text) for text in texts]
 
 
+def test_a_long_text_without_spaces_is_split_too():
+    pieces = Pieces.of(pa.array(["漢字。\n" * 1000, "a,b\t" * 1000]))
+    assert max(map(len, pieces.distinct.to_pylist())) == len("\n漢字。".encode())
+
+
+@pytest.mark.parametrize(("added", "may_split"), [("<a>", True), ("a.b", False), ("a\n", False)])
+def test_an_added_token_is_never_cut(tokenizer, added, may_split):
+    extended = Tokenizer.from_str(tokenizer.to_str())
+    extended.add_tokens([added])
+    definition, text = extended.to_str(), f"x {added} y, {added}{added}"
+    assert respects_pieces(json.loads(definition)) == may_split
+    counter = token_counter(TokenizerFile(".json", definition.encode()))
+    assert counter.count(pa.array([text])).tolist() == [length(extended, text)]
+
+
 def test_repeated_rows_and_other_columns_stay(spark):
     docs = identified(spark, [(None, "a b"), (None, "a b")]).coalesce(1)
     docs = docs.withColumns({"N_Tokens": F.lit("old"), "a.b": F.lit(1)})
