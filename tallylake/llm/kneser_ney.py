@@ -31,6 +31,9 @@ _SCORED_BYTES = 256 * 1024
 # A task hands its counts on to the shuffle when it has gathered this many.
 _COUNTS_PER_TASK = 1_000_000
 
+# Weights that add up to a whole number may exceed it by this much as floats.
+_ROUNDING_ERROR = 1e-6
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -47,14 +50,21 @@ class NgramModel:
     table: DataFrame
 
     @classmethod
-    def train(cls, docs: DataFrame, order: int = 4) -> "NgramModel":
-        """Count and smooth the n-grams of every ``text`` by ``lang``. Null is a language too."""
+    def train(cls, docs: DataFrame, order: int = 4, weight: Column | None = None) -> "NgramModel":
+        """Count and smooth the n-grams of every ``text`` by ``lang``. Null is a language too.
+
+        Args:
+            weight: What each n-gram of a row counts for, by default one. Totals are rounded up,
+                so every n-gram of every text is in the model.
+        """
         if not 2 <= order <= 7:
             raise ValueError("The order must be from 2 to 7")
-        texts = docs.select(F.col("text").alias("text"), _language())
-        schema = "language long, gram long, count long"
+        weight = (F.lit(1) if weight is None else weight).cast("double").alias("weight")
+        texts = docs.select(F.col("text").alias("text"), _language(), weight)
+        schema = "language long, gram long, count double"
         partial = tasks.map_partitions(texts, lambda batches: _count(batches, order), schema)
-        counts = partial.groupBy("language", "gram").agg(F.sum("count").alias("count"))
+        total = F.greatest(F.ceil(F.sum("count") - _ROUNDING_ERROR), F.lit(1))
+        counts = partial.groupBy("language", "gram").agg(total.alias("count"))
         adjusted = _with_continuation_counts(scratch_table(counts), order)
         return cls(order, scratch_table(_interpolated(scratch_table(_discounted(adjusted)))))
 
@@ -224,12 +234,13 @@ def _hashed(languages: np.ndarray, grams: np.ndarray) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.StructArray]:
     def counts() -> Iterator[pa.StructArray]:
         for batch in tasks.slices(batches, "text", 8 * tasks.SLICE_BYTES):
-            languages = batch["language"].to_numpy()
-            for language in np.unique(languages):
-                grams, _ = _grams(batch["text"].filter(languages == language), order)
+            languages, weights = batch["language"].to_numpy(), batch["weight"].to_numpy()
+            for language, weight in set(zip(languages, weights, strict=True)):
+                is_alike = (languages == language) & (weights == weight)
+                grams, _ = _grams(batch["text"].filter(is_alike), order)
                 grams.sort()
                 firsts, times = arrays.runs(grams)
                 spoken = np.full(len(firsts), language)
-                yield arrays.records(language=spoken, gram=grams[firsts], count=times)
+                yield arrays.records(language=spoken, gram=grams[firsts], count=times * weight)
 
     return tasks.summed(counts(), _COUNTS_PER_TASK)

@@ -82,6 +82,35 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
+def lookalike_groups(
+    docs: DataFrame, within: str, shingle_words: int = 5, least_percent: int = 80
+) -> DataFrame:
+    """Group the documents that agree in the column ``within`` and share a band, directly or not.
+
+    These links include those of ``near_duplicate_groups``. They aren't confirmed, so no shingle
+    set is stored or shuffled, but texts that have only about half in common may be grouped too.
+    That suits weighing documents, not dropping them. Wordless texts are in no group.
+
+    Returns:
+        One row for each text in a group of several rows: the ``content_hash`` of ``within`` and
+        ``text``, a number for the ``group``, and the rows in it as ``group_size``.
+    """
+    texts = docs.select(*identity.key_columns((within, "text")), within, "text")
+    sketch = Similarity(shingle_words, least_percent).sketch_with_digest
+    buckets = F.transform("buckets", lambda bucket: F.xxhash64(within, bucket)).alias("buckets")
+    nodes = (
+        tasks.with_computed(texts, sketch, ["text"], SKETCH_WITH_DIGEST)
+        .where("n_shingles > 0")
+        .select(F.monotonically_increasing_id().alias("node"), *identity.KEY, "n_shingles", buckets)
+    )
+    members = _bucket_members(scratch_table(nodes))
+    groups = _groups(members.where("node <> pivot").selectExpr("node AS a", "pivot AS b"))
+    rows = _relabelled(members.select("node", "content_hash").distinct(), groups, "node")
+    sizes = rows.groupBy(F.col("label").alias("group")).agg(F.count("*").alias("group_size"))
+    labels = rows.groupBy("content_hash").agg(F.min("label").alias("group"))
+    return lookup(labels, broadcast_if_small(sizes), "group", "inner")
+
+
 def _with_keepers(docs: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
     """Each document's key and size, and the rank of the first document in its group."""
     rows = _sketched(docs, similarity)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tallylake.llm import arrays, identity
 from tallylake.llm.kneser_ney import NgramModel
+from tallylake.llm.near_dedup import lookalike_groups
 from tallylake.llm.words import WITHOUT_PUNCTUATION, Words
 from tallylake.operators.joins import broadcast_if_small, lookup
+from tallylake.sources.storage import scratch_table
 
 _REPEAT_WINDOW = 8
 _SYMBOLS = b"#*$%&|<>"
@@ -20,6 +22,10 @@ _STATISTICS = (
     "n_terms long"
 )
 _JUDGED_BY = ("lang", "text")
+_PERPLEXITIES = ("per_byte", "per_term")
+
+# The standard deviation of a normal distribution, in median absolute deviations.
+_DEVIATIONS_PER_SPREAD = 1.4826
 
 
 @dataclass(frozen=True)
@@ -34,6 +40,7 @@ class QualityRules:
         term_band: The same for the perplexity per term, a run of letters and digits.
         least_spread: A floor under the spread, as a share of the median.
         least_documents: A language with fewer documents has no bands and loses none to them.
+            A group of copies counts as one.
     """
 
     least_words: int = 20
@@ -53,8 +60,12 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     a band around that median is rejected: too low for shouting and boilerplate, too high for
     noise, lists and other languages. Short texts vary more, so their bands are wider.
 
-    Every row gives one row, and repeated rows count as often as they occur. Null texts are
-    empty and fail the base rules; null is a language like any other. Other columns are ignored.
+    Copies and near copies in a language, as ``lookalike_groups`` finds them, are all counted
+    and scored, but weigh as one document together: in the median and spread, which a large group
+    would otherwise set, and in the model, which would learn its text by heart.
+
+    Every row gives one row, and repeated rows are copies. Null texts are empty and fail the
+    base rules; null is a language like any other. Other columns are ignored.
 
     Returns:
         ``doc_id``; ``n_words``, split at ASCII white space; their code points as ``word_chars``;
@@ -62,8 +73,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         ``n_repeat_words``, words in windows of eight that the text has twice; ``base_failed``;
         ``kept``; the log10 perplexities ``per_byte`` and ``per_term``; and a ``content_hash``.
     """
-    keyed = docs.select(*identity.key_columns(_JUDGED_BY), *_JUDGED_BY)
-    measured = NgramModel.train(docs, rules.order).score(keyed, also={_STATISTICS: text_statistics})
+    grouped = _with_groups(docs.select(*identity.key_columns(_JUDGED_BY), *_JUDGED_BY))
+    model = NgramModel.train(grouped, rules.order, weight=1 / F.col("group_size"))
+    measured = model.score(grouped, also={_STATISTICS: text_statistics})
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     scored = measured.withColumns(
         {
@@ -113,22 +125,50 @@ def _in_repeated_windows(words: Words) -> np.ndarray:
     return arrays.covered(starts[is_repeated], _REPEAT_WINDOW, len(words))
 
 
+def _with_groups(keyed: DataFrame) -> DataFrame:
+    """Add each document's ``group`` of near copies within its language, and the ``group_size``."""
+    copied = broadcast_if_small(lookalike_groups(keyed, within="lang"))
+    return lookup(keyed, copied, "content_hash").withColumns(
+        {
+            "group": F.coalesce("group", "content_hash"),
+            "group_size": F.coalesce("group_size", F.lit(1)),
+        }
+    )
+
+
 def _norms(scored: DataFrame, rules: QualityRules) -> DataFrame:
     """Each language's usual length, and the median and spread of both perplexities.
 
-    Values are rounded first, so the exact percentiles need only a short histogram per language.
+    One document stands for each group. The spread comes from the median absolute deviation,
+    which outliers cannot capture while they are fewer than half, even if all lie on one side.
+    Values are rounded first, so the exact medians need only a short histogram per language.
     """
 
+    def rounded(column: str, steps: int) -> Column:
+        return F.expr(f"exp(rint({steps} * ln(one.{column})) / {steps})").alias(column)
+
     def norm(column: str) -> Column:
-        sixths = F.percentile(F.expr(f"rint(1000 * ln({column})) / 1000"), [1 / 6, 3 / 6, 5 / 6])
-        low, median, high = (F.exp(sixths[place]) for place in range(3))
-        spread = F.greatest((high - low) / 2, median * rules.least_spread)
+        median = F.col(f"median_{column}")
+        deviation = F.median(F.abs(F.col(column) - median))
+        spread = F.greatest(deviation * _DEVIATIONS_PER_SPREAD, median * rules.least_spread)
         return F.struct(median.alias("median"), spread.alias("spread")).alias(f"usual_{column}")
 
-    length = F.exp(F.median(F.expr("rint(100 * ln(n_predictions)) / 100"))).alias("usual_length")
-    spreads = (norm("per_byte"), norm("per_term"))
-    norms = scored.groupBy("lang").agg(*spreads, length, F.count("*").alias("n"))
-    return norms.where(F.col("n") >= rules.least_documents).drop("n")
+    voters = scratch_table(
+        scored.groupBy("lang", "group")
+        .agg(F.min(F.struct("content_hash", "n_predictions", *_PERPLEXITIES)).alias("one"))
+        .select("lang", rounded("n_predictions", 100), *(rounded(c, 1000) for c in _PERPLEXITIES))
+    )
+    medians = voters.groupBy("lang").agg(
+        *(F.median(column).alias(f"median_{column}") for column in _PERPLEXITIES),
+        F.median("n_predictions").alias("usual_length"),
+        F.count("*").alias("n"),
+    )
+    medians = broadcast_if_small(medians.where(F.col("n") >= rules.least_documents).drop("n"))
+    return (
+        lookup(voters, medians, "lang", "inner", match_nulls=True)
+        .groupBy(*medians.columns)
+        .agg(*map(norm, _PERPLEXITIES))
+    )
 
 
 def _in_band(column: str, spreads: float) -> Column:

@@ -78,6 +78,37 @@ def test_the_verdicts_agree_with_labels_that_the_rules_never_see(spark, sample):
     assert judged.where(f"base_failed <> ({failed}) OR base_failed AND kept").isEmpty()
 
 
+@pytest.mark.parametrize("is_exact", [True, False], ids=["copies", "near copies"])
+@pytest.mark.parametrize("quality", [1, 0], ids=["clean", "junk"])
+def test_the_verdicts_hold_when_one_text_is_a_third_of_the_rows(spark, sample, quality, is_exact):
+    labels = spark.read.parquet(f"{sample}/labels.parquet")
+    docs = spark.read.parquet(f"{sample}/documents.parquet").where("lang = 'en'")
+    candidates = docs.join(labels, "doc_id").where(F.col("quality") == quality)
+    text = next(
+        text
+        for _, text in values(candidates, "doc_id", "text")
+        if (counts := plain.statistics(text))[0] >= 100 and not counts[4]
+    )
+    # The copies and their numbered endings are made up for the test.
+    numbers = range(1, docs.count() // 2 + 1)
+    copies = [(-n, "en", text if is_exact else f"{text} {n}") for n in numbers]
+    crowded = docs.select("doc_id", "lang", "text").union(literal_rows(spark, copies, DOCUMENTS))
+    judged = judge_quality(crowded).where("NOT base_failed")
+
+    outcomes = Counter(values(judged.join(labels, "doc_id"), "quality", "kept"))
+    assert outcomes[0, True] <= 0.1 * outcomes[0, False]
+    assert outcomes[1, False] <= 0.01 * outcomes[1, True]
+    assert values(judged.where("doc_id < 0"), "kept") == [(quality == 1,)] * len(copies)
+
+
+def test_weighted_texts_share_a_count_and_lose_no_ngram(spark):
+    def counts(texts: list[str], weight: float) -> list:
+        docs = literal_rows(spark, [(0, "en", text) for text in texts], DOCUMENTS)
+        return values(NgramModel.train(docs, weight=F.lit(weight)).table, "gram", "count")
+
+    assert counts(["ab ab ab"] * 8 + ["xyz"], 1 / 9) == counts(["ab ab ab", "xyz"], 1)
+
+
 def test_nulls_repeated_rows_small_languages_and_other_columns(spark):
     words = [f"w{number}" for number in range(20)]
     kept = [(None, None, " ".join(words))] * 2 + [(1, "xx", "\n".join(words))]
