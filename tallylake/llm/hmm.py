@@ -38,21 +38,18 @@ class HiddenMarkovModel:
         frequencies: np.ndarray,
         states: int,
         iterations: int,
-        longest: int = 256,
     ) -> "HiddenMarkovModel":
-        """Fit a model to all ``symbols`` of the rows.
+        """Fit a model to all ``symbols`` of the rows, each row being one sequence however long.
 
         In each iteration every partition adds up its expected counts, Spark sums them, and one
         row per symbol and state comes back.
 
         Args:
             frequencies: A positive share for each symbol, to start from and to smooth with.
-            longest: Training takes a longer sequence as several, which loses only the moves
-                between them.
         """
         model = cls.initial(frequencies, states)
         for _ in range(iterations):
-            model = cls.from_counts(_summed_counts(sequences, model, longest), frequencies)
+            model = cls.from_counts(_summed_counts(sequences, model), frequencies)
         return model
 
     @classmethod
@@ -74,8 +71,8 @@ class HiddenMarkovModel:
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """By state, a row for each symbol, then for each state moved from, then for the start."""
         steps = _Steps(lengths)
-        symbols, moves = symbols[steps.positions], self.moves.astype(np.float32)
-        emitted = self.emissions.astype(np.float32).take(symbols, axis=0)
+        symbols = symbols[steps.positions]
+        emitted = self.emissions.take(symbols, axis=0)
         beliefs = emitted.copy()
         emitted /= self._forward(beliefs, steps)[:, None]
 
@@ -84,7 +81,7 @@ class HiddenMarkovModel:
             going_on = rows.stop - rows.start
             evidence = emitted[rows] * ahead[:going_on]
             moved += beliefs[before][:going_on].T @ evidence
-            np.matmul(evidence, moves.T, out=ahead[:going_on])
+            np.matmul(evidence, self.moves.T, out=ahead[:going_on])
             beliefs[before][:going_on] *= ahead[:going_on]
 
         symbols = symbols.astype(np.int64)
@@ -144,7 +141,12 @@ def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(np.uint16), np.diff(bounds) // 2
 
 
-def _summed_counts(sequences: DataFrame, model: HiddenMarkovModel, longest: int) -> np.ndarray:
+def _longest_first(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A slice takes as many steps as its longest sequence has, so long ones should share one."""
+    return batch.take(np.argsort(-arrays.byte_sizes(batch["symbols"])))
+
+
+def _summed_counts(sequences: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
     shared = sequences.sparkSession.sparkContext.broadcast(model)
     symbol_count, states = model.emissions.shape
     shape = (symbol_count + states + 1, states)
@@ -152,10 +154,8 @@ def _summed_counts(sequences: DataFrame, model: HiddenMarkovModel, longest: int)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructArray]:
         counts = np.zeros(shape)
-        for batch in tasks.slices(batches, "symbols", _BATCH_BYTES // 4):
-            symbols, lengths = _unpacked(batch["symbols"])
-            _, lengths = arrays.runs(np.repeat(np.arange(len(lengths)), lengths), longest=longest)
-            counts += shared.value.expected_counts(symbols, lengths)
+        for batch in tasks.slices(map(_longest_first, batches), "symbols", _BATCH_BYTES):
+            counts += shared.value.expected_counts(*_unpacked(batch["symbols"]))
         rows = np.flatnonzero(counts.any(axis=1))
         yield arrays.records(row=rows, **dict(zip(columns, counts[rows].T, strict=True)))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallylake.llm.hmm import HiddenMarkovModel
 from tallylake.llm.lm_scoring import score_documents
 from tallylake.llm.queries import language_model_scores
+from tallylake.operators.frames import literal_rows
 from tests.comparison import values
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, documents, identified
@@ -52,6 +53,22 @@ def test_likelihoods_and_expected_counts_are_the_sums_over_all_paths():
     assert model.expected_counts(*packed) == pytest.approx(counts, rel=1e-5)
 
 
+def test_training_takes_long_sequences_whole(spark):
+    chance, frequencies = np.random.default_rng(2), np.full(4, 0.25)
+    lengths = np.array([3, 257, 20_000, 1, 600])
+    sequences = [chance.integers(4, size=length, dtype=np.uint16) for length in lengths]
+    initial = HiddenMarkovModel.initial(frequencies, 3)
+    counts = initial.expected_counts(np.concatenate(sequences), lengths)
+    assert counts[-1].sum() == pytest.approx(len(lengths))
+    assert counts[4:-1].sum() == pytest.approx((lengths - 1).sum())
+
+    rows = literal_rows(spark, [(own.tobytes(),) for own in sequences], "symbols binary")
+    trained = HiddenMarkovModel.train(rows.coalesce(2), frequencies, states=3, iterations=1)
+    expected = HiddenMarkovModel.from_counts(counts, frequencies)
+    for part in ("start", "moves", "emissions"):
+        assert getattr(trained, part) == pytest.approx(getattr(expected, part), rel=1e-9)
+
+
 def test_the_query_has_the_plain_base_and_beats_it_on_held_out_texts(spark, sample):
     texts = pq.read_table(f"{sample}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     held_out = [zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id in range(len(texts))]
