@@ -1,11 +1,14 @@
 """The main text of web pages, found by the ratio of text to tags in each line.
 
 This follows Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010). The ratios
-are smoothed along the page and split into two clusters. The region that holds the lines of the
-denser cluster is then taken whole, so an article keeps its headings and short paragraphs.
+are smoothed along the page and split into two clusters. The lines of the denser cluster and signs
+in the markup vote for a region, from which the article grows over the neighbouring regions of that
+cluster. Regions are taken whole, so an article keeps its headings and short paragraphs.
 """
 
 from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,9 @@ from tallylake.llm.html_lines import HEADINGS, PROSE_BLOCKS, Block, Line, read_l
 _DENSE_WEIGHT = 4
 _ARTICLE_WEIGHT = 8
 
+# A region with more of its text in links is a box of links, however dense its other lines are.
+_MAX_LINK_SHARE = 1 / 3
+
 _BYLINE_CHARACTERS = 60
 _REPLY_LINES = 6
 
@@ -87,9 +93,14 @@ class _Page:
         self.own_characters = np.array([line.own_characters for line in lines], np.int64)
         self._regions = _regions(blocks)
         self._is_title = self._lines_in({"h1"})
+        self._children = defaultdict(list)
+        for block in blocks:
+            if block.end > block.first:
+                self._children[block.parent].append(block)
+        self._reply_boxes = self._replies(blocks)
         self._is_shown = ~self._furniture(blocks)
-        lengths = np.array([len(line.text) for line in lines], np.int64)
-        self.is_prose = self._is_shown & (2 * self.own_characters >= lengths)
+        self._lengths = np.array([len(line.text) for line in lines], np.int64)
+        self.is_prose = self._is_shown & (2 * self.own_characters >= self._lengths)
 
     def article_lines(self, is_dense: np.ndarray) -> np.ndarray:
         """Which lines make up the article, given those of the dense cluster."""
@@ -108,14 +119,82 @@ class _Page:
         if best not in titled and best.tag != "article":
             best = next((each for each in titled if each.holds(best) and each.parent), best)
         inside = np.zeros(len(self.lines), bool)
+        regions = {best}
         if best.parent:
             for region in (best, *(other for other in votes if _continues(other, best))):
                 inside[region.first : region.end] = True
+            for block in self._dense_neighbours(best, titled.get(best), is_dense):
+                inside[min(block.first, best.first) : max(block.end, best.end)] = True
+                regions |= self._dense_regions(block, is_dense)
         else:
             inside |= [self._region_of(number) is best for number in range(len(self.lines))]
         if best in titled:
             inside[titled[best]] = True
-        return inside & self._running_text(best, inside, is_dense)
+        return inside & self._running_text(regions, inside, is_dense)
+
+    def _dense_neighbours(
+        self, block: Block, title: int | None, is_dense: np.ndarray
+    ) -> Iterator[Block]:
+        """The blocks of the dense cluster on both sides of a region, and of its wrappers.
+
+        An ``article`` or ``main`` element is complete in itself. A title that stands amid other
+        boxes of text heads only the box after it.
+        """
+        prose = arrays.offsets(self.is_prose)
+        first, end = block.first if title is None else min(title, block.first), block.end
+        if first < block.first and (self.is_prose & is_dense)[block.parent.first : first].any():
+            return
+        while block.parent and block.tag not in ("article", "main"):
+            siblings = self._children[block.parent]
+            place = siblings.index(block)
+            before = siblings[:place][::-1] if title is None else []
+            for sibling in self._dense_run(before, is_dense):
+                yield sibling
+                first = sibling.first
+                if self._has_title(sibling):
+                    title = first
+                    break
+            after = takewhile(lambda each: not self._has_title(each), siblings[place + 1 :])
+            for sibling in self._dense_run(after, is_dense):
+                yield sibling
+                end = sibling.end
+            block = block.parent
+            if prose[block.first] < prose[first] or prose[end] < prose[block.end]:
+                return
+
+    def _dense_run(self, blocks: Iterable[Block], is_dense: np.ndarray) -> Iterator[Block]:
+        """Dense blocks and titles up to a thin region, reader comments, a footer or an article.
+
+        Other furniture, rows of links and single lines between them don't end the run.
+        """
+        for block in blocks:
+            if block.tag in ("article", "footer") or block in self._reply_boxes:
+                return
+            held = slice(block.first, block.end)
+            own = self.own_characters[held] * self._is_shown[held]
+            shown = self._lengths[held] @ self._is_shown[held]
+            is_text = shown - own.sum() <= _MAX_LINK_SHARE * shown
+            is_mostly_dense = 2 * (own @ is_dense[held]) > own.sum()
+            if is_text and is_mostly_dense and self._dense_regions(block, is_dense):
+                yield block
+            elif block.tag not in PROSE_BLOCKS and self.is_prose[held].sum() > 1:
+                return
+            elif self._has_title(block):
+                yield block
+
+    def _dense_regions(self, block: Block, is_dense: np.ndarray) -> set[Block]:
+        """The regions of a block's dense lines, other than headings and lone lines of bare text."""
+        held = slice(block.first, block.end)
+        return {
+            self._region_of(number)
+            for number in block.first + np.flatnonzero(self.is_prose[held] & is_dense[held])
+            if (tag := self.lines[number].block.tag) not in HEADINGS
+            and (block.end - block.first > 1 or tag not in ("div", "td"))
+        }
+
+    def _has_title(self, block: Block) -> bool:
+        held = slice(block.first, block.end)
+        return (self._is_title[held] & self.is_prose[held]).any()
 
     def _openings(self, is_dense: np.ndarray) -> dict[int, int]:
         """For each title the first paragraph after it, with which its article would begin."""
@@ -125,9 +204,11 @@ class _Page:
         places = zip(titles, np.searchsorted(paragraphs, titles), strict=True)
         return {title: paragraphs[place] for title, place in places if place < len(paragraphs)}
 
-    def _running_text(self, region: Block, inside: np.ndarray, is_dense: np.ndarray) -> np.ndarray:
+    def _running_text(
+        self, regions: set[Block], inside: np.ndarray, is_dense: np.ndarray
+    ) -> np.ndarray:
         """Leaves out rows of links, and boxes of bare text in an article that has paragraphs."""
-        is_running = self._lines_in(PROSE_BLOCKS) | [line.block is region for line in self.lines]
+        is_running = self._lines_in(PROSE_BLOCKS) | [line.block in regions for line in self.lines]
         if not (inside & self.is_prose & is_running & ~self._lines_in(HEADINGS)).any():
             is_running[:] = True
         is_sentence = self._lines_in({"p"}) & (self.own_characters > 0) & is_dense
@@ -152,9 +233,8 @@ class _Page:
         is_heading = self._lines_in(HEADINGS)
         main = next((each for each in blocks if each.tag == "main" and each.end > each.first), None)
         is_marked, marked_until = np.zeros(len(self.lines), bool), 0
-        replies = self._replies(blocks)
         for block in blocks:
-            if not (block.is_furniture or block in replies) or block.end <= marked_until:
+            if not (block.is_furniture or block in self._reply_boxes) or block.end <= marked_until:
                 continue
             held = slice(block.first, block.end)
             has_title = titles[block.end] > titles[block.first]

@@ -67,6 +67,21 @@ LAYOUTS = {
         f"<noscript><p>{OPINION}</p></noscript><script>a = '</p>{OPINION}'</script></div>"
     ),
 }
+OPENING = f"<h1>{TITLE}</h1><p>{PARAGRAPHS[0]}</p><p>{PARAGRAPHS[1]}</p>"
+ENDING = f"<p>{PARAGRAPHS[2]}</p><p>{PARAGRAPHS[3]}</p>"
+LAYOUTS |= {
+    "two plain boxes": f"{LINKS}<div>{OPENING}</div><div>{ENDING}</div>{SMALL_PRINT}",
+    "two unlike boxes": f'<div class="lead">{OPENING}</div><div class="rest">{ENDING}</div>',
+    "two wrapped boxes": f"<div><div>{OPENING}</div></div><section><div>{ENDING}</div></section>",
+    "two boxes around an advert": (
+        f'<div>{OPENING}</div><div class="ad"><p>{OPINION}</p></div>{LINKS}<div>{ENDING}</div>'
+        f"<div>{REPLIES}</div><footer>Daily</footer><div><p>{OPINION * 3}</p></div>"
+    ),
+    "second box bare": f"<div>{OPENING}</div><div>{'<br>'.join(PARAGRAPHS[2:])}</div>",
+    "two boxes and another story": (
+        f"<div>{OPENING}</div><div>{ENDING}</div><div><h1>Next</h1><p>{OPINION}</p></div>"
+    ),
+}
 FRAGMENTS = [
     *"<p> </p> <div> </div> <h1> </h2> <nav> <main> <article> <header> <li> <td> <br/>".split(),
     *["<a href=x>", "<svg>", "</svg>", "<![x", "<!--", "<", ">", "&#0;", "&#xD800;", " ", "text"],
@@ -88,6 +103,12 @@ def test_the_query_gives_the_blocks_of_each_sample_article(spark, corpus_dir):
     assert values(page_texts(spark, corpus_dir)) == expected
 
 
+def test_an_article_grows_from_its_longest_part_back_to_its_title():
+    parts = [f"<p>{OPINION}</p>", OPENING, ENDING * 20, ENDING]
+    page = "".join(f"<div>{part}</div>" for part in parts)
+    assert main_text(page).split("\n") == [TITLE, *PARAGRAPHS[:2], *PARAGRAPHS[2:] * 21]
+
+
 def test_a_very_short_article_outweighs_a_longer_notice():
     page = f"<div><p>{OPINION}</p></div>{LINKS}<article><h1>Rain</h1><p>It fell.</p></article>"
     assert main_text(page) == "Rain\nIt fell."
