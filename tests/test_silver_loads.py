@@ -3,6 +3,7 @@
 import logging
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 
 import pytest
 
@@ -15,12 +16,14 @@ from tallylake.silver import load
 from tallylake.silver.jobs import silver_batch_run, silver_budget_plan, silver_transactions
 from tallylake.silver.read import live_rows, quarantine
 from tallylake.silver.tables import GENERAL_LEDGER, TRANSACTIONS
+from tallylake.sources import keyed_table
+from tallylake.sources.folders import Folders
 from tallylake.sources.keyed_table import KeyedTable
 from tallylake.sources.tables import append
 from tallylake.sources.topics import BUDGET_PLAN, HEADERS, LINES
 from tests.books import day, deletion, header, line
 from tests.comparison import values
-from tests.faults import crashing
+from tests.faults import Crash, crashing
 
 
 def test_each_key_ends_up_right_whichever_run_brings_which_change(books):
@@ -75,6 +78,38 @@ def test_a_budget_line_that_moves_appears_only_under_its_new_month(books):
     assert values(result, "budget_id", "month") == [("B1", 2)]
 
 
+def send_backlog(books) -> list[tuple]:
+    """Three files that change each other's keys. Returns the rows that they come to."""
+    books.send(HEADERS, header(txn_id="T1", at=1), header(txn_id="T2", at=1), header(status=None))
+    books.send(HEADERS, header(txn_id="T1", at=3, posting_date=day("2025-04-02")))
+    books.send(HEADERS, header(txn_id="T1", at=2), deletion(2, txn_id="T2"), header(txn_id="T3"))
+    return [("T1", "2025-04", False), ("T2", "2025-03", True), ("T3", "2025-03", False)]
+
+
+@pytest.mark.parametrize("limit", ["max_batch_files", "max_batch_bytes"])
+def test_a_first_load_of_several_batches_needs_no_rewrite_and_no_join(books, monkeypatch, limit):
+    monkeypatch.setattr(load, "KeyedTable", partial(KeyedTable, full_bytes=0))
+    expected = send_backlog(books)
+    with crashing(Folders, "rewrite"), crashing(keyed_table, "lookup"):
+        result = books.run(silver_transactions, books.settings(**{limit: 1}))
+
+    assert values(result, "txn_id", "posting_month", "_is_deleted") == expected
+    stored = load.silver_table(books.lake(), TRANSACTIONS)
+    assert stored.folders.sizes().count() == 3
+    assert keyed_table.PART not in stored.read().columns
+
+
+def test_a_large_first_load_that_stops_after_writing_doubles_no_row(books, monkeypatch):
+    monkeypatch.setattr(load, "KeyedTable", partial(KeyedTable, full_bytes=0))
+    expected = send_backlog(books)
+    stop = crashing(Folders, "mark_done", lambda folders, name: name.startswith("run-"))
+    with stop, pytest.raises(Crash):
+        load.load_table(books.lake(max_batch_files=1), TRANSACTIONS)
+    result = books.run(silver_transactions, books.settings(max_batch_files=1))
+
+    assert values(result, "txn_id", "posting_month", "_is_deleted") == expected
+
+
 def test_a_replayed_batch_and_a_repeated_row_are_quarantined_and_counted_once(books):
     rows = books.send(HEADERS, header(), header(status=None), None, deletion(1, txn_id="T2"))
     with crashing(KeyedTable, "upsert"), pytest.raises(Exception, match="Crash"):
